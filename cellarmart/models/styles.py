@@ -20,7 +20,9 @@ def with_style(wines: DataFrame, count: int) -> DataFrame:
     bags, measured = materialize_measured(bags.sortWithinPartitions("traits"), size=F.count("*"))
     if not measured["size"]:
         return wines.withColumn("styleid", F.lit(1).cast("long"))
-    model = over_traits(KMeans(k=count, weightCol="count", maxIter=MAX_ITERATIONS, tol=0.01, seed=SEED)).fit(bags)
+    # The block solver fails when there are fewer different points than styles.
+    learner = KMeans(k=count, weightCol="count", maxIter=MAX_ITERATIONS, tol=0.01, seed=SEED, solver="row")
+    model = over_traits(learner).fit(bags)
     return model.transform(wines).select(*wines.columns, (F.col("prediction") + 1).cast("long").alias("styleid"))
 
 
