@@ -109,4 +109,8 @@ def repeated_join(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame], Da
     with cached(spread(scatter(rows, hot, [on]) if salted else rows, *key).sortWithinPartitions(*key)) as laid_out:
         # Spark relies on a cache's layout only once the cache is filled.
         laid_out.count()
-        yield lambda lookup: laid_out.join((replicate(lookup, hot, [on]) if salted else lookup).hint("merge"), key)
+
+        def join(lookup: DataFrame) -> DataFrame:
+            return laid_out.join((replicate(lookup, hot, [on]) if salted else lookup).hint("merge"), key).drop(SALT)
+
+        yield join

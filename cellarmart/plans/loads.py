@@ -60,3 +60,9 @@ def judge_lines(lines: DataFrame, spec: TableSpec, stored: TableSource, quoted:
     bad_files = filled(judged, "problem").select("file_name", F.lit(False).alias("loaded")).distinct()
     verdicts = skew_join(judged, bad_files, "file_name", "left").fillna({"loaded": True})
     return verdicts.select(*parsed.columns, "loaded")
+
+
+def file_report(verdicts: DataFrame) -> DataFrame:
+    """``judge_lines`` summed up per file."""
+    files = verdicts.groupBy("file_name", "loaded")
+    return files.agg(F.count("*").alias("line_count"), F.count("problem").alias("bad_lines"))

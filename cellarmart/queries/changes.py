@@ -9,6 +9,7 @@ from cellarmart.jobs import append, derived, upsert
 from cellarmart.jobs.snapshot import seed_store
 from cellarmart.operators.constraints import filled
 from cellarmart.operators.reshape import stack
+from cellarmart.plans.loads import file_report
 from cellarmart.queries.places import store_in
 from cellarmart.schemas import BULK_LINES, PICTURES, RATINGS, WINERIES, WINES, TableSpec
 from cellarmart.sources.store import Store
@@ -43,12 +44,9 @@ def delimited_bulk_load(spark: SparkSession, data_dir: str, work_dir: str | None
     """Load the wine files and then the rating files, which may rate those wines. One row per file."""
     store = _copies(spark, data_dir, work_dir, WINERIES, WINES, RATINGS)
     lines, batch = _waiting(spark, data_dir, BULK_LINES, "load")
-    verdicts = {
-        WINES.name: append.bulk_load(store, WINES, lines, batch, quoted=True),
-        RATINGS.name: append.bulk_load(store, RATINGS, lines, batch),
-    }
-    files = stack(verdicts, "table_name").groupBy("table_name", "file_name", "loaded")
-    return files.agg(F.count("*").alias("line_count"), F.count("problem").alias("bad_lines"))
+    wines = append.bulk_load(store, WINES, lines, batch, quoted=True)
+    ratings = append.bulk_load(store, RATINGS, lines, batch)
+    return stack({WINES.name: file_report(wines), RATINGS.name: file_report(ratings)}, "table_name")
 
 
 def _append_waiting(spark: SparkSession, data_dir: str, store: Store, spec: TableSpec) -> DataFrame:

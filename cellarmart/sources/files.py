@@ -23,28 +23,28 @@ class Markers:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.folder = self._path(folder)
+        self._files = self.folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The names of all markers, sorted."""
-        if not self._files.exists(self._folder):
+        if not self._files.exists(self.folder):
             return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._folder))
+        found = (entry.getPath().getName() for entry in self._files.listStatus(self.folder))
         return sorted(name for name in found if not name.startswith("."))
 
     def write(self, name: str, text: str = "") -> None:
-        draft = self._path(self._folder, unique_name(".draft"))
+        draft = self._path(self.folder, unique_name(".draft"))
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(self._folder, name)):
-            raise OSError(f"could not write the marker {name} in {self._folder}")
+        if not self._files.rename(draft, self._path(self.folder, name)):
+            raise OSError(f"could not write the marker {name} in {self.folder}")
 
     def read(self, name: str) -> str:
-        stream = self._files.open(self._path(self._folder, name))
+        stream = self._files.open(self._path(self.folder, name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:

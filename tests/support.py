@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import inspect
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellarmart import schemas
-from cellarmart.queries import changes, dashboard, learning, live, mart, quality, reports, sql, steps
+from cellarmart.queries import sql
 from cellarmart.schemas import TableSpec
+from cellarmart.sources.files import Markers
 
 INPUT_TABLES = (
     *schemas.SOURCE_TABLES,
@@ -28,13 +29,6 @@ INPUT_TABLES = (
     schemas.CARD_PICKS,
 )
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (mart, changes, quality, dashboard, reports, live, learning, steps)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -53,7 +47,10 @@ def add_file(folder: Path, spec: TableSpec, rows: Iterable[tuple | dict]) -> Non
     """Add one more Parquet file to a table in a data folder."""
     table = folder / f"{spec.name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(spec.schema, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    part = table / f"part-{len(list(table.iterdir()))}.parquet"
+    # A running stream must not find the file half written.
+    pq.write_table(_arrow(spec.schema, rows), table / ".draft")
+    (table / ".draft").rename(part)
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
@@ -116,3 +113,21 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for the loss of an application."""
+
+
+@contextmanager
+def stopping_at(folder_part: str) -> Iterator[None]:
+    """Fail each change to a folder so named after its files are written and before they count."""
+    write = Markers.write
+
+    def write_or_stop(markers: Markers, name: str, text: str = "") -> None:
+        if folder_part in f"{markers.folder}/{name}":
+            raise Stopped(folder_part)
+        write(markers, name, text)
+
+    with mock.patch.object(Markers, "write", write_or_stop):
+        yield

@@ -8,7 +8,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from cellarmart.queries import sql
-from tests.support import QUERIES, assert_as_stated, write_tables
+from cellarmart.queries.registry import QUERIES
+from tests.support import assert_as_stated, write_tables
 
 
 @pytest.fixture(scope="module")
