@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import unicodedata
 from functools import cache
 
@@ -38,15 +39,17 @@ def edit_similarity(left: Column | str, right: Column | str) -> Column:
     return 1 - F.try_divide(F.levenshtein(left, right), F.greatest(F.length(left), F.length(right)))
 
 
-def letter_signatures(text: Column | str) -> list[Column]:
-    """Three signatures, one of which survives any reordering together with any single typing error.
+def letter_signatures(text: Column | str) -> Column:
+    """An array of three signatures, one of which survives any reordering with any single typing error.
 
-    The alphabet is dealt into three classes, and a signature is the sorted letters of one class. An
+    The alphabet is dealt into three classes, and a signature stands for the sorted letters of one. An
     error takes away one letter and adds one at most, which leaves a class untouched.
     """
-    letters = F.sort_array(F.array_remove(F.split(text, ""), " "))
 
-    def of_class(number: int) -> Column:
-        return F.concat_ws("", F.lit(f"{number}:"), F.filter(letters, lambda letter: F.ascii(letter) % 3 == number))
+    def signature(number: int, letters: str) -> Column:
+        kept = F.regexp_replace(text, f"[^{letters}]+", "")
+        return F.xxhash64(F.lit(number), F.sort_array(F.split(kept, "")))
 
-    return [of_class(number) for number in range(3)]
+    alphabet = string.ascii_lowercase + string.digits
+    classes = (alphabet[0::3], alphabet[1::3], alphabet[2::3] + r"\x80-\x{10FFFF}")
+    return F.array(*(signature(number, letters) for number, letters in enumerate(classes)))

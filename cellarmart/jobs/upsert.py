@@ -43,6 +43,16 @@ def upsert(store: Store, spec: TableSpec, submissions: DataFrame, batch: str) ->
     return table.read().join(outcomes, spec.key, "left").fillna({"outcome": "unchanged"})
 
 
+def _increments(coming: DataFrame, going: DataFrame) -> DataFrame:
+    """By how much each wine's ``totals`` change when some ratings come and others go."""
+    moves = coming.withColumn("sign", F.lit(1)).unionByName(going.withColumn("sign", F.lit(-1)))
+    per_wine = filled(moves, "wineid").groupBy("wineid")
+    return per_wine.agg(
+        F.sum(F.when(F.isnotnull("rating"), F.col("sign"))).alias("rating_count"),
+        exact_sum(F.col("rating") * F.col("sign")).alias("rating_sum"),
+    )
+
+
 def upsert_ratings(store: Store, submissions: DataFrame, batch: str) -> DataFrame:
     """Merge ratings and bring the stored means up to date; return each wine's old and new mean.
 
@@ -53,19 +63,10 @@ def upsert_ratings(store: Store, submissions: DataFrame, batch: str) -> DataFram
         lambda: with_score(filled(ratings.read(), "wineid").groupBy("wineid").agg(*totals()))
     )
     if not ratings.has(batch):
-        coming = _latest_valid(store, RATINGS, submissions, batch)
-        going = ratings.read().join(coming, "ratingid", "left_semi")
-        moves = coming.withColumn("sign", F.lit(1)).unionByName(going.withColumn("sign", F.lit(-1)))
-        increments = (
-            filled(moves, "wineid")
-            .groupBy("wineid")
-            .agg(
-                F.sum(F.when(F.isnotnull("rating"), F.col("sign"))).alias("rating_count"),
-                exact_sum(F.col("rating") * F.col("sign")).alias("rating_sum"),
-            )
-        )
-        means.merge(with_score(add_stored_totals(increments, means.read(), ["wineid"])), ["wineid"], batch)
-        ratings.merge(coming, ["ratingid"], batch)
+        ratings.merge(_latest_valid(store, RATINGS, submissions, batch), ["ratingid"], batch)
+    coming = ratings.read_batch(batch)
+    increments = _increments(coming, going=ratings.read(before=batch).join(coming, "ratingid", "left_semi"))
+    means.merge(with_score(add_stored_totals(increments, means.read(), ["wineid"])), ["wineid"], batch)
     measures = ("wineid", "rating_count", "avg_rating")
     old = means.read(before=batch).select(*measures).toDF("wineid", "old_count", "old_rating")
     new = means.read().select(*measures).toDF("wineid", "new_count", "new_rating")

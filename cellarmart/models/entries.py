@@ -84,7 +84,8 @@ def predict_bodies(wines: DataFrame) -> DataFrame:
 def suggest_pairings(wines: DataFrame, pictures: DataFrame, count: int = 3) -> DataFrame:
     """The likeliest pictured foods for each wine that is unpaired or held out, best first."""
     usage = _usage(F.size("pairings") > 0, "unpaired")
-    entries = materialize(with_pairings(wines, pictures).select("wineid", usage, "pairings", traits_of(*_STYLE, "body")))
+    traits = traits_of(*_STYLE, "body")
+    entries = materialize(with_pairings(wines, pictures).select("wineid", usage, "pairings", traits))
     examples = _training(entries).select("traits", F.explode("pairings").alias("label"))
     foods = _commonest(examples.select("label").union(pictures.select("snacks")))
     ranked = likeliest_labels(examples, entries.where(F.col("usage") != "train"), foods, LABEL_PENALTY)

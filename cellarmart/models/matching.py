@@ -50,17 +50,15 @@ def _entries(wines: DataFrame, wineries: DataFrame) -> DataFrame:
     )
     details = [*_LABELS, *LIST_COLUMNS, "abv"]
     scopes = [F.col("house"), F.col("site"), F.concat_ws("/", "regionname", "type", "grapes")]
-    blocks = F.array(
-        F.xxhash64(*details),
-        F.xxhash64(*details, "sorted_name", "house"),
-        *(
-            F.when(scope.isNotNull() & F.isnotnull("name"), F.xxhash64(scope, signature))
-            for scope in scopes
-            for signature in letter_signatures("name")
-        ),
+    scoped = (
+        F.when(scope.isNotNull() & F.isnotnull("name"), F.xxhash64(scope, F.col("signatures")[index]))
+        for scope in scopes
+        for index in range(3)
     )
-    entry = F.struct("name", "sorted_name", "house", "site", *details)
-    return materialize(plain.select("wineid", "winename", entry.alias("entry"), F.array_compact(blocks).alias("blocks")))
+    blocks = F.array(F.xxhash64(*details), F.xxhash64(*details, "sorted_name", "house"), *scoped)
+    entry = F.struct("name", "sorted_name", "house", "site", *details).alias("entry")
+    signed = plain.withColumn("signatures", letter_signatures("name"))
+    return materialize(signed.select("wineid", "winename", entry, F.array_compact(blocks).alias("blocks")))
 
 
 def _detail_similarity(one: Column, other: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import repeated_join, skew_join
+from cellarmart.plans.scores import user_wines
 from cellarmart.workspace import materialize, materialize_measured
 
 MAX_PASSES = 500
@@ -26,7 +27,6 @@ class Offsets:
     """A fitted model. ``cells`` holds the count ``n`` and the ``total`` per user and wine."""
 
     mean: float | None
-    penalty: float
     cells: DataFrame
     wines: DataFrame
 
@@ -38,12 +38,8 @@ class Offsets:
 
 def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets:
     """Fit until every wine's ``wine_offset`` is certain to be within ``tolerance`` of the optimum."""
-    cells, overall = materialize_measured(
-        filled(ratings, "userid", "wineid", "rating")
-        .groupBy("userid", "wineid")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
-        mean=F.sum("total") / F.sum("n"),
-    )
+    cells = user_wines(filled(ratings, "rating")).drop("liked")
+    cells, overall = materialize_measured(cells, mean=F.sum("total") / F.sum("n"))
     n = F.col("n")
     stiffness = F.sum(n) + float(penalty)
     excess = F.sum(F.col("total") - n * overall["mean"])
@@ -66,7 +62,7 @@ def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets
             (excess - F.sum(n * F.col("offset"))).alias("residual"),
         )
         wines = _conjugate_gradients(materialize(system), coupling, tolerance)
-    return Offsets(overall["mean"], penalty, cells, wines.select("wineid", "rating_count", "mean_rating", "wine_offset"))
+    return Offsets(overall["mean"], cells, wines.select("wineid", "rating_count", "mean_rating", "wine_offset"))
 
 
 def _conjugate_gradients(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarmart.models.offsets import fit_offsets
 from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import skew_join
-from cellarmart.workspace import materialize
+from cellarmart.workspace import materialize, reusable
 
 LOWEST_RATING, MIDDLE_RATING, HIGHEST_RATING = 1.0, 3.0, 5.0
 # Each estimate is shrunk as if it had this many more ratings that show no effect.
@@ -35,9 +35,10 @@ def predict_ratings(training: DataFrame, asked: DataFrame, wines: DataFrame) ->
     users = by_type.groupBy("userid").agg((F.sum("rest") / (F.sum("n") + OFFSET_PENALTY)).alias("user_offset"))
     catalogue = model.wines.select("wineid", "wine_offset").join(types, "wineid", "full")
 
-    rows = skew_join(asked, catalogue, "wineid", "left")
+    rows = reusable(skew_join(asked, catalogue, "wineid", "left"))
     rows = skew_join(rows, filled(by_type, "type"), ["userid", "type"], "left")
-    rows = skew_join(rows, users, "userid", "left", keys_from=asked).fillna(0, ["wine_offset", "user_offset", "n", "rest"])
+    rows = skew_join(rows, users, "userid", "left", keys_from=asked)
+    rows = rows.fillna(0, ["wine_offset", "user_offset", "n", "rest"])
     taste = (F.col("rest") - F.col("n") * F.col("user_offset")) / (F.col("n") + TASTE_PENALTY)
     estimate = F.col("wine_offset") + F.col("user_offset") + taste + model.mean
     return rows.select(*asked.columns, on_rating_scale(estimate).alias("prediction"))

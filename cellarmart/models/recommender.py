@@ -16,7 +16,7 @@ from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import first_free_places, number_within, top_k
 from cellarmart.plans.scores import user_wines
-from cellarmart.workspace import concurrently, materialize
+from cellarmart.workspace import concurrently, materialize, reusable
 
 STYLES = 12
 TASTES_PER_USER = 2
@@ -54,15 +54,16 @@ def _rankings(tried: DataFrame, tastes: DataFrame, opinions: DataFrame) -> DataF
 
 def recommend(ratings: DataFrame, wines: DataFrame, count: int = 5) -> DataFrame:
     """For each user in ``ratings``, the wines with the highest ``affinity`` that only others have rated."""
+    entries = wines.select("wineid", traits_of("grapes", "harmonize"))
     tried, styles = concurrently(
         lambda: materialize(user_wines(filled(ratings, "rating")).select("userid", "wineid", "liked")),
-        lambda: materialize(with_style(wines.select("wineid", traits_of("grapes", "harmonize")), STYLES).drop("traits")),
+        lambda: materialize(with_style(entries, STYLES).drop("traits")),
     )
     tastes = materialize(_tastes(tried, styles))
-    opinions = skew_join(tried, tastes.drop("taken_count"), "userid")
+    opinions = reusable(skew_join(tried, tastes.drop("taken_count"), "userid"))
     rankings = materialize(_rankings(tried, tastes, opinions))
     taken = skew_join(opinions, rankings, ["styleid", "wineid"])
-    places = materialize(first_free_places(tastes, taken, ["userid", "styleid"], count))
+    places = reusable(first_free_places(tastes, taken, ["userid", "styleid"], count))
     offers = skew_join(places, rankings, ["styleid", "place"])
     affinities = offers.groupBy("userid", "wineid").agg(F.sum(F.col("weight") * F.col("appeal")).alias("affinity"))
     best = top_k(affinities, count, ["userid"], [F.desc("affinity"), "wineid"])

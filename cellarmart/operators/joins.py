@@ -1,32 +1,30 @@
 """Joins in which one key may hold a large share of the rows.
 
 Adaptive execution only splits a skewed join whose two sides come straight from a shuffle, which
-rules out the common case of a join to an aggregate. The hot keys are therefore salted here.
+rules out the common case of a join to an aggregate. Hot keys are therefore salted here.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.workspace import cached, materialize
+from cellarmart.workspace import cached, is_small
 
 SALT = "_salt"
+# A key with fewer rows than this is never worth splitting.
 ROWS_PER_SLICE = 100_000
-# Bounds the broadcast of hot keys. A key that is left out holds under 0.1% of the rows.
+# Bounds the list of hot keys that is collected. A key that is left out holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is known to fit the session's broadcast threshold."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+# The share of rows that is counted to find the hot keys. It decides where rows go, never which do.
+COUNTED_SHARE = 0.01
 
 
 def _shuffle_width(rows: DataFrame) -> int:
@@ -38,33 +36,45 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(_shuffle_width(rows), *key)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and the ``_slices`` to cut each into."""
-    slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(4 * _shuffle_width(rows))).cast("int")
-    counts = rows.groupBy(*on).count().where(F.col("count") > ROWS_PER_SLICE)
-    return counts.orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS).select(*on, slices.alias("_slices"))
+@dataclass(frozen=True)
+class _Salting:
+    """``slices`` tells from a row's key into how many slices that key is cut."""
 
+    slices: Column
 
-def _with_slices(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(hot), list(on), "left").fillna({"_slices": 1})
+    @classmethod
+    def needed_by(cls, rows: DataFrame, on: Sequence[str]) -> _Salting | None:
+        """A salting that cuts each key down to a quarter of an even share; ``None`` if no key is hot."""
+        keys = rows.select(*on)
+        # The casts make both sides of a join hash a key alike, even if one holds it in a narrower type.
+        key = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in keys.schema.toNullable()))
+        counts = keys.sample(COUNTED_SHARE, seed=0).select(key.alias("key")).rollup("key").count()
+        least = ROWS_PER_SLICE * COUNTED_SHARE
+        frequent = dict(counts.where(F.col("count") > least).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        per_slice = max(least, frequent.pop(None, 0) / (4 * _shuffle_width(rows)))
+        hot = {value: math.ceil(count / per_slice) for value, count in frequent.items() if count > per_slice}
+        if not hot:
+            return None
+        slices = F.create_map(*(F.lit(number) for entry in hot.items() for number in entry))
+        return cls(F.when(key.isin(*hot), slices[key]).otherwise(1))
 
+    def scatter(self, rows: DataFrame, unmatchable: Column) -> DataFrame:
+        """Put each row in one slice of its key, or anywhere if it is ``unmatchable``.
 
-def scatter(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Put each row in one slice of its key.
+        The slice follows from the row's values, so a task that is run again sends it the same way.
+        """
+        anywhere = F.hash(*rows.columns)
+        return rows.withColumn(SALT, F.when(unmatchable, anywhere).otherwise(F.pmod(anywhere, self.slices)))
 
-    The slice follows from the row's values, so a task that is run again sends it the same way.
-    Rows with a null key match nothing and are spread freely.
-    """
-    fingerprint = F.hash(*rows.columns)
-    keyless = reduce(or_, map(F.isnull, on))
-    salt = F.when(keyless, fingerprint).otherwise(F.pmod(fingerprint, "_slices"))
-    return _with_slices(rows, hot, on).withColumn(SALT, salt).drop("_slices")
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Copy each row to every slice of its key."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.slices - 1)))
 
 
-def replicate(lookup: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Copy each row to every slice of its key."""
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return _with_slices(lookup, hot, on).withColumn(SALT, every_slice).drop("_slices")
+def null_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null equals null."""
+    key = F.struct(*on)
+    return rows.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
 
 
 def skew_join(
@@ -73,27 +83,22 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` with hot keys and a ``lookup`` without.
 
-    If either side is small Spark broadcasts it and skew does no harm. Otherwise the rows of each hot
-    key, which must not be copies of one another, are spread over several tasks. Finding those keys
-    takes a pass over the key columns of ``rows``, or of a cheaper ``keys_from`` that has the same.
+    If either side is small, Spark can broadcast and skew does no harm. Otherwise the rows of each hot
+    key, which must not be copies of one another, are spread over several tasks. Those keys are found
+    at once, in a pass over the key columns of ``rows`` or of a cheaper ``keys_from`` that has the same.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
     on = [on] if isinstance(on, str) else list(on)
-    if is_small(lookup) or is_small(rows):
-        return rows.join(lookup, on, how)
-    hot = hot_keys(rows if keys_from is None else keys_from, on)
-    return scatter(rows, hot, on).join(replicate(lookup, hot, on), [*on, SALT], how).drop(SALT)
-
-
-def null_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A ``skew_join`` in which null equals null."""
-    key = F.struct(*on)
-    keyed_lookup = lookup.withColumn("_key", key).drop(*on)
-    return skew_join(rows.withColumn("_key", key), keyed_lookup, "_key", how).drop("_key")
+    harmless = is_small(lookup) or is_small(rows)
+    if not harmless and (salting := _Salting.needed_by(rows if keys_from is None else keys_from, on)):
+        unmatchable = F.lit(False) if null_safe else reduce(or_, map(F.isnull, on))
+        rows, lookup, on = salting.scatter(rows, unmatchable), salting.replicate(lookup), [*on, SALT]
+    return (null_safe_join(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)).drop(SALT)
 
 
 @contextmanager
@@ -103,14 +108,13 @@ def repeated_join(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame], Da
     The laid-out rows are cached for the ``with`` block. A lost executor's share is rebuilt from
     ``rows``, which should be materialized.
     """
-    hot = None if is_small(rows) else materialize(hot_keys(rows, [on]))
-    salted = hot is not None and not hot.isEmpty()
-    key = [on, SALT] if salted else [on]
-    with cached(spread(scatter(rows, hot, [on]) if salted else rows, *key).sortWithinPartitions(*key)) as laid_out:
+    salting = None if is_small(rows) else _Salting.needed_by(rows, [on])
+    rows, key = (salting.scatter(rows, F.isnull(on)), [on, SALT]) if salting else (rows, [on])
+    with cached(spread(rows, *key).sortWithinPartitions(*key)) as laid_out:
         # Spark relies on a cache's layout only once the cache is filled.
         laid_out.count()
 
         def join(lookup: DataFrame) -> DataFrame:
-            return laid_out.join((replicate(lookup, hot, [on]) if salted else lookup).hint("merge"), key).drop(SALT)
+            return laid_out.join((salting.replicate(lookup) if salting else lookup).hint("merge"), key).drop(SALT)
 
         yield join

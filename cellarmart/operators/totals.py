@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarmart.operators.joins import null_safe_join
+
 
 def add_stored_totals(increments: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the ``stored`` totals to each key's ``increments``. Other stored keys are left out."""
     measures = [field for field in increments.schema if field.name not in key]
-    before = stored.select(F.struct(*key), F.struct(*(field.name for field in measures))).toDF("_key", "_before")
+    before = stored.select(*key, F.struct(*(field.name for field in measures)).alias("_before"))
     sums = {
         field.name: (F.zeroifnull(field.name) + F.zeroifnull(f"_before.{field.name}")).cast(field.dataType)
         for field in measures
     }
-    matched = increments.join(before, F.struct(*key) == F.col("_key"), "left")
-    return matched.withColumns(sums).drop("_key", "_before")
+    return null_safe_join(increments, before, key, "left").withColumns(sums).drop("_before")

@@ -156,5 +156,5 @@ def region_name_conflicts(wines: DataFrame) -> DataFrame:
     names = named.groupBy("regionid", "regionname").agg(F.count("*").alias("wine_count"))
     usual = F.min_by("regionname", F.struct(-F.col("wine_count"), "regionname"))
     regions = names.groupBy("regionid").agg(F.count("*").alias("name_count"), usual.alias("usual"))
-    conflicts = skew_join(names, regions.where(F.col("name_count") > 1), "regionid")
+    conflicts = skew_join(names, regions.where(F.col("name_count") > 1), "regionid", keys_from=named)
     return conflicts.withColumn("preferred", F.col("regionname") == F.col("usual")).drop("usual")

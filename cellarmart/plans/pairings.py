@@ -25,7 +25,9 @@ def with_pairings(wines: DataFrame, pictures: DataFrame) -> DataFrame:
 
 def paired_wines(wines: DataFrame, pictures: DataFrame) -> DataFrame:
     """``with_pairings`` for the wines that have at least one."""
-    return with_pairings(wines, pictures).where(F.size("pairings") > 0)
+    # A filter would be pushed down with its own copy of the parsing, ahead of all cheaper predicates.
+    unless_empty = F.explode(F.filter(F.array("pairings"), lambda foods: F.size(foods) > 0))
+    return with_pairings(wines, pictures).withColumn("pairings", unless_empty)
 
 
 def pairing_rows(wines: DataFrame, pictures: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def per_vintage(wines: DataFrame, ratings: DataFrame) -> DataFrame:
     scored = with_score(filled(ratings, "wineid", "rating").groupBy("wineid", "vintage").agg(*totals()))
     lists = wines.select("wineid", parse_list("vintages").alias("years"))
     listed = F.coalesce(F.array_contains("years", F.col("vintage")), F.lit(False))
-    vintages = skew_join(scored, lists, "wineid").withColumn("listed", listed)
+    vintages = skew_join(scored, lists, "wineid", keys_from=ratings).withColumn("listed", listed)
     # Free text has no bound, so each unlisted vintage is a partition of its own.
     rivals = Window.partitionBy("wineid", "listed", F.when(~F.col("listed"), F.col("vintage")))
     place = F.row_number().over(rivals.orderBy(F.desc("avg_rating"), F.desc("rating_count"), "vintage"))

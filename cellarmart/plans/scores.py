@@ -48,6 +48,10 @@ def likes(ratings: DataFrame) -> DataFrame:
 
 
 def user_wines(ratings: DataFrame) -> DataFrame:
-    """One row per user and wine that share a ratings row, with its ``totals`` and ``liked``."""
-    liked = (F.count_if(F.col("rating") >= LIKED_FROM) > 0).alias("liked")
-    return filled(ratings, "userid", "wineid").groupBy("userid", "wineid").agg(*totals(), liked)
+    """One row per user and wine that share a ratings row: its ``n`` ratings, their ``total``, and ``liked``."""
+    cells = filled(ratings, "userid", "wineid").groupBy("userid", "wineid")
+    return cells.agg(
+        F.count("rating").alias("n"),
+        F.sum("rating").alias("total"),
+        (F.count_if(F.col("rating") >= LIKED_FROM) > 0).alias("liked"),
+    )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.functions.measures import mean_of
 from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import first_free_places, first_per, number_within
@@ -13,34 +12,35 @@ from cellarmart.plans.dashboard import Shelf
 from cellarmart.plans.pairings import with_pairings
 from cellarmart.plans.scores import best_first, user_wines
 from cellarmart.schemas import FACETS
-from cellarmart.workspace import materialize
-
-
-def _vote(facet: str, value: Column) -> Column:
-    return F.struct(F.lit(facet).alias("facet"), value.alias("value"))
+from cellarmart.workspace import materialize, reusable
 
 
 def taste_profiles(wines: DataFrame, ratings: DataFrame, pictures: DataFrame) -> DataFrame:
     """Each user's activity, and the country, type and food that most of the wines they like share."""
     traits = with_pairings(wines, pictures).select("wineid", "country", "type", "pairings")
     rated = filled(ratings, "userid", "wineid", "rating")
-    tasted = materialize(skew_join(user_wines(rated), traits, "wineid", keys_from=rated))
-    activity = tasted.groupBy("userid").agg(
-        F.sum("rating_count").alias("rating_count"),
-        F.count("*").alias("wine_count"),
-        mean_of(F.sum("rating_sum"), F.sum("rating_count")).alias("mean_rating"),
-    )
-    ballot = F.concat(
-        F.array(_vote("country", F.col("country")), _vote("type", F.col("type"))),
-        F.transform("pairings", lambda food: _vote("pairing", food)),
+    tasted = skew_join(user_wines(rated), traits, "wineid", keys_from=rated)
+    # Slot 0 counts every tasted wine. A liked wine also votes in the slots of the three facets.
+    presence = F.array(F.lit(""))
+    ballot = F.when(F.col("liked"), F.concat(presence, F.array("country", "type"), "pairings")).otherwise(presence)
+    tallies = (
+        filled(tasted.select("userid", "n", "total", F.posexplode(ballot).alias("slot", "value")), "value")
+        .groupBy("userid", F.least("slot", F.lit(len(FACETS))).alias("slot"), "value")
+        .agg(F.count("*").alias("wines"), F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
-    votes = filled(tasted.where("liked").select("userid", F.inline(ballot)), "value")
-    tallies = votes.groupBy("userid", "facet", "value").count()
-    standing = F.struct(-F.col("count"), "value")
-    favourites = tallies.groupBy("userid").agg(
-        *(F.min(F.when(F.col("facet") == facet, standing))["value"].alias(f"top_{facet}") for facet in FACETS)
+
+    def overall(measure: str) -> Column:
+        return F.sum(F.when(F.col("slot") == 0, F.col(measure)))
+
+    def favourite(slot: int) -> Column:
+        return F.min(F.when(F.col("slot") == slot, F.struct(-F.col("wines"), "value")))["value"]
+
+    return tallies.groupBy("userid").agg(
+        overall("n").alias("rating_count"),
+        overall("wines").alias("wine_count"),
+        (overall("total") / overall("n")).alias("mean_rating"),
+        *(favourite(slot).alias(f"top_{facet}") for slot, facet in enumerate(FACETS, start=1)),
     )
-    return activity.join(favourites, "userid", "left")
 
 
 def personal_top(shelf: Shelf, ratings: DataFrame, count: int = 5) -> DataFrame:
@@ -58,5 +58,5 @@ def personal_top(shelf: Shelf, ratings: DataFrame, count: int = 5) -> DataFrame:
         F.count_if("liked").alias("liked_count"), F.count("*").alias("taken_count")
     )
     favourites = first_per(tallies.where(F.col("liked_count") > 0), ["userid"], [F.desc("liked_count"), *kind])
-    places = first_free_places(favourites, tried, ["userid", *kind], count)
+    places = reusable(first_free_places(favourites, tried, ["userid", *kind], count))
     return skew_join(places, ranking, [*kind, "place"]).select("userid", "position", *kind, "wineid", "avg_rating")

@@ -83,7 +83,8 @@ def pairing_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairing_picture_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wine's food labels that have a picture, with their keys and that picture."""
     foods = star.pairing_dimension(*read_tables(spark, data_dir, WINES, PICTURES))
-    return skew_join(explode_list_column(spark, data_dir), foods, "Harmonize").select("WineID", "position", *foods.columns)
+    pictured = skew_join(explode_list_column(spark, data_dir), foods, "Harmonize")
+    return pictured.select("WineID", "position", *foods.columns)
 
 
 def rated_wines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh or a loop goes through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression adds several JVM calls to each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

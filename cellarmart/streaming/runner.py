@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellarmart.operators.versions import delivered_once
 from cellarmart.sources.store import Store, StoredTable
-from cellarmart.workspace import materialize
+from cellarmart.workspace import cached
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,10 +42,15 @@ class Runner:
 
     def on_updates(self, name: str, aggregate: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with the groups of a streaming aggregate that each batch changed."""
-        spark = self.store.spark
-        # Writing the groups down reads them exactly once, which is what commits the stream's state.
-        with _state_off_heap(spark):
-            return self._start(name, aggregate, "update", lambda rows, batch: handle(materialize(rows, spark), batch))
+
+        def read_whole_then_handle(groups: DataFrame, batch: str) -> None:
+            with cached(groups):
+                # The state is committed by reading the groups, which a handler skips for a batch it knows.
+                groups.count()
+                handle(groups, batch)
+
+        with _state_off_heap(self.store.spark):
+            return self._start(name, aggregate, "update", read_whole_then_handle)
 
     def _start(self, name: str, stream: DataFrame, mode: str, handle: BatchHandler) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -50,18 +50,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cellarmart-{spark.sparkContext.applicationId}/{unique_name(label)}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, in ``spark`` if that is given.
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is known to fit the session's broadcast threshold."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that outlives executors. Unlike an RDD checkpoint, the files also
     let later plans prune columns and plan their joins from the true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for reading more than once: materialized, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and take whole-table aggregates of them in the same pass."""
     observation = Observation()

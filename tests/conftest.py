@@ -24,6 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The rest only shortens the many tiny jobs of the tests.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -55,6 +58,7 @@ def store(spark: SparkSession, tmp_path) -> Store:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Send a few rows down the paths meant for many: no broadcasts, many tasks, and salted keys."""
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
+    monkeypatch.setattr(joins, "COUNTED_SHARE", 1.0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, settings):
         yield

@@ -68,7 +68,7 @@ WINES = [
     wine(7, winename="", regionname="Colline Alte", wineryid=999, url="", vintages=""),
     wine(8, country=None, body=None, regionid=None, harmonize="['Oysters', 'Nuts, [Salted]']"),
     wine(9, harmonize="['Roast Goose',]", grapes=None, vintages="[2020", regionname=None),
-    wine(10, harmonize="['roast goose', 'Soufflé', 'Cold Cuts', 'Cold Cuts', 7]", wineryid=None),
+    wine(10, harmonize="['roast goose', 'Souffle\u0301', 'Cold Cuts', 'Cold Cuts', 7]", wineryid=None),
     wine(-11, winename=' "Odd",\r\nname\\ ', regionid=12, regionname=None, harmonize="['Roast Goose']"),
     wine(BIG_ID, winename="Alba", code="🍷🍷", harmonize="['Braised Oxtail', 'Soufflé', 'Oysters']"),
 ]

@@ -43,7 +43,7 @@ def test_cover_is_the_same_when_groups_are_too_large_for_one_row(spark, small_di
 
 def test_frequent_sets_are_all_found(spark, folder):
     baskets = [sorted(foods) for foods in brute_force.pairings(folder).values() if foods]
-    counts = Counter(menu for foods in baskets for size in range(2, len(foods) + 1) for menu in combinations(foods, size))
+    counts = Counter(menu for own in baskets for size in range(2, len(own) + 1) for menu in combinations(own, size))
     expected = [
         (" | ".join(menu), len(menu), count, count / len(baskets))
         for menu, count in counts.items()

@@ -49,7 +49,8 @@ def test_a_chosen_food_narrows_the_foods_of_the_best_wine(shelf):
 
 def test_a_region_with_two_names_gives_its_wines_two_cards(spark, sample_dir):
     cards = dashboard.top5_wines(spark, sample_dir, country=None, wine_type="White", pairing=None)
-    assert_rows(cards.select("position", "winename", "regionname"), [(1, "Bruma", "Colline"), (2, "Bruma", "Colline Alte")])
+    expected = [(1, "Bruma", "Colline"), (2, "Bruma", "Colline Alte")]
+    assert_rows(cards.select("position", "winename", "regionname"), expected)
 
 
 def test_every_wine_is_either_shown_or_audited(spark, sample_dir, shelf):

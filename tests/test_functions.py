@@ -42,7 +42,8 @@ def test_lists_are_read_item_by_item(spark):
 
 
 def test_anything_else_is_no_list(spark):
-    malformed = ["", "[", "['a'", "['a',]", "[,]", "[a]", "[1.5]", "[-1]", "['a' 'b']", "[[1]]", "[1]\n", "[1] 2", "[٣]"]
+    malformed = ["", "[", "['a'", "['a',]", "[,]", "[a]", "[1.5]", "[-1]", "['a' 'b']"]
+    malformed += ["[[1]]", "[1]\n", "[1] 2", "[٣]"]
     check(spark, lists.parse_list, dict.fromkeys([None, *malformed]))
     check(spark, lists.list_problem, {None: "null", "[]": None, **dict.fromkeys(malformed, "malformed")})
 
@@ -77,7 +78,8 @@ def test_a_rating_that_is_no_finite_number_costs_only_its_own_wine_a_score(spark
 
 def test_columns_and_values_are_named_by_the_same_rule(spark):
     names = ["wineid", "regionname", "abv", "url", "avg_rating", "acid", "id", "snacks", "ABV", "x2y z", "éTé", ""]
-    assert [NAMING["wine"].of_name(name) for name in names[:5]] == ["WineID", "RegionName", "ABV", "wine_url", "Avg_Rating"]
+    expected = ["WineID", "RegionName", "ABV", "wine_url", "Avg_Rating", "AcID", "Id"]
+    assert [NAMING["wine"].of_name(name) for name in names[:7]] == expected
     for endpoint, naming in NAMING.items():
         check(spark, lambda text: mart_name(F.lit(endpoint), text), {name: naming.of_name(name) for name in names})
 
@@ -103,7 +105,8 @@ def test_values_must_be_spelled_exactly(spark):
     not_ids = [" 1", "1 ", "1.0", "1e3", "1L", str(2**63), "1\n"]
     check(spark, lambda text: delimited.parse_value(text, ID), {"-7": -7, str(2**62): 2**62, **dict.fromkeys(not_ids)})
     not_numbers = ["NaN", "Infinity", "4.5d", "four", ".", " 4", "0x1p2"]
-    check(spark, lambda text: delimited.parse_value(text, NUMBER), {"4": 4.0, "-.5": -0.5, **dict.fromkeys(not_numbers)})
+    numbers = {"4": 4.0, "-.5": -0.5, **dict.fromkeys(not_numbers)}
+    check(spark, lambda text: delimited.parse_value(text, NUMBER), numbers)
     not_times = ["2023-02-29 10:00:00", "2024-01-01", "2024-1-1 1:00:00", "2024-01-01T10:00:00", "2024-01-01 24:00:00"]
     times = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), **dict.fromkeys(not_times)}
     check(spark, lambda text: delimited.parse_value(text, TIME), times)
@@ -117,8 +120,9 @@ def test_a_payload_is_one_standard_json_array_of_objects(spark):
         "ok": ["[]", " [{}]\n", '[{"a": [1, {"b": null}]}, {"seal": 1}]', '[{"a": 1, "a": 2}]'],
         "empty": [None, "", " \t\r\n"],
         "not_records": ["{}", "null", "3", '"[]"', "[null]", "[{}, 1]", '["{}"]', "[[{}]]", '[""]'],
-        "malformed": ["[{}", "[{}] x", "[{}][{}]", "[{}],[{}]", '[],[{"seal":1}]]', "[{},]", "[{'a': 1}]", '[{"a": NaN}]'],
+        "malformed": ["[{}", "[{}] x", "[{}][{}]", "[{}],[{}]", '[],[{"seal":1}]]', "[{},]"],
     }
+    cases["malformed"] += ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]']
     check(spark, status, {payload: verdict for verdict, examples in cases.items() for payload in examples})
 
 
@@ -136,10 +140,10 @@ def test_respellings_share_a_key(spark):
     check(spark, spelling.name_key, {"  Clos   DU  Roi ": "clos du roi", "É\t": "é\t"})
     sites = {"HTTPS://WWW.a.example//": "a.example", "www.http://a": "http://a", "http://www.www.a/b": "www.a/b"}
     check(spark, spelling.site_key, sites)
-    check(spark, spelling.plain_words, {'CUVÉE d\'Or, "Ñu"': ["cuvee", "d", "or", "nu"], "Cuvée": ["cuvee"]})
+    check(spark, spelling.plain_words, {'CUVÉE d\'Or, "Ñu"': ["cuvee", "d", "or", "nu"], "Cuve\u0301e": ["cuvee"]})
 
 
 def test_one_letter_signature_survives_a_typo_and_a_reordering(spark):
     names = ["trequa old vines", "vines old trqua", "old trequaa vines", "trexua old vines", "terqua old vines"]
-    original, *respelled = applied(spark, lambda text: F.array(*spelling.letter_signatures(text)), names)
+    original, *respelled = applied(spark, spelling.letter_signatures, names)
     assert all(set(original) & set(signatures) for signatures in respelled)

@@ -47,7 +47,8 @@ def test_a_repeated_snapshot_holds_every_source_row_once(spark, sample_dir, stor
 
 def test_exported_records_parse_to_the_source_rows(spark, sample_dir, small_dir, store):
     queries.json_records_export(spark, small_dir, store.folder)
-    exported = brute_force.grouped(queries.json_records_export(spark, sample_dir, store.folder).collect(), lambda r: r[0])
+    rows = queries.json_records_export(spark, sample_dir, store.folder).collect()
+    exported = brute_force.grouped(rows, lambda row: row.endpoint)
     scores = {**brute_force.scores(sample_dir), 9: None, None: 1.0}
     expected = {
         "wine": load(sample_dir, "wines"),
@@ -67,8 +68,9 @@ def test_cleaning_writes_five_tables_and_quarantines_the_rest(spark, sample_dir,
     for name, spec in MART.items():
         headers = {part.read_text().splitlines()[0] for part in Path(store.cleaned, name).glob("*.csv")}
         assert headers == {",".join(spec.columns)}
-    faults = {4: "malformed", 5: "malformed", 6: "not_records", 7: "empty", 8: "empty", 11: "not_records", 12: "malformed"}
-    assert_rows(store.quarantine("pages").read().select("pageid", "fault"), faults.items())
+    faults = {"malformed": [4, 5, 12], "not_records": [6, 11], "empty": [7, 8]}
+    expected = [(pageid, fault) for fault, pageids in faults.items() for pageid in pageids]
+    assert_rows(store.quarantine("pages").read().select("pageid", "fault"), expected)
     assert_rows(store.quarantine("records").read().select("pageid", "position"), [(1, 3), (16, 3)])
     assert_rows(store.quarantine("lists").read().select("row_key", "problem"), [(52, "null"), (53, "malformed")])
 
@@ -77,7 +79,7 @@ def test_the_csv_export_is_profiled_from_its_files(spark, sample_dir):
     profile = {row[:2]: row[3:] for row in steps.csv_export(spark, sample_dir).collect()}
     assert set(profile) == {(name, column) for name, spec in MART.items() for column in spec.columns}
     assert profile["wineries", "WineryName"] == (6, 2, 19)
-    assert profile["joined", "RegionID"] == (17, 2, None)
+    assert profile["joined", "RegionID"] == (16, 2, None)
 
 
 @pytest.mark.parametrize("query", [queries.list_elements, queries.star_schema_build])

@@ -106,7 +106,8 @@ def test_score_estimates_beat_the_training_mean(spark, medium_dir):
 
 def test_predicted_bodies_beat_the_commonest_one(spark, medium_dir):
     found = learning.missing_body_fill(spark, medium_dir).collect()
-    assert {row.wineid: row.body for row in found} == {wine["wineid"]: wine["body"] for wine in load(medium_dir, "wines")}
+    given = [(wine["wineid"], wine["body"]) for wine in load(medium_dir, "wines")]
+    assert_rows([(row.wineid, row.body) for row in found], given)
     parts = brute_force.grouped(found, lambda row: row.usage)
     bodies = Counter(row.body for row in parts["train"])
     assert parts["missing"] and {row.predicted_body for row in found} <= set(bodies)

@@ -42,7 +42,8 @@ def rows(spark, skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, rows, how):
-    lookup = frame(spark, "key long, label string", [(0, "a"), (0, "b"), (None, "c"), *((k, "d") for k in range(1, 99))])
+    labels = [(0, "a"), (0, "b"), (None, "c"), *((key, "d") for key in range(1, 99))]
+    lookup = frame(spark, "key int, label string", labels)
     assert_rows(joins.skew_join(rows, lookup, "key", how), rows.join(lookup, "key", how).collect())
 
 

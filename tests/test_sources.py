@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from cellarmart import workspace
-from cellarmart.schemas import ID, MART, PICTURES, TEXT, WINERIES, Field, TableSpec
+from cellarmart.schemas import ID, PICTURES, TEXT, WINERIES, Field, TableSpec
 from cellarmart.sources import store as store_module
 from cellarmart.sources import text_files
 from cellarmart.sources.database import Database
@@ -24,7 +24,7 @@ NOTES = TableSpec("notes", (Field("first", TEXT), Field("id", ID), Field("last",
 @pytest.fixture(scope="module")
 def awkward() -> list[tuple]:
     chance = random.Random(2)
-    pieces = [*'",\\\n\r \t#\'aé🍷 ﻿', "\\N", "null", '""']
+    pieces = [*'",\\\n\r \t#\'aé🍷\u2028\ufeff', "\\N", "null", '""']
 
     def text() -> str | None:
         return "".join(chance.choices(pieces, k=chance.randint(0, 5))) if chance.random() < 0.95 else None
