@@ -6,15 +6,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cellarmart.operators.constraints import filled, refuse_any
 from cellarmart.operators.dimensions import unnest
-from cellarmart.operators.reshape import stack
 from cellarmart.plans.audits import bad_lists
-from cellarmart.plans.pages import extract_of, parse_pages, records_of
+from cellarmart.plans.pages import keyless_records, latest_extracts, parse_pages
 from cellarmart.plans.star import build_star
-from cellarmart.schemas import EXTRACTS, LIST_COLUMNS
+from cellarmart.schemas import LIST_COLUMNS
 from cellarmart.sources.store import Store
 from cellarmart.sources.text_files import write_csv
 from cellarmart.workspace import concurrently, materialize
@@ -49,12 +47,10 @@ def clean_pages(pages: DataFrame, folder: str, store: Store, strict: bool = Fals
     """``clean_extracts`` for downloaded pages, each of which is parsed once."""
     parsed = materialize(parse_pages(pages))
     unreadable = pages.join(filled(parsed, "fault").select("pageid", "fault"), "pageid")
-    keyless = {name: records_of(parsed, name).where(F.isnull(spec.key)) for name, spec in EXTRACTS.items()}
-    extracts = {name: extract_of(parsed, name) for name in EXTRACTS}
-    extracts["wine"], *_ = concurrently(
-        partial(materialize, extracts["wine"]),
+    extracts, *_ = concurrently(
+        partial(latest_extracts, parsed),
         partial(store.quarantine("pages").replace, unreadable),
-        partial(store.quarantine("records").replace, stack(keyless, "endpoint")),
+        partial(store.quarantine("records").replace, keyless_records(parsed)),
     )
     if strict:
         refuse_any(store.quarantine("pages").read().drop("payload"), "some pages cannot be read")

@@ -122,3 +122,11 @@ def check_unique(rows: DataFrame, stored: DataFrame, key: str, order: str, claim
     taken = F.col("_stored") | (F.col("_holder") < F.col(order))
     problem = F.coalesce("problem", F.when(taken, "duplicate_key"))
     return skew_join(rows, holders, key, "left").withColumn("problem", problem).drop("_holder", "_stored")
+
+
+def stored_twice(rows: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
+    """The rows that equal a row with a lower ``key`` in ``content``, with the lowest as ``copy_of``."""
+    groups = rows.groupBy(*content).agg(F.min(key).alias("copy_of"), F.count("*").alias("times_stored"))
+    repeated = groups.where(F.col("times_stored") > 1)
+    copies = skew_join(rows.select(key, *content), repeated, content, null_safe=True)
+    return copies.where(F.col(key) != F.col("copy_of")).select(key, "copy_of", "times_stored", *content)

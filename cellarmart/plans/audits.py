@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from cellarmart.functions.lists import distinct_items, list_problem, parse_list
 from cellarmart.functions.names import with_mart_names
-from cellarmart.operators.constraints import filled, key_conflicts, missing_values, orphans, overlong_values
+from cellarmart.operators.constraints import (
+    filled,
+    key_conflicts,
+    missing_values,
+    orphans,
+    overlong_values,
+    stored_twice,
+)
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.reshape import stack
 from cellarmart.operators.versions import delivered_once
@@ -17,16 +24,7 @@ from cellarmart.plans.dashboard import REQUIRED_TO_SHOW
 from cellarmart.plans.pairings import paired_wines, with_pairings
 from cellarmart.plans.scores import mean_ratings
 from cellarmart.plans.star import rated_wines
-from cellarmart.schemas import (
-    LIST_COLUMNS,
-    MART,
-    PICTURES,
-    RATINGS,
-    SUBMITTED_TABLES,
-    TEXT,
-    WINERIES,
-    WINES,
-)
+from cellarmart.schemas import LIST_COLUMNS, MART, PICTURES, RATINGS, SUBMITTED_TABLES, TEXT, WINERIES, WINES
 from cellarmart.sources.tables import TableSource
 
 
@@ -158,3 +156,17 @@ def region_name_conflicts(wines: DataFrame) -> DataFrame:
     regions = names.groupBy("regionid").agg(F.count("*").alias("name_count"), usual.alias("usual"))
     conflicts = skew_join(names, regions.where(F.col("name_count") > 1), "regionid", keys_from=named)
     return conflicts.withColumn("preferred", F.col("regionname") == F.col("usual")).drop("usual")
+
+
+def repeated_ratings(ratings: DataFrame) -> DataFrame:
+    """Ratings stored again under a higher id, which count twice in a score.
+
+    Without a user and a time, two equal rows may well be two opinions, so those are not reported.
+    """
+    return stored_twice(filled(ratings, "userid", "date"), "ratingid", RATINGS.columns[1:])
+
+
+def repeated_wines(wines: DataFrame) -> DataFrame:
+    """Wines that their winery lists again under a higher id, which splits their ratings."""
+    identity = ["wineryid", "winename", "type", "regionid", "grapes"]
+    return stored_twice(filled(wines, "wineryid", "winename"), "wineid", identity)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.functions.measures import mean_score
-from cellarmart.operators.joins import skew_join
+from cellarmart.operators.joins import null_safe_join, skew_join
 from cellarmart.operators.ranking import top_k
 from cellarmart.plans.dashboard import Shelf
 from cellarmart.plans.scores import best_first
@@ -85,6 +85,19 @@ def best_country_per_request(shelf: Shelf, requests: DataFrame) -> DataFrame:
     return _answer(requests, _best_wines(shelf).wines.select("setting", "country"))
 
 
+def _stocked(shelf: Shelf) -> DataFrame:
+    """The distinct combinations of country, type and pairing that some wine has."""
+    return shelf.wines.select("country", "type", F.explode("pairings").alias("pairing")).distinct()
+
+
+def unanswered_settings(shelf: Shelf, requests: DataFrame) -> DataFrame:
+    """The requested settings that no wine satisfies, with how often and when they were last asked for."""
+    asked = requests.groupBy(*FACETS).agg(
+        F.count("*").alias("request_count"), F.max("requested_at").alias("last_requested_at")
+    )
+    return null_safe_join(asked, also_under_all(_stocked(shelf), *FACETS).distinct(), FACETS, "left_anti")
+
+
 def _other_facets() -> Column:
     others = (F.when(F.col("facet") != facet, F.col(facet)).alias(facet) for facet in FACETS)
     return F.struct("facet", *others).alias("others")
@@ -92,9 +105,8 @@ def _other_facets() -> Column:
 
 def values_on_offer(shelf: Shelf, requests: DataFrame) -> DataFrame:
     """For each requested setting and each ``facet``, the values left under the other two filters."""
-    stocked = shelf.wines.select("country", "type", F.explode("pairings").alias("pairing")).distinct()
     values = F.create_map(*(part for facet in FACETS for part in (F.lit(facet), F.col(facet))))
-    offers = also_under_all(stocked.select("*", F.explode(values).alias("facet", "facet_value")), *FACETS)
+    offers = also_under_all(_stocked(shelf).select("*", F.explode(values).alias("facet", "facet_value")), *FACETS)
     offers = offers.select(_other_facets(), "facet_value").distinct()
     asked = requests.select(*FACETS).distinct().withColumn("facet", F.explode(F.lit(list(FACETS))))
     return skew_join(asked.select("*", _other_facets()), offers, "others").drop("others")

@@ -47,11 +47,21 @@ def records_of(parsed: DataFrame, endpoint: str) -> DataFrame:
     return own.select("pageid", "position", *EXTRACTS[endpoint].columns)
 
 
-def extract_of(parsed: DataFrame, endpoint: str) -> DataFrame:
-    """One endpoint's table: for each key the record that was downloaded last."""
-    spec = EXTRACTS[endpoint]
-    keyed = filled(records_of(parsed, endpoint), spec.key)
-    return first_per(keyed, [spec.key], [F.desc("pageid"), F.desc("position")]).select(*spec.columns)
+def _record_key() -> Column:
+    endpoint = F.col("endpoint")
+    return F.coalesce(*(F.when(endpoint == name, F.col(spec.key).cast("string")) for name, spec in EXTRACTS.items()))
+
+
+def keyless_records(parsed: DataFrame) -> DataFrame:
+    """The records of all endpoints in ``parse_pages`` that lack their key."""
+    return filled(parsed, "position").where(_record_key().isNull())
+
+
+def latest_extracts(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The four extracts in ``parse_pages``: for each key the record that was downloaded last."""
+    keyed = filled(parsed.withColumn("key", _record_key()), "key")
+    latest = materialize(first_per(keyed, ["endpoint", "key"], [F.desc("pageid"), F.desc("position")]))
+    return {name: latest.where(F.col("endpoint") == name).select(*spec.columns) for name, spec in EXTRACTS.items()}
 
 
 def check_pages(pages: DataFrame) -> DataFrame:

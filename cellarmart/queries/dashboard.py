@@ -77,6 +77,11 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return facets.values_on_offer(_shelf(spark, data_dir), read_table(spark, data_dir, FACET_REQUESTS))
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filter settings that left viewers with an empty dashboard: demand that the catalogue misses."""
+    return facets.unanswered_settings(_shelf(spark, data_dir), read_table(spark, data_dir, FACET_REQUESTS))
+
+
 def top5_all_facets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace the lookup table of the five best wines for every possible filter setting."""
     lookup = store_in(spark, work_dir).table("top_wines_by_setting")

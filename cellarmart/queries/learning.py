@@ -11,7 +11,6 @@ from cellarmart.plans import pages
 from cellarmart.plans.scores import wine_scores
 from cellarmart.schemas import EXTRACT_PAGES, PICTURES, RATINGS, TIME, WINERIES, WINES
 from cellarmart.sources.tables import read_table, read_tables
-from cellarmart.workspace import materialize
 
 # Ratings from this day on are kept from the models, which are judged on them.
 CUTOFF = "2024-07-01"
@@ -63,7 +62,6 @@ def wine_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wine of the downloaded catalogue that is already stored, with the stored ``wineid``."""
-    endpoints = ("wine", "wineries")
-    parsed = materialize(pages.parse_pages(read_table(spark, data_dir, EXTRACT_PAGES), endpoints))
-    offered = (pages.extract_of(parsed, endpoint) for endpoint in endpoints)
-    return matching.match_catalogues(*offered, *read_tables(spark, data_dir, WINES, WINERIES))
+    offered = pages.latest_extracts(pages.parse_pages(read_table(spark, data_dir, EXTRACT_PAGES)))
+    stored = read_tables(spark, data_dir, WINES, WINERIES)
+    return matching.match_catalogues(offered["wine"], offered["wineries"], *stored)
