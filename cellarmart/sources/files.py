@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import hashlib
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from cellarmart.workspace import unique_name
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its full form."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of a file's or folder's place, size, number of files and time of last change."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    status, contents = files.getFileStatus(location), files.getContentSummary(location)
-    facts = (status.getPath().toString(), status.getModificationTime(), contents.getFileCount(), contents.getLength())
+    files, location = _locate(spark, path)
+    contents, changed_at = files.getContentSummary(location), files.getFileStatus(location).getModificationTime()
+    facts = (str(location), contents.getLength(), contents.getFileCount(), changed_at)
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 
@@ -22,29 +29,31 @@ class Markers:
     """A folder of short named notes. Each is written once and appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self.folder = self._path(folder)
-        self._files = self.folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._files, self.folder = _locate(spark, folder)
 
     def names(self) -> list[str]:
         """The names of all markers, sorted."""
         if not self._files.exists(self.folder):
             return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self.folder))
-        return sorted(name for name in found if not name.startswith("."))
+        # The listing leaves the JVM as one text, as it is long for a stream that has run for months.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self.folder))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = listing[1:-1].replace(f"{self.folder}/", "").split(",")
+        return sorted(name for name in names if name and not name.startswith("."))
 
     def write(self, name: str, text: str = "") -> None:
-        draft = self._path(self.folder, unique_name(".draft"))
+        draft = self.folder.suffix(unique_name("/.draft"))
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(self.folder, name)):
+        if not self._files.rename(draft, self.folder.suffix(f"/{name}")):
             raise OSError(f"could not write the marker {name} in {self.folder}")
 
     def read(self, name: str) -> str:
-        stream = self._files.open(self._path(self.folder, name))
+        stream = self._files.open(self.folder.suffix(f"/{name}"))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:

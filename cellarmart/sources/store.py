@@ -31,18 +31,21 @@ _BOOKKEEPING = ("_change", "_deleted")
 
 
 class _Change(NamedTuple):
+    """One write. Its name is that of both its folder and its marker."""
+
     number: int
     kind: str
+    attempt: str
     batch: str
 
     @classmethod
-    def named(cls, marker: str) -> _Change:
-        number, kind, batch = marker.split(".", 2)
-        return cls(int(number), kind, batch)
+    def named(cls, name: str) -> _Change:
+        number, *rest = name.split(".", 3)
+        return cls(int(number), *rest)
 
     @property
-    def marker(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.batch}"
+    def name(self) -> str:
+        return f"{self.number:010d}.{self.kind}.{self.attempt}.{self.batch}"
 
 
 class StoredTable:
@@ -99,24 +102,29 @@ class StoredTable:
         """
         self._commit("merge", rows, batch, key, clear)
         if sum(change.kind == "merge" for change in self._changes_in_force()) >= MERGES_PER_REWRITE:
-            self.replace(self.read())
+            self.rewrite()
+
+    def rewrite(self) -> None:
+        """Write the table out afresh, after which its earlier folders are only read by ``before``."""
+        self.replace(self.read())
 
     def _commit(
         self, kind: str, rows: DataFrame, batch: str, key: Sequence[str] = (), clear: DataFrame | None = None
     ) -> None:
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-', unlike {batch!r}")
-        if self.has(batch):
+        earlier = self._changes()
+        if any(change.batch == batch for change in earlier):
             return
-        change = _Change(len(self._changes()), kind, batch)
+        change = _Change(len(earlier), kind, unique_name("try"), batch)
         rows = rows.withColumn("_deleted", F.lit(False))
         if clear is not None:
             rows = union_all([rows, clear.select(*key, F.lit(True).alias("_deleted"))])
         rows = rows.withColumn("_change", F.lit(change.number))
-        files = unique_name(f"{change.number:010d}")
-        rows.write.parquet(f"{self._folder}/{files}")
-        note = {"files": files, "key": list(key), "schema": rows.schema.jsonValue()}
-        self._markers.write(change.marker, json.dumps(note))
+        rows.write.parquet(f"{self._folder}/{change.name}")
+        if self._changes() != earlier:
+            raise RuntimeError(f"another job changed {self._folder} while batch {batch} was being written")
+        self._markers.write(change.name, json.dumps({"key": list(key), "schema": rows.schema.jsonValue()}))
 
     def _changes(self) -> list[_Change]:
         return [_Change.named(marker) for marker in self._markers.names()]
@@ -126,12 +134,11 @@ class StoredTable:
         return changes[max((change.number for change in changes if change.kind == "replace"), default=0) :]
 
     def _note(self, change: _Change) -> dict:
-        return json.loads(self._markers.read(change.marker))
+        return json.loads(self._markers.read(change.name))
 
     def _rows(self, changes: Sequence[_Change]) -> DataFrame:
-        notes = [self._note(change) for change in changes]
-        reader = self._spark.read.schema(StructType.fromJson(notes[0]["schema"]))
-        return reader.parquet(*(f"{self._folder}/{note['files']}" for note in notes))
+        reader = self._spark.read.schema(StructType.fromJson(self._note(changes[0])["schema"]))
+        return reader.parquet(*(f"{self._folder}/{change.name}" for change in changes))
 
 
 class Store:

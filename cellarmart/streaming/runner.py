@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellarmart.operators.versions import delivered_once
 from cellarmart.sources.store import Store, StoredTable
-from cellarmart.workspace import cached
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,15 +41,15 @@ class Runner:
 
     def on_updates(self, name: str, aggregate: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with the groups of a streaming aggregate that each batch changed."""
+        updates = self.store.table(f"{name}_updates")
 
-        def read_whole_then_handle(groups: DataFrame, batch: str) -> None:
-            with cached(groups):
-                # The state is committed by reading the groups, which a handler skips for a batch it knows.
-                groups.count()
-                handle(groups, batch)
+        def keep_then_handle(groups: DataFrame, batch: str) -> None:
+            # Reading the groups commits the stream's state, so it happens even for a batch seen before.
+            updates.replace(groups)
+            handle(updates.read(), batch)
 
         with _state_off_heap(self.store.spark):
-            return self._start(name, aggregate, "update", read_whole_then_handle)
+            return self._start(name, aggregate, "update", keep_then_handle)
 
     def _start(self, name: str, stream: DataFrame, mode: str, handle: BatchHandler) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
