@@ -58,6 +58,11 @@ def with_mart_names(extract: DataFrame, endpoint: str) -> DataFrame:
     return extract.withColumnsRenamed({name: NAMING[endpoint].of_name(name) for name in EXTRACTS[endpoint].columns})
 
 
+def in_lower_case(table: DataFrame) -> DataFrame:
+    """A mart table with its column names in lower case, as reports have them."""
+    return table.toDF(*map(str.lower, table.columns))
+
+
 def mart_name(endpoint: Column, field_name: Column) -> Column:
     """The mart's name for a field of an extract. Fields of unknown endpoints keep theirs."""
     renamed = (F.when(endpoint == known, naming.of_values(field_name)) for known, naming in NAMING.items())

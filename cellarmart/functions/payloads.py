@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType
+from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -24,24 +24,37 @@ def _sealed(payload: Column) -> Column:
     return F.concat(F.lit("["), payload, F.lit(',[{"seal":'), _seal(payload), F.lit("}]]"))
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    return F.transform(F.array(value), use)[0]
+def record_count(payload: Column) -> Column:
+    """The number of objects in the payload; null unless it is one complete array of nothing else.
 
+    This reads none of their fields, because Spark passes over a syntax error in a field that it reads.
+    """
 
-def json_records(payload: Column) -> Column:
-    """The payload's objects as maps from field name to variant; null unless it is an array of them."""
-
-    def unsealed(parts: Column) -> Column:
+    def counted(parts: Column) -> Column:
         records, seal = F.get(parts, 0), F.get(F.get(parts, 1), 0)["seal"]
-        whole = seal.try_cast("string") == _seal(payload)
-        return F.when(whole & F.forall(records, lambda record: record.isNotNull()), records)
+        return F.when((seal == _seal(payload)) & F.forall(records, F.isnotnull), F.size(records))
+
+    parts = F.from_json(_sealed(payload), "array<array<struct<seal:string>>>", _STANDARD_JSON)
+    # As the argument of a function the payload is parsed once, however often the result is used.
+    return F.transform(F.array(parts), counted)[0]
 
-    parts = F.from_json(_sealed(payload), "array<array<map<string,variant>>>", _STANDARD_JSON)
-    return _evaluated_once(parts, unsealed)
+
+def json_records(payload: Column, fields: Mapping[str, T.DataType] | None = None) -> Column:
+    """The objects of a payload that has a ``record_count``, else null.
+
+    With ``fields`` each object is a struct of those fields, ready for ``json_value``. Without, it is
+    a map from every field name that it has to a variant.
+    """
+    record_type = T.MapType(T.StringType(), T.VariantType())
+    if fields:
+        # Any JSON value fits a string or a variant, so one wrong value cannot spoil its record.
+        loose = {name: T.VariantType() if isinstance(kind, T.NumericType) else kind for name, kind in fields.items()}
+        record_type = T.StructType([T.StructField(name, kind) for name, kind in loose.items()])
+    return F.when(record_count(payload).isNotNull(), F.from_json(payload, T.ArrayType(record_type)))
 
 
 def payload_fault(payload: Column) -> Column:
-    """Why a payload has no ``json_records``: ``'empty'``, ``'malformed'`` or ``'not_records'``."""
+    """Why a payload has no ``record_count``: ``'empty'``, ``'malformed'`` or ``'not_records'``."""
     after = F.get(F.from_json(_sealed(payload), "array<string>", _STANDARD_JSON), 1)
     return (
         F.when(payload.isNull() | payload.rlike(r"(?U)\A\s*+\z"), "empty")
@@ -66,12 +79,6 @@ def json_kind(value: Column) -> Column:
     return by_type[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def json_value(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``. Only JSON numbers are numbers, and only whole ones are integers."""
-    typed = value.try_cast(data_type)
-    if not isinstance(data_type, NumericType):
-        return typed
-    fits = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    if isinstance(data_type, IntegralType):
-        fits &= typed == value.try_cast("double")
-    return F.when(fits, typed)
+def json_value(value: Column, data_type: T.DataType) -> Column:
+    """A field of ``json_records`` in its type. Only JSON numbers are numbers, and whole ones integers."""
+    return F.to_json(value).try_cast(data_type) if isinstance(data_type, T.NumericType) else value

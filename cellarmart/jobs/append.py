@@ -1,7 +1,7 @@
 """Validated inserts into the stored source tables.
 
-A batch is judged as a whole before anything is written, and the table changes last, in one step.
-A batch that stopped earlier is judged afresh; one that finished only has its verdicts read again.
+A batch is checked as a whole before anything is written, and the table changes last, in one step.
+A batch that stopped earlier is checked afresh; one that finished only has its verdicts read again.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.plans.loads import judge_inserts, judge_lines
+from cellarmart.plans.loads import decide_inserts, decide_lines
 from cellarmart.schemas import TableSpec
 from cellarmart.sources.store import Store
 
 
-def _append(store: Store, spec: TableSpec, batch: str, judge: Callable[[], DataFrame], accepted: Column) -> DataFrame:
+def _append(store: Store, spec: TableSpec, batch: str, decide: Callable[[], DataFrame], accepted: Column) -> DataFrame:
     table, verdicts = store.table(spec.name), store.table(f"{spec.name}_verdicts/{batch}")
     if not table.has(batch):
-        verdicts.replace(judge())
+        verdicts.replace(decide())
         store.quarantine(f"{spec.name}/{batch}").replace(verdicts.read().where(~accepted))
         table.append(verdicts.read().where(accepted).select(*spec.columns), batch)
     return verdicts.read()
@@ -28,10 +28,10 @@ def _append(store: Store, spec: TableSpec, batch: str, judge: Callable[[], DataF
 
 def append_submissions(store: Store, spec: TableSpec, submissions: DataFrame, batch: str) -> DataFrame:
     """Insert the submissions that satisfy the table's constraints; return all with their ``outcome``."""
-    judge = partial(judge_inserts, submissions, spec, store)
-    return _append(store, spec, batch, judge, F.col("outcome") == "appended")
+    decide = partial(decide_inserts, submissions, spec, store)
+    return _append(store, spec, batch, decide, F.col("outcome") == "appended")
 
 
 def bulk_load(store: Store, spec: TableSpec, lines: DataFrame, batch: str, quoted: bool = False) -> DataFrame:
     """Insert the CSV files in ``lines`` that have no bad line; return every line with its verdict."""
-    return _append(store, spec, batch, partial(judge_lines, lines, spec, store, quoted), F.col("loaded"))
+    return _append(store, spec, batch, partial(decide_lines, lines, spec, store, quoted), F.col("loaded"))

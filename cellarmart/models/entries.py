@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.models.prediction import on_rating_scale
-from cellarmart.models.traits import MAX_ITERATIONS, likeliest_labels, over_traits, traits_of
+from cellarmart.models.traits import MAX_ITERATIONS, commonest, fit_on_traits, likeliest_labels, traits_of
 from cellarmart.operators.joins import skew_join
 from cellarmart.plans.pairings import with_pairings
 from cellarmart.workspace import materialize, materialize_measured
@@ -36,10 +36,6 @@ def _training(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("usage") == "train")
 
 
-def _commonest(labels: DataFrame) -> list[str]:
-    return [row.label for row in labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS)]
-
-
 def estimate_scores(wines: DataFrame, scores: DataFrame) -> DataFrame:
     """An ``estimate`` of every wine's score: a ridge regression on its traits plus its winery's record.
 
@@ -64,7 +60,7 @@ def estimate_scores(wines: DataFrame, scores: DataFrame) -> DataFrame:
             solver="l-bfgs",
             maxIter=MAX_ITERATIONS,
         )
-        fitted = over_traits(learner).fit(_training(entries)).transform(entries).drop("traits", "features")
+        fitted = fit_on_traits(learner, _training(entries)).transform(entries).drop("traits", "features")
     surprise = F.sum(F.col("avg_rating") - F.col("prediction")) / (F.count("*") + WINERY_PENALTY)
     wineries = _training(fitted).groupBy("wineryid").agg(surprise.alias("winery_offset"))
     estimate = on_rating_scale(F.col("prediction") + F.zeroifnull("winery_offset"))
@@ -77,7 +73,7 @@ def predict_bodies(wines: DataFrame) -> DataFrame:
     usage = _usage(F.isnotnull("body"), "missing")
     entries = materialize(wines.select("wineid", usage, "body", traits_of(*_STYLE, "harmonize")))
     examples = _training(entries).withColumnRenamed("body", "label")
-    ranked = likeliest_labels(examples, entries, _commonest(examples), LABEL_PENALTY)
+    ranked = likeliest_labels(examples, entries, commonest(examples.select("label"), MAX_LABELS), LABEL_PENALTY)
     return ranked.select("wineid", "usage", "body", F.get("likeliest", 0).alias("predicted_body"))
 
 
@@ -87,7 +83,7 @@ def suggest_pairings(wines: DataFrame, pictures: DataFrame, count: int = 3) -> D
     traits = traits_of(*_STYLE, "body")
     entries = materialize(with_pairings(wines, pictures).select("wineid", usage, "pairings", traits))
     examples = _training(entries).select("traits", F.explode("pairings").alias("label"))
-    foods = _commonest(examples.select("label").union(pictures.select("snacks")))
+    foods = commonest(examples.select("label").union(pictures.select("snacks")), MAX_LABELS)
     ranked = likeliest_labels(examples, entries.where(F.col("usage") != "train"), foods, LABEL_PENALTY)
     best = ranked.select("wineid", "usage", F.posexplode(F.slice("likeliest", 1, count)).alias("position", "pairing"))
     return best.withColumn("position", (F.col("position") + 1).cast("long"))

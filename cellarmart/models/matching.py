@@ -1,6 +1,6 @@
 """Which wines of a second catalogue are wines that are already stored.
 
-The catalogues share no ids, so a pair is judged by three things: its names, its houses (the winery's
+The catalogues share no ids, so a pair is compared in three things: its names, its houses (the winery's
 name or website) and the details of its entries. Pairs meet in blocks: those with equal details, and
 those of one house or origin whose names share a letter signature.
 """

@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.models.traits import MAX_ITERATIONS, over_traits
+from cellarmart.models.traits import MAX_ITERATIONS, fit_on_traits
 from cellarmart.operators.joins import skew_join
 from cellarmart.plans.pairings import paired_wines
 from cellarmart.workspace import materialize, materialize_measured
@@ -22,7 +22,7 @@ def with_style(wines: DataFrame, count: int) -> DataFrame:
         return wines.withColumn("styleid", F.lit(1).cast("long"))
     # The block solver fails when there are fewer different points than styles.
     learner = KMeans(k=count, weightCol="count", maxIter=MAX_ITERATIONS, tol=0.01, seed=SEED, solver="row")
-    model = over_traits(learner).fit(bags)
+    model = fit_on_traits(learner, bags)
     return model.transform(wines).select(*wines.columns, (F.col("prediction") + 1).cast("long").alias("styleid"))
 
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.functions.lists import tagged_items
 from cellarmart.schemas import LIST_COLUMNS
+from cellarmart.workspace import materialize_measured
 
 # Only the commonest traits get a coefficient, which bounds a model however large the catalogue is.
 MAX_TRAITS = 1 << 14
@@ -31,10 +32,20 @@ def traits_of(*columns: str) -> Column:
     return F.concat(*map(of_column, columns)).alias("traits")
 
 
-def over_traits(learner: Estimator) -> Pipeline:
-    """``learner`` behind the step that turns the array ``traits`` into its ``features``."""
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True)
-    return Pipeline(stages=[vectorizer, learner])
+def commonest(values: DataFrame, count: int) -> list[str]:
+    """The ``count`` most frequent values of a one-column table, the most frequent first."""
+    tallies = values.toDF("value").groupBy("value").count()
+    return [row.value for row in tallies.orderBy(F.desc("count"), "value").take(count)]
+
+
+def fit_on_traits(learner: Estimator, examples: DataFrame) -> PipelineModel:
+    """Fit ``learner`` behind the step that turns the array ``traits`` into its ``features``.
+
+    Equally common traits are put in a fixed order, so that the same examples give the same model.
+    """
+    vocabulary = commonest(examples.select(F.explode("traits")), MAX_TRAITS)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
+    return Pipeline(stages=[vectorizer, learner]).fit(examples)
 
 
 def likeliest_labels(examples: DataFrame, rows: DataFrame, labels: Sequence[str], penalty: float) -> DataFrame:
@@ -44,16 +55,26 @@ def likeliest_labels(examples: DataFrame, rows: DataFrame, labels: Sequence[str]
     in order of frequency, which also stands in for the model where there is nothing to learn.
     """
     choices = F.lit(list(labels)).cast("array<string>")
-    examples = examples.select("traits", (F.array_position(choices, F.col("label")) - 1).alias("label"))
-    examples = examples.where(F.col("label") >= 0)
-    size, last_label = examples.agg(F.count("*"), F.max("label")).first()
-    if not last_label:
+    numbered = examples.select("traits", (F.array_position(choices, F.col("label")) - 1).alias("label"))
+    weighted, measured = materialize_measured(
+        numbered.where(F.col("label") >= 0).groupBy("traits", "label").count().sortWithinPartitions("traits", "label"),
+        size=F.sum("count"),
+        last_label=F.max("label"),
+    )
+    if not measured["last_label"]:
         return rows.withColumn("likeliest", choices)
     learner = LogisticRegression(
-        family="multinomial", regParam=penalty / size, standardization=False, maxIter=MAX_ITERATIONS
+        family="multinomial",
+        weightCol="count",
+        regParam=penalty / measured["size"],
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
     )
-    scored = over_traits(learner).fit(examples).transform(rows).withColumn("chances", vector_to_array("probability"))
-    standings = F.transform(
-        choices, lambda label, index: F.struct(-F.zeroifnull(F.get("chances", index)), index, label.alias("label"))
+    # Labels that no example has are beyond the end of the probabilities.
+    standings = F.zip_with(
+        vector_to_array("probability"),
+        choices,
+        lambda chance, label: F.struct(-F.coalesce(chance, F.lit(0.0)), label.alias("label")),
     )
+    scored = fit_on_traits(learner, weighted).transform(rows)
     return scored.select(*rows.columns, F.sort_array(standings)["label"].alias("likeliest"))

@@ -26,8 +26,10 @@ def refuse_any(rejected: DataFrame, what: str) -> None:
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The declared columns under their declared names, order and types."""
-    return rows.select(*(F.col(field.name).cast(field.type).alias(field.name) for field in spec.fields))
+    """The declared columns, found in any case, under their declared names, order and types."""
+    spelled = {name.lower(): name for name in rows.columns}
+    found = ((field, spelled.get(field.name.lower(), field.name)) for field in spec.fields)
+    return rows.select(*(F.col(name).cast(field.type).alias(field.name) for field, name in found))
 
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:

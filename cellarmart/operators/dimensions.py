@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.functions.lists import is_empty_list, parse_list
@@ -22,6 +22,21 @@ def unnest(rows: DataFrame, column: str, label: str) -> DataFrame:
     return rows.select(*others, F.posexplode(items).alias("position", label)).withColumn("position", position)
 
 
+def unnest_distinct(rows: DataFrame, column: str, label: str, count: str) -> DataFrame:
+    """Replace a list text by one row per distinct item, with its first ``position`` and their ``count``."""
+
+    def placed(item: Column, index: Column) -> Column:
+        return F.struct(item.alias(label), (index + 1).cast("long").alias("position"))
+
+    def opens_run(item: Column, index: Column) -> Column:
+        return ~item[label].eqNullSafe(F.get("_sorted", index - 1)[label])
+
+    ordered = rows.withColumn("_sorted", F.sort_array(F.transform(parse_list(column), placed)))
+    firsts = ordered.withColumn("_firsts", F.filter("_sorted", opens_run))
+    items = firsts.withColumn(count, F.size("_firsts").cast("long")).select("*", F.inline_outer("_firsts"))
+    return items.where(F.isnotnull(label)).drop(column, "_sorted", "_firsts")
+
+
 def first_appearances(items: DataFrame, label: str, order: Sequence[str]) -> DataFrame:
     """Each distinct label, null included, with the lowest ``order`` values it has as ``first_seen``."""
     return items.groupBy(label).agg(F.min(F.struct(*order)).alias("first_seen"))

@@ -15,6 +15,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from cellarmart.workspace import cached, is_small
 
@@ -26,6 +27,8 @@ MAX_HOT_KEYS = 1_000
 # The share of rows that is counted to find the hot keys. It decides where rows go, never which do.
 COUNTED_SHARE = 0.01
 
+_REPEATABLE = (IntegralType, StringType)
+
 
 def _shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -61,9 +64,10 @@ class _Salting:
     def scatter(self, rows: DataFrame, unmatchable: Column) -> DataFrame:
         """Put each row in one slice of its key, or anywhere if it is ``unmatchable``.
 
-        The slice follows from the row's values, so a task that is run again sends it the same way.
+        The slice follows from the row's ids and texts. Unlike a random number or a sum of doubles they
+        come out the same when a lost task is run again, so no row is sent twice or not at all.
         """
-        anywhere = F.hash(*rows.columns)
+        anywhere = F.hash(*(field.name for field in rows.schema if isinstance(field.dataType, _REPEATABLE)))
         return rows.withColumn(SALT, F.when(unmatchable, anywhere).otherwise(F.pmod(anywhere, self.slices)))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -87,18 +91,22 @@ def skew_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` with hot keys and a ``lookup`` without.
 
-    If either side is small, Spark can broadcast and skew does no harm. Otherwise the rows of each hot
-    key, which must not be copies of one another, are spread over several tasks. Those keys are found
-    at once, in a pass over the key columns of ``rows`` or of a cheaper ``keys_from`` that has the same.
+    Few ``rows`` need no help, and a ``lookup`` that is known to be small is broadcast. Otherwise the
+    rows of each hot key, which must differ in some id or text, are spread over several tasks. Those keys
+    are found at once, in a pass over ``rows`` or over a cheaper ``keys_from`` with the same hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
     on = [on] if isinstance(on, str) else list(on)
-    harmless = is_small(lookup) or is_small(rows)
-    if not harmless and (salting := _Salting.needed_by(rows if keys_from is None else keys_from, on)):
+    join = null_safe_join if null_safe else DataFrame.join
+    if is_small(rows):
+        return join(rows, lookup, on, how)
+    if is_small(lookup):
+        return join(rows, F.broadcast(lookup), on, how)
+    if salting := _Salting.needed_by(rows if keys_from is None else keys_from, on):
         unmatchable = F.lit(False) if null_safe else reduce(or_, map(F.isnull, on))
         rows, lookup, on = salting.scatter(rows, unmatchable), salting.replicate(lookup), [*on, SALT]
-    return (null_safe_join(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)).drop(SALT)
+    return join(rows, lookup, on, how).drop(SALT)
 
 
 @contextmanager

@@ -135,14 +135,20 @@ def _loose_spelling(label: str) -> Column:
 def unpictured_labels(wines: DataFrame, pictures: DataFrame) -> DataFrame:
     """The food labels that lack a picture, what that costs, and a picture that was probably meant."""
     lists = with_pairings(wines.select("wineid", "harmonize"), pictures).select(
-        parse_list("harmonize").alias("labels"), "pairings"
+        "wineid",
+        (F.size("pairings") == 0).alias("stranded"),
+        F.filter(parse_list("harmonize"), lambda label: ~F.array_contains("pairings", label)).alias("lost"),
     )
-    lost = lists.withColumn("pairing", F.explode(F.array_except("labels", "pairings")))
-    mentions = F.size("labels") - F.size(F.array_remove("labels", F.col("pairing")))
-    costs = lost.groupBy("pairing").agg(
-        F.sum(mentions).alias("lost_rows"),
-        F.count("*").alias("wine_count"),
-        F.count_if(F.size("pairings") == 0).alias("stranded_wines"),
+    mentions = filled(lists.select("wineid", "stranded", F.explode_outer("lost").alias("pairing")), "pairing")
+    costs = (
+        mentions.groupBy("pairing", "wineid", "stranded")
+        .count()
+        .groupBy("pairing")
+        .agg(
+            F.sum("count").alias("lost_rows"),
+            F.count("*").alias("wine_count"),
+            F.count_if("stranded").alias("stranded_wines"),
+        )
     )
     near_misses = pictures.groupBy(_loose_spelling("snacks")).agg(F.min("snacks").alias("suggestion"))
     return costs.select("*", _loose_spelling("pairing")).join(near_misses, "spelling", "left").drop("spelling")

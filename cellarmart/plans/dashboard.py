@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarmart.functions.measures import mean_score
+from cellarmart.functions.names import in_lower_case
 from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import number_rows, top_k
@@ -52,8 +53,7 @@ class Shelf:
     def from_mart(cls, mart: TableSource) -> Shelf:
         """From the published star schema."""
         wines, regions, foods, bridge = (
-            mart.read(PUBLISHED[name]).toDF(*map(str.lower, PUBLISHED[name].columns))
-            for name in ("wines", "regions", "harmonize", "joined")
+            in_lower_case(mart.read(PUBLISHED[name])) for name in ("wines", "regions", "harmonize", "joined")
         )
         foods = foods.withColumnRenamed("harmonize", "pairing")
         links = (
@@ -144,9 +144,8 @@ def sorted_cards(shelf: Shelf) -> DataFrame:
 def top_per_country(shelf: Shelf, wineries: DataFrame, count: int = 5) -> DataFrame:
     """Each country's best wines, with their winery's name and their number of foods."""
     best = top_k(shelf.wines, count, ["country"], best_first())
-    names = wineries.select("wineryid", F.col("wineryname").alias("wineryname"))
     foods = F.size("pairings").cast("long").alias("pairing_count")
-    named = best.join(names, "wineryid", "left")
+    named = best.join(in_lower_case(wineries), "wineryid", "left")
     return named.select("country", "position", "wineid", "winename", "type", "wineryname", "avg_rating", foods)
 
 

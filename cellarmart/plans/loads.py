@@ -23,14 +23,14 @@ def check_submissions(submissions: DataFrame, spec: TableSpec, stored: TableSour
     return materialize(check_rows(delivered_once(submissions), spec, _parents(stored, spec)))
 
 
-def judge_inserts(submissions: DataFrame, spec: TableSpec, stored: TableSource) -> DataFrame:
+def decide_inserts(submissions: DataFrame, spec: TableSpec, stored: TableSource) -> DataFrame:
     """The ``outcome`` each submission would have if they were inserted one by one as they arrived.
 
     No such loop is needed: the first otherwise valid submission of a key that is not stored wins.
     """
     checked = check_submissions(submissions, spec, stored)
-    judged = check_unique(checked, stored.read(spec), spec.key, "arrivalid", claims=F.isnull("problem"))
-    return judged.withColumn("outcome", F.coalesce("problem", F.lit("appended"))).drop("problem")
+    decided = check_unique(checked, stored.read(spec), spec.key, "arrivalid", claims=F.isnull("problem"))
+    return decided.withColumn("outcome", F.coalesce("problem", F.lit("appended"))).drop("problem")
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec, quoted: bool) -> DataFrame:
@@ -49,20 +49,20 @@ def parse_lines(lines: DataFrame, spec: TableSpec, quoted: bool) -> DataFrame:
     return parsed.withColumn("problem", problem).select("lineid", "file_name", *values, "problem")
 
 
-def judge_lines(lines: DataFrame, spec: TableSpec, stored: TableSource, quoted: bool) -> DataFrame:
+def decide_lines(lines: DataFrame, spec: TableSpec, stored: TableSource, quoted: bool) -> DataFrame:
     """Each line's values and ``problem``, and whether its file is ``loaded``: it is if no line has one.
 
     Every readable line claims its key, so one file's verdict never waits for another's.
     """
     parsed = materialize(parse_lines(lines, spec, quoted))
     checked = check_rows(parsed, spec, _parents(stored, spec))
-    judged = materialize(check_unique(checked, stored.read(spec), spec.key, "lineid", F.isnotnull(spec.key)))
-    bad_files = filled(judged, "problem").select("file_name", F.lit(False).alias("loaded")).distinct()
-    verdicts = skew_join(judged, bad_files, "file_name", "left").fillna({"loaded": True})
+    decided = materialize(check_unique(checked, stored.read(spec), spec.key, "lineid", F.isnotnull(spec.key)))
+    bad_files = filled(decided, "problem").select("file_name", F.lit(False).alias("loaded")).distinct()
+    verdicts = skew_join(decided, bad_files, "file_name", "left").fillna({"loaded": True})
     return verdicts.select(*parsed.columns, "loaded")
 
 
 def file_report(verdicts: DataFrame) -> DataFrame:
-    """``judge_lines`` summed up per file."""
+    """``decide_lines`` summed up per file."""
     files = verdicts.groupBy("file_name", "loaded")
     return files.agg(F.count("*").alias("line_count"), F.count("problem").alias("bad_lines"))

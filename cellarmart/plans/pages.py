@@ -8,23 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.functions.names import mart_name
-from cellarmart.functions.payloads import json_kind, json_records, json_value, payload_fault
+from cellarmart.functions.payloads import json_kind, json_records, json_value, payload_fault, record_count
 from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import first_per
-from cellarmart.schemas import EXTRACTS, Field
+from cellarmart.schemas import EXTRACTS
 from cellarmart.workspace import materialize
 
 
-def _typed(fields: Iterable[Field]) -> list[Column]:
-    types = {field.name: field.type for field in fields}
-    return [json_value(F.col("record")[name], data_type).alias(name) for name, data_type in types.items()]
-
-
-def _fault() -> Column:
-    return F.when(F.isnull("records"), payload_fault(F.col("payload")))
-
-
 def parse_pages(pages: DataFrame, endpoints: Iterable[str] = tuple(EXTRACTS)) -> DataFrame:
     """One typed row per record of the given endpoints, with its ``pageid`` and ``position`` from 1.
 
@@ -32,13 +23,16 @@ def parse_pages(pages: DataFrame, endpoints: Iterable[str] = tuple(EXTRACTS)) ->
     the page could not be read. Columns of other endpoints are null.
     """
     endpoints = list(endpoints)
-    parsed = pages.where(F.col("endpoint").isin(endpoints)).withColumn("records", json_records(F.col("payload")))
-    records = parsed.withColumn("fault", _fault()).select(
-        "pageid", "endpoint", "fault", F.posexplode_outer("records").alias("index", "record")
+    types = {field.name: field.type for endpoint in endpoints for field in EXTRACTS[endpoint].fields}
+    own = pages.where(F.col("endpoint").isin(endpoints))
+    records = (
+        own.withColumn("records", json_records(F.col("payload"), types))
+        .withColumn("fault", F.when(F.isnull("records"), payload_fault(F.col("payload"))))
+        .select("pageid", "endpoint", "fault", F.posexplode_outer("records").alias("index", "record"))
     )
-    fields = _typed(field for endpoint in endpoints for field in EXTRACTS[endpoint].fields)
+    values = (json_value(F.col("record")[name], data_type).alias(name) for name, data_type in types.items())
     position = (F.col("index") + 1).cast("long").alias("position")
-    return records.select("pageid", "endpoint", "fault", position, *fields)
+    return records.select("pageid", "endpoint", "fault", position, *values)
 
 
 def records_of(parsed: DataFrame, endpoint: str) -> DataFrame:
@@ -69,13 +63,13 @@ def check_pages(pages: DataFrame) -> DataFrame:
 
     Pages are compared by a SHA-256 of their text, so the payloads themselves are never shuffled.
     """
-    usable = F.isnotnull("records")
+    usable = F.isnotnull("record_count")
     checked = materialize(
-        pages.withColumn("records", json_records(F.col("payload"))).select(
+        pages.withColumn("record_count", record_count(F.col("payload")).cast("long")).select(
             "pageid",
             "endpoint",
-            F.coalesce(_fault(), F.lit("ok")).alias("status"),
-            F.array_size("records").cast("long").alias("record_count"),
+            F.when(usable, "ok").otherwise(payload_fault(F.col("payload"))).alias("status"),
+            "record_count",
             F.when(usable, F.sha2("payload", 256)).alias("digest"),
         )
     )

@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.functions.lists import parse_list, strip_brackets
+from cellarmart.functions.lists import strip_brackets
 from cellarmart.functions.measures import round_measure
 from cellarmart.functions.names import with_mart_names
 from cellarmart.operators.constraints import conform, filled
-from cellarmart.operators.dimensions import assign_keys, first_appearances, unnest
+from cellarmart.operators.dimensions import assign_keys, first_appearances, unnest, unnest_distinct
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import number_rows
 from cellarmart.plans.scores import mean_ratings
@@ -35,7 +35,8 @@ def extracts_of(source: TableSource) -> dict[str, DataFrame]:
 
 def food_items(wines: DataFrame) -> DataFrame:
     """The items of each wine's food list as ``Harmonize``, beside the ids that the bridge holds."""
-    return unnest(wines.select("WineID", "RegionID", "WineryID", "harmonize"), "harmonize", "Harmonize")
+    lists = with_mart_names(wines, "wine").select("WineID", "RegionID", "WineryID", "Harmonize")
+    return unnest(lists, "Harmonize", "Harmonize")
 
 
 def food_labels(wines: DataFrame) -> DataFrame:
@@ -113,25 +114,17 @@ def flatten(star: Mapping[str, DataFrame], dimensions: Sequence[str] = tuple(BRI
     return rows
 
 
-def grape_items(wines: DataFrame) -> DataFrame:
-    """One row per wine and distinct ``grape``, with its first ``position`` and the ``grape_count``."""
-    lists = wines.select("wineid", parse_list("grapes").alias("listed"))
-    grapes = lists.select("*", F.array_distinct("listed").alias("grapes"))
-    counted = grapes.withColumn("grape_count", F.size("grapes").cast("long"))
-    items = counted.select("wineid", "listed", "grape_count", F.explode_outer("grapes").alias("grape"))
-    position = F.array_position("listed", F.col("grape")).alias("position")
-    return filled(items, "grape").select("wineid", "grape", position, "grape_count")
-
-
 def grape_dimension(wines: DataFrame) -> DataFrame:
     """A ``grapeid`` for every grape, in order of first appearance and without gaps."""
-    grapes = first_appearances(grape_items(wines), "grape", ["wineid", "position"])
+    items = filled(unnest(wines.select("wineid", "grapes"), "grapes", "grape"), "grape")
+    grapes = first_appearances(items, "grape", ["wineid", "position"])
     return assign_keys(grapes, "grapeid", FIRST_KEY).select("grapeid", "grape")
 
 
 def grape_bridge(wines: DataFrame, grapes: DataFrame) -> DataFrame:
-    """The links from each wine to the ``grape_dimension``."""
-    return skew_join(grape_items(wines), grapes, "grape").select("wineid", "grapeid", "position", "grape_count")
+    """One link per wine and distinct grape, with its first ``position`` and the wine's ``grape_count``."""
+    items = unnest_distinct(wines.select("wineid", "grapes"), "grapes", "grape", "grape_count")
+    return skew_join(items, grapes, "grape").select("wineid", "grapeid", "position", "grape_count")
 
 
 def name_dimension(wines: DataFrame, scores: DataFrame) -> DataFrame:

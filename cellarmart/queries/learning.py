@@ -1,4 +1,4 @@
-"""Models, each trained and applied in one go. Those that predict leave data out to be judged on."""
+"""Models, each trained and applied in one go. Those that predict leave data out to be measured on."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from cellarmart.plans.scores import wine_scores
 from cellarmart.schemas import EXTRACT_PAGES, PICTURES, RATINGS, TIME, WINERIES, WINES
 from cellarmart.sources.tables import read_table, read_tables
 
-# Ratings from this day on are kept from the models, which are judged on them.
+# Ratings from this day on are kept from the models, which are measured on them.
 CUTOFF = "2024-07-01"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarmart.functions.names import with_mart_names
+from cellarmart.functions.names import in_lower_case, with_mart_names
 from cellarmart.jobs import clean, derived, export, publish
 from cellarmart.jobs.refresh import refresh_mart
 from cellarmart.jobs.snapshot import snapshot
@@ -47,9 +47,9 @@ def star_schema_build(
     """Clean the downloaded extracts into five CSV tables and list the keys and names of all their rows."""
     store = store_in(spark, work_dir)
     tables = clean.clean_pages(read_table(spark, data_dir, EXTRACT_PAGES), store.cleaned, store, strict)
-    name = F.coalesce("WineName", "WineryName", "RegionName", "Harmonize")
-    columns = ["table_name", "wineid", "regionid", "wineryid", "harmonizeid", "name", "avg_rating"]
-    return stack(tables, "table_name").withColumn("name", name).select(*columns).toDF(*columns)
+    rows = in_lower_case(stack(tables, "table_name"))
+    name = F.coalesce("winename", "wineryname", "regionname", "harmonize").alias("name")
+    return rows.select("table_name", "wineid", "regionid", "wineryid", "harmonizeid", name, "avg_rating")
 
 
 def mart_full_refresh(
@@ -140,6 +140,6 @@ def wine_name_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star as one wide table: every bridge row with its food, region, winery and wine."""
     tables = star.without_nulls(star.build_star(star.extracts_of(ParquetTables(spark, data_dir))))
+    wide = in_lower_case(star.flatten(tables)).withColumnRenamed("harmonize", "pairing")
     links = ["wineid", "regionid", "wineryid", "pairing", "harmonize_url", "regionname", "wineryname"]
-    columns = [*links, "winename", "type", "country", "abv", "avg_rating"]
-    return star.flatten(tables).withColumnRenamed("Harmonize", "pairing").select(*columns).toDF(*columns)
+    return wide.select(*links, "winename", "type", "country", "abv", "avg_rating")

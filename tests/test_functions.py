@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -112,9 +114,10 @@ def test_values_must_be_spelled_exactly(spark):
     check(spark, lambda text: delimited.parse_value(text, TIME), times)
 
 
-def test_a_payload_is_one_standard_json_array_of_objects(spark):
+@pytest.mark.parametrize("fields", [None, {}, {"a": TEXT}, {"a": NUMBER}])
+def test_a_payload_is_one_standard_json_array_of_objects(spark, fields):
     def status(text):
-        return F.when(payloads.json_records(text).isNull(), payloads.payload_fault(text)).otherwise("ok")
+        return F.when(payloads.json_records(text, fields).isNull(), payloads.payload_fault(text)).otherwise("ok")
 
     cases = {
         "ok": ["[]", " [{}]\n", '[{"a": [1, {"b": null}]}, {"seal": 1}]', '[{"a": 1, "a": 2}]'],
@@ -122,13 +125,37 @@ def test_a_payload_is_one_standard_json_array_of_objects(spark):
         "not_records": ["{}", "null", "3", '"[]"', "[null]", "[{}, 1]", '["{}"]', "[[{}]]", '[""]'],
         "malformed": ["[{}", "[{}] x", "[{}][{}]", "[{}],[{}]", '[],[{"seal":1}]]', "[{},]"],
     }
-    cases["malformed"] += ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]']
+    cases["malformed"] += ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": tru}]', '[{"a": [1,,2]}]']
+    cases["malformed"] += ['[{"a": "\\x"}]', '[{"a": "two\nlines"}]', '[{"a": [1,]}]', '[{"a": {"b" 1}}]']
     check(spark, status, {payload: verdict for verdict, examples in cases.items() for payload in examples})
 
 
+@pytest.mark.parametrize("fields", [None, {}, {"a": TEXT, "b": NUMBER}])
+def test_damaged_payloads_are_usable_exactly_if_python_can_read_them(spark, fields):
+    chance, intact = random.Random(4), '[{"a": "x\\n", "b": 1.5, "c": [true]}, {"a": {"d": null}, "b": "y"}]'
+
+    def damaged() -> str:
+        at = chance.randrange(len(intact))
+        return intact[:at] + chance.choice(["", *'[]{}",:\\ 0e-\n']) + intact[at + chance.randrange(4) :]
+
+    def record_count(payload: str) -> int | None:
+        try:
+            value = json.loads(payload)
+        except ValueError:
+            return None
+        return len(value) if isinstance(value, list) and all(isinstance(item, dict) for item in value) else None
+
+    expected = {payload: record_count(payload) for payload in (damaged() for _ in range(5_000))}
+    check(spark, lambda text: F.array_size(payloads.json_records(text, fields)), expected)
+
+
 def test_only_json_numbers_fill_numeric_fields(spark):
     def read_as(data_type):
-        return lambda text: payloads.json_value(F.parse_json(text), data_type)
+        def read(text):
+            records = payloads.json_records(F.format_string('[{"x": %s}]', text), {"x": data_type})
+            return payloads.json_value(records[0]["x"], data_type)
+
+        return read
 
     others = dict.fromkeys(['"7"', "true", "null", "[7]", "{}"])
     check(spark, read_as(NUMBER), {"7": 7.0, "13.10": 13.1, "1e2": 100.0, **others})

@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not see, and must not have peeked at it."""
+"""Models are measured on data that they did not see, and must not have peeked at it."""
 
 from __future__ import annotations
 

@@ -29,9 +29,10 @@ def test_the_top_five_push_filters_down_parse_lists_once_and_sort_nothing_whole(
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_a_page_is_parsed_once_and_only_for_its_endpoint(spark, small_dir):
+def test_a_page_is_checked_once_and_read_once_and_only_for_its_endpoint(spark, small_dir):
     plan = plan_of(mart.json_records_scan(spark, small_dir))
-    assert plan.count("from_json") == 1 and "EqualTo(endpoint,wine)" in plan and "Exchange" not in plan
+    assert plan.count("from_json") == 2 and plan.count("StructField(seal") == plan.count("StructField(abv") == 1
+    assert "EqualTo(endpoint,wine)" in plan and "Exchange" not in plan
 
 
 @pytest.mark.parametrize("name", ["top_wine_country", "weighted_top_wines", "menu_wines"])
