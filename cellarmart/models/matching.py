@@ -75,24 +75,38 @@ def _detail_similarity(one: Column, other: Column) -> Column:
     return F.when(given * 2 >= len(agreements), sum(map(F.zeroifnull, agreements)) / given)
 
 
-def _matches_among(pairs: DataFrame, offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The pairs that are the same in two of name, house and details, and at odds in neither of the last two."""
+def _compared(pairs: DataFrame, offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The three similarities of each distinct pair. One is null where an entry says too little."""
     pairs = materialize(pairs.select("offered_wineid", "wineid").distinct())
-    compared = skew_join(skew_join(pairs, offered, "offered_wineid"), stored, "wineid", keys_from=pairs)
+    both = skew_join(skew_join(pairs, offered, "offered_wineid"), stored, "wineid", keys_from=pairs)
     one, other = F.col("offered_entry"), F.col("entry")
-    similarities = {
-        "name_similarity": F.greatest(*(edit_similarity(one[form], other[form]) for form in ("name", "sorted_name"))),
-        "house_similarity": F.when(one["site"] == other["site"], 1.0).otherwise(
-            edit_similarity(one["house"], other["house"])
-        ),
-        "detail_similarity": _detail_similarity(one, other),
-    }
-    named = (similarity.alias(name) for name, similarity in similarities.items())
-    scored = materialize(compared.select("offered_wineid", "wineid", "offered_winename", "winename", *named))
-    name, house, details = map(F.col, similarities)
+    name = F.greatest(*(edit_similarity(one[form], other[form]) for form in ("name", "sorted_name")))
+    house = F.when(one["site"] == other["site"], 1.0).otherwise(edit_similarity(one["house"], other["house"]))
+    return materialize(
+        both.select(
+            "offered_wineid",
+            "wineid",
+            "offered_winename",
+            "winename",
+            name.alias("name_similarity"),
+            house.alias("house_similarity"),
+            _detail_similarity(one, other).alias("detail_similarity"),
+            F.coalesce(one["site"], other["site"]).isNotNull().alias("has_site"),
+        )
+    )
+
+
+def _matches_among(pairs: DataFrame, offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The pairs that are the same in two of name, house and details, with nothing speaking against it.
+
+    Unlike details do, and so do unlike houses. But wineries get renamed, and without a website on either
+    side a new name cannot be told from another house.
+    """
+    name, house, details = similarities = [F.col(f"{part}_similarity") for part in ("name", "house", "detail")]
     same_name, same_house, same_details = name >= SAME_NAME, house >= SAME_HOUSE, details >= SAME_DETAILS
-    at_odds = F.coalesce(F.least(house, details) < COMPATIBLE, F.lit(False))
-    matches = scored.where((same_name & same_house | (same_name | same_house) & same_details) & ~at_odds)
+    two_agree = (same_name & same_house) | (same_name & same_details) | (same_house & same_details)
+    at_odds = (details < COMPATIBLE) | ((house < COMPATIBLE) & F.col("has_site"))
+    matches = _compared(pairs, offered, stored).where(two_agree & ~at_odds.eqNullSafe(True)).drop("has_site")
     return matches.withColumn("match_score", sum(map(F.zeroifnull, similarities)) / len(similarities))
 
 

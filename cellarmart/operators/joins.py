@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from cellarmart.workspace import cached, is_small
+from cellarmart.workspace import cached, input_bytes, is_small
 
 SALT = "_salt"
 # A key with fewer rows than this is never worth splitting.
@@ -26,6 +26,8 @@ ROWS_PER_SLICE = 100_000
 MAX_HOT_KEYS = 1_000
 # The share of rows that is counted to find the hot keys. It decides where rows go, never which do.
 COUNTED_SHARE = 0.01
+# The input that ``spread`` aims to give each task.
+SPREAD_BYTES = 1 << 20
 
 _REPEATABLE = (IntegralType, StringType)
 
@@ -35,8 +37,9 @@ def _shuffle_width(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle to full width before a step that multiplies rows, which adaptive execution cannot foresee."""
-    return rows.repartition(_shuffle_width(rows), *key)
+    """Shuffle into small tasks before a step that multiplies rows, which adaptive execution cannot foresee."""
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // SPREAD_BYTES)
+    return rows.repartition(min(wanted, _shuffle_width(rows)), *key)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarmart.operators.joins import skew_join
@@ -24,3 +24,25 @@ def with_session_start(events: DataFrame, owner: str, time: str, gap: timedelta,
     openings = slots.withColumn("_opens", F.when(continues, None).otherwise(F.col("_first")))
     starts = openings.select(owner, "_slot", F.max("_opens").over(in_order).alias(name))
     return skew_join(slotted, starts, [owner, "_slot"]).drop("_slot")
+
+
+def _per_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    return rows.withColumn("_day", F.explode(F.sequence(*(F.unix_date(F.to_date(edge)) for edge in (start, end)))))
+
+
+def sessions_near(sessions: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
+    """The (owner, start, end) ``sessions`` on a day within ``gap`` of one of the (owner, time) ``events``.
+
+    These include every session that the events extend or unite.
+    """
+    (owner, start, end), time = sessions.columns, F.col(events.columns[1])
+    days = _per_day(events, time - gap, time + gap).select(owner, "_day").distinct()
+    return _per_day(sessions, F.col(start), F.col(end)).join(days, days.columns, "left_semi").drop("_day").distinct()
+
+
+def events_within(events: DataFrame, time: str, sessions: DataFrame) -> DataFrame:
+    """The events that make up the given (owner, start, end) ``sessions``, found by an equi-join on the day."""
+    owner, start, end = sessions.columns
+    spans = _per_day(sessions, F.col(start), F.col(end))
+    same_day = skew_join(_per_day(events, F.col(time), F.col(time)), spans, [owner, "_day"])
+    return same_day.where(F.col(time).between(F.col(start), F.col(end))).select(*events.columns)

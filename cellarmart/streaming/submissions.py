@@ -11,14 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellarmart.functions.measures import mean_of
 from cellarmart.operators.constraints import check_rows, filled
-from cellarmart.operators.joins import skew_join
-from cellarmart.operators.sessions import with_session_start
+from cellarmart.operators.sessions import events_within, sessions_near, with_session_start
 from cellarmart.operators.totals import add_stored_totals
 from cellarmart.plans.scores import totals
 from cellarmart.schemas import RATINGS, WINES
 from cellarmart.sources.tables import TableSource
 from cellarmart.streaming.runner import Runner, first_deliveries
-from cellarmart.workspace import cached, concurrently
+from cellarmart.workspace import cached, concurrently, materialize, reusable
 
 LANDED = "landed_ratings"
 DAILY = "daily_ratings"
@@ -90,12 +89,18 @@ def tastings(ratings: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def keep_tastings(runner: Runner, submissions: DataFrame, gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
-    """Keep the table ``TASTINGS``. A late rating can unite old tastings, so its user's are redone."""
+    """Keep the table ``TASTINGS``. A late rating can unite old tastings, so those near a new one are redone."""
     log, table = runner.store.table(f"{TASTINGS}_log"), runner.store.table(TASTINGS)
     needed = ("arrivalid", "userid", "wineid", "rating", "date")
 
     def redo(rows: DataFrame, batch: str) -> None:
-        users = first_deliveries(log, rows, batch).select("userid").distinct()
-        table.merge(tastings(skew_join(log.read(), users, "userid", "left_semi"), gap), ["userid"], batch)
+        if table.has(batch):
+            return
+        ratings, reopened = first_deliveries(log, rows, batch), None
+        if table.exists():
+            stored = table.read().select("userid", "first_date", "last_date")
+            reopened = materialize(sessions_near(stored, ratings.select("userid", "date"), gap))
+            ratings = reusable(ratings.unionByName(events_within(log.read(before=batch), "date", reopened)))
+        table.merge(tastings(ratings, gap), ["userid", "first_date"], batch, clear=reopened)
 
     return runner.on_rows(TASTINGS, filled(submissions, *needed).select(*needed), redo)

@@ -50,11 +50,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cellarmart-{spark.sparkContext.applicationId}/{unique_name(label)}"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is known to fit the session's broadcast threshold."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` reads. Spark reports an input of unknown size as enormous."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads fits the session's broadcast threshold."""
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
