@@ -5,12 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarmart.jobs.append import bulk_load
-from cellarmart.jobs.publish import load_report
+from cellarmart.jobs.clean import clean_extracts
+from cellarmart.jobs.export import read_extracts
+from cellarmart.jobs.publish import load_report, publish_mart
 from cellarmart.jobs.refresh import refresh_mart
 from cellarmart.jobs.snapshot import seed_store
 from cellarmart.plans.dashboard import Shelf, top_cards
@@ -40,6 +42,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_report(work, mart)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    work, mart = Store(spark, args.work), Database(spark, args.mart)
+    clean_extracts(read_extracts(spark, args.downloads, arrays=True), work.cleaned, work, args.strict)
+    publish_mart(work.cleaned, work, mart, args.strict)
+    return load_report(work, mart)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = seed_store(Store(spark, args.work), _source(spark, args))
     lines, batch = read_lines(spark, args.files, args.table), f"load-{fingerprint(spark, args.files)}"
@@ -63,16 +72,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all queries")
 
-    def command(name: str, run: object, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., DataFrame], summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--output", metavar="DIR", help="write the result to this new Parquet folder")
         added.set_defaults(run=run)
         return added
 
     refresh = command("refresh", _refresh, "export, clean and publish the mart")
-    refresh.add_argument("--work", metavar="DIR", required=True, help="this refresh's folder; reuse it to resume")
-    refresh.add_argument("--mart", metavar="NAME", required=True, help="the database to replace")
-    refresh.add_argument("--strict", action="store_true", help="stop at rows that would be quarantined")
+    publish = command("publish", _publish, "clean downloaded JSON extracts and publish the mart")
+    publish.add_argument("downloads", help="a folder with wine.json, wineries.json, ratings.json and harmonizer.json")
+    for builder in (refresh, publish):
+        builder.add_argument("--work", metavar="DIR", required=True, help="this run's folder; reuse it after a stop")
+        builder.add_argument("--mart", metavar="NAME", required=True, help="the database to replace")
+        builder.add_argument("--strict", action="store_true", help="stop at rows that would be quarantined")
 
     load = command("load", _load, "bulk-load CSV files into a stored copy of the source tables")
     load.add_argument("table", choices=_TABLES)

@@ -12,7 +12,7 @@ from cellarmart.plans.star import extracts_of
 from cellarmart.schemas import EXTRACTS
 from cellarmart.sources.tables import TableSource
 from cellarmart.sources.text_files import read_json, write_json
-from cellarmart.workspace import concurrently
+from cellarmart.workspace import concurrently, materialize_if_large
 
 
 def export_extracts(source: TableSource, folder: str) -> None:
@@ -20,9 +20,12 @@ def export_extracts(source: TableSource, folder: str) -> None:
     concurrently(*(partial(write_json, rows, folder, name) for name, rows in extracts_of(source).items()))
 
 
-def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """An export under its declared schemas, by endpoint."""
-    return {name: read_json(spark, f"{folder}/{name}", spec) for name, spec in EXTRACTS.items()}
+def read_extracts(spark: SparkSession, folder: str, arrays: bool = False) -> dict[str, DataFrame]:
+    """An export by endpoint or, with ``arrays``, downloads named ``<endpoint>.json`` of one array each."""
+    suffix = ".json" if arrays else ""
+    extracts = {name: read_json(spark, f"{folder}/{name}{suffix}", spec, arrays) for name, spec in EXTRACTS.items()}
+    # Four of the five tables are built from the wines, which should not be parsed for each.
+    return {**extracts, "wine": materialize_if_large(extracts["wine"])}
 
 
 def exported_records(spark: SparkSession, folder: str) -> DataFrame:

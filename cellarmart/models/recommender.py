@@ -16,7 +16,7 @@ from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import first_free_places, number_within, top_k
 from cellarmart.plans.scores import user_wines
-from cellarmart.workspace import concurrently, materialize, reusable
+from cellarmart.workspace import concurrently, materialize, materialize_if_large
 
 STYLES = 12
 TASTES_PER_USER = 2
@@ -60,10 +60,10 @@ def recommend(ratings: DataFrame, wines: DataFrame, count: int = 5) -> DataFrame
         lambda: materialize(with_style(entries, STYLES).drop("traits")),
     )
     tastes = materialize(_tastes(tried, styles))
-    opinions = reusable(skew_join(tried, tastes.drop("taken_count"), "userid"))
+    opinions = materialize_if_large(skew_join(tried, tastes.drop("taken_count"), "userid"))
     rankings = materialize(_rankings(tried, tastes, opinions))
     taken = skew_join(opinions, rankings, ["styleid", "wineid"])
-    places = reusable(first_free_places(tastes, taken, ["userid", "styleid"], count))
+    places = first_free_places(tastes, taken, ["userid", "styleid"], count)
     offers = skew_join(places, rankings, ["styleid", "place"])
     affinities = offers.groupBy("userid", "wineid").agg(F.sum(F.col("weight") * F.col("appeal")).alias("affinity"))
     best = top_k(affinities, count, ["userid"], [F.desc("affinity"), "wineid"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellarmart.models.traits import MAX_ITERATIONS, fit_on_traits
 from cellarmart.operators.joins import skew_join
 from cellarmart.plans.pairings import paired_wines
-from cellarmart.workspace import materialize, materialize_measured
+from cellarmart.workspace import materialize, materialize_if_large, materialize_measured
 
 SEED = 7
 
@@ -42,7 +42,7 @@ def food_styles(wines: DataFrame, pictures: DataFrame, count: int = 12) -> DataF
     )
     # From the origin's distance, each food of the wine turns a term m * m into (1 - m) * (1 - m).
     distance = F.col("norm") + _total(F.transform("traits", lambda food: 1 - 2 * F.col("mean")[food]))
-    return skew_join(styled, means, "styleid").select(
+    return skew_join(styled, materialize_if_large(means), "styleid").select(
         "wineid",
         F.size("traits").cast("long").alias("pairing_count"),
         "styleid",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.operators.joins import skew_join
-from cellarmart.workspace import materialize, reusable
+from cellarmart.workspace import materialize, materialize_if_large
 
 
 def connected_groups(traits: DataFrame, member: str, trait: Sequence[str], group: str) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_groups(traits: DataFrame, member: str, trait: Sequence[str], group
     edges = skew_join(traits, lowest, trait).select(F.col(member).alias("node"), "parent")
     edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(reusable(_large_star(edges))))
+        edges = materialize(_small_star(materialize_if_large(_large_star(edges))))
     return edges.toDF(member, group)
 
 

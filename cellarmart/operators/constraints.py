@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.reshape import union_all
 from cellarmart.schemas import TEXT, Field, TableSpec
+from cellarmart.workspace import materialize_if_large
 
 
 class RejectedRowsError(ValueError):
@@ -88,9 +89,17 @@ def key_conflicts(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
     return found.where(F.isnotnull("problem"))
 
 
-def orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """The rows that refer to a key that ``parents`` lacks. A null refers to nothing."""
-    return skew_join(rows.where(F.isnotnull(column)), parents.select(column), column, "left_anti")
+def missing_keys(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+    """The distinct keys that ``rows`` refer to and ``parents`` lacks. A null refers to nothing."""
+    # An anti join would be pushed below the distinct and shuffle every row. An outer join stays above it.
+    known = parents.select(column, F.lit(True).alias("_known"))
+    used = filled(rows, column).select(column).distinct()
+    return used.join(known, column, "left").where(F.isnull("_known")).drop("_known")
+
+
+def referring_to(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows that refer to one of the ``keys``. While those are few, the rows are not shuffled."""
+    return skew_join(rows, materialize_if_large(keys), column)
 
 
 def check_rows(rows: DataFrame, spec: TableSpec, parents: DataFrame | None, carry: Sequence[str] = ()) -> DataFrame:
@@ -129,6 +138,6 @@ def check_unique(rows: DataFrame, stored: DataFrame, key: str, order: str, claim
 def stored_twice(rows: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """The rows that equal a row with a lower ``key`` in ``content``, with the lowest as ``copy_of``."""
     groups = rows.groupBy(*content).agg(F.min(key).alias("copy_of"), F.count("*").alias("times_stored"))
-    repeated = groups.where(F.col("times_stored") > 1)
+    repeated = materialize_if_large(groups.where(F.col("times_stored") > 1))
     copies = skew_join(rows.select(key, *content), repeated, content, null_safe=True)
     return copies.where(F.col(key) != F.col("copy_of")).select(key, "copy_of", "times_stored", *content)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellarmart.operators.joins import skew_join, spread
 from cellarmart.operators.ranking import top_k
-from cellarmart.workspace import materialize
+from cellarmart.workspace import materialize, materialize_if_large
 
 HEAVY_FROM = 1_000
 MASK_BITS = 64
@@ -28,53 +28,60 @@ def cosine_neighbours(links: DataFrame, k: int, min_common: int = 2) -> DataFram
     the ``similarity``. Similarities equal to nine decimals tie, and the lower id comes first.
     """
     links = materialize(links)
-    owners = links.groupBy("owner").agg(F.count("*").alias("held"))
-    heaviest = owners.where(F.col("held") >= HEAVY_FROM).orderBy(F.desc("held"), "owner").take(MASK_BITS)
+    sizes = _sizes(links)
+    heaviest = sizes.where(F.col("size") >= HEAVY_FROM).orderBy(F.desc("size"), "owner").take(MASK_BITS)
     heavy = [row.owner for row in heaviest]
-    items = links.groupBy("item").agg(F.count("*").alias("owners"), _mask(heavy).alias("mask"))
-    light = owners.where((F.col("held") > 1) & ~F.col("owner").isin(heavy))
-    terms = _product_terms(links, light).withColumn("common", F.lit(1))
-    if heavy:
-        items = materialize(items)
+    # An item travels as ``one`` struct with its number of owners and its mask, so pairs need no join.
+    described = F.struct("item", F.count("*").alias("owners"), _mask(heavy).alias("mask"))
+    items = materialize_if_large(links.groupBy("item").agg(described.alias("one")))
+    items = items.where(F.col("one.owners") >= min_common)
+
+    light_links = skew_join(links.where(~F.col("owner").isin(heavy)), items, "item")
+    terms = _product_terms(light_links, sizes).withColumn("light", F.lit(1))
+    if len(heavy) >= min_common:
         hopefuls = _heavy_pairs(links.where(F.col("owner").isin(heavy)), items, k, min_common)
-        terms = terms.unionByName(hopefuls.withColumn("common", F.lit(0)))
-    pairs = terms.groupBy("item", "other").agg(F.sum("common").alias("common"))
-    if not heavy:
-        pairs = pairs.where(F.col("common") >= min_common)
-    pairs = _with_both(pairs, items, links).withColumn("common", F.col("common") + _heavy_in_common())
-    cosine = F.col("common") / F.sqrt(F.col("owners").cast("double") * F.col("other_owners"))
-    scored = _both_ways(pairs.where(F.col("common") >= min_common), "common", cosine.alias("similarity"))
-    return top_k(scored, k, ["item"], [F.rint(F.col("similarity") * 1e9).desc(), "other"])
+        terms = terms.unionByName(hopefuls.withColumn("light", F.lit(0)))
+
+    norm = F.sqrt(F.col("one.owners").cast("double") * F.col("other.owners"))
+    pairs = (
+        terms.select("one.item", "other.item", norm, _heavy_in_common(), "light")
+        .toDF("one", "other", "norm", "heavy", "light")
+        .groupBy("one", "other", "norm", "heavy")
+        .agg((F.sum("light") + F.col("heavy")).alias("common"))
+        .where(F.col("common") >= min_common)
+    )
+    scored = _both_ways(pairs, "common", (F.col("common") / F.col("norm")).alias("similarity"))
+    nearest_first = [F.rint(F.col("similarity") * 1e9).desc(), "other"]
+    return top_k(scored.withColumnRenamed("one", "item"), k, ["item"], nearest_first)
+
+
+def _sizes(links: DataFrame) -> DataFrame:
+    return links.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") > 1)
 
 
 def _mask(heavy: list[int]) -> Column:
-    bits = (F.when(F.col("owner") == owner, F.shiftleft(F.lit(1).cast("long"), bit)) for bit, owner in enumerate(heavy))
+    lowest_bit = F.lit(1).cast("long")
+    bits = (F.when(F.col("owner") == owner, F.shiftleft(lowest_bit, bit)) for bit, owner in enumerate(heavy))
     return F.bit_or(F.coalesce(*bits, F.lit(0).cast("long")))
 
 
 def _heavy_in_common() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+    return F.bit_count(F.col("one.mask").bitwiseAND(F.col("other.mask")))
 
 
-def _product_terms(links: DataFrame, owners: DataFrame) -> DataFrame:
-    """One (``item``, higher ``other``) for each of the ``owners`` that holds both."""
-    tile = F.pmod(F.hash("item"), F.ceil(F.col("held") / TILE_SIDE)).alias("tile")
-    strips = skew_join(links, owners, "owner").groupBy("owner", tile).agg(F.collect_list("item").alias("items"))
+def _product_terms(links: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One (``one``, higher ``other``) for each owner that holds both."""
+    tile = F.pmod(F.hash("item"), F.ceil(F.col("size") / TILE_SIDE)).alias("tile")
+    strips = skew_join(links, sizes, "owner").groupBy("owner", tile).agg(F.collect_list("one").alias("ones"))
+    strips = materialize_if_large(strips)
     tiles = strips.join(strips.toDF("owner", "other_tile", "others"), "owner")
-    rows = spread(tiles, "owner", "tile", "other_tile").select(F.explode("items").alias("item"), "others")
-    return rows.select("item", F.explode("others").alias("other")).where(F.col("item") < F.col("other"))
-
-
-def _with_both(pairs: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``owners`` and ``mask`` of both items. An item is hot in the pairs if it is in the links."""
-    others = items.select("item", "owners", "mask").toDF("other", "other_owners", "other_mask")
-    pairs = skew_join(pairs, items, "item", keys_from=links)
-    return skew_join(pairs, others, "other", keys_from=links.withColumnRenamed("item", "other"))
+    rows = spread(tiles, "owner", "tile", "other_tile").select(F.explode("ones").alias("one"), "others")
+    return rows.select("one", F.explode("others").alias("other")).where(F.col("one.item") < F.col("other.item"))
 
 
 def _both_ways(pairs: DataFrame, *carried: Column | str) -> DataFrame:
-    backwards = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("item", "other"), backwards)), *carried)
+    backwards = F.struct(F.col("other").alias("one"), F.col("one").alias("other"))
+    return pairs.select(F.inline(F.array(F.struct("one", "other"), backwards)), *carried)
 
 
 def _heavy_pairs(heavy_links: DataFrame, items: DataFrame, k: int, min_common: int) -> DataFrame:
@@ -83,13 +90,12 @@ def _heavy_pairs(heavy_links: DataFrame, items: DataFrame, k: int, min_common: i
     Of the items with one mask, those with the fewest owners are the nearest to everything. And all
     items with one mask put the others in the same order, so they share one list of ``k + 1``.
     """
-    shared = items.where(F.bit_count("mask") >= min_common)
-    leaders = top_k(shared, k + 1, ["mask"], ["owners", "item"]).drop("position")
-    links = materialize(heavy_links.join(leaders, "item", "left_semi"))
-    met = _both_ways(_product_terms(links, links.groupBy("owner").agg(F.count("*").alias("held"))).distinct())
-    met = _with_both(met.union(leaders.select("item", "item")), leaders, links)
-    nearness = (F.pow(_heavy_in_common(), 2) / F.col("other_owners")).alias("nearness")
-    reachable = met.where(_heavy_in_common() >= min_common).select("mask", "other", nearness).distinct()
-    nearest = top_k(reachable, k + 1, ["mask"], [F.desc("nearness"), "other"])
-    pairs = skew_join(shared, nearest, "mask").where(F.col("item") != F.col("other"))
-    return pairs.select(F.least("item", "other"), F.greatest("item", "other")).toDF("item", "other")
+    shared = items.withColumn("mask", F.col("one.mask")).where(F.bit_count("mask") >= min_common)
+    leaders = top_k(shared, k + 1, ["mask"], ["one.owners", "item"]).select("item", "one")
+    links = materialize(heavy_links.join(leaders, "item"))
+    met = _both_ways(_product_terms(links, _sizes(links))).union(links.select("one", "one"))
+    nearness = (F.pow(_heavy_in_common(), 2) / F.col("other.owners")).alias("nearness")
+    reachable = met.where(_heavy_in_common() >= min_common).select("one.mask", "other", nearness).distinct()
+    nearest = top_k(reachable, k + 1, ["mask"], [F.desc("nearness"), "other.item"])
+    pairs = skew_join(shared, nearest, "mask").where(F.col("one.item") != F.col("other.item"))
+    return pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other")

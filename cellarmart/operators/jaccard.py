@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellarmart.operators.joins import skew_join, spread
 from cellarmart.operators.ranking import top_k
 from cellarmart.operators.reshape import union_all
-from cellarmart.workspace import concurrently, materialize, materialize_measured, reusable
+from cellarmart.workspace import concurrently, materialize, materialize_if_large, materialize_measured
 
 MAX_SHORT_SIZE = 12
 # A pair with a long set is found with a chance of 96% at a similarity of 0.6, and 99.9% at 0.7.
@@ -27,7 +27,7 @@ HASHES_PER_BAND = 5
 
 def jaccard_neighbours(items: DataFrame, k: int, threshold: Fraction) -> DataFrame:
     """For rows of ``item`` and distinct ``features``, up to ``k`` of (``other``, ``similarity``) each."""
-    items = reusable(items.select("item", F.sort_array("features").alias("features"))).where(F.size("features") > 0)
+    items = materialize_if_large(items.withColumn("features", F.sort_array("features"))).where(F.size("features") > 0)
     sets, measured = materialize_measured(
         top_k(items, k + 1, ["features"], ["item"])
         .groupBy("features")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from cellarmart.workspace import cached, input_bytes, is_small
+from cellarmart.workspace import cached, input_sizes, is_small, materialize
 
 SALT = "_salt"
 # A key with fewer rows than this is never worth splitting.
@@ -38,7 +38,7 @@ def _shuffle_width(rows: DataFrame) -> int:
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle into small tasks before a step that multiplies rows, which adaptive execution cannot foresee."""
-    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // SPREAD_BYTES)
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, sum(input_sizes(rows)) // SPREAD_BYTES)
     return rows.repartition(min(wanted, _shuffle_width(rows)), *key)
 
 
@@ -96,7 +96,8 @@ def skew_join(
 
     Few ``rows`` need no help, and a ``lookup`` that is known to be small is broadcast. Otherwise the
     rows of each hot key, which must differ in some id or text, are spread over several tasks. Those keys
-    are found at once, in a pass over ``rows`` or over a cheaper ``keys_from`` with the same hot keys.
+    are found at once, in a pass over ``keys_from`` if a cheap table has the same ones, else over ``rows``.
+    Rows that come out of another join are then written down first, so that they are computed once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
@@ -106,7 +107,9 @@ def skew_join(
         return join(rows, lookup, on, how)
     if is_small(lookup):
         return join(rows, F.broadcast(lookup), on, how)
-    if salting := _Salting.needed_by(rows if keys_from is None else keys_from, on):
+    if keys_from is None:
+        rows = keys_from = materialize(rows) if len(input_sizes(rows)) > 1 else rows
+    if salting := _Salting.needed_by(keys_from, on):
         unmatchable = F.lit(False) if null_safe else reduce(or_, map(F.isnull, on))
         rows, lookup, on = salting.scatter(rows, unmatchable), salting.replicate(lookup), [*on, SALT]
     return join(rows, lookup, on, how).drop(SALT)

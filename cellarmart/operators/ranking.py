@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarmart.operators.joins import ROWS_PER_SLICE, skew_join
-from cellarmart.workspace import materialize
+from cellarmart.workspace import materialize, materialize_if_large
 
 Order = Sequence[Column | str]
 
@@ -46,7 +46,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
 
 def _with_group_start(numbered: DataFrame, per: Sequence[str], name: str) -> DataFrame:
-    return skew_join(numbered, numbered.groupBy(*per).agg(F.min(name).alias("_start")), per, null_safe=True)
+    starts = materialize_if_large(numbered.groupBy(*per).agg(F.min(name).alias("_start")))
+    return skew_join(numbered, starts, per, null_safe=True)
 
 
 def number_within(rows: DataFrame, per: Sequence[str], order: Order, name: str) -> DataFrame:

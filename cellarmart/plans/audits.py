@@ -12,9 +12,10 @@ from cellarmart.functions.names import with_mart_names
 from cellarmart.operators.constraints import (
     filled,
     key_conflicts,
+    missing_keys,
     missing_values,
-    orphans,
     overlong_values,
+    referring_to,
     stored_twice,
 )
 from cellarmart.operators.joins import skew_join
@@ -60,10 +61,11 @@ def dangling_references(source: TableSource) -> DataFrame:
     for spec in (WINES, WINES.incoming, RATINGS, RATINGS.incoming):
         column, parent = spec.foreign_key.column, spec.foreign_key.parent
         rows = source.read(spec).select(spec.key, column)
-        if spec.key == "arrivalid":
-            rows = delivered_once(rows)
         waiting = source.read(parent.incoming).select(column).distinct().withColumn("waits", F.lit(True))
-        dangling = skew_join(orphans(rows, source.read(parent), column), waiting, column, "left", keys_from=rows)
+        missing = missing_keys(rows, source.read(parent), column).join(waiting, column, "left")
+        dangling = referring_to(rows, missing, column)
+        if spec.key == "arrivalid":
+            dangling = delivered_once(dangling)
         found[spec.name] = dangling.select(
             F.col(spec.key).alias("row_key"),
             F.col(column).alias("missing_key"),

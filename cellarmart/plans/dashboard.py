@@ -17,7 +17,7 @@ from cellarmart.plans.pairings import paired_wines
 from cellarmart.plans.scores import best_first, wine_scores
 from cellarmart.schemas import CARD, PICTURES, PUBLISHED, RATINGS, WINES
 from cellarmart.sources.tables import TableSource
-from cellarmart.workspace import materialize, reusable
+from cellarmart.workspace import materialize, materialize_if_large
 
 # A wine that lacks one of these is rejected by the mart's wine table or by its bridge.
 REQUIRED_TO_SHOW = ("winename", "type", "elaborate", "abv", "body", "acidity", "wineryid", "country", "regionid")
@@ -88,7 +88,7 @@ class Shelf:
         """One row per wine and name of its region: the card, the measures and any ``carried`` columns."""
         own = [name for name in CARD if name != "regionname"]
         wines = self.wines.select("wineid", "regionid", *own, "abv", "avg_rating", *carried)
-        return skew_join(reusable(wines), self.regions, "regionid", "left").drop("regionid")
+        return skew_join(wines, materialize_if_large(self.regions), "regionid", "left").drop("regionid")
 
     def with_pictures(self, rows: DataFrame) -> DataFrame:
         """Replace the array ``pairings`` by one row per ``pairing``, with its ``harmonize_url``."""
@@ -153,16 +153,16 @@ def _picks(picks: DataFrame, kind: str, *columns: str) -> DataFrame:
     return picks.where(F.col("kind") == kind).select(*columns)
 
 
-def only_selected(shelf: Shelf, picks: DataFrame, fields: Sequence[str] = CARD) -> DataFrame:
+def only_selected(cards: DataFrame, picks: DataFrame, fields: Sequence[str] = CARD) -> DataFrame:
     """The rows of ``Shelf.cards`` that agree with some selection in ``fields``."""
     selected = _picks(picks, "select", *fields).distinct()
-    return skew_join(reusable(shelf.cards()), selected, fields, "left_semi", null_safe=True)
+    return skew_join(cards, selected, fields, "left_semi", null_safe=True)
 
 
-def without_excluded(shelf: Shelf, picks: DataFrame) -> DataFrame:
+def without_excluded(cards: DataFrame, picks: DataFrame) -> DataFrame:
     """The rows of ``Shelf.cards`` whose region, type and name no viewer has hidden."""
     hidden = _picks(picks, "exclude", *EXCLUSION).distinct()
-    return skew_join(reusable(shelf.cards()), hidden, EXCLUSION, "left_anti", null_safe=True)
+    return skew_join(cards, hidden, EXCLUSION, "left_anti", null_safe=True)
 
 
 def selected_cards(shelf: Shelf, picks: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def selected_cards(shelf: Shelf, picks: DataFrame) -> DataFrame:
 
 def selected_pairings(shelf: Shelf, picks: DataFrame) -> DataFrame:
     """Each selection's foods with their pictures. Wines that share a card pool their foods."""
-    foods = shelf.cards("pairings").select(*CARD, F.explode("pairings").alias("pairing"))
+    foods = only_selected(shelf.cards("pairings"), picks).select(*CARD, F.explode("pairings").alias("pairing"))
     pooled = foods.groupBy(*CARD).agg(F.collect_set("pairing").alias("pairings"))
     matched = skew_join(_picks(picks, "select", "pickid", *CARD), pooled, CARD, null_safe=True)
     return shelf.with_pictures(matched.select("pickid", "pairings"))

@@ -10,6 +10,7 @@ from cellarmart.operators.joins import skew_join
 from cellarmart.plans.facets import also_under_all, under_each_pairing
 from cellarmart.plans.pairings import paired_wines
 from cellarmart.schemas import FACETS
+from cellarmart.workspace import materialize_if_large
 
 # 2**13 registers give a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -55,7 +56,7 @@ def most_rated(wines: DataFrame, ratings: DataFrame, one_in: int = 1_000) -> Dat
     join. The counts then need no sketch, so the estimates are exact.
     """
     counts = ratings.groupBy("wineid").agg(F.count("*").alias("approx_ratings"))
-    placed = filled(wines, "country").select("wineid", "country").join(counts, "wineid")
+    placed = materialize_if_large(filled(wines, "country").select("wineid", "country").join(counts, "wineid"))
     countries = placed.groupBy("country").agg(F.sum("approx_ratings").alias("country_ratings"))
-    shares = skew_join(placed, countries, "country", keys_from=wines)
+    shares = skew_join(placed, materialize_if_large(countries), "country")
     return shares.where(F.col("approx_ratings") * one_in >= F.col("country_ratings"))

@@ -17,6 +17,7 @@ from cellarmart.operators.ranking import top_k
 from cellarmart.plans.dashboard import Shelf
 from cellarmart.plans.scores import best_first
 from cellarmart.schemas import CARD, FACETS
+from cellarmart.workspace import materialize_if_large
 
 
 def under_each_pairing(wines: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _best_wines(shelf: Shelf) -> Shelf:
 
 def _answer(requests: DataFrame, answers: DataFrame) -> DataFrame:
     asked = requests.select("requestid", F.struct(*FACETS).alias("setting"))
-    return skew_join(asked, answers, "setting").drop("setting")
+    return skew_join(asked, materialize_if_large(answers), "setting").drop("setting")
 
 
 def best_card_per_request(shelf: Shelf, requests: DataFrame) -> DataFrame:
@@ -107,6 +108,6 @@ def values_on_offer(shelf: Shelf, requests: DataFrame) -> DataFrame:
     """For each requested setting and each ``facet``, the values left under the other two filters."""
     values = F.create_map(*(part for facet in FACETS for part in (F.lit(facet), F.col(facet))))
     offers = also_under_all(_stocked(shelf).select("*", F.explode(values).alias("facet", "facet_value")), *FACETS)
-    offers = offers.select(_other_facets(), "facet_value").distinct()
+    offers = materialize_if_large(offers.select(_other_facets(), "facet_value").distinct())
     asked = requests.select(*FACETS).distinct().withColumn("facet", F.explode(F.lit(list(FACETS))))
     return skew_join(asked.select("*", _other_facets()), offers, "others").drop("others")

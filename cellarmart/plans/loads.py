@@ -11,7 +11,7 @@ from cellarmart.operators.joins import skew_join
 from cellarmart.operators.versions import delivered_once
 from cellarmart.schemas import TEXT, TableSpec
 from cellarmart.sources.tables import TableSource
-from cellarmart.workspace import materialize
+from cellarmart.workspace import materialize, materialize_if_large
 
 
 def _parents(stored: TableSource, spec: TableSpec) -> DataFrame | None:
@@ -58,7 +58,7 @@ def decide_lines(lines: DataFrame, spec: TableSpec, stored: TableSource, quoted:
     checked = check_rows(parsed, spec, _parents(stored, spec))
     decided = materialize(check_unique(checked, stored.read(spec), spec.key, "lineid", F.isnotnull(spec.key)))
     bad_files = filled(decided, "problem").select("file_name", F.lit(False).alias("loaded")).distinct()
-    verdicts = skew_join(decided, bad_files, "file_name", "left").fillna({"loaded": True})
+    verdicts = skew_join(decided, materialize_if_large(bad_files), "file_name", "left").fillna({"loaded": True})
     return verdicts.select(*parsed.columns, "loaded")
 
 

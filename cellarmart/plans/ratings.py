@@ -15,6 +15,7 @@ from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import rank_descending, top_k
 from cellarmart.plans.scores import totals, wine_scores, with_score
+from cellarmart.workspace import materialize_if_large
 
 
 def preview(ratings: DataFrame, count: int) -> DataFrame:
@@ -43,9 +44,10 @@ def per_vintage(wines: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def weighted_top(wines: DataFrame, ratings: DataFrame, count: int = 5, prior_weight: int = 10) -> DataFrame:
     """The best wines per country and type, each as if it had ``prior_weight`` more average ratings."""
-    overall_mean = ratings.agg(*totals()).select(mean_of("rating_sum", "rating_count")).scalar()
+    per_wine = materialize_if_large(filled(ratings, "rating").groupBy("wineid").agg(*totals()))
+    overall_mean = per_wine.select(mean_of(F.sum("rating_sum"), F.sum("rating_count"))).scalar()
     padded_sum = F.col("rating_sum").cast("double") + prior_weight * overall_mean
-    weighted = wine_scores(ratings).select(
+    weighted = per_wine.select(
         "wineid",
         "rating_count",
         mean_of("rating_sum", "rating_count").alias("mean_rating"),

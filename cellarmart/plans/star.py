@@ -17,7 +17,7 @@ from cellarmart.operators.ranking import number_rows
 from cellarmart.plans.scores import mean_ratings
 from cellarmart.schemas import CLUSTERED_WINES, FIRST_KEY, MART, PICTURES, RATINGS, WINERIES, WINES
 from cellarmart.sources.tables import TableSource
-from cellarmart.workspace import reusable
+from cellarmart.workspace import materialize_if_large
 
 # The column by which the bridge refers to each other table.
 BRIDGE_KEYS = {"wines": "WineID", "wineries": "WineryID", "regions": "RegionID", "harmonize": "HarmonizeID"}
@@ -108,7 +108,7 @@ def flatten(star: Mapping[str, DataFrame], dimensions: Sequence[str] = tuple(BRI
     The joins are outer ones because the bridge also links unrated wines, which the wine table lacks.
     A wine appears once per food here, so means over wines belong on the dashboard's ``Shelf``.
     """
-    rows = links = reusable(star["joined"])
+    rows = links = materialize_if_large(star["joined"])
     for name in dimensions:
         rows = skew_join(rows, star[name], BRIDGE_KEYS[name], "left", keys_from=links)
     return rows

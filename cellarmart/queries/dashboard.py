@@ -97,7 +97,7 @@ def facet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclusion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wines that are left after hiding the excluded combinations of region, type and name."""
-    left = dashboard.without_excluded(_shelf(spark, data_dir), read_table(spark, data_dir, CARD_PICKS))
+    left = dashboard.without_excluded(_shelf(spark, data_dir).cards(), read_table(spark, data_dir, CARD_PICKS))
     return left.select("wineid", *dashboard.EXCLUSION, "avg_rating")
 
 
@@ -108,7 +108,7 @@ def sorted_wine_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wines behind the selected cards, each once per card however often that was selected."""
-    return dashboard.only_selected(_shelf(spark, data_dir), read_table(spark, data_dir, CARD_PICKS))
+    return dashboard.only_selected(_shelf(spark, data_dir).cards(), read_table(spark, data_dir, CARD_PICKS))
 
 
 def pairing_semi_filter(spark: SparkSession, data_dir: str, pairing: str = HOME_PAIRING) -> DataFrame:

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarmart.functions.measures import score
-from cellarmart.operators.constraints import filled, orphans
+from cellarmart.operators.constraints import filled, missing_keys, referring_to
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.reshape import stack
-from cellarmart.operators.versions import delivered_once
 from cellarmart.plans.pairings import with_pairings
 from cellarmart.schemas import ID, PICTURES, WINES
 from cellarmart.sources.tables import TableSource
 from cellarmart.streaming.runner import Runner, first_deliveries
-from cellarmart.workspace import concurrently
+from cellarmart.workspace import concurrently, materialize
 
 WINE_PAIRINGS = "wine_pairings"
 DEBUTS = "wine_debuts"
@@ -65,23 +64,21 @@ def keep_debuts(
     A late listing moves a wine's window and takes matches back, which a join of two streams cannot
     do. Both sides are therefore logged, for new wines only, and each batch redoes the wines it names.
     """
-    listings, ratings = runner.store.table(f"{DEBUTS}_listings"), runner.store.table(f"{DEBUTS}_ratings")
     sides = {
         "listing": wine_changes.select("arrivalid", "received_at", "wineid"),
         "rating": filled(submitted_ratings, "rating").select("arrivalid", "received_at", "wineid", "rating"),
     }
 
     def redo(rows: DataFrame, batch: str) -> None:
-        def of_new_wines(side: str) -> DataFrame:
+        new_wines = materialize(missing_keys(rows, catalogue.read(WINES), "wineid"))
+
+        def history(side: str) -> DataFrame:
+            log = runner.store.table(f"{DEBUTS}_{side}s")
             own = rows.where(F.col("side") == side).select(*sides[side].columns)
-            return orphans(delivered_once(own), catalogue.read(WINES), "wineid")
-
-        listed, rated = concurrently(
-            partial(first_deliveries, listings, of_new_wines("listing"), batch),
-            partial(first_deliveries, ratings, of_new_wines("rating"), batch),
-        )
-        named = listed.select("wineid").union(rated.select("wineid")).distinct()
-        histories = (skew_join(log.read(), named, "wineid", "left_semi") for log in (listings, ratings))
+            first_deliveries(log, referring_to(own, new_wines, "wineid"), batch)
+            return referring_to(log.read(), new_wines, "wineid")
+
+        histories = concurrently(*(partial(history, side) for side in sides))
         runner.store.table(DEBUTS).merge(debuts(*histories, before, after), ["wineid"], batch)
 
     return runner.on_rows(DEBUTS, stack(sides, "side"), redo)

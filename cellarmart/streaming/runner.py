@@ -7,6 +7,7 @@ no row may be dropped for being late.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from cellarmart.sources.store import Store, StoredTable
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -48,7 +50,7 @@ class Runner:
             updates.replace(groups)
             handle(updates.read(), batch)
 
-        with _state_off_heap(self.store.spark):
+        with _STARTING, _state_off_heap(self.store.spark):
             return self._start(name, aggregate, "update", keep_then_handle)
 
     def _start(self, name: str, stream: DataFrame, mode: str, handle: BatchHandler) -> StreamingQuery:

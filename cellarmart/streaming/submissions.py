@@ -17,7 +17,7 @@ from cellarmart.plans.scores import totals
 from cellarmart.schemas import RATINGS, WINES
 from cellarmart.sources.tables import TableSource
 from cellarmart.streaming.runner import Runner, first_deliveries
-from cellarmart.workspace import cached, concurrently, materialize, reusable
+from cellarmart.workspace import cached, concurrently, materialize, materialize_if_large
 
 LANDED = "landed_ratings"
 DAILY = "daily_ratings"
@@ -100,7 +100,7 @@ def keep_tastings(runner: Runner, submissions: DataFrame, gap: timedelta = timed
         if table.exists():
             stored = table.read().select("userid", "first_date", "last_date")
             reopened = materialize(sessions_near(stored, ratings.select("userid", "date"), gap))
-            ratings = reusable(ratings.unionByName(events_within(log.read(before=batch), "date", reopened)))
+            ratings = materialize_if_large(ratings.unionByName(events_within(log.read(before=batch), "date", reopened)))
         table.merge(tastings(ratings, gap), ["userid", "first_date"], batch, clear=reopened)
 
     return runner.on_rows(TASTINGS, filled(submissions, *needed).select(*needed), redo)

@@ -50,15 +50,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cellarmart-{spark.sparkContext.applicationId}/{unique_name(label)}"
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` reads. Spark reports an input of unknown size as enormous."""
+def input_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each table that ``rows`` reads. Spark reports one of unknown size as enormous."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return [inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())]
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that ``rows`` reads fits the session's broadcast threshold."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(input_sizes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for reading more than once: materialized, unless computing them again is cheaper."""
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For rows that are read twice or may turn out small enough to broadcast. Small inputs gain nothing."""
     return rows if is_small(rows) else materialize(rows)
 
 

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cellarmart.operators import joins
 from cellarmart.session import build_session
+from cellarmart.sources.files import Markers
 from cellarmart.sources.store import Store
 from tests import samples
-from tests.support import configured, write_tables
+from tests.support import Stopped, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # The rest only shortens the many tiny jobs of the tests.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
@@ -62,3 +65,37 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, settings):
         yield
+
+
+@pytest.fixture
+def side_by_side(subtests: pytest.Subtests) -> Callable:
+    """Check several cases at once, each as a subtest, since no single one can keep Spark busy."""
+
+    def run(check: Callable[[str], None], cases: Iterable[str]) -> None:
+        with ThreadPoolExecutor(7) as pool:
+            outcomes = {case: pool.submit(check, case) for case in cases}
+        for case, outcome in outcomes.items():
+            with subtests.test(case):
+                outcome.result()
+
+    return run
+
+
+@pytest.fixture
+def stopping_at(monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """Within ``with stopping_at(path)``, a change below that path fails after its files are written."""
+    paths, write = set(), Markers.write
+
+    def write_or_stop(markers: Markers, name: str, text: str = "") -> None:
+        if any(path in f"{markers.folder}/{name}" for path in list(paths)):
+            raise Stopped(name)
+        write(markers, name, text)
+
+    @contextmanager
+    def stop(path: str) -> Iterator[None]:
+        paths.add(path)
+        yield
+        paths.remove(path)
+
+    monkeypatch.setattr(Markers, "write", write_or_stop)
+    return stop

@@ -6,7 +6,6 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,7 +17,6 @@ from pyspark.sql.types import StructType
 from cellarmart import schemas
 from cellarmart.queries import sql
 from cellarmart.schemas import TableSpec
-from cellarmart.sources.files import Markers
 
 INPUT_TABLES = (
     *schemas.SOURCE_TABLES,
@@ -117,17 +115,3 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 class Stopped(Exception):
     """Stands in for the loss of an application."""
-
-
-@contextmanager
-def stopping_at(folder_part: str) -> Iterator[None]:
-    """Fail each change to a folder so named after its files are written and before they count."""
-    write = Markers.write
-
-    def write_or_stop(markers: Markers, name: str, text: str = "") -> None:
-        if folder_part in f"{markers.folder}/{name}":
-            raise Stopped(folder_part)
-        write(markers, name, text)
-
-    with mock.patch.object(Markers, "write", write_or_stop):
-        yield

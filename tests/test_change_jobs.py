@@ -16,7 +16,7 @@ from cellarmart.schemas import BULK_LINES, ID, NUMBER, PICTURES, RATINGS, TEXT,
 from cellarmart.sources.store import Store
 from cellarmart.sources.tables import ParquetTables, read_table
 from tests import samples
-from tests.support import Stopped, add_file, assert_as_stated, assert_rows, frame, load, stopping_at, write_tables
+from tests.support import Stopped, add_file, assert_as_stated, assert_rows, frame, load, write_tables
 
 _READERS = {ID: int, NUMBER: float, TEXT: str, TIME: lambda text: datetime.strptime(text, "%Y-%m-%d %H:%M:%S")}
 
@@ -89,26 +89,27 @@ def test_pictures_are_appended_under_their_text_key(spark, sample_dir, store):
     assert_rows(verdicts.select("arrivalid", "outcome"), enumerate(["duplicate_key", "appended", "too_long"]))
 
 
-@pytest.mark.parametrize(
-    ("name", "last_table"),
-    [
-        ("catalog_append", "wines"),
-        ("ratings_append", "ratings"),
-        ("wines_upsert", "wines"),
-        ("ratings_upsert_means", "ratings"),
-        ("pairing_keys_extend", "pairing_keys"),
-        ("bridge_incremental_refresh", "wine_links"),
-        ("wine_history", "wine_history"),
-    ],
-)
-def test_a_job_stopped_before_its_last_write_finishes_on_a_rerun(spark, sample_dir, store, name, last_table):
-    query = getattr(changes, name)
-    with stopping_at(f"tables/{last_table}/_changes/0000000001"), pytest.raises(Stopped):
+def test_a_job_stopped_at_its_write_finishes_on_a_rerun(spark, sample_dir, tmp_path, side_by_side, stopping_at):
+    changed_tables = {
+        "catalog_append": "wines",
+        "ratings_append": "ratings",
+        "wines_upsert": "wines",
+        "ratings_upsert_means": upsert.MEANS,
+        "pairing_keys_extend": "pairing_keys",
+        "bridge_incremental_refresh": "wine_links",
+        "wine_history": "wine_history",
+    }
+
+    def check(name: str) -> None:
+        query, table, store = getattr(changes, name), changed_tables[name], Store(spark, f"{tmp_path}/{name}")
+        with stopping_at(f"{store.folder}/tables/{table}/_changes/0000000001"), pytest.raises(Stopped):
+            query(spark, sample_dir, store.folder)
         query(spark, sample_dir, store.folder)
-    query(spark, sample_dir, store.folder)
-    stored = store.table(last_table).read().collect()
-    assert_as_stated(query(spark, sample_dir, store.folder), name, sample_dir)
-    assert_rows(store.table(last_table).read(), stored)
+        stored = store.table(table).read().collect()
+        assert_as_stated(query(spark, sample_dir, store.folder), name, sample_dir)
+        assert_rows(store.table(table).read(), stored)
+
+    side_by_side(check, changed_tables)
 
 
 def test_appended_and_quarantined_rows_add_up_and_never_double(spark, small_dir, store):

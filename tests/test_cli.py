@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from cellarmart.cli import main
 from cellarmart.queries.registry import QUERIES
 from cellarmart.workspace import unique_name
+from tests import samples
 from tests.support import assert_rows
 
 
@@ -28,3 +31,19 @@ def test_a_loaded_rating_brings_an_unrated_wine_to_the_top_of_the_mart(spark, sa
     capsys.readouterr()
     main(["top", "--mart", mart, "--pairing", "Roast Goose", "--count", "1"], spark)
     assert "Eco" in capsys.readouterr().out
+
+
+def test_downloaded_arrays_are_published_as_a_mart(spark, tmp_path):
+    downloads = {
+        "wine": [samples.wine(1), samples.wine(2)],
+        "wineries": [{"wineryid": 100, "wineryname": "Monte"}],
+        "ratings": [{"wineid": 2, "avg_rating": 4.975}],
+        "harmonizer": [{"snacks": "Roast Goose", "url": None}],
+    }
+    for endpoint, records in downloads.items():
+        (tmp_path / f"{endpoint}.json").write_text(json.dumps(records))
+    mart = unique_name("mart")
+    main(["publish", str(tmp_path), "--work", str(tmp_path / "work"), "--mart", mart, "--strict"], spark)
+    wines = spark.sql(f"SELECT WineID, Vintages, Avg_Rating FROM {mart}.wines_table_clustered")
+    assert_rows(wines, [(2, "2020, 2019", 4.98)])
+    assert_rows(spark.table(f"{mart}.joined_table"), [(1, 10, 100, 1_000_001), (2, 10, 100, 1_000_001)])

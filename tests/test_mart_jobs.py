@@ -19,7 +19,7 @@ from cellarmart.sources.database import Database
 from cellarmart.sources.tables import ParquetTables
 from cellarmart.workspace import unique_name
 from tests import brute_force
-from tests.support import Stopped, assert_as_stated, assert_rows, load, stopping_at
+from tests.support import Stopped, assert_as_stated, assert_rows, load
 
 
 @pytest.fixture
@@ -125,7 +125,7 @@ def test_clustered_files_are_sorted_and_do_not_overlap(spark, small_dir, as_if_l
     assert len(files) == 8 and clusters == sorted(clusters)
 
 
-def test_a_restarted_refresh_redoes_only_the_unfinished_stages(spark, sample_dir, store, mart):
+def test_a_restarted_refresh_redoes_only_the_unfinished_stages(spark, sample_dir, store, mart, stopping_at):
     source = ParquetTables(spark, sample_dir)
     with stopping_at("finished/clean"), pytest.raises(Stopped):
         refresh_mart(source, store, mart)

@@ -154,20 +154,21 @@ def _with_held_out_truth_changed(folder: str, name: str) -> dict[str, list[dict]
     return tables
 
 
-@pytest.mark.parametrize(
-    ("name", "truth"),
-    [
-        ("rating_prediction", ["rating"]),
-        ("user_recommendations", []),
-        ("unrated_wine_scores", ["avg_rating"]),
-        ("missing_body_fill", ["body"]),
-        ("pairing_suggestions", []),
-    ],
-)
-def test_held_out_values_have_no_influence(spark, small_dir, tmp_path, name, truth):
-    query = getattr(learning, name)
-    changed = write_tables(tmp_path, **_with_held_out_truth_changed(small_dir, name))
-    assert_rows(query(spark, changed).drop(*truth), query(spark, small_dir).drop(*truth).collect(), tolerance=1e-7)
+def test_held_out_values_have_no_influence(spark, small_dir, tmp_path, side_by_side):
+    truths = {
+        "rating_prediction": ["rating"],
+        "user_recommendations": [],
+        "unrated_wine_scores": ["avg_rating"],
+        "missing_body_fill": ["body"],
+        "pairing_suggestions": [],
+    }
+
+    def check(name: str) -> None:
+        changed = write_tables(tmp_path / name, **_with_held_out_truth_changed(small_dir, name))
+        one, other = (getattr(learning, name)(spark, folder).drop(*truths[name]) for folder in (small_dir, changed))
+        assert_rows(one, other.collect(), tolerance=1e-7)
+
+    side_by_side(check, truths)
 
 
 def test_models_cope_with_a_single_training_wine(spark, tmp_path):

@@ -16,7 +16,7 @@ from cellarmart.sources import text_files
 from cellarmart.sources.database import Database
 from cellarmart.sources.jdbc import JdbcTables
 from cellarmart.sources.tables import ParquetTables
-from tests.support import Stopped, add_file, assert_rows, configured, frame, stopping_at
+from tests.support import Stopped, add_file, assert_rows, configured, frame
 
 NOTES = TableSpec("notes", (Field("first", TEXT), Field("id", ID), Field("last", TEXT)))
 
@@ -89,7 +89,7 @@ def test_merges_replace_and_clear_keys_across_rewrites(spark, store, monkeypatch
     assert earlier.count() == 5
 
 
-def test_a_write_that_stops_leaves_the_table_as_it_was(spark, store):
+def test_a_write_that_stops_leaves_the_table_as_it_was(spark, store, stopping_at):
     table = store.table("t").create(lambda: pairs(spark, (1, "old")))
     with stopping_at("tables/t/"), pytest.raises(Stopped):
         table.merge(pairs(spark, (1, "half")), ["key"], "one")

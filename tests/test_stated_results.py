@@ -2,42 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
+from cellarmart.plans import pairings
 from cellarmart.queries import sql
 from cellarmart.queries.registry import QUERIES
 from tests.support import assert_as_stated, write_tables
 
+# Between them these take every kind of join and numbering that behaves differently on large tables.
+SCALE_SENSITIVE = (
+    "top_wine_pairings",
+    "selected_wine",
+    "selected_wine_pairings",
+    "facet_values",
+    "unpictured_pairings",
+    "foreign_key_check",
+    "star_join",
+    "personal_top5",
+    "wine_history",
+    "ratings_append",
+    "stream_tasting_sessions",
+)
+
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_dir, sample_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
-    """The selected comparisons, run several at a time since no single one can keep Spark busy."""
-    folders = {"generated": small_dir, "hand-made": sample_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
-
-    def compare(name: str, tables: str) -> None:
-        result = QUERIES[name](spark, folders[tables])
-        if name in sql.stated_queries():
-            assert_as_stated(result, name, folders[tables])
-        else:
-            result.collect()
-
-    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    cases = [(case["name"], case["tables"]) for case in cases]
-    with ThreadPoolExecutor(6) as pool:
-        yield {case: pool.submit(compare, *case) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["generated", "hand-made", "empty"])
-@pytest.mark.parametrize("name", sql.stated_queries())
-def test_query_returns_what_its_statement_does(comparisons, name, tables):
-    comparisons[name, tables].result()
-
-
-@pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(sql.stated_queries())))
-def test_query_without_a_statement_runs(comparisons, name, tables):
-    comparisons[name, tables].result()
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "sample_dir", "empty_dir"])
+def test_queries_return_what_their_statements_do(spark, request, side_by_side, tables):
+    folder = request.getfixturevalue(tables)
+    side_by_side(lambda name: assert_as_stated(QUERIES[name](spark, folder), name, folder), sql.stated_queries())
+
+
+def test_results_stay_the_same_when_nothing_is_small(spark, sample_dir, side_by_side, as_if_large, monkeypatch):
+    monkeypatch.setattr(pairings, "MAX_INLINE_FOODS", 2)
+    side_by_side(lambda name: assert_as_stated(QUERIES[name](spark, sample_dir), name, sample_dir), SCALE_SENSITIVE)
+
+
+def test_queries_without_a_statement_run_on_empty_tables(spark, empty_dir, side_by_side):
+    unstated = sorted(set(QUERIES) - set(sql.stated_queries()))
+    side_by_side(lambda name: QUERIES[name](spark, empty_dir).collect(), unstated)

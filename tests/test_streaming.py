@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellarmart.queries import live
-from cellarmart.schemas import PICTURES, RATINGS, WINES
+from cellarmart.schemas import PICTURES, RATINGS, WINES, TableSpec
 from cellarmart.sources.tables import ParquetTables
 from cellarmart.streaming import catalogue, scores, submissions
 from cellarmart.streaming.runner import Runner
 from tests import samples
-from tests.support import add_file, assert_as_stated, assert_rows, load, stopping_at
+from tests.support import add_file, assert_as_stated, assert_rows, load
 
 STREAMS = {
     "stream_rating_ingest": (submissions.LANDED, [RATINGS.incoming]),
@@ -26,29 +26,33 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_stop_give_the_result_of_one_batch(spark, small_dir, tmp_path, store, name):
-    query, (table, streamed) = getattr(live, name), STREAMS[name]
-    data, chance = tmp_path / "data", random.Random(3)
-    for spec in (WINES, PICTURES):
-        add_file(data, spec, load(small_dir, spec.name))
-    waiting = {}
-    for spec in streamed:
-        rows = load(small_dir, spec.name)
-        redelivered = chance.sample(rows, len(rows) // 4) if spec.key == "arrivalid" else []
-        waiting[spec] = chance.sample(rows + redelivered, len(rows + redelivered))
+def _out_of_order(folder: str, spec: TableSpec) -> list[dict]:
+    """A table's rows shuffled, and with a quarter of them delivered again if they are submissions."""
+    chance, rows = random.Random(3), load(folder, spec.name)
+    rows += chance.sample(rows, len(rows) // 4) if spec.key == "arrivalid" else []
+    return chance.sample(rows, len(rows))
 
-    def deliver(part: int) -> None:
-        for spec, rows in waiting.items():
-            add_file(data, spec, rows[part::3])
 
-    deliver(0)
-    query(spark, str(data), store.folder)
-    deliver(1)
-    with stopping_at(f"tables/{table}/"), pytest.raises(StreamingQueryException, match="Stopped"):
-        query(spark, str(data), store.folder)
-    deliver(2)
-    assert_as_stated(query(spark, str(data), store.folder), name, small_dir)
+def test_shuffled_batches_and_a_stop_change_nothing(spark, small_dir, tmp_path, side_by_side, stopping_at):
+    def check(name: str) -> None:
+        query, (table, streamed) = getattr(live, name), STREAMS[name]
+        data, work = tmp_path / name / "data", f"{tmp_path}/{name}/work"
+
+        def deliver(part: int) -> None:
+            for spec in streamed:
+                add_file(data, spec, _out_of_order(small_dir, spec)[part::3])
+
+        for spec in (WINES, PICTURES):
+            add_file(data, spec, load(small_dir, spec.name))
+        deliver(0)
+        query(spark, str(data), work)
+        deliver(1)
+        with stopping_at(f"{work}/tables/{table}/"), pytest.raises(StreamingQueryException, match="Stopped"):
+            query(spark, str(data), work)
+        deliver(2)
+        assert_as_stated(query(spark, str(data), work), name, small_dir)
+
+    side_by_side(check, STREAMS)
 
 
 def test_a_running_stream_unites_two_tastings_when_a_late_rating_falls_between(spark, tmp_path, store):
