@@ -11,9 +11,11 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from cellarmart.models.matching import match_catalogues
 from cellarmart.queries import learning
+from cellarmart.schemas import WINERIES, WINES
 from tests import brute_force, samples
-from tests.support import assert_rows, load, write_tables
+from tests.support import assert_rows, frame, load, write_tables
 
 CUTOFF = datetime.fromisoformat(learning.CUTOFF)
 
@@ -211,3 +213,19 @@ def test_matching_finds_misspelled_wines_and_leaves_others_alone(spark, medium_d
     assert len({row.offered_wineid for row in found}) == len(found)
     assert right >= 0.97 * len(found)
     assert right >= 0.97 * (len(stored) + len(offered) - len(wines))
+
+
+def test_matching_searches_crowded_blocks_and_weighs_the_house(spark):
+    houses = [(1, "Clos Monte", "monte.example"), (2, "Hof Sud", None)]
+    unlike = {"type": "White", "grapes": "['Blanc']", "body": "Slender", "vintages": "[1999]"}
+    crowd = [samples.wine(number, winename="Alba", wineryid=1, **unlike) for number in range(20)]
+    stored = [*crowd, samples.wine(20, winename="Alba", wineryid=1), samples.wine(21, winename="Bruma", wineryid=2)]
+    offered_houses = [(7, "MONTE, Clos", None), (8, "United Growers", None), (9, "Rival Estate", "rival.example")]
+    offered = [
+        samples.wine(70, winename="ALBA", wineryid=7, abv=14.0, regionname=None),
+        samples.wine(80, winename="Bruma", wineryid=8),
+        samples.wine(90, winename="Bruma", wineryid=9),
+    ]
+    tables = zip((WINES, WINERIES) * 2, (offered, offered_houses, stored, houses))
+    matches = match_catalogues(*(frame(spark, spec, rows) for spec, rows in tables))
+    assert_rows(matches.select("offered_wineid", "wineid"), [(70, 20), (80, 21)])

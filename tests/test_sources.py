@@ -7,7 +7,7 @@ import random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from cellarmart import workspace
 from cellarmart.schemas import ID, PICTURES, TEXT, WINERIES, Field, TableSpec
@@ -41,7 +41,10 @@ def test_csv_keeps_every_value_but_empty_text(spark, tmp_path, awkward):
     text_files.write_csv(frame(spark, NOTES, [("stale", 0, "stale")]), str(tmp_path), "notes")
     text_files.write_csv(frame(spark, NOTES, awkward), str(tmp_path), "notes")
     expected = [(first or None, number, last or None) for first, number, last in awkward]
-    assert_rows(text_files.read_csv(spark, f"{tmp_path}/notes", NOTES), expected)
+    notes = text_files.read_csv(spark, f"{tmp_path}/notes", NOTES)
+    assert_rows(notes, expected)
+    assert_rows(notes.select("last"), [row[2:] for row in expected])
+    assert notes.count() == len(expected)
 
 
 def test_json_arrays_are_read_on_one_line_or_indented(spark, tmp_path):
@@ -98,6 +101,20 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, store, stopping_at
     assert_rows(table.read(), [(1, "new")])
 
 
+def test_a_second_writer_is_noticed_before_its_batch_counts(spark, store, monkeypatch):
+    table, write = store.table("t"), DataFrameWriter.parquet
+
+    def write_while_another_job_commits(writer, path):
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        write(writer, path)
+        table.append(pairs(spark, (1, "quick")), "other")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_another_job_commits)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.append(pairs(spark, (1, "slow")), "own")
+    assert_rows(table.read(), [(1, "quick")])
+
+
 def test_names_that_could_escape_are_refused(spark, store):
     with pytest.raises(ValueError):
         store.table("t").append(pairs(spark), "../elsewhere")
