@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarmart.functions.constants import constant_array
 from cellarmart.functions.lists import tagged_items
 from cellarmart.schemas import LIST_COLUMNS
 from cellarmart.workspace import materialize_measured
@@ -54,7 +55,7 @@ def likeliest_labels(examples: DataFrame, rows: DataFrame, labels: Sequence[str]
     A softmax regression learns from the (``traits``, ``label``) of the ``examples``. ``labels`` must be
     in order of frequency, which also stands in for the model where there is nothing to learn.
     """
-    choices = F.lit(list(labels)).cast("array<string>")
+    choices = constant_array(labels, "string")
     numbered = examples.select("traits", (F.array_position(choices, F.col("label")) - 1).alias("label"))
     weighted, measured = materialize_measured(
         numbered.where(F.col("label") >= 0).groupBy("traits", "label").count().sortWithinPartitions("traits", "label"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with no null in ``columns``. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return rows.where(reduce(and_, map(F.isnotnull, columns)))
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def _is_missing(field: Field) -> Column:

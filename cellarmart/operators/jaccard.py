@@ -8,12 +8,12 @@ and meet through MinHash bands, which can miss a pair.
 
 from __future__ import annotations
 
-import json
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarmart.functions.constants import constant_array
 from cellarmart.operators.joins import skew_join, spread
 from cellarmart.operators.ranking import top_k
 from cellarmart.operators.reshape import union_all
@@ -78,7 +78,7 @@ def _through_subsets(sets: DataFrame, k: int, threshold: Fraction) -> DataFrame:
         [mask for mask in range(1, 2**size) if mask.bit_count() >= size * threshold]
         for size in range(MAX_SHORT_SIZE + 1)
     ]
-    masks = F.get(F.from_json(F.lit(json.dumps(masks_by_size)), "array<array<int>>"), "size")
+    masks = F.get(constant_array(masks_by_size, "array<int>"), "size")
     subset = F.filter("features", lambda _, index: F.bit_get("mask", index) == 1)
     signed = materialize(
         spread(sets.drop("members"), "set")

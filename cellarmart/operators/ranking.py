@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarmart.functions.constants import constant_array
 from cellarmart.operators.joins import ROWS_PER_SLICE, skew_join
 from cellarmart.workspace import materialize, materialize_if_large
 
@@ -38,11 +38,11 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     ranged = materialize(rows.orderBy(*order).withColumns(places))
     extents = sorted(ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
-    shifts = np.zeros(extents[-1]["_range"] + 1 if extents else 1, dtype=np.int64)
+    shifts = [0] * (extents[-1]["_range"] + 1 if extents else 0)
     for index, first_place, size in extents:
         shifts[index] = start - first_place
         start += size
-    return ranged.withColumn(name, F.col("_place") + F.get(F.lit(shifts), "_range")).drop(*places)
+    return ranged.withColumn(name, F.col("_place") + F.get(constant_array(shifts, "long"), "_range")).drop(*places)
 
 
 def _with_group_start(numbered: DataFrame, per: Sequence[str], name: str) -> DataFrame:

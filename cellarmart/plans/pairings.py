@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarmart.functions.constants import items_among
 from cellarmart.functions.lists import distinct_items, parse_list
 from cellarmart.operators.joins import skew_join
 
@@ -15,9 +16,9 @@ MAX_INLINE_FOODS = 1_000
 def with_pairings(wines: DataFrame, pictures: DataFrame) -> DataFrame:
     """Add ``pairings``, the array of a wine's distinct pictured foods, to one row per ``wineid``."""
     foods = [row.snacks for row in pictures.select("snacks").take(MAX_INLINE_FOODS + 1)]
-    labels = distinct_items("harmonize")
     if len(foods) <= MAX_INLINE_FOODS:
-        return wines.withColumn("pairings", F.filter(labels, lambda label: label.isin(foods)))
+        listed = wines.withColumn("pairings", distinct_items("harmonize"))
+        return listed.withColumn("pairings", items_among("pairings", foods))
     found = pairing_rows(wines.select("wineid", "harmonize"), pictures)
     per_wine = found.groupBy("wineid").agg(F.collect_set("pairing").alias("pairings"))
     return wines.join(per_wine, "wineid", "left").withColumn("pairings", F.coalesce("pairings", F.array()))

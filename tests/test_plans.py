@@ -25,7 +25,7 @@ def test_scores_read_two_columns_and_shuffle_once_after_combining(spark, small_d
 def test_the_top_five_push_filters_down_parse_lists_once_and_sort_nothing_whole(spark, small_dir):
     plan = plan_of(dashboard.top5_wines(spark, small_dir, wine_type="Red"))
     assert "EqualTo(country,Valdorenne)" in plan and "EqualTo(type,Red)" in plan
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("regexp_extract_all") == 1 and "INSET" in plan
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
