@@ -23,7 +23,15 @@ def connected_groups(traits: DataFrame, member: str, trait: Sequence[str], group
     a trait are tied to the lowest of them and not to each other, so a common trait costs one edge each.
     """
     lowest = traits.groupBy(*trait).agg(F.min(member).alias("parent"))
-    edges = skew_join(traits, lowest, trait).select(F.col(member).alias("node"), "parent")
+    return connected_components(skew_join(traits, lowest, trait).select(member, "parent"), member, group)
+
+
+def connected_components(links: DataFrame, member: str, group: str) -> DataFrame:
+    """Connect ids through chains of ``links``, whose two columns hold the ends in either order.
+
+    Returns the lowest id of each component as ``group``, once for every other ``member``.
+    """
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(materialize_if_large(_large_star(edges))))

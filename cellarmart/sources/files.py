@@ -25,6 +25,21 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a new file, and return its path in full form."""
+    files, location = _locate(spark, path)
+    _create(files, location, content)
+    return str(location)
+
+
+def _create(files: JavaObject, location: JavaObject, content: bytes) -> None:
+    stream = files.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 class Markers:
     """A folder of short named notes. Each is written once and appears whole or not at all."""
 
@@ -44,11 +59,7 @@ class Markers:
 
     def write(self, name: str, text: str = "") -> None:
         draft = self.folder.suffix(unique_name("/.draft"))
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(bytearray(text, "utf-8"))
-        finally:
-            stream.close()
+        _create(self._files, draft, text.encode())
         if not self._files.rename(draft, self.folder.suffix(f"/{name}")):
             raise OSError(f"could not write the marker {name} in {self.folder}")
 
