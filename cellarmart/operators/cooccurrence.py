@@ -1,9 +1,9 @@
 """Exact nearest neighbours of items by the cosine of the sets of owners that hold them.
 
-Counting common owners is a sparse matrix product, to which an owner of n items adds n * n terms.
-The heaviest owners are therefore kept out of it. Each item carries them as bits of a mask, and two
-items' common heavy owners are counted from their masks. Items that meet through heavy owners alone
-are found among the few that can lead their mask, so nothing is dropped or sampled.
+An owner of n items links n * n pairs. Owners whose items fit one tile are simply counted, at a bounded cost per link.
+The lists of all other, *busy* owners are probed: an item goes through its owners from the least to the most
+active, and down each list from the rarest item on, only while an upper bound beats its k-th best so far. Every pair
+that a bound lets through is counted exactly before it is ranked, so the size of a tile changes no result.
 """
 
 from __future__ import annotations
@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarmart.operators import probing
 from cellarmart.operators.joins import skew_join, spread
-from cellarmart.operators.ranking import top_k
-from cellarmart.workspace import materialize, materialize_if_large
+from cellarmart.operators.ranking import number_rows, number_within, top_k
+from cellarmart.workspace import materialize
 
-HEAVY_FROM = 1_000
-MASK_BITS = 64
-# The product is taken in tiles of about this many by this many items.
-TILE_SIDE = 256
+# An item's busy owners are folded into so many 64-bit words. Those who share a bit only loosen a bound.
+SIGNATURE_WORDS = 4
 
 
 def cosine_neighbours(links: DataFrame, k: int, min_common: int = 2) -> DataFrame:
@@ -27,75 +26,132 @@ def cosine_neighbours(links: DataFrame, k: int, min_common: int = 2) -> DataFram
     Also returns ``position``, the ``common`` owners, of which there are at least ``min_common``, and
     the ``similarity``. Similarities equal to nine decimals tie, and the lower id comes first.
     """
-    links = materialize(links)
-    sizes = _sizes(links)
-    heaviest = sizes.where(F.col("size") >= HEAVY_FROM).orderBy(F.desc("size"), "owner").take(MASK_BITS)
-    heavy = [row.owner for row in heaviest]
-    # An item travels as ``one`` struct with its number of owners and its mask, so pairs need no join.
-    described = F.struct("item", F.count("*").alias("owners"), _mask(heavy).alias("mask"))
-    items = materialize_if_large(links.groupBy("item").agg(described.alias("one")))
-    items = items.where(F.col("one.owners") >= min_common)
-
-    light_links = skew_join(links.where(~F.col("owner").isin(heavy)), items, "item")
-    terms = _product_terms(light_links, sizes).withColumn("light", F.lit(1))
-    if len(heavy) >= min_common:
-        hopefuls = _heavy_pairs(links.where(F.col("owner").isin(heavy)), items, k, min_common)
-        terms = terms.unionByName(hopefuls.withColumn("light", F.lit(0)))
-
+    links = _described(materialize(links), min_common)
+    busy_links = materialize(links.where(F.isnotnull("activity")))
+    best = _Best(busy_links.select("owner", "item"), k, min_common)
+    best.consider(_counted_pairs(links.where(F.isnull("activity"))))
+
+    probes = busy_links.where(F.col("one.busy") >= min_common)
+    if not probes.isEmpty():
+        # ``left`` counts an item's busy owners from this one to the most active. A pair is found at its first.
+        probes = number_within(probes, ["item"], [F.desc("activity")], "left").where(F.col("left") >= min_common)
+        lists = number_within(probes, ["owner"], ["one.owners", "item"], "place")
+        _probe(materialize(lists.select("owner", "place", "item", "one", "left")), best)
+    similarity = (F.col("common") / F.col("norm")).alias("similarity")
+    return best.pairs.select("item", "other", "common", similarity, "position")
+
+
+def _described(links: DataFrame, min_common: int) -> DataFrame:
+    """Add a busy owner's rank by ``activity``, and as ``one`` struct all that bounds need to know of the item."""
+    sizes = links.groupBy("owner").count().where(F.col("count") > probing.TILE_SIDE)
+    busy = number_rows(sizes, ["count", "owner"], "activity").drop("count")
+    links = skew_join(links, busy, "owner", "left")
+    bit, word = F.expr("shiftleft(1L, int(activity % 64))"), F.floor(F.col("activity") / 64) % SIGNATURE_WORDS
+    signature = (F.bit_or(F.when(word == index, bit).otherwise(0)) for index in range(SIGNATURE_WORDS))
+    facts = F.count("*").alias("owners"), F.count("activity").alias("busy"), F.array(*signature).alias("signature")
+    items = links.groupBy("item").agg(F.struct("item", *facts).alias("one"))
+    return materialize(skew_join(links, materialize(items.where(F.col("one.owners") >= min_common)), "item"))
+
+
+def _counted_pairs(links: DataFrame) -> DataFrame:
+    """Every ``one`` and ``other`` that share some of these owners, with how many were ``counted``."""
+    strips = spread(links, "owner").groupBy("owner").agg(F.collect_list("one").alias("others"))
+    terms = strips.select(F.explode("others").alias("one"), "others").select("one", F.explode("others").alias("other"))
+    terms = terms.where(F.col("one.item") < F.col("other.item")).select(*_pair(_shared_busy_at_most()))
+    pairs = terms.groupBy(*terms.columns).agg(F.count("*").alias("counted"))
+    backwards = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    return pairs.select(F.inline(F.array(F.struct("item", "other"), backwards)), *pairs.columns[2:])
+
+
+def _shared_busy_at_most() -> Column:
+    """The bits that two items share, and the owners that both lost by folding."""
+
+    def bits(one: str, other: str) -> Column:
+        words = ([F.col(f"{side}.signature")[index] for side in (one, other)] for index in range(SIGNATURE_WORDS))
+        return sum(F.bit_count(own.bitwiseAND(theirs)) for own, theirs in words)
+
+    return bits("one", "other") + F.least(*(F.col(f"{side}.busy") - bits(side, side) for side in ("one", "other")))
+
+
+def _pair(uncounted: Column) -> list[Column]:
+    """What is kept of ``one`` and ``other``. Common busy owners are looked up from the ``smaller`` side."""
+    smaller = F.when(F.col("one.busy") <= F.col("other.busy"), F.col("one.item")).otherwise(F.col("other.item"))
     norm = F.sqrt(F.col("one.owners").cast("double") * F.col("other.owners"))
-    pairs = (
-        terms.select("one.item", "other.item", norm, _heavy_in_common(), "light")
-        .toDF("one", "other", "norm", "heavy", "light")
-        .groupBy("one", "other", "norm", "heavy")
-        .agg((F.sum("light") + F.col("heavy")).alias("common"))
-        .where(F.col("common") >= min_common)
-    )
-    scored = _both_ways(pairs, "common", (F.col("common") / F.col("norm")).alias("similarity"))
-    nearest_first = [F.rint(F.col("similarity") * 1e9).desc(), "other"]
-    return top_k(scored.withColumnRenamed("one", "item"), k, ["item"], nearest_first)
-
-
-def _sizes(links: DataFrame) -> DataFrame:
-    return links.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-
-
-def _mask(heavy: list[int]) -> Column:
-    lowest_bit = F.lit(1).cast("long")
-    bits = (F.when(F.col("owner") == owner, F.shiftleft(lowest_bit, bit)) for bit, owner in enumerate(heavy))
-    return F.bit_or(F.coalesce(*bits, F.lit(0).cast("long")))
-
-
-def _heavy_in_common() -> Column:
-    return F.bit_count(F.col("one.mask").bitwiseAND(F.col("other.mask")))
-
-
-def _product_terms(links: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One (``one``, higher ``other``) for each owner that holds both."""
-    tile = F.pmod(F.hash("item"), F.ceil(F.col("size") / TILE_SIDE)).alias("tile")
-    strips = skew_join(links, sizes, "owner").groupBy("owner", tile).agg(F.collect_list("one").alias("ones"))
-    strips = materialize_if_large(strips)
-    tiles = strips.join(strips.toDF("owner", "other_tile", "others"), "owner")
-    rows = spread(tiles, "owner", "tile", "other_tile").select(F.explode("ones").alias("one"), "others")
-    return rows.select("one", F.explode("others").alias("other")).where(F.col("one.item") < F.col("other.item"))
-
-
-def _both_ways(pairs: DataFrame, *carried: Column | str) -> DataFrame:
-    backwards = F.struct(F.col("other").alias("one"), F.col("one").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("one", "other"), backwards)), *carried)
-
-
-def _heavy_pairs(heavy_links: DataFrame, items: DataFrame, k: int, min_common: int) -> DataFrame:
-    """The pairs that could reach an item's top ``k`` through heavy owners alone.
-
-    Of the items with one mask, those with the fewest owners are the nearest to everything. And all
-    items with one mask put the others in the same order, so they share one list of ``k + 1``.
-    """
-    shared = items.withColumn("mask", F.col("one.mask")).where(F.bit_count("mask") >= min_common)
-    leaders = top_k(shared, k + 1, ["mask"], ["one.owners", "item"]).select("item", "one")
-    links = materialize(heavy_links.join(leaders, "item"))
-    met = _both_ways(_product_terms(links, _sizes(links))).union(links.select("one", "one"))
-    nearness = (F.pow(_heavy_in_common(), 2) / F.col("other.owners")).alias("nearness")
-    reachable = met.where(_heavy_in_common() >= min_common).select("one.mask", "other", nearness).distinct()
-    nearest = top_k(reachable, k + 1, ["mask"], [F.desc("nearness"), "other.item"])
-    pairs = skew_join(shared, nearest, "mask").where(F.col("one.item") != F.col("other.item"))
-    return pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other")
+    named = {"item": F.col("one.item"), "other": F.col("other.item"), "norm": norm, "smaller": smaller}
+    return [*(value.alias(name) for name, value in named.items()), uncounted.alias("uncounted")]
+
+
+def _standing(common: Column, norm: Column | str = "norm", other: Column | str = "other") -> Column:
+    """What neighbours are ranked by, lowest first."""
+    return F.named_struct(F.lit("distance"), -F.rint(F.try_divide(common, norm) * 1e9), F.lit("other"), other)
+
+
+def _beats_floor(standing: Column) -> Column:
+    return F.isnull("floor") | (standing < F.col("floor"))
+
+
+class _Best:
+    """Each item's best exactly counted ``pairs`` so far."""
+
+    def __init__(self, busy_links: DataFrame, k: int, min_common: int):
+        self._busy_links, self._k, self.min_common = busy_links, k, min_common
+        self.pairs: DataFrame | None = None
+
+    def with_floor(self, rows: DataFrame) -> DataFrame:
+        """Add the standing of the item's k-th best as ``floor``, which is null while it has fewer."""
+        last = self.pairs.where(F.col("position") == self._k)
+        floors = last.select("item", _standing(F.col("common")).alias("floor"))
+        return skew_join(rows, materialize(floors), "item", "left")
+
+    def consider(self, candidates: DataFrame) -> None:
+        """Take in pairs with ``counted`` and at most ``uncounted`` more common owners.
+
+        The most promising go first, since they raise the floors that the others then have to beat.
+        """
+        at_most = F.col("counted") + F.col("uncounted")
+        candidates = materialize(candidates.where(at_most >= self.min_common))
+        self._count_and_rank(top_k(candidates, self._k, ["item"], [_standing(at_most)]))
+        hopeful = self.with_floor(candidates).where(_beats_floor(_standing(at_most)))
+        self._count_and_rank(hopeful.join(self.pairs, ["item", "other"], "left_anti"))
+
+    def _count_and_rank(self, candidates: DataFrame) -> None:
+        pair, candidates = ["item", "other", "norm"], materialize(candidates)
+        if self.pairs is not None and candidates.isEmpty():
+            return
+        larger = F.when(F.col("smaller") == F.col("item"), F.col("other")).otherwise(F.col("item")).alias("larger")
+        asked = candidates.where(F.col("uncounted") > 0).select(*pair, "smaller", larger)
+        asked = skew_join(asked, self._busy_links.toDF("owner", "smaller"), "smaller")
+        shared = skew_join(asked, self._busy_links.toDF("owner", "larger"), ["owner", "larger"], "left_semi")
+        terms = candidates.select(*pair, "counted").union(shared.select(*pair, F.lit(1)))
+        exact = terms.groupBy(*pair).agg(F.sum("counted").alias("common")).where(F.col("common") >= self.min_common)
+        if self.pairs is not None:
+            # A pair that was probed knows nothing of the owners that were counted for it before.
+            exact = exact.union(self.pairs.drop("position")).groupBy(*pair).agg(F.max("common").alias("common"))
+        self.pairs = materialize(top_k(exact, self._k, ["item"], [_standing(F.col("common"))]))
+
+
+def _probe(lists: DataFrame, best: _Best) -> None:
+    """Let ``best`` consider every pair that could enter it through busy owners alone."""
+    entries = lists.select("owner", "place", F.col("one").alias("other"), F.col("left").alias("other_left"))
+    probes = materialize(best.with_floor(lists.drop("place")))
+    for stretch in probing.stretches(32, 16):
+        met = stretch.met_by(probes, entries, "owner").where(F.col("item") != F.col("other.item"))
+        met = met.select(*_pair(_shared_busy_at_most()), F.least("left", "other_left").alias("left"), "floor")
+        at_most = F.least("uncounted", "left")
+        hopeful = met.where((at_most >= best.min_common) & _beats_floor(_standing(at_most)))
+        best.consider(hopeful.drop("left", "floor").distinct().withColumn("counted", F.lit(0).cast("long")))
+
+        onward = stretch.followed_by(best.with_floor(probes.drop("floor")), entries, "owner")
+        probes = materialize(onward.where(_may_gain_from_here()).select(*probes.columns))
+        if probes.isEmpty():
+            return
+
+
+def _may_gain_from_here() -> Column:
+    """Whether a list can still offer a better pair: from ``other`` on, its items have higher ids or more owners."""
+
+    def at_best(owners: Column, other: Column) -> Column:
+        return _beats_floor(_standing(F.col("left"), F.sqrt(F.col("one.owners").cast("double") * owners), other))
+
+    owners = F.col("other.owners")
+    return at_best(owners, F.col("other.item")) | at_best(owners + 1, F.lit(-(2**63)))

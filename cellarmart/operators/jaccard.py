@@ -1,108 +1,76 @@
-"""A few neighbours for every set, at or above a Jaccard similarity, in time linear in the input.
+"""A few neighbours for every set, at or above a Jaccard similarity. None is missed, whatever a set's size.
 
-Two sets are similar enough exactly if they share a subset that is large enough for their sizes, and
-of all sets around one subset the smallest are the likeliest to be. So a short set misses nothing by
-meeting only the smallest few sets around each of its large subsets. Long sets have too many subsets
-and meet through MinHash bands, which can miss a pair.
+Two similar sets share one of the rarest features of each, and from the first that they share, each must hold the
+whole overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Each set probes
+the lists of those features, and stops when it has enough neighbours or the rest of a list is out of reach.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarmart.functions.constants import constant_array
-from cellarmart.operators.joins import skew_join, spread
-from cellarmart.operators.ranking import top_k
-from cellarmart.operators.reshape import union_all
-from cellarmart.workspace import concurrently, materialize, materialize_if_large, materialize_measured
+from cellarmart.operators.joins import skew_join
+from cellarmart.operators.probing import stretches
+from cellarmart.operators.ranking import number_within, top_k
+from cellarmart.workspace import materialize, materialize_if_large
 
-MAX_SHORT_SIZE = 12
-# A pair with a long set is found with a chance of 96% at a similarity of 0.6, and 99.9% at 0.7.
-BANDS = 40
-HASHES_PER_BAND = 5
+_SET = ("set", "size", "signature", "features")
 
 
 def jaccard_neighbours(items: DataFrame, k: int, threshold: Fraction) -> DataFrame:
-    """For rows of ``item`` and distinct ``features``, up to ``k`` of (``other``, ``similarity``) each."""
+    """For rows of ``item`` and distinct ``features``, ``k`` of (``other``, ``similarity``) each, or all there are."""
     items = materialize_if_large(items.withColumn("features", F.sort_array("features"))).where(F.size("features") > 0)
-    sets, measured = materialize_measured(
-        top_k(items, k + 1, ["features"], ["item"])
-        .groupBy("features")
-        .agg(F.min("item").alias("set"), F.collect_list("item").alias("members"))
-        .withColumn("size", F.size("features")),
-        shortest_long=F.min(F.when(F.col("size") > MAX_SHORT_SIZE, F.col("size"))),
-    )
-    searches = [lambda: _through_subsets(sets, k, threshold)]
-    if measured["shortest_long"]:
-        within_reach = sets.where(_reaches(F.col("size"), F.lit(measured["shortest_long"]), threshold))
-        searches.append(lambda: _through_bands(within_reach, k, threshold))
-    found = union_all(concurrently(*searches))
-    offers = found.select("features", "similarity", F.explode("other_members").alias("other")).distinct()
-    shortlists = (
-        top_k(offers, k + 1, ["features"], [F.desc("similarity"), "other"])
-        .groupBy("features")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "other", "similarity"))).alias("shortlist"))
-    )
+    equal = top_k(items, k + 1, ["features"], ["item"]).groupBy("features")
+    sets = equal.agg(F.min("item").alias("set"), F.collect_list("item").alias("members"))
+    sets = materialize(sets.withColumns({"size": F.size("features"), "signature": _signature()}))
+
+    # A shortlist serves all items with one set, so it has room for the item itself.
+    offers = sets.select("set", F.explode("members").alias("other"), F.lit(1.0).alias("similarity"))
+    lists = materialize(number_within(_prefixes(sets, threshold), ["feature"], [F.desc("reach"), "set"], "place"))
+    entries = lists.select("feature", "place", F.struct(*_SET, "reach", "members").alias("entry"))
+    probes = lists.where(F.size("members") <= k).select("feature", *_SET, "reach")
+    for stretch in stretches(32, 16):
+        offers = offers.union(_similar(stretch.met_by(probes, entries, "feature"), threshold)).distinct()
+        ranked = materialize(top_k(offers, k + 1, ["set"], [F.desc("similarity"), "other"]))
+        onward = stretch.followed_by(probes, entries, "feature").where(F.col("entry.reach") >= F.col("size"))
+        served = ranked.where(F.col("position") == k + 1)
+        probes, offers = materialize(onward.drop("entry").join(served, "set", "left_anti")), ranked.drop("position")
+        if probes.isEmpty():
+            break
+
+    shortlist = F.sort_array(F.collect_list(F.struct("position", "other", "similarity"))).alias("shortlist")
+    shortlists = ranked.groupBy("set").agg(shortlist).join(sets.select("set", "features"), "set")
     others = F.slice(F.filter("shortlist", lambda offer: offer["other"] != F.col("item")), 1, k)
     return skew_join(items, shortlists, "features").select("item", F.inline(others)).drop("position")
 
 
-def _reaches(shared: Column, either: Column, threshold: Fraction) -> Column:
-    return shared * threshold.denominator >= either * threshold.numerator
-
-
-def _as_other(signed: DataFrame) -> DataFrame:
-    return signed.select("signature", F.col("set").alias("other_set"), F.col("size").alias("other_size"))
-
-
-def _with_smallest(signed: DataFrame, k: int) -> DataFrame:
-    """Each set beside the smallest sets that share one of its signatures, possibly itself."""
-    return skew_join(signed, _as_other(top_k(signed, k + 1, ["signature"], ["size", "set"])), "signature")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that reach the threshold, with their exact similarity."""
-    others = sets.select("set", "features", "members").toDF("other_set", "other_features", "other_members")
-    pairs = skew_join(materialize(pairs.select("set", "other_set").distinct()), others, "other_set")
-    shared = F.size(F.array_intersect("features", "other_features"))
-    either = F.col("size") + F.size("other_features") - shared
-    similar = pairs.join(sets, "set").where(_reaches(shared, either, threshold))
-    return similar.select("set", "features", "other_members", (shared / either).alias("similarity"))
-
-
-def _through_subsets(sets: DataFrame, k: int, threshold: Fraction) -> DataFrame:
-    masks_by_size = [
-        [mask for mask in range(1, 2**size) if mask.bit_count() >= size * threshold]
-        for size in range(MAX_SHORT_SIZE + 1)
-    ]
-    masks = F.get(constant_array(masks_by_size, "array<int>"), "size")
-    subset = F.filter("features", lambda _, index: F.bit_get("mask", index) == 1)
-    signed = materialize(
-        spread(sets.drop("members"), "set")
-        .withColumn("mask", F.explode(masks))
-        .select("set", "size", F.bit_count("mask").alias("shared"), F.xxhash64(subset).alias("signature"))
-    )
-    either = F.col("size") + F.col("other_size") - F.col("shared")
-    proven = _with_smallest(signed, k).where(_reaches(F.col("shared"), either, threshold))
-    pairs = proven.groupBy("set", "other_set").agg(F.max(F.col("shared") / either).alias("at_least"))
-    return _verified(top_k(pairs, k + 1, ["set"], [F.desc("at_least"), "other_set"]), sets, threshold)
-
-
-def _band_signature(band: Column) -> Column:
-    def lowest_hash(seed: int) -> Column:
-        return F.array_min(F.transform("features", lambda feature: F.xxhash64(band, F.lit(seed), feature)))
-
-    return F.xxhash64(*map(lowest_hash, range(HASHES_PER_BAND)))
-
-
-def _through_bands(sets: DataFrame, k: int, threshold: Fraction) -> DataFrame:
-    """Try a few sets of each bucket, and the whole bucket only for sets that are still short of ``k``."""
-    bands = spread(sets, "set").withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-    signed = materialize(bands.select("set", "size", _band_signature(F.col("band")).alias("signature")))
-    quick = _verified(_with_smallest(signed, k), sets, threshold)
-    satisfied = quick.groupBy("set").agg(F.sum(F.size("other_members")).alias("found")).where(F.col("found") > k)
-    wanting = signed.join(satisfied, "set", "left_anti")
-    return quick.union(_verified(skew_join(_as_other(signed), wanting, "signature"), sets, threshold))
+def _signature() -> Column:
+    """One bit per hashed feature. Two sets differ in at least as many features as their signatures do in bits."""
+    return F.expr("aggregate(features, 0L, (bits, feature) -> bits | shiftleft(1L, hash(feature)))")
+
+
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set under the features that can be the rarest it shares, with the largest size then within ``reach``."""
+    held = sets.select("set", F.explode("features").alias("feature"))
+    holders = materialize(held.groupBy("feature").count().where(F.col("count") > 1))
+    commonest_first = Window.partitionBy("set").orderBy(F.desc("count"), "feature")
+    ranked = skew_join(held, holders, "feature").withColumn("overlap", F.row_number().over(commonest_first))
+    overlap, (part, whole) = F.col("overlap").cast("long"), threshold.as_integer_ratio()
+    prefixes = ranked.join(sets, "set").where(overlap * whole >= F.col("size") * part)
+    reach = F.floor(overlap * (part + whole) / part) - F.col("size")
+    return prefixes.select("feature", *_SET, "members", reach.alias("reach"))
+
+
+def _similar(met: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members of those entries that reach the threshold, with the exact similarity."""
+    part, whole = threshold.as_integer_ratio()
+    sizes = F.col("size") + F.col("entry.size")
+    in_reach = (F.col("entry.size") <= F.col("reach")) & (F.col("size") <= F.col("entry.reach"))
+    differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("entry.signature")))
+    hopeful = met.where(in_reach & (differing * (whole + part) <= sizes * (whole - part)))
+    shared = F.size(F.array_intersect("features", "entry.features"))
+    similar = hopeful.where(shared * (whole + part) >= sizes * part)
+    return similar.select("set", F.explode("entry.members"), shared / (sizes - shared))
