@@ -11,14 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.models.prediction import on_rating_scale
-from cellarmart.models.traits import MAX_ITERATIONS, commonest, fit_on_traits, likeliest_labels, traits_of
+from cellarmart.models.traits import all_values, bounded_features, fit_until_settled, likeliest_labels, traits_of
 from cellarmart.operators.joins import skew_join
 from cellarmart.plans.pairings import with_pairings
 from cellarmart.workspace import materialize, materialize_measured
 
 HELD_OUT_EVERY = 5
-# A classifier chooses among this many of the commonest values, which bounds its size.
-MAX_LABELS = 256
 # A coefficient or an offset is shrunk about as much as by this many wines that show no effect.
 TRAIT_PENALTY = 20
 LABEL_PENALTY = 2
@@ -54,13 +52,10 @@ def estimate_scores(wines: DataFrame, scores: DataFrame) -> DataFrame:
     fitted = entries.withColumn("prediction", F.lit(None).cast("double"))
     if measured["size"]:
         learner = LinearRegression(
-            labelCol="avg_rating",
-            regParam=TRAIT_PENALTY / measured["size"],
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=MAX_ITERATIONS,
+            labelCol="avg_rating", regParam=TRAIT_PENALTY / measured["size"], standardization=False, solver="l-bfgs"
         )
-        fitted = fit_on_traits(learner, _training(entries)).transform(entries).drop("traits", "features")
+        model = fit_until_settled(bounded_features(_training(entries)), learner, _training(entries))
+        fitted = model.transform(entries).select(*fitted.drop("traits").columns)
     surprise = F.sum(F.col("avg_rating") - F.col("prediction")) / (F.count("*") + WINERY_PENALTY)
     wineries = _training(fitted).groupBy("wineryid").agg(surprise.alias("winery_offset"))
     estimate = on_rating_scale(F.col("prediction") + F.zeroifnull("winery_offset"))
@@ -73,7 +68,7 @@ def predict_bodies(wines: DataFrame) -> DataFrame:
     usage = _usage(F.isnotnull("body"), "missing")
     entries = materialize(wines.select("wineid", usage, "body", traits_of(*_STYLE, "harmonize")))
     examples = _training(entries).withColumnRenamed("body", "label")
-    ranked = likeliest_labels(examples, entries, commonest(examples.select("label"), MAX_LABELS), LABEL_PENALTY)
+    ranked = likeliest_labels(examples, entries, all_values(examples.select("label")), LABEL_PENALTY)
     return ranked.select("wineid", "usage", "body", F.get("likeliest", 0).alias("predicted_body"))
 
 
@@ -83,7 +78,7 @@ def suggest_pairings(wines: DataFrame, pictures: DataFrame, count: int = 3) -> D
     traits = traits_of(*_STYLE, "body")
     entries = materialize(with_pairings(wines, pictures).select("wineid", usage, "pairings", traits))
     examples = _training(entries).select("traits", F.explode("pairings").alias("label"))
-    foods = commonest(examples.select("label").union(pictures.select("snacks")), MAX_LABELS)
+    foods = all_values(examples.select("label").union(pictures.select("snacks")))
     ranked = likeliest_labels(examples, entries.where(F.col("usage") != "train"), foods, LABEL_PENALTY)
     best = ranked.select("wineid", "usage", F.posexplode(F.slice("likeliest", 1, count)).alias("position", "pairing"))
     return best.withColumn("position", (F.col("position") + 1).cast("long"))

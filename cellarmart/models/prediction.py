@@ -14,8 +14,6 @@ LOWEST_RATING, MIDDLE_RATING, HIGHEST_RATING = 1.0, 3.0, 5.0
 # Each estimate is shrunk as if it had this many more ratings that show no effect.
 OFFSET_PENALTY = 2
 TASTE_PENALTY = 8
-# A bound on the worst wine. The typical error is far smaller, and lost in the noise of a rating.
-OFFSET_TOLERANCE = 0.25
 
 
 def on_rating_scale(estimate: Column) -> Column:
@@ -23,9 +21,13 @@ def on_rating_scale(estimate: Column) -> Column:
     return F.least(F.greatest(F.coalesce(estimate, F.lit(MIDDLE_RATING)), F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
 
 
-def predict_ratings(training: DataFrame, asked: DataFrame, wines: DataFrame) -> DataFrame:
-    """Add a ``prediction`` to each (``userid``, ``wineid``) row of ``asked``, seen in training or not."""
-    model = fit_offsets(training, OFFSET_PENALTY, OFFSET_TOLERANCE)
+def predict_ratings(training: DataFrame, asked: DataFrame, wines: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Add a ``prediction`` to each (``userid``, ``wineid``) row of ``asked``, seen in training or not.
+
+    The fit goes on until no wine's offset can be more than ``tolerance`` from its optimum. That is a proven bound on
+    the worst wine; the typical error is far smaller, and lost in the noise of a rating.
+    """
+    model = fit_offsets(training, OFFSET_PENALTY, tolerance)
     types = wines.select("wineid", "type")
     by_type = materialize(
         skew_join(model.unexplained(), types, "wineid", "left", keys_from=model.cells)

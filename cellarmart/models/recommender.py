@@ -1,55 +1,76 @@
 """Recommendations from people of like taste.
 
-A user's tastes are the wine styles they reach for most. A wine's appeal to a taste is the share of
-its holders who like the wine, whatever style that wine has itself. Each taste ranks all wines once,
-and a user is offered the best untried ones of their tastes, so no step pairs all users with all wines.
+A user has a taste for each wine style, as strong as its share of their history. A wine's appeal to a taste is
+the share of its holders who like the wine, and its affinity for a user is its appeal weighted by all their tastes.
+
+Each taste ranks all wines once. A user goes down the rankings of their tastes until no wine further down all of
+them could beat their best (Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware", 2001).
+So the highest affinities are found exactly, and no step pairs all users with all wines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.models.styles import with_style
 from cellarmart.models.traits import traits_of
 from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import skew_join
-from cellarmart.operators.ranking import first_free_places, number_within, top_k
+from cellarmart.operators.probing import stretches
+from cellarmart.operators.ranking import number_within, top_k
 from cellarmart.plans.scores import user_wines
-from cellarmart.workspace import concurrently, materialize, materialize_if_large
+from cellarmart.workspace import concurrently, materialize
 
 STYLES = 12
-TASTES_PER_USER = 2
 # Wines that the catalogue lacks share this style.
 UNKNOWN_STYLE = 0
 
+_ALL_STYLES = range(UNKNOWN_STYLE, STYLES + 1)
+
+
+def _by_style(value: Column) -> Column:
+    """Aggregate: an array with the sum of ``value`` under each style."""
+    return F.array(*(F.sum(F.when(F.col("styleid") == style, value).otherwise(0.0)) for style in _ALL_STYLES))
+
 
 def _tastes(tried: DataFrame, styles: DataFrame) -> DataFrame:
-    """Each user's main styles, each with the ``weight`` it has in their history. A like counts double."""
+    """Each user's ``weights``: the share of every style in their history. A like counts double."""
     styled = skew_join(tried, styles, "wineid", "left").fillna({"styleid": UNKNOWN_STYLE})
-    tallies = styled.groupBy("userid", "styleid").agg(
-        F.count("*").alias("wines"), (F.count("*") + F.count_if("liked")).alias("votes")
-    )
-    user = Window.partitionBy("userid")
-    weight, history = F.col("votes") / F.sum("votes").over(user), F.sum("wines").over(user)
-    weighted = tallies.select("userid", "styleid", weight.alias("weight"), history.alias("taken_count"))
-    return top_k(weighted, TASTES_PER_USER, ["userid"], [F.desc("weight"), "styleid"]).drop("position")
+    vote = 1 + F.col("liked").cast("int")
+    tallies = styled.groupBy("userid").agg(_by_style(vote).alias("votes"), F.sum(vote).alias("total"))
+    return tallies.select("userid", F.transform("votes", lambda votes: votes / F.col("total")).alias("weights"))
 
 
-def _rankings(tried: DataFrame, tastes: DataFrame, opinions: DataFrame) -> DataFrame:
-    """For each style, all wines in order of their ``appeal`` to the users who have a taste for it."""
+def _appeals(tried: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each wine's ``appeals`` to every taste. The stronger a user's taste is, the more their opinion counts."""
     # Whole numbers add up the same in any order, which keeps ties and so the rankings repeatable.
-    devotion = F.rint(F.pow("weight", 2) * 1e6)
-    liking = opinions.where("liked").select("styleid", "wineid", devotion.alias("devotion"))
-    every_style = F.explode(F.sequence(F.lit(UNKNOWN_STYLE), F.lit(STYLES))).alias("styleid")
-    indifference = tried.select("wineid").distinct().select(every_style, "wineid", F.lit(0.0))
-    fans = liking.union(indifference).groupBy("styleid", "wineid").agg(F.sum("devotion").alias("fans"))
-    holders = tastes.groupBy("styleid").agg(F.sum(devotion).alias("holders"))
-    # There are at most STYLES + 1 rows of holders.
-    appeals = fans.join(F.broadcast(holders), "styleid").select(
-        "styleid", "wineid", (F.col("fans") / F.col("holders")).alias("appeal")
-    )
-    return number_within(appeals, ["styleid"], [F.desc("appeal"), "wineid"], "place")
+    devotions = [F.rint(F.pow(F.col("weights")[style], 2) * 1e6) for style in _ALL_STYLES]
+    holders = tastes.agg(*map(F.sum, devotions)).first()
+    fans = (F.sum(devotion * F.col("liked").cast("int")) / (total or 1) for devotion, total in zip(devotions, holders))
+    return skew_join(tried, tastes, "userid").groupBy("wineid").agg(F.array(*fans).alias("appeals"))
+
+
+def highest_affinities(tastes: DataFrame, appeals: DataFrame, tried: DataFrame, count: int) -> DataFrame:
+    """For each user's ``weights``, the untried wines whose ``appeals`` give the highest weighted sum."""
+    listed = appeals.select("*", F.posexplode("appeals").alias("styleid", "appeal"))
+    rankings = materialize(number_within(listed, ["styleid"], [F.desc("appeal"), "wineid"], "place"))
+    affinity = sum(F.col("weights")[style] * F.col("appeals")[style] for style in _ALL_STYLES).alias("affinity")
+    searching, best = tastes.withColumn("floor", F.lit(-1.0)), None
+    for stretch in stretches(2 * count, 8):
+        probes = searching.select("*", F.posexplode("weights").alias("styleid", "weight")).where(F.col("weight") > 0)
+        met = stretch.met_by(probes, rankings, "styleid").where(affinity > F.col("floor"))
+        offers = met.select("userid", "wineid", affinity).join(tried, ["userid", "wineid"], "left_anti")
+        offers = offers if best is None else offers.union(best.drop("position"))
+        best = materialize(top_k(offers.distinct(), count, ["userid"], [F.desc("affinity"), "wineid"]))
+
+        onward = stretch.followed_by(probes, rankings, "styleid").groupBy("userid", "weights")
+        ceilings = onward.agg(F.sum(F.col("weight") * F.col("appeal")).alias("ceiling"))
+        floors = best.where(F.col("position") == count).select("userid", F.col("affinity").alias("floor"))
+        bounded = ceilings.join(floors, "userid", "left").fillna({"floor": -1.0})
+        searching = materialize(bounded.where(F.col("ceiling") > F.col("floor")).drop("ceiling"))
+        if searching.isEmpty():
+            return best.select("userid", "position", "wineid", "affinity")
 
 
 def recommend(ratings: DataFrame, wines: DataFrame, count: int = 5) -> DataFrame:
@@ -60,11 +81,4 @@ def recommend(ratings: DataFrame, wines: DataFrame, count: int = 5) -> DataFrame
         lambda: materialize(with_style(entries, STYLES).drop("traits")),
     )
     tastes = materialize(_tastes(tried, styles))
-    opinions = materialize_if_large(skew_join(tried, tastes.drop("taken_count"), "userid"))
-    rankings = materialize(_rankings(tried, tastes, opinions))
-    taken = skew_join(opinions, rankings, ["styleid", "wineid"])
-    places = first_free_places(tastes, taken, ["userid", "styleid"], count)
-    offers = skew_join(places, rankings, ["styleid", "place"])
-    affinities = offers.groupBy("userid", "wineid").agg(F.sum(F.col("weight") * F.col("appeal")).alias("affinity"))
-    best = top_k(affinities, count, ["userid"], [F.desc("affinity"), "wineid"])
-    return best.select("userid", "position", "wineid", "affinity")
+    return highest_affinities(tastes, materialize(_appeals(tried, tastes)), tried, count)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.models.traits import MAX_ITERATIONS, fit_on_traits
+from cellarmart.models.traits import all_values, bounded_features, fit_until_settled, one_feature_each
 from cellarmart.operators.joins import skew_join
 from cellarmart.plans.pairings import paired_wines
 from cellarmart.workspace import materialize, materialize_if_large, materialize_measured
@@ -14,15 +16,18 @@ from cellarmart.workspace import materialize, materialize_if_large, materialize_
 SEED = 7
 
 
-def with_style(wines: DataFrame, count: int) -> DataFrame:
-    """Add a ``styleid`` from 1 to ``count`` by the array ``traits``. Equal bags train as one weighted point."""
+def with_style(wines: DataFrame, count: int, axes: Sequence[str] | None = None) -> DataFrame:
+    """Add a ``styleid`` from 1 to ``count`` by the array ``traits``. Equal bags train as one weighted point.
+
+    If all possible traits are given as ``axes``, each has a coordinate of its own.
+    """
     bags = wines.where(F.size("traits") > 0).groupBy(F.sort_array("traits").alias("traits")).count()
     bags, measured = materialize_measured(bags.sortWithinPartitions("traits"), size=F.count("*"))
     if not measured["size"]:
         return wines.withColumn("styleid", F.lit(1).cast("long"))
     # The block solver fails when there are fewer different points than styles.
-    learner = KMeans(k=count, weightCol="count", maxIter=MAX_ITERATIONS, tol=0.01, seed=SEED, solver="row")
-    model = fit_on_traits(learner, bags)
+    learner = KMeans(k=count, weightCol="count", seed=SEED, solver="row")
+    model = fit_until_settled(one_feature_each(axes) if axes else bounded_features(bags), learner, bags)
     return model.transform(wines).select(*wines.columns, (F.col("prediction") + 1).cast("long").alias("styleid"))
 
 
@@ -33,7 +38,7 @@ def _total(numbers: Column) -> Column:
 def food_styles(wines: DataFrame, pictures: DataFrame, count: int = 12) -> DataFrame:
     """Each paired wine's style by its foods, and its squared ``distance`` from the mean of that style."""
     paired = paired_wines(wines, pictures).select("wineid", F.col("pairings").alias("traits"))
-    styled = materialize(with_style(paired, count))
+    styled = materialize(with_style(paired, count, all_values(pictures.select("snacks"))))
     sizes = styled.groupBy("styleid").agg(F.count("*").alias("size"))
     foods = styled.select("styleid", F.explode("traits").alias("food")).groupBy("styleid", "food").count()
     share = F.col("count") / F.col("size")

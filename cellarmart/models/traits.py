@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,14 @@ from cellarmart.functions.lists import tagged_items
 from cellarmart.schemas import LIST_COLUMNS
 from cellarmart.workspace import materialize_measured
 
-# Only the commonest traits get a coefficient, which bounds a model however large the catalogue is.
-MAX_TRAITS = 1 << 14
-MAX_ITERATIONS = 25
+# So many traits get a feature each. All rarer ones are hashed into as many more, so every trait counts.
+OWN_FEATURES = 1 << 14
+# A classifier with many labels has fewer features, to stay within so many coefficients.
+MAX_COEFFICIENTS = 1 << 22
+# A column with more values than this is no label. Such a column, like a fit that does not settle, stops the job.
+MAX_VALUES = 1 << 16
+MAX_ITERATIONS = 1_000
+TOLERANCE = 1e-4
 
 
 def traits_of(*columns: str) -> Column:
@@ -33,43 +39,65 @@ def traits_of(*columns: str) -> Column:
     return F.concat(*map(of_column, columns)).alias("traits")
 
 
-def commonest(values: DataFrame, count: int) -> list[str]:
-    """The ``count`` most frequent values of a one-column table, the most frequent first."""
+def _commonest(values: DataFrame, count: int) -> list[str]:
+    """Equally common values are put in a fixed order, so that the same examples give the same model."""
     tallies = values.toDF("value").groupBy("value").count()
     return [row.value for row in tallies.orderBy(F.desc("count"), "value").take(count)]
 
 
-def fit_on_traits(learner: Estimator, examples: DataFrame) -> PipelineModel:
-    """Fit ``learner`` behind the step that turns the array ``traits`` into its ``features``.
+def all_values(values: DataFrame) -> list[str]:
+    """Every value of a one-column table, the most frequent first."""
+    found = _commonest(values, MAX_VALUES + 1)
+    if len(found) > MAX_VALUES:
+        raise ValueError(f"{values.columns[0]} has over {MAX_VALUES} values, too many to model one by one")
+    return found
 
-    Equally common traits are put in a fixed order, so that the same examples give the same model.
-    """
-    vocabulary = commonest(examples.select(F.explode("traits")), MAX_TRAITS)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
-    return Pipeline(stages=[vectorizer, learner]).fit(examples)
+
+def one_feature_each(traits: Sequence[str], features: str = "features") -> list[Transformer]:
+    """The step that turns the array ``traits`` into a vector with one coordinate for each of these."""
+    return [CountVectorizerModel.from_vocabulary(traits, "traits", features, binary=True)]
+
+
+def bounded_features(examples: DataFrame, labels: int = 1) -> list[Transformer]:
+    """The steps that turn any number of different ``traits`` into a vector of bounded length."""
+    width = min(OWN_FEATURES, MAX_COEFFICIENTS // (2 * labels))
+    common = _commonest(examples.select(F.explode("traits")), width)
+    if len(common) < width:
+        return one_feature_each(common)
+    return [
+        *one_feature_each(common, "common_features"),
+        StopWordsRemover(inputCol="traits", outputCol="rare_traits", stopWords=common, caseSensitive=True),
+        HashingTF(inputCol="rare_traits", outputCol="rare_features", numFeatures=width),
+        VectorAssembler(inputCols=["common_features", "rare_features"], outputCol="features"),
+    ]
+
+
+def fit_until_settled(features: Sequence[Transformer], learner: Estimator, examples: DataFrame) -> PipelineModel:
+    """Fit ``learner`` behind the ``features`` steps, to within ``TOLERANCE``."""
+    model = Pipeline(stages=[*features, learner.setMaxIter(MAX_ITERATIONS).setTol(TOLERANCE)]).fit(examples)
+    summary = model.stages[-1].summary
+    if (summary.numIter if isinstance(learner, KMeans) else summary.totalIterations) >= MAX_ITERATIONS:
+        raise RuntimeError(f"{type(learner).__name__} did not converge in {MAX_ITERATIONS} iterations")
+    return model
 
 
 def likeliest_labels(examples: DataFrame, rows: DataFrame, labels: Sequence[str], penalty: float) -> DataFrame:
     """Add ``likeliest``, all ``labels`` from most to least likely given a row's ``traits``.
 
-    A softmax regression learns from the (``traits``, ``label``) of the ``examples``. ``labels`` must be
-    in order of frequency, which also stands in for the model where there is nothing to learn.
+    A softmax regression learns from the (``traits``, ``label``) of the ``examples``. ``labels`` must hold all of
+    theirs in order of frequency, which also stands in for the model where there is nothing to learn.
     """
     choices = constant_array(labels, "string")
     numbered = examples.select("traits", (F.array_position(choices, F.col("label")) - 1).alias("label"))
     weighted, measured = materialize_measured(
-        numbered.where(F.col("label") >= 0).groupBy("traits", "label").count().sortWithinPartitions("traits", "label"),
+        numbered.groupBy("traits", "label").count().sortWithinPartitions("traits", "label"),
         size=F.sum("count"),
         last_label=F.max("label"),
     )
     if not measured["last_label"]:
         return rows.withColumn("likeliest", choices)
     learner = LogisticRegression(
-        family="multinomial",
-        weightCol="count",
-        regParam=penalty / measured["size"],
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
+        family="multinomial", weightCol="count", regParam=penalty / measured["size"], standardization=False
     )
     # Labels that no example has are beyond the end of the probabilities.
     standings = F.zip_with(
@@ -77,5 +105,5 @@ def likeliest_labels(examples: DataFrame, rows: DataFrame, labels: Sequence[str]
         choices,
         lambda chance, label: F.struct(-F.coalesce(chance, F.lit(0.0)), label.alias("label")),
     )
-    scored = fit_on_traits(learner, weighted).transform(rows)
+    scored = fit_until_settled(bounded_features(weighted, len(labels)), learner, weighted).transform(rows)
     return scored.select(*rows.columns, F.sort_array(standings)["label"].alias("likeliest"))
