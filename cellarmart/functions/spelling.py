@@ -39,6 +39,19 @@ def edit_similarity(left: Column | str, right: Column | str) -> Column:
     return 1 - F.try_divide(F.levenshtein(left, right), F.greatest(F.length(left), F.length(right)))
 
 
+def typo_keys(name: Column) -> Column:
+    """An array of keys, one of which two names share if one typing error and the order of their words part them.
+
+    A key stands for the sorted words of the name with one character, or none, left out.
+    """
+
+    def key_without(place: Column) -> Column:
+        shortened = F.concat(F.left(name, place), F.substr(name, place + 2))
+        return F.xxhash64(F.sort_array(F.array_remove(F.split(shortened, " "), "")))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(name)), key_without))
+
+
 def letter_signatures(text: Column | str) -> Column:
     """An array of three signatures, one of which survives any reordering with any single typing error.
 

@@ -1,19 +1,23 @@
 """Which wines of a second catalogue are wines that are already stored.
 
 The catalogues share no ids, so a pair is compared in three things: its names, its houses (the winery's
-name or website) and the details of its entries. Pairs meet in blocks: those with equal details, and
-those of one house or origin whose names share a letter signature.
+name or website) and the details of its entries. A match needs two of them, so pairs meet in blocks that each
+combine two, and every pair that meets is scored. Typing errors are resolved first, among the distinct names.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.functions.lists import distinct_items
-from cellarmart.functions.spelling import edit_similarity, letter_signatures, plain_words, site_key
+from cellarmart.functions.spelling import edit_similarity, letter_signatures, plain_words, site_key, typo_keys
 from cellarmart.operators.joins import skew_join, spread
-from cellarmart.operators.ranking import first_per, top_k
+from cellarmart.operators.ranking import first_per
 from cellarmart.schemas import LIST_COLUMNS
 from cellarmart.workspace import concurrently, materialize
 
@@ -22,10 +26,9 @@ SAME_NAME = 0.75
 SAME_HOUSE = 0.85
 SAME_DETAILS = 0.97
 COMPATIBLE = 0.7
-# A wine first meets this many stored wines of each block, and the rest only if none of them matches.
-FIRST_LOOK = 8
 
 _LABELS = ("country", "regionname", "type", "elaborate", "body", "acidity")
+_DETAILS = (*_LABELS, *LIST_COLUMNS, "abv")
 
 
 def _text(words: Column) -> Column:
@@ -33,7 +36,7 @@ def _text(words: Column) -> Column:
 
 
 def _entries(wines: DataFrame, wineries: DataFrame) -> DataFrame:
-    """Each wine's comparable form as the struct ``entry``, and the ``blocks`` in which it looks for others."""
+    """Each wine's comparable form as the struct ``entry``."""
     houses = wineries.select(
         "wineryid",
         _text(F.sort_array(plain_words("wineryname"))).alias("house"),
@@ -48,17 +51,46 @@ def _entries(wines: DataFrame, wineries: DataFrame) -> DataFrame:
             **{name: F.sort_array(distinct_items(F.lower(name))) for name in LIST_COLUMNS},
         }
     )
-    details = [*_LABELS, *LIST_COLUMNS, "abv"]
-    scopes = [F.col("house"), F.col("site"), F.concat_ws("/", "regionname", "type", "grapes")]
-    scoped = (
-        F.when(scope.isNotNull() & F.isnotnull("name"), F.xxhash64(scope, F.col("signatures")[index]))
-        for scope in scopes
-        for index in range(3)
+    entry = F.struct("name", "sorted_name", "house", "site", *_DETAILS).alias("entry")
+    return plain.select("wineid", "winename", entry)
+
+
+def _with_respellings(offered: DataFrame, stored: DataFrame, field: str) -> DataFrame:
+    """Each offered entry once per ``stored_<field>`` within one typing error of its own, in any order of the words."""
+    offered = offered.withColumn("text", F.col("entry")[field])
+    one, other = (
+        spread(texts.toDF("text"), "text").distinct().withColumn("key", F.explode(typo_keys(F.col("text"))))
+        for texts in (offered.select("text"), stored.select(F.col("entry")[field]))
     )
-    blocks = F.array(F.xxhash64(*details), F.xxhash64(*details, "sorted_name", "house"), *scoped)
-    entry = F.struct("name", "sorted_name", "house", "site", *details).alias("entry")
-    signed = plain.withColumn("signatures", letter_signatures("name"))
-    return materialize(signed.select("wineid", "winename", entry, F.array_compact(blocks).alias("blocks")))
+    respellings = materialize(one.join(other.toDF(f"stored_{field}", "key"), "key").drop("key").distinct())
+    return skew_join(offered, respellings, "text", "left").drop("text")
+
+
+def _blocks(name: Column, house: Column, is_offered: bool) -> Column:
+    """The blocks of an entry that goes by this stored ``name`` and ``house``."""
+    entry = F.col("entry")
+    site, details = entry["site"], F.xxhash64(*(entry[detail] for detail in _DETAILS))
+    origin = F.concat_ws("/", entry["regionname"], entry["type"], entry["grapes"])
+    # Name and details alone make a match only where no house speaks against it: the two are alike, one
+    # is unnamed, or neither has a site.
+    if_unnamed, always = F.when(entry["house"].isNull(), True), F.lit(True)
+    unopposed = [
+        *(F.when(entry["house"].isNotNull(), letter_signatures(entry["house"])[index]) for index in range(3)),
+        *((if_unnamed, always) if is_offered else (always, if_unnamed)),
+        F.when(site.isNull(), True),
+    ]
+    keys = [*product((name, details), (house, site)), *product([name], [origin], unopposed)]
+    blocks = (F.when(reduce(and_, map(F.isnotnull, key)), F.xxhash64(F.lit(n), *key)) for n, key in enumerate(keys))
+    return F.explode(F.array_compact(F.array(*blocks))).alias("block")
+
+
+def candidate_pairs(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``offered_wineid`` and ``wineid`` of the entries that share a block, once for each block."""
+    respelled = _with_respellings(_with_respellings(offered, stored, "name"), stored, "house")
+    blocks = _blocks(F.col("stored_name"), F.col("stored_house"), is_offered=True)
+    seeking = materialize(respelled.select(F.col("wineid").alias("offered_wineid"), blocks).distinct())
+    waiting = stored.select("wineid", _blocks(F.col("entry.name"), F.col("entry.house"), is_offered=False))
+    return skew_join(waiting, seeking, "block").select("offered_wineid", "wineid")
 
 
 def _detail_similarity(one: Column, other: Column) -> Column:
@@ -77,7 +109,7 @@ def _detail_similarity(one: Column, other: Column) -> Column:
 
 def _compared(pairs: DataFrame, offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The three similarities of each distinct pair. One is null where an entry says too little."""
-    pairs = materialize(pairs.select("offered_wineid", "wineid").distinct())
+    pairs = materialize(pairs.distinct())
     both = skew_join(skew_join(pairs, offered, "offered_wineid"), stored, "wineid", keys_from=pairs)
     one, other = F.col("offered_entry"), F.col("entry")
     name = F.greatest(*(edit_similarity(one[form], other[form]) for form in ("name", "sorted_name")))
@@ -114,16 +146,11 @@ def match_catalogues(
     offered_wines: DataFrame, offered_wineries: DataFrame, wines: DataFrame, wineries: DataFrame
 ) -> DataFrame:
     """The best stored match of each offered wine that has one, with the similarities behind it."""
-    offered, stored = concurrently(lambda: _entries(offered_wines, offered_wineries), lambda: _entries(wines, wineries))
-    seeking = offered.select(F.col("wineid").alias("offered_wineid"), F.explode("blocks").alias("block"))
-    waiting = stored.select("wineid", F.explode("blocks").alias("block"))
-    offered = offered.drop("blocks").toDF("offered_wineid", "offered_winename", "offered_entry")
-    stored = stored.drop("blocks")
-
-    met = materialize(skew_join(seeking, top_k(waiting, FIRST_LOOK, ["block"], ["wineid"]), "block"))
-    matches = _matches_among(met, offered, stored)
-    crowded = met.where(F.col("position") == FIRST_LOOK).select("offered_wineid", "block")
-    unsettled = crowded.join(matches, "offered_wineid", "left_anti")
-    if not unsettled.isEmpty():
-        matches = matches.union(_matches_among(skew_join(waiting, unsettled, "block"), offered, stored))
+    offered, stored = concurrently(
+        lambda: materialize(_entries(offered_wines, offered_wineries)),
+        # Equal entries would tie, and the lowest id wins a tie.
+        lambda: materialize(first_per(_entries(wines, wineries), ["entry"], ["wineid"])),
+    )
+    pairs = candidate_pairs(offered, stored)
+    matches = _matches_among(pairs, offered.toDF("offered_wineid", "offered_winename", "offered_entry"), stored)
     return first_per(matches, ["offered_wineid"], [F.desc("match_score"), "wineid"])

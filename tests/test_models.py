@@ -7,10 +7,12 @@ from collections import Counter
 from datetime import datetime
 from itertools import islice
 from statistics import fmean
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from cellarmart.models import entries, matching, recommender, traits
 from cellarmart.models.matching import match_catalogues
 from cellarmart.queries import learning
 from cellarmart.schemas import WINERIES, WINES
@@ -183,6 +185,45 @@ def test_models_cope_with_a_single_training_wine(spark, tmp_path):
     assert_rows(learning.wine_style_clusters(spark, folder), [(1, 1, 1, 0.0), (5, 1, 1, 0.0)])
 
 
+def test_every_one_of_many_bodies_is_predicted(spark):
+    wines = [samples.wine(number, body=f"b{number // 5}", grapes=f"['g{number // 5}']") for number in range(1_500)]
+    assert all(row.predicted_body == row.body for row in entries.predict_bodies(frame(spark, WINES, wines)).collect())
+
+
+def test_the_rarest_trait_counts_when_traits_must_share_features(spark, monkeypatch):
+    monkeypatch.setattr(traits, "OWN_FEATURES", 8)
+    wines = [samples.wine(number, wineryid=None, grapes="['Rare']" if number < 2 else "[]") for number in range(30)]
+    scores = frame(spark, "wineid long, avg_rating double", enumerate([5.0] * 2 + [3.0] * 28))
+    found = entries.estimate_scores(frame(spark, WINES, wines), scores).sort("wineid").collect()
+    assert found[0].usage == found[5].usage == "test" and found[0].estimate > found[5].estimate + 0.01
+
+
+@pytest.mark.parametrize("name", ["missing_body_fill", "unrated_wine_scores", "wine_style_clusters"])
+def test_a_fit_that_has_not_converged_stops_the_job(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(traits, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        getattr(learning, name)(spark, small_dir)
+
+
+def test_the_highest_affinities_over_all_tastes_are_found(spark):
+    chance = np.random.default_rng(3)
+    weights = chance.random((40, 13)) * (chance.random((40, 13)) < 0.3) + np.eye(40, 13)[np.arange(40) % 13]
+    appeals, tried = chance.random((300, 13)), chance.random((40, 300)) < np.linspace(0, 1, 40)[:, None]
+    affinities = weights @ appeals.T
+    expected = [
+        (user, position, wine, affinities[user, wine])
+        for user in range(40)
+        for position, wine in enumerate([w for w in np.argsort(-affinities[user]) if not tried[user, w]][:5], start=1)
+    ]
+    found = recommender.highest_affinities(
+        frame(spark, "userid long, weights array<double>", enumerate(weights.tolist())),
+        frame(spark, "wineid long, appeals array<double>", enumerate(appeals.tolist())),
+        frame(spark, "userid long, wineid long", np.argwhere(tried).tolist()),
+        5,
+    )
+    assert_rows(found, expected)
+
+
 def _misspelled(name: str, chance: random.Random) -> str:
     """A name corrupted on purpose, as a second catalogue might have it."""
     at = chance.randrange(len(name) - 1)
@@ -229,3 +270,29 @@ def test_matching_searches_crowded_blocks_and_weighs_the_house(spark):
     tables = zip((WINES, WINERIES) * 2, (offered, offered_houses, stored, houses))
     matches = match_catalogues(*(frame(spark, spec, rows) for spec, rows in tables))
     assert_rows(matches.select("offered_wineid", "wineid"), [(70, 20), (80, 21)])
+
+
+def test_the_true_wine_wins_behind_fifty_near_copies_that_also_match(spark):
+    copies = [samples.wine(number, winename="Alba", abv=13.1 + number / 100) for number in range(50)]
+    stored = [*copies, samples.wine(50, winename="Alba"), samples.wine(51, winename="Alba")]
+    tables = zip((WINES, WINERIES) * 2, ([stored[-1]], [(100, "Monte", None)], stored, [(100, "Monte", None)]))
+    matches = match_catalogues(*(frame(spark, spec, rows) for spec, rows in tables))
+    assert_rows(matches.select("offered_wineid", "wineid", "match_score"), [(51, 50, 1.0)])
+
+
+def test_wines_that_only_share_their_details_are_not_even_compared(spark, monkeypatch):
+    counts, candidate_pairs, chance = [], matching.candidate_pairs, random.Random(2)
+
+    def counting(*sides):
+        counts.append(candidate_pairs(*sides).count())
+        return candidate_pairs(*sides)
+
+    def catalogue(size: int) -> list:
+        names = ["".join(chance.choices(ascii_lowercase, k=24)) for _ in range(size)]
+        wines = [samples.wine(number, winename=name[:8], wineryid=number) for number, name in enumerate(names)]
+        return [frame(spark, WINES, wines), frame(spark, WINERIES, zip(range(size), names, names))]
+
+    monkeypatch.setattr(matching, "candidate_pairs", counting)
+    for size in 1_000, 2_000:
+        assert match_catalogues(*catalogue(size), *catalogue(size)).isEmpty()
+    assert counts[1] <= 2 * counts[0] + 10
