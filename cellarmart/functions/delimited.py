@@ -6,6 +6,8 @@ line. A loader that owes a verdict on every line needs both, so these expression
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, TimestampNTZType
@@ -16,7 +18,7 @@ NULL_MARK = r"\N"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _SPELLING = {
     LongType(): r"[+-]?[0-9]++",
-    DoubleType(): r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?",
+    DoubleType(): r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
     TimestampNTZType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
@@ -41,7 +43,9 @@ def _unquoted(text: Column) -> Column:
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:
-    """The text as a value of ``data_type``; null unless it spells one exactly, without padding."""
+    """The text as a value of ``data_type``; null unless it spells one exactly, without padding and within range."""
+    value = text.try_cast(data_type)
     if data_type not in _SPELLING:
-        return text.try_cast(data_type)
-    return F.when(text.rlike(rf"\A{_SPELLING[data_type]}\z"), text.try_cast(data_type))
+        return value
+    in_range = F.abs(value) < math.inf if data_type == DoubleType() else F.lit(True)
+    return F.when(text.rlike(rf"\A{_SPELLING[data_type]}\z") & in_range, value)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+_MARK = "~"
 
 
 def _seal(payload: Column) -> Column:
@@ -39,18 +41,32 @@ def record_count(payload: Column) -> Column:
     return F.transform(F.array(parts), counted)[0]
 
 
-def json_records(payload: Column, fields: Mapping[str, T.DataType] | None = None) -> Column:
+def json_records(payload: Column, fields: Iterable[str] | None = None) -> Column:
     """The objects of a payload that has a ``record_count``, else null.
 
-    With ``fields`` each object is a struct of those fields, ready for ``json_value``. Without, it is
-    a map from every field name that it has to a variant.
+    With ``fields`` each object is a struct of those fields, and without a map from every field name that it has.
+    Either way its values are for ``json_value`` and ``json_kind``. They are read as text, which any JSON value fits,
+    so none can spoil its record. Strings are first given a mark, by which they differ from all other values.
     """
-    record_type = T.MapType(T.StringType(), T.VariantType())
+    marked = F.regexp_replace(payload, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
     if fields:
-        # Any JSON value fits a string or a variant, so one wrong value cannot spoil its record.
-        loose = {name: T.VariantType() if isinstance(kind, T.NumericType) else kind for name, kind in fields.items()}
-        record_type = T.StructType([T.StructField(name, kind) for name, kind in loose.items()])
-    return F.when(record_count(payload).isNotNull(), F.from_json(payload, T.ArrayType(record_type)))
+        parsed = F.from_json(marked, _records_of(_MARK + name for name in fields)).cast(_records_of(fields))
+    else:
+        parsed = F.transform(F.from_json(marked, "array<map<string,string>>"), _without_marked_names)
+    return F.when(record_count(payload).isNotNull(), parsed)
+
+
+def _records_of(fields: Iterable[str]) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in fields]))
+
+
+def _without_marked_names(record: Column) -> Column:
+    names = F.array_distinct(F.map_keys(record))
+    return F.map_from_entries(F.transform(names, lambda name: F.struct(_unmarked(name), record[name])))
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_MARK) + 1))
 
 
 def payload_fault(payload: Column) -> Column:
@@ -65,20 +81,17 @@ def payload_fault(payload: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """``'number'``, ``'string'``, ``'boolean'``, ``'array'`` or ``'object'``; null for a JSON null."""
-    # The first three letters of the SQL type that Spark gives each kind of JSON value.
-    kinds = {
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "STR": "string",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "object",
-    }
-    by_type = F.create_map(*(F.lit(text) for entry in kinds.items() for text in entry))
-    return by_type[F.substring(F.schema_of_variant(value), 1, 3)]
+    kinds = {_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+    by_first_character = F.create_map(*(F.lit(text) for entry in kinds.items() for text in entry))
+    return F.when(value.isNotNull(), F.coalesce(by_first_character[F.substring(value, 1, 1)], F.lit("number")))
 
 
 def json_value(value: Column, data_type: T.DataType) -> Column:
     """A field of ``json_records`` in its type. Only JSON numbers are numbers, and whole ones integers."""
-    return F.to_json(value).try_cast(data_type) if isinstance(data_type, T.NumericType) else value
+    if isinstance(data_type, T.IntegralType):
+        exact = value.try_cast("decimal(38,18)")
+        return F.coalesce(value.try_cast(data_type), F.when(exact == F.floor(exact), exact.try_cast(data_type)))
+    if isinstance(data_type, T.NumericType):
+        return value.try_cast(data_type)
+    as_json = F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1')
+    return F.when(value.startswith(_MARK), _unmarked(value)).otherwise(as_json)

@@ -106,8 +106,8 @@ def test_quoted_lines_are_read_back(spark, records):
 def test_values_must_be_spelled_exactly(spark):
     not_ids = [" 1", "1 ", "1.0", "1e3", "1L", str(2**63), "1\n"]
     check(spark, lambda text: delimited.parse_value(text, ID), {"-7": -7, str(2**62): 2**62, **dict.fromkeys(not_ids)})
-    not_numbers = ["NaN", "Infinity", "4.5d", "four", ".", " 4", "0x1p2"]
-    numbers = {"4": 4.0, "-.5": -0.5, **dict.fromkeys(not_numbers)}
+    not_numbers = ["NaN", "Infinity", "4.5d", "four", ".", " 4", "0x1p2", "1e999", "-1e99999999999", "1e"]
+    numbers = {"4": 4.0, "-.5": -0.5, "4.5E+000": 4.5, "1e100": 1e100, "1e-999": 0.0, **dict.fromkeys(not_numbers)}
     check(spark, lambda text: delimited.parse_value(text, NUMBER), numbers)
     not_times = ["2023-02-29 10:00:00", "2024-01-01", "2024-1-1 1:00:00", "2024-01-01T10:00:00", "2024-01-01 24:00:00"]
     times = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), **dict.fromkeys(not_times)}
@@ -157,10 +157,11 @@ def test_only_json_numbers_fill_numeric_fields(spark):
 
         return read
 
-    others = dict.fromkeys(['"7"', "true", "null", "[7]", "{}"])
+    others = dict.fromkeys(['"7"', "true", "null", "[7]", "{}", '{"a": 1, "a": 2}'])
     check(spark, read_as(NUMBER), {"7": 7.0, "13.10": 13.1, "1e2": 100.0, **others})
     check(spark, read_as(ID), {str(2**62 + 1): 2**62 + 1, "7.0": 7, "7.5": None, str(2**70): None, **others})
     check(spark, read_as(TEXT), {'"\\u00e9\\ud83c\\udf77"': "é🍷", '""': "", '"null"': "null", "null": None})
+    check(spark, read_as(TEXT), {'"~a\\"b\\\\"': '~a"b\\', '["~", {"a": "b"}]': '["~",{"a":"b"}]', "7": "7"})
 
 
 def test_respellings_share_a_key(spark):
@@ -174,3 +175,9 @@ def test_one_letter_signature_survives_a_typo_and_a_reordering(spark):
     names = ["trequa old vines", "vines old trqua", "old trequaa vines", "trexua old vines", "terqua old vines"]
     original, *respelled = applied(spark, spelling.letter_signatures, names)
     assert all(set(original) & set(signatures) for signatures in respelled)
+
+
+def test_one_typo_key_survives_a_typo_and_a_reordering_but_not_another_word(spark):
+    names = ["trequa old vines", "vines old trqua", "old trequaa vines", "trequaold vines", "old vines terqua"]
+    other, original, *respelled = applied(spark, spelling.typo_keys, ["trequa new vines", *names])
+    assert all(set(original) & set(keys) for keys in respelled) and not set(original) & set(other)
