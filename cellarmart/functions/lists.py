@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the JVM's stack, however long the list is.
 _ITEM = r"""(?:[0-9]++|'[^']*+'|"[^"]*+")"""
 _LIST = rf"\A *+\[ *+(?:{_ITEM} *+(?:, *+{_ITEM} *+)*+)?\] *+\z"
-_EMPTY_LIST = r"\A *+\[ *+\] *+\z"
 # One item of a well-formed list with the delimiter before it. Group 2 is its value.
 _NEXT_ITEM = r"""[\[,] *+(['"]?)((?<=')[^']*+|(?<=")[^"]*+|[0-9]++)\1"""
 
@@ -22,19 +21,19 @@ def is_list(text: Column | str) -> Column:
     return F.rlike(text, F.lit(_LIST))
 
 
-def is_empty_list(text: Column | str) -> Column:
-    """Whether the text is a list without items; null for null."""
-    return F.rlike(text, F.lit(_EMPTY_LIST))
-
-
 def list_problem(text: Column | str) -> Column:
     """``'null'`` or ``'malformed'`` for text that is no list, otherwise null."""
     return F.when(F.isnull(text), "null").when(~is_list(text), "malformed")
 
 
+def list_items(text: Column | str) -> Column:
+    """The items of a text that is known to be a well-formed list."""
+    return F.regexp_extract_all(text, F.lit(_NEXT_ITEM), 2)
+
+
 def parse_list(text: Column | str) -> Column:
     """The items as an array of strings, repeats kept. Null if the text is null or malformed."""
-    return F.when(is_list(text), F.regexp_extract_all(text, F.lit(_NEXT_ITEM), 2))
+    return F.when(is_list(text), list_items(text))
 
 
 def distinct_items(text: Column | str) -> Column:

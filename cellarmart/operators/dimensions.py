@@ -7,19 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.functions.lists import is_empty_list, parse_list
+from cellarmart.functions.lists import is_list, list_items, parse_list
 from cellarmart.operators.ranking import number_rows
 
+# No array has so many items.
+_POSITIONS = 2**31
+
 
 def unnest(rows: DataFrame, column: str, label: str) -> DataFrame:
     """Replace a list text by one row per item, with its ``position`` from 1 and its ``label``.
 
     An empty list gives one row with position 0 and a null label. Null and malformed text give none.
     """
-    items = F.when(is_empty_list(column), F.array(F.lit(None).cast("string"))).otherwise(parse_list(column))
     others = [name for name in rows.columns if name != column]
-    position = F.when(F.isnull(label), 0).otherwise(F.col("position") + 1).cast("long")
-    return rows.select(*others, F.posexplode(items).alias("position", label)).withColumn("position", position)
+    items = rows.where(is_list(column)).select(*others, F.posexplode_outer(list_items(column)).alias("position", label))
+    return items.withColumn("position", F.coalesce(F.col("position") + 1, F.lit(0)).cast("long"))
 
 
 def unnest_distinct(rows: DataFrame, column: str, label: str, count: str) -> DataFrame:
@@ -38,8 +40,14 @@ def unnest_distinct(rows: DataFrame, column: str, label: str, count: str) -> Dat
 
 
 def first_appearances(items: DataFrame, label: str, order: Sequence[str]) -> DataFrame:
-    """Each distinct label, null included, with the lowest ``order`` values it has as ``first_seen``."""
-    return items.groupBy(label).agg(F.min(F.struct(*order)).alias("first_seen"))
+    """Each distinct label, null included, with the lowest id and list position in ``order`` as ``first_seen``."""
+    row, position = order
+    # The minimum of one number is kept in a hash table, whereas that of a struct needs all items sorted.
+    firsts = items.groupBy(label).agg(
+        F.min(row).alias(row), F.min(F.col(row).cast("decimal(19,0)") * _POSITIONS + F.col(position)).alias(position)
+    )
+    first_position = F.pmod(position, F.lit(_POSITIONS)).cast("long").alias(position)
+    return firsts.select(label, F.struct(row, first_position).alias("first_seen"))
 
 
 def assign_keys(labels: DataFrame, key: str, start: int) -> DataFrame:

@@ -9,7 +9,7 @@ from cellarmart.functions import lists, measures
 from cellarmart.functions.names import with_mart_names
 from cellarmart.jobs import clean, publish
 from cellarmart.operators.constraints import conform
-from cellarmart.operators.joins import null_safe_join, skew_join
+from cellarmart.operators.joins import skew_join
 from cellarmart.operators.reshape import stack
 from cellarmart.operators.versions import delivered_once
 from cellarmart.plans import star
@@ -77,7 +77,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairing_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wine's food labels with their keys. The null label of an empty list finds its key too."""
-    return null_safe_join(explode_list_column(spark, data_dir), surrogate_keys(spark, data_dir), ["Harmonize"])
+    items, keys = explode_list_column(spark, data_dir), surrogate_keys(spark, data_dir)
+    return skew_join(items, keys, "Harmonize", null_safe=True)
 
 
 def pairing_picture_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def test_the_top_five_push_filters_down_parse_lists_once_and_sort_nothing_whole(
 
 def test_a_page_is_checked_once_and_read_once_and_only_for_its_endpoint(spark, small_dir):
     plan = plan_of(mart.json_records_scan(spark, small_dir))
-    assert plan.count("from_json") == 2 and plan.count("StructField(seal") == plan.count("StructField(abv") == 1
+    assert plan.count("from_json") == 2 and plan.count("StructField(seal") == plan.count("StructField(~abv") == 1
     assert "EqualTo(endpoint,wine)" in plan and "Exchange" not in plan
 
 
@@ -47,3 +47,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, name):
 )
 def test_nothing_is_crossed_funnelled_or_handed_to_python(spark, small_dir, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(QUERIES[name](spark, small_dir)))
+
+
+def test_first_appearances_are_found_without_sorting_and_from_one_parse(spark, small_dir):
+    plan = plan_of(QUERIES["first_seen_distinct"](spark, small_dir))
+    assert "Sort" not in plan and plan.count("RLIKE") == plan.count("regexp_extract_all") == 1
