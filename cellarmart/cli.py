@@ -1,4 +1,4 @@
-"""The command line: refresh the mart, bulk-load files, ask for a top list, or run any query."""
+"""The command line: refresh the mart, bulk-load files, ask for a page of the dashboard, or run any query."""
 
 from __future__ import annotations
 
@@ -6,22 +6,24 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarmart.jobs.append import bulk_load
 from cellarmart.jobs.clean import clean_extracts
-from cellarmart.jobs.export import read_extracts
+from cellarmart.jobs.export import read_downloads
 from cellarmart.jobs.publish import load_report, publish_mart
 from cellarmart.jobs.refresh import refresh_mart
 from cellarmart.jobs.snapshot import seed_store
-from cellarmart.plans.dashboard import Shelf, top_cards
+from cellarmart.plans.dashboard import Shelf, drill_through, only_card, top_cards
+from cellarmart.plans.facets import main_page, one_setting
 from cellarmart.plans.loads import file_report
 from cellarmart.queries.registry import QUERIES
-from cellarmart.schemas import SOURCE_TABLES
+from cellarmart.schemas import CARD, EXTRACTS, FACETS, SOURCE_TABLES
 from cellarmart.session import build_session
 from cellarmart.sources.database import Database
-from cellarmart.sources.files import fingerprint
 from cellarmart.sources.jdbc import JdbcTables
 from cellarmart.sources.store import Store
 from cellarmart.sources.tables import ParquetTables, TableSource
@@ -32,7 +34,8 @@ _TABLES = {spec.name: spec for spec in SOURCE_TABLES}
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> TableSource:
     if args.jdbc:
-        return JdbcTables(spark, args.jdbc)
+        properties = json.loads(Path(args.jdbc_properties).read_text("utf-8")) if args.jdbc_properties else {}
+        return JdbcTables(spark, args.jdbc, properties, args.connections)
     return Store(spark, args.store) if args.store else ParquetTables(spark, args.data)
 
 
@@ -44,20 +47,32 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     work, mart = Store(spark, args.work), Database(spark, args.mart)
-    clean_extracts(read_extracts(spark, args.downloads, arrays=True), work.cleaned, work, args.strict)
+    paths = {endpoint: getattr(args, endpoint) or f"{args.downloads}/{endpoint}.json" for endpoint in EXTRACTS}
+    clean_extracts(read_downloads(spark, paths), work.cleaned, work, args.strict)
     publish_mart(work.cleaned, work, mart, args.strict)
     return load_report(work, mart)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = seed_store(Store(spark, args.work), _source(spark, args))
-    lines, batch = read_lines(spark, args.files, args.table), f"load-{fingerprint(spark, args.files)}"
-    return file_report(bulk_load(store, _TABLES[args.table], lines, batch, args.quoted))
+    return file_report(bulk_load(store, _TABLES[args.table], read_lines(spark, args.files, args.table), args.quoted))
+
+
+def _shelf(spark: SparkSession, args: argparse.Namespace) -> Shelf:
+    return Shelf.from_mart(Database(spark, args.mart)) if args.mart else Shelf.from_source(_source(spark, args))
+
+
+def _page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    setting = one_setting(spark, {facet: getattr(args, facet) for facet in FACETS})
+    return main_page(_shelf(spark, args), setting, args.count).drop(*FACETS).orderBy("sheet", "position")
+
+
+def _card(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return drill_through(_shelf(spark, args), partial(only_card, card={field: getattr(args, field) for field in CARD}))
 
 
 def _top(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    shelf = Shelf.from_mart(Database(spark, args.mart)) if args.mart else Shelf.from_source(_source(spark, args))
-    shelf = shelf.filtered(args.country, args.type, args.pairing)
+    shelf = _shelf(spark, args).filtered(args.country, args.type, args.pairing)
     if args.sheet == "cards":
         return top_cards(shelf, args.count)
     return shelf.best(args.count).foods() if args.sheet == "foods" else shelf.best(args.count).countries()
@@ -80,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "export, clean and publish the mart")
     publish = command("publish", _publish, "clean downloaded JSON extracts and publish the mart")
-    publish.add_argument("downloads", help="a folder with wine.json, wineries.json, ratings.json and harmonizer.json")
+    publish.add_argument("downloads", nargs="?", default=".", help="the folder of those that are given no path")
+    for endpoint in EXTRACTS:
+        publish.add_argument(f"--{endpoint}", metavar="PATH", help=f"a file or folder; default: {endpoint}.json")
     for builder in (refresh, publish):
         builder.add_argument("--work", metavar="DIR", required=True, help="this run's folder; reuse it after a stop")
         builder.add_argument("--mart", metavar="NAME", required=True, help="the database to replace")
@@ -93,18 +110,25 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--quoted", action="store_true", help="fields may stand in double quotes")
 
     top = command("top", _top, "the best wines under the dashboard's filters")
-    for facet in ("--country", "--type", "--pairing"):
-        top.add_argument(facet, help="default: all")
-    top.add_argument("--count", type=int, default=5)
     top.add_argument("--sheet", choices=("cards", "foods", "countries"), default="cards")
-
-    for reader in (refresh, load, top):
+    page = command("page", _page, "the dashboard's whole main page, menus included, under its filters")
+    for filtered in (top, page):
+        filtered.add_argument("--count", type=int, default=5)
+        for facet in FACETS:
+            filtered.add_argument(f"--{facet}", help="default: all")
+    card = command("card", _card, "the means and foods of one wine card")
+    for field in CARD:
+        card.add_argument(f"--{field.replace('_', '-')}", help="default: the card has none")
+
+    for reader in (refresh, load, top, page, card):
         sources = reader.add_mutually_exclusive_group(required=True)
         sources.add_argument("--data", metavar="DIR", help="read a folder of Parquet tables")
         sources.add_argument("--store", metavar="DIR", help="read a store that loads have kept current")
         sources.add_argument("--jdbc", metavar="URL", help="read a relational database")
-        if reader is top:
+        if reader in (top, page, card):
             sources.add_argument("--mart", metavar="NAME", help="read a published mart")
+        reader.add_argument("--jdbc-properties", metavar="FILE", help="a JSON object of texts: user, password and more")
+        reader.add_argument("--connections", type=int, default=16, help="how many read a database table at once")
 
     query = command("query", _query, "run a query by name")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
@@ -124,4 +148,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(50, truncate=60)
+        result.show(200, truncate=60)

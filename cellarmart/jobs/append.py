@@ -1,37 +1,66 @@
 """Validated inserts into the stored source tables.
 
-A batch is checked as a whole before anything is written, and the table changes last, in one step.
-A batch that stopped earlier is checked afresh; one that finished only has its verdicts read again.
+Verdicts are stored first, and the table and its quarantine then follow from them. A job that stopped in between is
+finished by the next one. Whatever has a lasting verdict is not judged again, so offering it twice changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.plans.loads import decide_inserts, decide_lines
+from cellarmart.operators.joins import skew_join
+from cellarmart.operators.versions import delivered_once
+from cellarmart.plans.loads import data_lines, decide_inserts, decide_lines, file_contents
 from cellarmart.schemas import TableSpec
 from cellarmart.sources.store import Store
+from cellarmart.workspace import materialize, unique_name
+
+_FILE = ["file_name", "contents"]
+
+
+def append_submissions(store: Store, spec: TableSpec, submissions: DataFrame) -> DataFrame:
+    """Insert the submissions that satisfy the table's constraints; return all with their ``outcome``.
 
+    An ``arrivalid`` is judged once. Rejected ones go to the quarantine ``<table>_submissions``.
+    """
+    _carry_out_verdicts(store, spec)
+    verdicts, unjudged = store.table(f"{spec.name}_submissions"), submissions
+    if verdicts.exists():
+        unjudged = skew_join(submissions, verdicts.read().select("arrivalid"), "arrivalid", "left_anti")
+    verdicts.append(decide_inserts(unjudged, spec, store), unique_name("append"))
+    _carry_out_verdicts(store, spec)
+    return verdicts.read().join(delivered_once(submissions.select("arrivalid")), "arrivalid", "left_semi")
 
-def _append(store: Store, spec: TableSpec, batch: str, decide: Callable[[], DataFrame], accepted: Column) -> DataFrame:
-    table, verdicts = store.table(spec.name), store.table(f"{spec.name}_verdicts/{batch}")
-    if not table.has(batch):
-        verdicts.replace(decide())
-        store.quarantine(f"{spec.name}/{batch}").replace(verdicts.read().where(~accepted))
-        table.append(verdicts.read().where(accepted).select(*spec.columns), batch)
-    return verdicts.read()
 
+def bulk_load(store: Store, spec: TableSpec, lines: DataFrame, quoted: bool = False) -> DataFrame:
+    """Insert the CSV files in ``lines`` that have no bad line; return every line with its verdict.
 
-def append_submissions(store: Store, spec: TableSpec, submissions: DataFrame, batch: str) -> DataFrame:
-    """Insert the submissions that satisfy the table's constraints; return all with their ``outcome``."""
-    decide = partial(decide_inserts, submissions, spec, store)
-    return _append(store, spec, batch, decide, F.col("outcome") == "appended")
+    A file that was loaded with the same name and lines keeps its verdicts. All others are judged as they are now, so
+    a file loads once it or its missing parents are put right. Until then it is in the quarantine ``<table>_lines``.
+    """
+    _carry_out_verdicts(store, spec)
+    verdicts, lines = store.table(f"{spec.name}_lines"), data_lines(lines, spec)
+    unloaded = file_contents(lines)
+    if verdicts.exists():
+        unloaded = unloaded.join(verdicts.read().where("loaded").select(_FILE).distinct(), _FILE, "left_anti")
+    decided = decide_lines(skew_join(lines, materialize(unloaded), "file_name"), spec, store, quoted)
+    verdicts.merge(decided.drop("lineid"), ["file_name"], unique_name("load"))
+    _carry_out_verdicts(store, spec)
+    judged = lines.join(verdicts.read(), ["file_name", "place"])
+    return judged.select("lineid", "file_name", *spec.columns, "problem", "loaded")
 
 
-def bulk_load(store: Store, spec: TableSpec, lines: DataFrame, batch: str, quoted: bool = False) -> DataFrame:
-    """Insert the CSV files in ``lines`` that have no bad line; return every line with its verdict."""
-    return _append(store, spec, batch, partial(decide_lines, lines, spec, store, quoted), F.col("loaded"))
+def _carry_out_verdicts(store: Store, spec: TableSpec) -> None:
+    """Bring the table and its quarantines in line with the last verdicts, unless they already are."""
+    table = store.table(spec.name)
+    for name, is_accepted in ("submissions", F.col("outcome") == "appended"), ("lines", F.col("loaded")):
+        verdicts, quarantine = store.table(f"{spec.name}_{name}"), store.quarantine(f"{spec.name}_{name}")
+        if verdicts.exists() and not table.has(batch := verdicts.last_batch()):
+            decided = verdicts.read_batch(batch)
+            if name == "lines":
+                files = decided.select("file_name").distinct()
+                quarantine.merge(decided.where(~is_accepted), ["file_name"], batch, clear=files)
+            else:
+                quarantine.append(decided.where(~is_accepted), batch)
+            table.append(decided.where(is_accepted).select(*spec.columns), batch)

@@ -44,7 +44,12 @@ def clean_extracts(
 
 
 def clean_pages(pages: DataFrame, folder: str, store: Store, strict: bool = False) -> dict[str, DataFrame]:
-    """``clean_extracts`` for downloaded pages, each of which is parsed once."""
+    """``clean_extracts`` for downloaded pages."""
+    return clean_extracts(usable_extracts(pages, store, strict), folder, store, strict)
+
+
+def usable_extracts(pages: DataFrame, store: Store, strict: bool = False) -> dict[str, DataFrame]:
+    """The four extracts in downloaded pages, each parsed once. Unreadable pages and keyless records are set aside."""
     parsed = materialize(parse_pages(pages))
     unreadable = pages.join(filled(parsed, "fault").select("pageid", "fault"), "pageid")
     extracts, *_ = concurrently(
@@ -55,4 +60,4 @@ def clean_pages(pages: DataFrame, folder: str, store: Store, strict: bool = Fals
     if strict:
         refuse_any(store.quarantine("pages").read().drop("payload"), "some pages cannot be read")
         refuse_any(store.quarantine("records").read(), "some records have no key")
-    return clean_extracts(extracts, folder, store, strict)
+    return extracts

@@ -16,7 +16,9 @@ from cellarmart.operators.versions import extend_history, first_versions, latest
 from cellarmart.plans import star
 from cellarmart.plans.pairings import pairing_rows
 from cellarmart.schemas import FIRST_KEY, WINES
-from cellarmart.sources.store import Store
+from cellarmart.sources.store import Store, StoredTable
+
+PAIRING_KEYS = "pairing_keys"
 
 
 def rebuild_grapes(store: Store, wines: DataFrame) -> DataFrame:
@@ -28,16 +30,26 @@ def rebuild_grapes(store: Store, wines: DataFrame) -> DataFrame:
     return named.select("wineid", "grapeid", "grape", "position", "grape_count")
 
 
-def extend_pairing_keys(store: Store, wines: DataFrame, changes: DataFrame, batch: str) -> DataFrame:
-    """Give the next free keys to food labels that have none; return all keys and which are new."""
-    table = store.table("pairing_keys").create(lambda: star.pairing_keys(wines).toDF("harmonizeid", "pairing"))
-    if not table.has(batch):
-        known = table.read()
-        items = filled(unnest(changes.select("arrivalid", "harmonize"), "harmonize", "pairing"), "pairing")
-        unknown = first_appearances(items, "pairing", ["arrivalid", "position"]).join(known, "pairing", "left_anti")
+def stored_pairing_keys(store: Store, wines: DataFrame) -> StoredTable:
+    """The table of every food label's key."""
+    return store.table(PAIRING_KEYS).create(lambda: star.pairing_keys(wines).toDF("harmonizeid", "pairing"))
+
+
+def add_pairing_keys(keys: StoredTable, wines: DataFrame, order: str, batch: str) -> None:
+    """Give the next free keys to the food labels of ``wines`` that have none, as they appear by the id ``order``."""
+    if not keys.has(batch):
+        known = keys.read()
+        items = filled(unnest(wines.select(order, "harmonize"), "harmonize", "pairing"), "pairing")
+        unknown = first_appearances(items, "pairing", [order, "position"]).join(known, "pairing", "left_anti")
         highest = known.agg(F.max("harmonizeid")).first()[0]
         start = FIRST_KEY if highest is None else highest + 1
-        table.append(assign_keys(unknown, "harmonizeid", start).select(*known.columns), batch)
+        keys.append(assign_keys(unknown, "harmonizeid", start).select(*known.columns), batch)
+
+
+def extend_pairing_keys(store: Store, wines: DataFrame, changes: DataFrame, batch: str) -> DataFrame:
+    """Key the new food labels of submitted wines; return all keys and which are new."""
+    table = stored_pairing_keys(store, wines)
+    add_pairing_keys(table, changes, "arrivalid", batch)
     old, new = table.read(before=batch), table.read_batch(batch)
     return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,18 @@ def export_extracts(source: TableSource, folder: str) -> None:
     concurrently(*(partial(write_json, rows, folder, name) for name, rows in extracts_of(source).items()))
 
 
-def read_extracts(spark: SparkSession, folder: str, arrays: bool = False) -> dict[str, DataFrame]:
-    """An export by endpoint or, with ``arrays``, downloads named ``<endpoint>.json`` of one array each."""
-    suffix = ".json" if arrays else ""
-    extracts = {name: read_json(spark, f"{folder}/{name}{suffix}", spec, arrays) for name, spec in EXTRACTS.items()}
+def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """An export by endpoint."""
+    return _read(spark, {endpoint: f"{folder}/{endpoint}" for endpoint in EXTRACTS}, arrays=False)
+
+
+def read_downloads(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The extracts in files of one JSON array each, from the file or folder that ``paths`` names for each endpoint."""
+    return _read(spark, paths, arrays=True)
+
+
+def _read(spark: SparkSession, paths: Mapping[str, str], arrays: bool) -> dict[str, DataFrame]:
+    extracts = {endpoint: read_json(spark, paths[endpoint], spec, arrays) for endpoint, spec in EXTRACTS.items()}
     # Four of the five tables are built from the wines, which should not be parsed for each.
     return {**extracts, "wine": materialize_if_large(extracts["wine"])}
 

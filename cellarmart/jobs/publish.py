@@ -6,13 +6,13 @@ service. Only then does the catalog change, which takes the same moment at any s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.operators.constraints import lacks_required, refuse_any
+from cellarmart.operators.constraints import lacks_required, refuse_any, without_empty_text
 from cellarmart.operators.reshape import stack
 from cellarmart.plans.star import clean_wines
 from cellarmart.schemas import CLUSTERED_WINES, MART, PUBLISHED, WINE_CLUSTERING, TableSpec
@@ -54,9 +54,12 @@ def _load_wines(rows: DataFrame, release: str, store: Store, strict: bool) -> No
 
 
 def _load(name: str, cleaned_folder: str, store: Store, strict: bool) -> str:
-    """Validate one CSV table into a new release folder, and return that folder."""
+    return _release(name, read_csv(store.spark, f"{cleaned_folder}/{name}", MART[name]), store, strict)
+
+
+def _release(name: str, rows: DataFrame, store: Store, strict: bool) -> str:
+    """Validate one table into a new release folder, and return that folder."""
     release = f"{store.releases}/{unique_name(name)}"
-    rows = read_csv(store.spark, f"{cleaned_folder}/{name}", MART[name])
     if name == "wines":
         _load_wines(rows, release, store, strict)
     else:
@@ -73,6 +76,15 @@ def publish_table(name: str, cleaned_folder: str, store: Store, mart: Database,
     return mart.read(PUBLISHED[name])
 
 
+def publish_tables(star: Mapping[str, DataFrame], store: Store, mart: Database, strict: bool = False) -> None:
+    """Replace the contents of these tables of ``MART`` without dropping the mart. As in CSV, empty text is null."""
+    steps = (partial(_release, name, without_empty_text(rows), store, strict) for name, rows in star.items())
+    releases = concurrently(*steps)
+    mart.create(below=store.databases)
+    for name, release in zip(star, releases):
+        mart.attach(PUBLISHED[name], release)
+
+
 def publish_mart(cleaned_folder: str, store: Store, mart: Database, strict: bool = False) -> None:
     """Replace the database ``mart``, with whatever is in it, by the five validated tables.
 

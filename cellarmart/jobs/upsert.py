@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from cellarmart.functions.measures import exact_sum
 from cellarmart.operators.constraints import filled
+from cellarmart.operators.spans import near_ids
 from cellarmart.operators.totals import add_stored_totals
 from cellarmart.operators.versions import latest_versions
 from cellarmart.plans.loads import check_submissions
 from cellarmart.plans.scores import totals, with_score
 from cellarmart.schemas import RATINGS, TableSpec
-from cellarmart.sources.store import Store
+from cellarmart.sources.store import Store, StoredTable
 
 MEANS = "wine_means"
 
@@ -53,20 +54,30 @@ def _increments(coming: DataFrame, going: DataFrame) -> DataFrame:
     )
 
 
-def upsert_ratings(store: Store, submissions: DataFrame, batch: str) -> DataFrame:
-    """Merge ratings and bring the stored means up to date; return each wine's old and new mean.
+def stored_means(store: Store) -> StoredTable:
+    """The table ``MEANS``, with each wine's ``totals`` and score. It must be filled before ratings are merged."""
+    per_wine = filled(store.read(RATINGS), "wineid").groupBy("wineid")
+    return store.table(MEANS).create(lambda: with_score(per_wine.agg(*totals())))
+
+
+def update_means(store: Store, batch: str) -> StoredTable:
+    """Bring ``MEANS`` up to date with a merged batch of ratings.
 
     A mean moves by the ratings that come minus those they replace, so the others are not summed again.
     """
-    ratings = store.table(RATINGS.name)
-    means = store.table(MEANS).create(
-        lambda: with_score(filled(ratings.read(), "wineid").groupBy("wineid").agg(*totals()))
-    )
+    ratings, means = store.table(RATINGS.name), store.table(MEANS)
+    coming = ratings.read_batch(batch)
+    going = ratings.read(batch, only=near_ids(coming, "ratingid")).join(coming, "ratingid", "left_semi")
+    means.merge(with_score(add_stored_totals(_increments(coming, going), means.read(), ["wineid"])), ["wineid"], batch)
+    return means
+
+
+def upsert_ratings(store: Store, submissions: DataFrame, batch: str) -> DataFrame:
+    """Merge ratings and bring the stored means up to date; return each wine's old and new mean."""
+    ratings, means = store.table(RATINGS.name), stored_means(store)
     if not ratings.has(batch):
         ratings.merge(_latest_valid(store, RATINGS, submissions, batch), ["ratingid"], batch)
-    coming = ratings.read_batch(batch)
-    increments = _increments(coming, going=ratings.read(before=batch).join(coming, "ratingid", "left_semi"))
-    means.merge(with_score(add_stored_totals(increments, means.read(), ["wineid"])), ["wineid"], batch)
+    update_means(store, batch)
     measures = ("wineid", "rating_count", "avg_rating")
     old = means.read(before=batch).select(*measures).toDF("wineid", "old_count", "old_rating")
     new = means.read().select(*measures).toDF("wineid", "new_count", "new_rating")

@@ -38,6 +38,11 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def without_empty_text(rows: DataFrame) -> DataFrame:
+    """The rows with null in place of every empty text."""
+    return rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name, kind in rows.dtypes if kind == "string"})
+
+
 def _is_missing(field: Field) -> Column:
     value = F.col(field.name)
     return value.isNull() | (value == "") if field.type == TEXT else value.isNull()

@@ -30,6 +30,11 @@ def _per_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     return rows.withColumn("_day", F.explode(F.sequence(*(F.unix_date(F.to_date(edge)) for edge in (start, end)))))
 
 
+def days_of(periods: DataFrame, start: str, end: str, margin: timedelta = timedelta()) -> DataFrame:
+    """The days since 1970 that lie within ``margin`` of one of the periods, with repeats."""
+    return _per_day(periods, F.col(start) - margin, F.col(end) + margin).select("_day")
+
+
 def sessions_near(sessions: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
     """The (owner, start, end) ``sessions`` on a day within ``gap`` of one of the (owner, time) ``events``.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from cellarmart.functions.measures import mean_score
 from cellarmart.functions.names import in_lower_case
 from cellarmart.operators.constraints import filled
-from cellarmart.operators.joins import skew_join
+from cellarmart.operators.joins import null_safe_join, skew_join
 from cellarmart.operators.ranking import number_rows, top_k
 from cellarmart.plans.pairings import paired_wines
 from cellarmart.plans.scores import best_first, wine_scores
@@ -25,6 +27,11 @@ REQUIRED_TO_SHOW = ("winename", "type", "elaborate", "abv", "body", "acidity", "
 EXCLUSION = ("regionname", "type", "winename")
 
 
+def showable_wines(source: TableSource) -> DataFrame:
+    """The wines that only need a score to be shown, with their ``pairings``."""
+    return paired_wines(filled(source.read(WINES), *REQUIRED_TO_SHOW), source.read(PICTURES))
+
+
 @dataclass(frozen=True)
 class Shelf:
     """The wines that the dashboard can show: those that are complete, scored and paired with a food.
@@ -42,7 +49,7 @@ class Shelf:
         """Straight from the source tables, with the given ``scores`` or those of its ratings."""
         wines, pictures = source.read(WINES), source.read(PICTURES)
         scores = wine_scores(source.read(RATINGS)) if scores is None else scores
-        shown = paired_wines(filled(wines, *REQUIRED_TO_SHOW), pictures).join(scores, "wineid")
+        shown = showable_wines(source).join(scores, "wineid")
         return cls(
             shown.withColumnRenamed("url", "wine_url").drop("regionname", "harmonize", "grapes", "vintages"),
             filled(wines, "regionid", "regionname").select("regionid", "regionname").distinct(),
@@ -107,8 +114,11 @@ class Shelf:
 
 def card_measures(shelf: Shelf) -> DataFrame:
     """One row per card. Wines that agree in all six fields share a card and count once each."""
-    cards = shelf.cards().groupBy(*CARD)
-    return cards.agg(
+    return _measures(shelf.cards())
+
+
+def _measures(cards: DataFrame) -> DataFrame:
+    return cards.groupBy(*CARD).agg(
         F.count("*").alias("wine_count"),
         F.avg("abv").alias("avg_abv"),
         mean_score("avg_rating").alias("avg_rating"),
@@ -149,6 +159,22 @@ def top_per_country(shelf: Shelf, wineries: DataFrame, count: int = 5) -> DataFr
     return named.select("country", "position", "wineid", "winename", "type", "wineryname", "avg_rating", foods)
 
 
+def shown_before_and_after(before: DataFrame, shelf: Shelf, wineries: DataFrame) -> DataFrame:
+    """Each wine of the shelf or of the earlier scores ``before``, with both its scores and how it is shown now."""
+    names = shelf.regions.groupBy("regionid").agg(F.count("*").alias("region_name_count"))
+    placed = skew_join(shelf.wines, names, "regionid", "left")
+    after = skew_join(placed, in_lower_case(wineries), "wineryid", "left").select(
+        "wineid",
+        F.col("avg_rating").alias("new_rating"),
+        "winename",
+        "country",
+        "wineryname",
+        F.size("pairings").cast("long").alias("pairing_count"),
+        F.zeroifnull("region_name_count").alias("region_name_count"),
+    )
+    return before.withColumnRenamed("avg_rating", "old_rating").join(after, "wineid", "full")
+
+
 def _picks(picks: DataFrame, kind: str, *columns: str) -> DataFrame:
     return picks.where(F.col("kind") == kind).select(*columns)
 
@@ -159,6 +185,13 @@ def only_selected(cards: DataFrame, picks: DataFrame, fields: Sequence[str] = CA
     return skew_join(cards, selected, fields, "left_semi", null_safe=True)
 
 
+def only_card(cards: DataFrame, card: Mapping[str, str | None]) -> DataFrame:
+    """The rows of ``Shelf.cards`` that have one card. Fields that it leaves out are null."""
+    if unknown := set(card) - set(CARD):
+        raise ValueError(f"a card has the fields {', '.join(CARD)}, but not {', '.join(sorted(unknown))}")
+    return cards.where(reduce(and_, (F.col(name).eqNullSafe(card.get(name)) for name in CARD)))
+
+
 def without_excluded(cards: DataFrame, picks: DataFrame) -> DataFrame:
     """The rows of ``Shelf.cards`` whose region, type and name no viewer has hidden."""
     hidden = _picks(picks, "exclude", *EXCLUSION).distinct()
@@ -176,3 +209,10 @@ def selected_pairings(shelf: Shelf, picks: DataFrame) -> DataFrame:
     pooled = foods.groupBy(*CARD).agg(F.collect_set("pairing").alias("pairings"))
     matched = skew_join(_picks(picks, "select", "pickid", *CARD), pooled, CARD, null_safe=True)
     return shelf.with_pictures(matched.select("pickid", "pairings"))
+
+
+def drill_through(shelf: Shelf, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per pictured food of each card that the filter ``chosen`` leaves, with the card's measures."""
+    cards = materialize_if_large(chosen(shelf.cards("pairings")))
+    foods = shelf.with_pictures(cards.select(*CARD, "pairings")).distinct()
+    return null_safe_join(_measures(cards).drop("max_rating"), foods, CARD)

@@ -8,16 +8,24 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarmart.functions.measures import mean_score
 from cellarmart.operators.joins import null_safe_join, skew_join
 from cellarmart.operators.ranking import top_k
+from cellarmart.operators.reshape import union_all
 from cellarmart.plans.dashboard import Shelf
 from cellarmart.plans.scores import best_first
-from cellarmart.schemas import CARD, FACETS
-from cellarmart.workspace import materialize_if_large
+from cellarmart.schemas import CARD, FACETS, TEXT
+from cellarmart.workspace import materialize, materialize_if_large
+
+
+def one_setting(spark: SparkSession, setting: Mapping[str, str | None]) -> DataFrame:
+    """A table of requests with a single row. Filters that ``setting`` leaves out mean all."""
+    if unknown := set(setting) - set(FACETS):
+        raise ValueError(f"a setting has the filters {', '.join(FACETS)}, but not {', '.join(sorted(unknown))}")
+    return spark.range(1).select(*(F.lit(setting.get(name)).cast(TEXT).alias(name) for name in FACETS))
 
 
 def under_each_pairing(wines: DataFrame) -> DataFrame:
@@ -111,3 +119,26 @@ def values_on_offer(shelf: Shelf, requests: DataFrame) -> DataFrame:
     offers = materialize_if_large(offers.select(_other_facets(), "facet_value").distinct())
     asked = requests.select(*FACETS).distinct().withColumn("facet", F.explode(F.lit(list(FACETS))))
     return skew_join(asked.select("*", _other_facets()), offers, "others").drop("others")
+
+
+def main_page(shelf: Shelf, requests: DataFrame, count: int = 5) -> DataFrame:
+    """Every ``entry`` of every ``sheet`` of the main page, for each requested setting.
+
+    The sheets are the ``top`` wines, the winner's ``foods`` and its country on the ``map``, and a menu per filter.
+    """
+    wines = shelf.wines.select("wineid", "winename", "avg_rating", "country", "type", "pairings")
+    shelf = replace(shelf, wines=materialize_if_large(wines.withColumn("own_country", F.col("country"))))
+    settings = materialize_if_large(requests.select(*FACETS).distinct())
+    top = materialize(null_safe_join(top_per_setting(shelf, count), settings, FACETS, "left_semi"))
+    winners = top.where(F.col("position") == 1)
+    foods = F.when(F.isnull("pairing"), F.col("pairings")).otherwise(F.array("pairing"))
+    sheets = (
+        winners.select(*FACETS, F.lit("map"), "own_country"),
+        winners.select(*FACETS, F.lit("foods"), F.explode(foods)),
+        values_on_offer(shelf, settings).select(*FACETS, F.concat("facet", F.lit("_menu")), "facet_value"),
+    )
+    entries = union_all(rows.toDF(*FACETS, "sheet", "entry") for rows in sheets)
+    position = F.row_number().over(Window.partitionBy(*FACETS, "sheet").orderBy("entry")).cast("long")
+    listed = top.withColumns({"sheet": F.lit("top"), "entry": F.col("winename")})
+    page = union_all([listed, entries.withColumn("position", position)])
+    return page.select(*FACETS, "sheet", "position", "entry", "wineid", "avg_rating")

@@ -33,12 +33,24 @@ def decide_inserts(submissions: DataFrame, spec: TableSpec, stored: TableSource)
     return decided.withColumn("outcome", F.coalesce("problem", F.lit("appended"))).drop("problem")
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec, quoted: bool) -> DataFrame:
-    """A table's lines below the headers, read by position. A line with a ``problem`` has no values."""
-    split = quoted_fields if quoted else plain_fields
+def data_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """A table's lines below the headers. Unlike its id, a line's ``place`` in its file depends on no other file."""
     own = lines.where((F.col("table_name") == spec.name) & (F.col("line_no") > 1))
+    starts = materialize_if_large(own.groupBy("file_name").agg(F.min("lineid").alias("start")))
+    place = (F.col("lineid") - F.col("start")).alias("place")
+    return skew_join(own, starts, "file_name").select("lineid", "file_name", "line_no", place, "line")
+
+
+def file_contents(lines: DataFrame) -> DataFrame:
+    """For each file of ``data_lines``, a digest of its lines in their order as ``contents``."""
+    return lines.groupBy("file_name").agg(F.bit_xor(F.xxhash64("place", "line")).alias("contents"))
+
+
+def parse_lines(lines: DataFrame, spec: TableSpec, quoted: bool) -> DataFrame:
+    """Replace each ``line`` by its values, read by position. A line with a ``problem`` has none."""
+    split, carried = quoted_fields if quoted else plain_fields, lines.drop("line").columns
     texts = {field: F.get("texts", index) for index, field in enumerate(spec.fields)}
-    parsed = own.select("lineid", "file_name", split(F.col("line")).alias("texts")).withColumns(
+    parsed = lines.select(*carried, split(F.col("line")).alias("texts")).withColumns(
         {field.name: parse_value(text, field.type) for field, text in texts.items()}
     )
     problem = F.when(~F.array_size("texts").eqNullSafe(len(texts)), "field_count")
@@ -46,7 +58,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec, quoted: bool) -> DataFrame:
         if field.type != TEXT:
             problem = problem.when(text.isNotNull() & F.isnull(field.name), "bad_value")
     values = (F.when(F.isnull("problem"), F.col(name)).alias(name) for name in spec.columns)
-    return parsed.withColumn("problem", problem).select("lineid", "file_name", *values, "problem")
+    return parsed.withColumn("problem", problem).select(*carried, *values, "problem")
 
 
 def decide_lines(lines: DataFrame, spec: TableSpec, stored: TableSource, quoted: bool) -> DataFrame:

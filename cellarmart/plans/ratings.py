@@ -113,3 +113,39 @@ def bursts(ratings: DataFrame, at_least: int = 10, factor: int = 5, prior_days:
     )
     count = F.col("rating_count")
     return compared.where((count >= at_least) & (count * prior_days >= factor * F.col("prior_count")))
+
+
+def backtest(wines: DataFrame, ratings: DataFrame, count: int = 5) -> DataFrame:
+    """The best wines per country and type as each quarter began, beside what they and their group got during it."""
+    group, total, size = ["country", "type"], F.sum("rating_sum"), F.sum("rating_count")
+    quarter = F.trunc(F.to_date("date"), "quarter").alias("quarter")
+    quarters = filled(ratings, "wineid", "rating", "date").groupBy("wineid", quarter).agg(*totals())
+    quarters = materialize_if_large(quarters.join(filled(wines, *group).select("wineid", *group), "wineid"))
+    group_quarter = F.struct(F.col("quarter").alias("quarter_start"), mean_of(total, size).alias("group_rating"))
+    calendars = quarters.groupBy(*group, "quarter").agg(group_quarter.alias("entry"))
+    calendars = calendars.groupBy(*group).agg(F.collect_list("entry").alias("calendar"))
+
+    # What a wine has gathered by the end of one of its quarters is its standing until the next one is over.
+    in_order = Window.partitionBy("wineid").orderBy("quarter")
+    standings = quarters.withColumns(
+        {
+            "prior_count": size.over(in_order),
+            "prior_rating": score_of(total.over(in_order), size.over(in_order)),
+            "next": F.lead(F.struct("quarter", "rating_count", "rating_sum")).over(in_order),
+        }
+    )
+    start, until = F.col("quarter_start"), F.col("next.quarter")
+    entered = skew_join(standings, materialize_if_large(calendars), group, keys_from=quarters)
+    entered = entered.select("*", F.inline("calendar")).drop("calendar")
+    entered = entered.where((start > F.col("quarter")) & (until.isNull() | (start <= until)))
+    return top_k(entered, count, [*group, "quarter_start"], [F.desc("prior_rating"), "wineid"]).select(
+        *group,
+        "quarter_start",
+        "position",
+        "wineid",
+        "prior_count",
+        "prior_rating",
+        F.when(start == until, F.col("next.rating_count")).otherwise(0).alias("quarter_count"),
+        F.when(start == until, mean_of("next.rating_sum", "next.rating_count")).alias("quarter_rating"),
+        "group_rating",
+    )

@@ -51,8 +51,12 @@ def pairing_keys(wines: DataFrame) -> DataFrame:
 
 def pairing_dimension(wines: DataFrame, pictures: DataFrame) -> DataFrame:
     """The foods that have a picture. The others keep their keys, which shows as gaps here."""
-    pictured = pairing_keys(wines).join(with_mart_names(pictures, "harmonizer"), "Harmonize")
-    return conform(pictured, MART["harmonize"])
+    return pictured(pairing_keys(wines), pictures)
+
+
+def pictured(keys: DataFrame, pictures: DataFrame) -> DataFrame:
+    """The ``pairing_dimension`` for given ``pairing_keys``."""
+    return conform(keys.join(with_mart_names(pictures, "harmonizer"), "Harmonize"), MART["harmonize"])
 
 
 def bridge(wines: DataFrame, foods: DataFrame) -> DataFrame:
@@ -85,11 +89,15 @@ def clean_wines(staged: DataFrame) -> DataFrame:
 
 def build_star(extracts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five tables before validation, under the keys of ``MART``."""
-    wines = extracts["wine"]
-    foods = pairing_dimension(wines, extracts["harmonizer"])
+    foods = pairing_dimension(extracts["wine"], extracts["harmonizer"])
+    return tables_of(extracts["wine"], extracts["wineries"], extracts["ratings"], foods)
+
+
+def tables_of(wines: DataFrame, wineries: DataFrame, means: DataFrame, foods: DataFrame) -> dict[str, DataFrame]:
+    """``build_star`` for a given ``pairing_dimension``."""
     return {
-        "wines": rated_wines(wines, extracts["ratings"]),
-        "wineries": winery_dimension(extracts["wineries"]),
+        "wines": rated_wines(wines, means),
+        "wineries": winery_dimension(wineries),
         "regions": region_dimension(wines),
         "harmonize": foods,
         "joined": bridge(wines, foods),

@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarmart.jobs import append, derived, upsert
+from cellarmart.jobs import append, derived, incremental, upsert
 from cellarmart.jobs.snapshot import seed_store
+from cellarmart.jobs.unite import publish_united
 from cellarmart.operators.constraints import filled
 from cellarmart.operators.reshape import stack
+from cellarmart.plans.dashboard import Shelf, shown_before_and_after
 from cellarmart.plans.loads import file_report
-from cellarmart.queries.places import store_in
-from cellarmart.schemas import BULK_LINES, PICTURES, RATINGS, WINERIES, WINES, TableSpec
+from cellarmart.queries.places import database_named, store_in
+from cellarmart.schemas import (
+    BULK_LINES,
+    EXTRACT_PAGES,
+    PICTURES,
+    PUBLISHED,
+    RATINGS,
+    SUBMITTED_TABLES,
+    WINERIES,
+    WINES,
+    TableSpec,
+)
 from cellarmart.sources.store import Store
 from cellarmart.sources.tables import ParquetTables, read_table, read_tables
+from cellarmart.sources.text_files import read_pages
 
 
 def _copies(spark: SparkSession, data_dir: str, work_dir: str | None, *specs: TableSpec) -> Store:
@@ -29,13 +44,13 @@ def _waiting(spark: SparkSession, data_dir: str, spec: TableSpec, job: str) -> t
 def ratings_bulk_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load unquoted CSV files of ratings, each whole or not at all, with a verdict on every line."""
     store = _copies(spark, data_dir, work_dir, WINES, RATINGS)
-    return append.bulk_load(store, RATINGS, *_waiting(spark, data_dir, BULK_LINES, "load"))
+    return append.bulk_load(store, RATINGS, read_table(spark, data_dir, BULK_LINES))
 
 
 def wines_bulk_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load quoted CSV files of wines, each whole or not at all, with a verdict on every line."""
     store = _copies(spark, data_dir, work_dir, WINERIES, WINES)
-    verdicts = append.bulk_load(store, WINES, *_waiting(spark, data_dir, BULK_LINES, "load"), quoted=True)
+    verdicts = append.bulk_load(store, WINES, read_table(spark, data_dir, BULK_LINES), quoted=True)
     shown = ["wineid", "winename", "abv", "harmonize", "wineryid"]
     return verdicts.select("lineid", "file_name", *shown, "problem", "loaded")
 
@@ -43,14 +58,14 @@ def wines_bulk_load(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def delimited_bulk_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the wine files and then the rating files, which may rate those wines. One row per file."""
     store = _copies(spark, data_dir, work_dir, WINERIES, WINES, RATINGS)
-    lines, batch = _waiting(spark, data_dir, BULK_LINES, "load")
-    wines = append.bulk_load(store, WINES, lines, batch, quoted=True)
-    ratings = append.bulk_load(store, RATINGS, lines, batch)
+    lines = read_table(spark, data_dir, BULK_LINES)
+    wines = append.bulk_load(store, WINES, lines, quoted=True)
+    ratings = append.bulk_load(store, RATINGS, lines)
     return stack({WINES.name: file_report(wines), RATINGS.name: file_report(ratings)}, "table_name")
 
 
 def _append_waiting(spark: SparkSession, data_dir: str, store: Store, spec: TableSpec) -> DataFrame:
-    return append.append_submissions(store, spec, *_waiting(spark, data_dir, spec.incoming, "append"))
+    return append.append_submissions(store, spec, read_table(spark, data_dir, spec.incoming))
 
 
 def _append_in_turn(spark: SparkSession, data_dir: str, work_dir: str | None, *specs: TableSpec) -> DataFrame:
@@ -113,3 +128,30 @@ def wine_history(spark: SparkSession, data_dir: str, work_dir: str | None = None
     history = derived.record_history(store_in(spark, work_dir), read_table(spark, data_dir, WINES), changes, batch)
     validity = ["version", "valid_from", "valid_to", "is_current"]
     return history.select("wineid", *validity, "winename", "abv", "harmonize", "wineryid", "url")
+
+
+def mart_incremental_refresh(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, mart: str | None = None
+) -> DataFrame:
+    """Apply all waiting rows to the published mart, and show each wine that it displayed before or does now."""
+    tables, store, database = ParquetTables(spark, data_dir), store_in(spark, work_dir), database_named(spark, mart)
+    incremental.open_mart(tables, store, database)
+    waiting = {spec.name: tables.read(spec.incoming) for spec in SUBMITTED_TABLES}
+    batch = "-".join(["refresh", *(tables.version(spec.incoming) for spec in SUBMITTED_TABLES)])
+    before = incremental.update_mart(store, waiting, database, batch)
+    return shown_before_and_after(before, Shelf.from_mart(database), database.read(PUBLISHED["wineries"]))
+
+
+def catalog_merge(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    mart: str | None = None,
+    downloads: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Publish one mart from the stored and a downloaded catalogue, and list every wine with its merged id.
+
+    ``downloads`` names a file or folder for each endpoint. Without it the pages of the data folder are used.
+    """
+    pages = read_pages(spark, downloads) if downloads else read_table(spark, data_dir, EXTRACT_PAGES)
+    return publish_united(ParquetTables(spark, data_dir), pages, store_in(spark, work_dir), database_named(spark, mart))

@@ -1,12 +1,20 @@
-"""The dashboard's sheets, for one filter setting or for every logged request and selection at once."""
+"""The dashboard's sheets, for one filter setting or for every logged request and selection at once.
+
+Each sheet is worked out from the source tables or, if a ``mart`` is named, from that published mart alone.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarmart.plans import dashboard, facets
-from cellarmart.queries.places import store_in
-from cellarmart.schemas import CARD_PICKS, FACET_REQUESTS, FACETS
+from cellarmart.jobs.publish import publish_tables
+from cellarmart.plans import dashboard, facets, star
+from cellarmart.queries.places import database_named, store_in
+from cellarmart.schemas import CARD_PICKS, FACET_REQUESTS, FACETS, PUBLISHED
+from cellarmart.sources.database import Database
 from cellarmart.sources.tables import ParquetTables, read_table
 
 # The filters with which the dashboard opens.
@@ -14,7 +22,9 @@ HOME_COUNTRY = "Valdorenne"
 HOME_PAIRING = "Roast Goose"
 
 
-def _shelf(spark: SparkSession, data_dir: str) -> dashboard.Shelf:
+def _shelf(spark: SparkSession, data_dir: str, mart: str | None) -> dashboard.Shelf:
+    if mart:
+        return dashboard.Shelf.from_mart(Database(spark, mart))
     return dashboard.Shelf.from_source(ParquetTables(spark, data_dir))
 
 
@@ -24,9 +34,10 @@ def top5_wines(
     country: str | None = HOME_COUNTRY,
     wine_type: str | None = None,
     pairing: str | None = HOME_PAIRING,
+    mart: str | None = None,
 ) -> DataFrame:
     """The cards of the five best wines under the filters, best first. A filter of ``None`` means all."""
-    return dashboard.top_cards(_shelf(spark, data_dir).filtered(country, wine_type, pairing), 5)
+    return dashboard.top_cards(_shelf(spark, data_dir, mart).filtered(country, wine_type, pairing), 5)
 
 
 def facet_filter(
@@ -35,104 +46,147 @@ def facet_filter(
     country: str | None = HOME_COUNTRY,
     wine_type: str | None = "Red",
     pairing: str | None = "Braised Oxtail",
+    mart: str | None = None,
 ) -> DataFrame:
     """All wines under the filters, each once. A filter of ``None`` means all."""
-    wines = _shelf(spark, data_dir).filtered(country, wine_type, pairing).wines
+    wines = _shelf(spark, data_dir, mart).filtered(country, wine_type, pairing).wines
     return wines.select("wineid", "winename", "abv", "acidity", "body", "wine_url", "avg_rating")
 
 
-def top_wine(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_wine(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The card of the best wine for every request."""
-    return facets.best_card_per_request(_shelf(spark, data_dir), read_table(spark, data_dir, FACET_REQUESTS))
+    return facets.best_card_per_request(_shelf(spark, data_dir, mart), read_table(spark, data_dir, FACET_REQUESTS))
 
 
-def top_wine_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_wine_pairings(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The foods of the best wine for every request, with their pictures."""
-    return facets.best_pairings_per_request(_shelf(spark, data_dir), read_table(spark, data_dir, FACET_REQUESTS))
+    return facets.best_pairings_per_request(_shelf(spark, data_dir, mart), read_table(spark, data_dir, FACET_REQUESTS))
 
 
-def top_wine_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_wine_country(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The country of the best wine for every request, for the map."""
-    return facets.best_country_per_request(_shelf(spark, data_dir), read_table(spark, data_dir, FACET_REQUESTS))
+    return facets.best_country_per_request(_shelf(spark, data_dir, mart), read_table(spark, data_dir, FACET_REQUESTS))
 
 
-def selected_wine(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_wine(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The mean alcohol and mean score behind every selected card."""
     picks = read_table(spark, data_dir, CARD_PICKS)
-    return dashboard.selected_cards(_shelf(spark, data_dir), picks).drop("max_rating")
+    return dashboard.selected_cards(_shelf(spark, data_dir, mart), picks).drop("max_rating")
 
 
-def selected_wine_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_wine_pairings(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The foods of every selected card, with their pictures."""
-    return dashboard.selected_pairings(_shelf(spark, data_dir), read_table(spark, data_dir, CARD_PICKS))
+    return dashboard.selected_pairings(_shelf(spark, data_dir, mart), read_table(spark, data_dir, CARD_PICKS))
 
 
-def selected_wine_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_wine_country(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The country of every selected card, for the map."""
     return selected_wine(spark, data_dir).select("pickid", "country")
 
 
-def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_values(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """What each filter's menu still offers under the other two, for every setting in use."""
-    return facets.values_on_offer(_shelf(spark, data_dir), read_table(spark, data_dir, FACET_REQUESTS))
+    return facets.values_on_offer(_shelf(spark, data_dir, mart), read_table(spark, data_dir, FACET_REQUESTS))
 
 
-def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def unanswered_requests(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The filter settings that left viewers with an empty dashboard: demand that the catalogue misses."""
-    return facets.unanswered_settings(_shelf(spark, data_dir), read_table(spark, data_dir, FACET_REQUESTS))
+    return facets.unanswered_settings(_shelf(spark, data_dir, mart), read_table(spark, data_dir, FACET_REQUESTS))
 
 
-def top5_all_facets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def top5_all_facets(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, mart: str | None = None
+) -> DataFrame:
     """Replace the lookup table of the five best wines for every possible filter setting."""
     lookup = store_in(spark, work_dir).table("top_wines_by_setting")
-    best = facets.top_per_setting(_shelf(spark, data_dir), 5)
+    best = facets.top_per_setting(_shelf(spark, data_dir, mart), 5)
     lookup.replace(best.select(*FACETS, "position", "wineid", "winename", "avg_rating"))
     return lookup.read()
 
 
-def facet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_summary(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """Counts, mean alcohol and mean score for every possible filter setting."""
-    return facets.summary_per_setting(_shelf(spark, data_dir))
+    return facets.summary_per_setting(_shelf(spark, data_dir, mart))
 
 
-def exclusion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusion_filter(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The wines that are left after hiding the excluded combinations of region, type and name."""
-    left = dashboard.without_excluded(_shelf(spark, data_dir).cards(), read_table(spark, data_dir, CARD_PICKS))
+    left = dashboard.without_excluded(_shelf(spark, data_dir, mart).cards(), read_table(spark, data_dir, CARD_PICKS))
     return left.select("wineid", *dashboard.EXCLUSION, "avg_rating")
 
 
-def sorted_wine_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_wine_cards(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """All cards with their means, numbered from best to worst."""
-    return dashboard.sorted_cards(_shelf(spark, data_dir))
+    return dashboard.sorted_cards(_shelf(spark, data_dir, mart))
 
 
-def selection_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_filter(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The wines behind the selected cards, each once per card however often that was selected."""
-    return dashboard.only_selected(_shelf(spark, data_dir).cards(), read_table(spark, data_dir, CARD_PICKS))
+    return dashboard.only_selected(_shelf(spark, data_dir, mart).cards(), read_table(spark, data_dir, CARD_PICKS))
 
 
-def pairing_semi_filter(spark: SparkSession, data_dir: str, pairing: str = HOME_PAIRING) -> DataFrame:
+def pairing_semi_filter(
+    spark: SparkSession, data_dir: str, pairing: str = HOME_PAIRING, mart: str | None = None
+) -> DataFrame:
     """The wines of all countries and types that go with one food, each once."""
-    wines = _shelf(spark, data_dir).filtered(pairing=pairing).wines
+    wines = _shelf(spark, data_dir, mart).filtered(pairing=pairing).wines
     return wines.select("wineid", "winename", "type", "country", "avg_rating")
 
 
-def top_n_filter(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def top_n_filter(spark: SparkSession, data_dir: str, count: int = 5, mart: str | None = None) -> DataFrame:
     """Every food of each of the best wines overall. The limit counts wines and not rows."""
-    best = _shelf(spark, data_dir).best(count)
+    best = _shelf(spark, data_dir, mart).best(count)
     return best.with_pictures(best.wines.select("wineid", "winename", "avg_rating", "pairings"))
 
 
-def wine_card_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def wine_card_measures(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The number of wines, mean alcohol, mean score and best score of every card."""
-    return dashboard.card_measures(_shelf(spark, data_dir))
+    return dashboard.card_measures(_shelf(spark, data_dir, mart))
 
 
-def max_rating_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_rating_per_name(spark: SparkSession, data_dir: str, mart: str | None = None) -> DataFrame:
     """The best score under each wine name, which breaks ties in the order of cards."""
-    return dashboard.name_ratings(_shelf(spark, data_dir).wines, "avg_rating")
+    return dashboard.name_ratings(_shelf(spark, data_dir, mart).wines, "avg_rating")
 
 
-def sort_by_aggregate(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def sort_by_aggregate(
+    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, mart: str | None = None
+) -> DataFrame:
     """One country's cards in the dashboard's order, by the means and best scores within that country."""
-    return dashboard.sorted_cards(_shelf(spark, data_dir).filtered(country))
+    return dashboard.sorted_cards(_shelf(spark, data_dir, mart).filtered(country))
+
+
+def _published_shelf(spark: SparkSession, data_dir: str, work_dir: str | None, mart: str | None) -> dashboard.Shelf:
+    """The shelf of ``mart``, which is first published from the source unless it exists."""
+    database = database_named(spark, mart)
+    if not all(map(database.has, PUBLISHED.values())):
+        tables = star.build_star(star.extracts_of(ParquetTables(spark, data_dir)))
+        publish_tables(tables, store_in(spark, work_dir), database)
+    return dashboard.Shelf.from_mart(database)
+
+
+def mart_main_page(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    mart: str | None = None,
+    setting: Mapping[str, str | None] | None = None,
+) -> DataFrame:
+    """The whole main page from the published mart, for every setting in use or for one ``setting``."""
+    requests = read_table(spark, data_dir, FACET_REQUESTS) if setting is None else facets.one_setting(spark, setting)
+    return facets.main_page(_published_shelf(spark, data_dir, work_dir, mart), requests)
+
+
+def mart_drill_through(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    mart: str | None = None,
+    card: Mapping[str, str | None] | None = None,
+) -> DataFrame:
+    """The whole drill-through page from the published mart, for every selected card or for one ``card``."""
+    if card is None:
+        chosen = partial(dashboard.only_selected, picks=read_table(spark, data_dir, CARD_PICKS))
+    else:
+        chosen = partial(dashboard.only_card, card=card)
+    return dashboard.drill_through(_published_shelf(spark, data_dir, work_dir, mart), chosen)

@@ -46,6 +46,11 @@ def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.bursts(read_table(spark, data_dir, RATINGS))
 
 
+def top_list_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether recommending by mean rating holds up: each quarter's five favourites and the ratings they then got."""
+    return ratings.backtest(*read_tables(spark, data_dir, WINES, RATINGS))
+
+
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue size and ratings by region, by country and overall."""
     return producers.region_rollup(*read_tables(spark, data_dir, WINES, RATINGS))

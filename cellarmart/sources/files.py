@@ -1,33 +1,24 @@
-"""File listings and small marker files, on whichever file system a path names."""
+"""Small files, on whichever file system a path names."""
 
 from __future__ import annotations
 
-import hashlib
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from cellarmart.workspace import unique_name
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system of a path, and the path in its full form."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files, files.makeQualified(location)
+from cellarmart.workspace import locate, unique_name
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of a file's or folder's place, size, number of files and time of last change."""
-    files, location = _locate(spark, path)
-    contents, changed_at = files.getContentSummary(location), files.getFileStatus(location).getModificationTime()
-    facts = (str(location), contents.getLength(), contents.getFileCount(), changed_at)
-    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+    """A digest of the place, size and time of last change of every data file at or below ``path``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    (digest,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return digest or "none"
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a new file, and return its path in full form."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     _create(files, location, content)
     return str(location)
 
@@ -44,18 +35,17 @@ class Markers:
     """A folder of short named notes. Each is written once and appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark._jvm
-        self._files, self.folder = _locate(spark, folder)
+        self._files, self.folder = locate(spark, folder)
 
     def names(self) -> list[str]:
         """The names of all markers, sorted."""
         if not self._files.exists(self.folder):
             return []
-        # The listing leaves the JVM as one text, as it is long for a stream that has run for months.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self.folder))
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = listing[1:-1].replace(f"{self.folder}/", "").split(",")
-        return sorted(name for name in names if name and not name.startswith("."))
+        names = (status.getPath().getName() for status in self._files.listStatus(self.folder))
+        return sorted(name for name in names if not name.startswith("."))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self.folder.suffix(f"/{name}"))
 
     def write(self, name: str, text: str = "") -> None:
         draft = self.folder.suffix(unique_name("/.draft"))

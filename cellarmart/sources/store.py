@@ -1,20 +1,20 @@
 """Parquet tables that change by whole batches.
 
-Appending to a Parquet folder or overwriting it is neither atomic nor safe to repeat. Here each
-change goes to a folder of its own and counts once its marker is written, so a job that stops leaves
-the table as it was, and a batch that is offered again is recognised by its name. A table has one
-writer at a time. Nothing is ever deleted, so a DataFrame that was read earlier stays valid.
+Appending to a Parquet folder or overwriting it is neither atomic nor safe to repeat. Here each change goes
+to a folder of its own and counts once its numbered marker is written, which lists the folders in force. So a job
+that stops leaves the table as it was, and a batch that is offered again is recognised by its name. A table has
+one writer at a time. Recent folders are folded into larger ones, so n batches leave about log n in force.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,64 +22,63 @@ from cellarmart.operators.joins import null_safe_join
 from cellarmart.operators.reshape import union_all
 from cellarmart.schemas import TableSpec
 from cellarmart.sources.files import Markers
-from cellarmart.workspace import unique_name
+from cellarmart.workspace import OwnFolders, unique_name
 
-# Readers apply merges on the fly; after this many the table is written out afresh.
-MERGES_PER_REWRITE = 16
+# So many folders that have been folded equally often are folded into one.
+FOLDERS_PER_FOLD = 8
 
-_BOOKKEEPING = ("_change", "_deleted")
+_BOOKKEEPING = ("_change", "_effect")
 
 
-class _Change(NamedTuple):
-    """One write. Its name is that of both its folder and its marker."""
+class _Part(NamedTuple):
+    """A folder, how often its rows have been folded, and whether some of them take the place of earlier rows."""
+
+    folder: str
+    folds: int
+    merges: bool
 
-    number: int
-    kind: str
-    attempt: str
-    batch: str
 
-    @classmethod
-    def named(cls, name: str) -> _Change:
-        number, *rest = name.split(".", 3)
-        return cls(int(number), *rest)
+class _Version(NamedTuple):
+    """The table after a batch, whose own rows are the last of the ``parts``."""
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.attempt}.{self.batch}"
+    batch: str
+    parts: list[_Part]
+    key: list[str]
+    schema: dict
 
 
 class StoredTable:
-    """One table. A write whose ``batch`` name the table has seen before does nothing."""
+    """One table. A write whose ``batch`` name the table has seen before does nothing.
+
+    Folded rows are sorted by ``order``, so that a filter on its first column skips most of them.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, order: Sequence[str] = (), own: OwnFolders | None = None):
+        self._spark, self._folder, self._order, self._own = spark, folder, order, own
         self._markers = Markers(spark, f"{folder}/_changes")
 
     def exists(self) -> bool:
-        return bool(self._changes())
+        return self._is_written(0)
 
     def has(self, batch: str) -> bool:
-        return any(change.batch == batch for change in self._changes())
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table's rows as they are now, or as they were ``before`` a batch."""
-        changes = self._changes_in_force(before)
-        if not changes:
-            raise FileNotFoundError(f"no table has been stored in {self._folder}")
-        rows = self._rows(changes)
-        merges = [change for change in changes[1:] if change.kind == "merge"]
-        if merges:
-            key = self._note(merges[-1])["key"]
-            last_merge = self._rows(merges).groupBy(*key).agg(F.max("_change").alias("_merged"))
-            survives = F.isnull("_merged") | (F.col("_change") >= F.col("_merged"))
-            rows = null_safe_join(rows, last_merge, key, "left").where(survives).drop("_merged")
-        return rows.where(~F.col("_deleted")).drop(*_BOOKKEEPING)
+        return self._number_of(batch) is not None
+
+    def last_batch(self) -> str:
+        return self._version(self._count() - 1).batch
+
+    def read(self, before: str | None = None, only: Column | None = None) -> DataFrame:
+        """The table's rows as they are now, or as they were ``before`` a batch.
+
+        The filter ``only`` reaches every file. It must pass whatever replaced or cleared a row that it passes.
+        """
+        number = self._number_of(before) if before else None
+        version = self._version((self._count() if number is None else number) - 1)
+        return _visible(self._in_force(version, version.parts, F.lit(True) if only is None else only))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
-        rows = self._rows([change for change in self._changes() if change.batch == batch])
-        return rows.where(~F.col("_deleted")).drop(*_BOOKKEEPING)
+        version = self._version(self._number_of(batch))
+        return _visible(self._rows(version, version.parts[-1:]))
 
     def create(self, first_rows: Callable[[], DataFrame]) -> StoredTable:
         """Fill the table with ``first_rows()`` unless it exists, and return it."""
@@ -89,7 +88,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
-        self._commit("replace", rows, batch or unique_name("contents"))
+        self._commit("replace", rows, batch)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         self._commit("append", rows, batch)
@@ -101,62 +100,114 @@ class StoredTable:
         All merges into one table must use the same key, in which null equals null.
         """
         self._commit("merge", rows, batch, key, clear)
-        if sum(change.kind == "merge" for change in self._changes_in_force()) >= MERGES_PER_REWRITE:
-            self.rewrite()
-
-    def rewrite(self) -> None:
-        """Write the table out afresh, after which its earlier folders are only read by ``before``."""
-        self.replace(self.read())
 
     def _commit(
-        self, kind: str, rows: DataFrame, batch: str, key: Sequence[str] = (), clear: DataFrame | None = None
+        self, effect: str, rows: DataFrame, batch: str | None, key: Sequence[str] = (), clear: DataFrame | None = None
     ) -> None:
-        if not re.fullmatch(r"[\w.-]+", batch):
-            raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-', unlike {batch!r}")
-        earlier = self._changes()
-        if any(change.batch == batch for change in earlier):
+        if batch and self.has(batch):
             return
-        change = _Change(len(earlier), kind, unique_name("try"), batch)
-        rows = rows.withColumn("_deleted", F.lit(False))
+        number = self._count()
+        rows = rows.withColumn("_effect", F.lit(effect))
         if clear is not None:
-            rows = union_all([rows, clear.select(*key, F.lit(True).alias("_deleted"))])
-        rows = rows.withColumn("_change", F.lit(change.number))
-        rows.write.parquet(f"{self._folder}/{change.name}")
-        if self._changes() != earlier:
+            cleared = clear.select(*(name for name in clear.columns if name in rows.columns))
+            rows = union_all([rows, cleared.withColumn("_effect", F.lit("clear"))])
+        rows = rows.withColumn("_change", F.lit(number))
+        blank = _Version(batch, [], [], rows.schema.jsonValue())
+        last = self._version(number - 1) if number else blank
+        base = blank if effect == "replace" else self._folded(last)
+        parts = [*base.parts, _Part(self._write(rows), 0, effect == "merge")]
+        if self._is_written(number):
             raise RuntimeError(f"another job changed {self._folder} while batch {batch} was being written")
-        self._markers.write(change.name, json.dumps({"key": list(key), "schema": rows.schema.jsonValue()}))
-
-    def _changes(self) -> list[_Change]:
-        return [_Change.named(marker) for marker in self._markers.names()]
+        if batch:
+            self._attempts(batch).write(unique_name(str(number)))
+        self._markers.write(f"{number:010d}", json.dumps(_Version(batch, parts, list(key or base.key), base.schema)))
+        if self._own:
+            self._own.remove(f"{self._folder}/{part.folder}" for part in last.parts if part not in parts)
+
+    def _folded(self, version: _Version) -> _Version:
+        """The same rows, with the most recent folders folded into one if enough of them are alike."""
+        start, folds = len(version.parts), 0
+        while (alike := sum(part.folds == folds for part in version.parts)) + bool(folds) >= FOLDERS_PER_FOLD:
+            start, folds = start - alike, folds + 1
+        if not folds:
+            return version
+        kept, recent = version.parts[:start], version.parts[start:]
+        # Once the fold takes in the oldest folder, nothing is left to clear.
+        rows = self._in_force(version, recent, F.lit(True)).where((F.col("_effect") != "clear") | bool(kept))
+        rows = rows.orderBy(*self._order) if self._order else rows.hint("rebalance")
+        return version._replace(parts=[*kept, _Part(self._write(rows), folds, any(part.merges for part in recent))])
+
+    def _write(self, rows: DataFrame) -> str:
+        path = self._own.new(self._folder, "rows") if self._own else f"{self._folder}/{unique_name('rows')}"
+        rows.write.parquet(path)
+        return path.rpartition("/")[2]
+
+    def _in_force(self, version: _Version, parts: Sequence[_Part], only: Column) -> DataFrame:
+        """The rows of ``parts`` that no later one of them has replaced."""
+        rows = self._rows(version, parts).where(only)
+        if merges := [part for part in parts[1:] if part.merges]:
+            merged = self._rows(version, merges).where(only & (F.col("_effect") != "append"))
+            last_merge = merged.groupBy(*version.key).agg(F.max("_change").alias("_merged"))
+            survives = F.isnull("_merged") | (F.col("_change") >= F.col("_merged"))
+            rows = null_safe_join(rows, last_merge, version.key, "left").where(survives).drop("_merged")
+        return rows
+
+    def _rows(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(f"{self._folder}/{part.folder}" for part in parts))
+
+    def _is_written(self, number: int) -> bool:
+        return self._markers.has(f"{number:010d}")
+
+    def _count(self) -> int:
+        """How many changes there are. A search finds that out, since a stream soon has too many to list."""
+        beyond = 0
+        while self._is_written(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, (beyond + 1) // 2, key=lambda number: not self._is_written(number))
+
+    def _version(self, number: int | None) -> _Version:
+        if number is None or number < 0:
+            raise FileNotFoundError(f"no such rows have been stored in {self._folder}")
+        version = _Version(*json.loads(self._markers.read(f"{number:010d}")))
+        return version._replace(parts=[_Part(*part) for part in version.parts])
+
+    def _attempts(self, batch: str) -> Markers:
+        """The numbers under which a batch has been about to count."""
+        if not re.fullmatch(r"\w[\w.-]*", batch):
+            raise ValueError(f"a batch name holds only letters, digits, '_', '.' and '-', unlike {batch!r}")
+        return Markers(self._spark, f"{self._folder}/_batches/{batch}")
 
-    def _changes_in_force(self, before: str | None = None) -> list[_Change]:
-        changes = list(takewhile(lambda change: change.batch != before, self._changes()))
-        return changes[max((change.number for change in changes if change.kind == "replace"), default=0) :]
+    def _number_of(self, batch: str) -> int | None:
+        tried = (int(name.partition("_")[0]) for name in self._attempts(batch).names())
+        return next((n for n in tried if self._is_written(n) and self._version(n).batch == batch), None)
 
-    def _note(self, change: _Change) -> dict:
-        return json.loads(self._markers.read(change.name))
 
-    def _rows(self, changes: Sequence[_Change]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._note(changes[0])["schema"]))
-        return reader.parquet(*(f"{self._folder}/{change.name}" for change in changes))
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_effect") != "clear").drop(*_BOOKKEEPING)
 
 
 class Store:
-    """A job's work folder: stored tables, a quarantine for rows that are turned away, and exports."""
+    """A job's work folder: stored tables, a quarantine for rows that are turned away, and exports.
+
+    By default nothing is deleted, so a DataFrame that was read earlier stays valid. With ``expire``, the folders that
+    this very object has written go once they are out of force, and only a table's last batch can be looked behind.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, expire: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.extracts = f"{self.folder}/extracts"
         self.cleaned = f"{self.folder}/cleaned"
         self.releases = f"{self.folder}/releases"
         self.databases = f"{self.folder}/databases"
+        self._own = OwnFolders(spark) if expire else None
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/tables/{name}")
+    def table(self, name: str, order: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/tables/{name}", order, self._own)
 
     def quarantine(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/quarantine/{name}")
+        return StoredTable(self.spark, f"{self.folder}/quarantine/{name}", own=self._own)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A declared table, which lets a store stand in wherever a ``TableSource`` is wanted."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import number_rows
+from cellarmart.operators.reshape import stack
 from cellarmart.schemas import BULK_LINES, TableSpec
 
 # RFC 4180 quoting with no trimming, so that padding, quotes and line breaks all survive.
@@ -34,6 +37,15 @@ def read_json(spark: SparkSession, path: str, spec: TableSpec | None = None, arr
     return spark.read.json(path, schema=spec and spec.schema, multiLine=arrays, mode="FAILFAST")
 
 
+def read_pages(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Downloaded files as unchecked pages, from a file or folder for each endpoint, numbered in order of file path."""
+    files = {
+        endpoint: spark.read.text(path, wholetext=True).select("_metadata.file_path", F.col("value").alias("payload"))
+        for endpoint, path in paths.items()
+    }
+    return number_rows(stack(files, "endpoint"), ["endpoint", "file_path"], "pageid")
+
+
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     """Replace an export by CSV files with headers. Null and empty text both give an empty field."""
     writer = rows.write.options(**_CSV, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE)

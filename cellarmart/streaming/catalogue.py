@@ -13,6 +13,7 @@ from cellarmart.functions.measures import score
 from cellarmart.operators.constraints import filled, missing_keys, referring_to
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.reshape import stack
+from cellarmart.operators.spans import near_ids
 from cellarmart.plans.pairings import with_pairings
 from cellarmart.schemas import ID, PICTURES, WINES
 from cellarmart.sources.tables import TableSource
@@ -42,9 +43,13 @@ def keep_wine_pairings(runner: Runner, changes: DataFrame, catalogue: TableSourc
     )
 
 
+def _first_listings(listings: DataFrame) -> DataFrame:
+    return listings.groupBy("wineid").agg(F.min("received_at").alias("listed_at"))
+
+
 def debuts(listings: DataFrame, ratings: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
     """When each wine was first listed, and its ratings received from ``before`` to ``after`` that."""
-    listed = listings.groupBy("wineid").agg(F.min("received_at").alias("listed_at"))
+    listed = _first_listings(listings)
     delay = F.col("received_at") - F.col("listed_at")
     early = skew_join(ratings, listed, "wineid").where(delay.between(-F.lit(before), F.lit(after)))
     reception = early.groupBy("wineid").agg(F.count("*").alias("rating_count"), score("rating").alias("avg_rating"))
@@ -63,22 +68,30 @@ def keep_debuts(
 
     A late listing moves a wine's window and takes matches back, which a join of two streams cannot
     do. Both sides are therefore logged, for new wines only, and each batch redoes the wines it names.
+    A window only moves to earlier times, so ratings that come after it need not be logged.
     """
     sides = {
         "listing": wine_changes.select("arrivalid", "received_at", "wineid"),
         "rating": filled(submitted_ratings, "rating").select("arrivalid", "received_at", "wineid", "rating"),
     }
+    logs = {side: runner.store.table(f"{DEBUTS}_{side}s", ["wineid", "arrivalid"]) for side in sides}
+    near_wines = partial(near_ids, column="wineid")
+
+    def history(side: str, wines: DataFrame) -> DataFrame:
+        return referring_to(logs[side].read(only=near_wines(wines)), wines, "wineid")
 
     def redo(rows: DataFrame, batch: str) -> None:
         new_wines = materialize(missing_keys(rows, catalogue.read(WINES), "wineid"))
-
-        def history(side: str) -> DataFrame:
-            log = runner.store.table(f"{DEBUTS}_{side}s")
-            own = rows.where(F.col("side") == side).select(*sides[side].columns)
-            first_deliveries(log, referring_to(own, new_wines, "wineid"), batch)
-            return referring_to(log.read(), new_wines, "wineid")
-
-        histories = concurrently(*(partial(history, side) for side in sides))
+        listings, ratings = (
+            referring_to(rows.where(F.col("side") == side).select(*own.columns), new_wines, "wineid")
+            for side, own in sides.items()
+        )
+        listings = first_deliveries(logs["listing"], listings, batch, near_wines)
+        ratings = skew_join(ratings, _first_listings(history("listing", new_wines)), "wineid", "left")
+        in_time = F.isnull("listed_at") | (F.col("received_at") - F.col("listed_at") <= F.lit(after))
+        ratings = first_deliveries(logs["rating"], ratings.where(in_time).drop("listed_at"), batch, near_wines)
+        touched = materialize(listings.select("wineid").union(ratings.select("wineid")).distinct())
+        histories = concurrently(*(partial(history, side, touched) for side in sides))
         runner.store.table(DEBUTS).merge(debuts(*histories, before, after), ["wineid"], batch)
 
     return runner.on_rows(DEBUTS, stack(sides, "side"), redo)

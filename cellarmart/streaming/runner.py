@@ -11,13 +11,15 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cellarmart.operators.spans import near_ids
 from cellarmart.operators.versions import delivered_once
 from cellarmart.sources.store import Store, StoredTable
+from cellarmart.workspace import materialize, passing_results
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,20 +45,17 @@ class Runner:
 
     def on_updates(self, name: str, aggregate: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with the groups of a streaming aggregate that each batch changed."""
-        updates = self.store.table(f"{name}_updates")
-
-        def keep_then_handle(groups: DataFrame, batch: str) -> None:
-            # Reading the groups commits the stream's state, so it happens even for a batch seen before.
-            updates.replace(groups)
-            handle(updates.read(), batch)
-
+        # Reading the groups commits the stream's state, so it happens even for a batch seen before.
         with _STARTING, _state_off_heap(self.store.spark):
-            return self._start(name, aggregate, "update", keep_then_handle)
+            return self._start(name, aggregate, "update", lambda groups, batch: handle(materialize(groups), batch))
 
     def _start(self, name: str, stream: DataFrame, mode: str, handle: BatchHandler) -> StreamingQuery:
+        def handle_and_tidy(rows: DataFrame, number: int) -> None:
+            with passing_results(self.store.spark):
+                handle(rows, f"{name}-{number}")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger)
-        writer = writer.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_and_tidy)
         return writer.start(checkpointLocation=f"{self.store.folder}/checkpoints/{name}")
 
 
@@ -73,17 +72,21 @@ def _state_off_heap(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_PROVIDER)
 
 
-def first_deliveries(log: StoredTable, submissions: DataFrame, batch: str) -> DataFrame:
+def first_deliveries(
+    log: StoredTable,
+    submissions: DataFrame,
+    batch: str,
+    near: Callable[[DataFrame], Column] = partial(near_ids, column="arrivalid"),
+) -> DataFrame:
     """The batch's submissions that were never delivered before, which are added to ``log``.
 
-    A repeat may come at any time, so a state store would have to keep every id for ever. The log is
-    plain Parquet instead, of which only the files within the batch's range of ids are searched.
+    A repeat may come at any time, so a state store would have to keep every id for ever. The log is plain Parquet
+    instead. Only the part ``near`` the submissions is searched, which should be a filter on the log's order.
     """
     if not log.has(batch):
         fresh = delivered_once(submissions)
         if log.exists():
-            lowest, highest = submissions.agg(F.min("arrivalid"), F.max("arrivalid")).first()
-            seen = log.read().where(F.col("arrivalid").between(lowest, highest))
-            fresh = fresh.join(seen, "arrivalid", "left_anti")
+            fresh = materialize(fresh)
+            fresh = fresh.join(log.read(only=near(fresh)), "arrivalid", "left_anti")
         log.append(fresh, batch)
     return log.read_batch(batch)

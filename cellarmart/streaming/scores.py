@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarmart.operators.constraints import filled
+from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import top_k
-from cellarmart.plans.dashboard import Shelf
+from cellarmart.operators.spans import near_values
+from cellarmart.plans.dashboard import showable_wines
 from cellarmart.plans.scores import best_first, totals, with_score
 from cellarmart.sources.tables import TableSource
 from cellarmart.streaming.runner import Runner
+from cellarmart.workspace import materialize
 
 LIVE_MEANS = "live_means"
 LIVE_TOP = "live_top"
@@ -33,13 +36,26 @@ def keep_means(runner: Runner, ratings: DataFrame) -> StreamingQuery:
 def keep_top_wines(runner: Runner, ratings: DataFrame, catalogue: TableSource, count: int = 5) -> StreamingQuery:
     """Refresh ``LIVE_TOP``, the best wines per country and type, after each batch.
 
-    A leader can fall behind a wine that the batch did not touch, so every wine's score is kept.
+    The catalogue is read once, when the stream first starts. A batch ranks its own wines against the leaders of
+    their groups. Only where a leader's score has fallen can another wine move up, so all scores are kept as well.
     """
-    scores, top = runner.store.table(f"{LIVE_TOP}_scores"), runner.store.table(LIVE_TOP)
+    group = ["country", "type"]
+    scores, top = runner.store.table(f"{LIVE_TOP}_scores", [*group, "wineid"]), runner.store.table(LIVE_TOP)
+    placed = runner.store.table(f"{LIVE_TOP}_wines")
+    placed.create(lambda: showable_wines(catalogue).select("wineid", *group))
 
     def refresh(changed: DataFrame, batch: str) -> None:
-        scores.merge(changed, ["wineid"], batch)
-        best = top_k(Shelf.from_source(catalogue, scores.read()).wines, count, ["country", "type"], best_first())
-        top.replace(best.select("country", "type", "position", "wineid", "avg_rating", "rating_count"), batch)
+        scores.merge(changed.join(placed.read(), "wineid"), ["wineid"], batch)
+        rivals = scores.read_batch(batch)
+        if top.exists():
+            leaders = top.read().join(rivals.select(*group).distinct(), group, "left_semi")
+            rescored = leaders.join(rivals.select("wineid", F.col("avg_rating").alias("new_rating")), "wineid")
+            upset = materialize(rescored.where(F.col("new_rating") < F.col("avg_rating")).select(*group).distinct())
+            rivals = rivals.unionByName(leaders.join(rivals, "wineid", "left_anti").drop("position"))
+            if not upset.isEmpty():
+                followers = skew_join(scores.read(only=near_values(upset)), upset, group, "left_semi")
+                rivals = rivals.unionByName(followers).distinct()
+        best = top_k(rivals, count, group, best_first())
+        top.merge(best.select(*group, "position", "wineid", "avg_rating", "rating_count"), group, batch)
 
     return runner.on_updates(LIVE_TOP, _running_means(filled(ratings, "rating")).drop("last_date"), refresh)

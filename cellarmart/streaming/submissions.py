@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarmart.functions.measures import mean_of
 from cellarmart.operators.constraints import check_rows, filled
-from cellarmart.operators.sessions import events_within, sessions_near, with_session_start
+from cellarmart.operators.sessions import days_of, events_within, sessions_near, with_session_start
+from cellarmart.operators.spans import near_days
 from cellarmart.operators.totals import add_stored_totals
 from cellarmart.plans.scores import totals
 from cellarmart.schemas import RATINGS, WINES
@@ -29,7 +30,7 @@ def land_ratings(runner: Runner, submissions: DataFrame, catalogue: TableSource)
     store = runner.store
 
     def land(rows: DataFrame, batch: str) -> None:
-        fresh = first_deliveries(store.table(f"{LANDED}_log"), rows, batch)
+        fresh = first_deliveries(store.table(f"{LANDED}_log", ["arrivalid"]), rows, batch)
         checked = check_rows(fresh, RATINGS, catalogue.read(WINES), carry=["country", "type"])
         with cached(checked):
             valid = checked.where(F.isnull("problem")).drop("problem")
@@ -64,7 +65,7 @@ def keep_daily_ratings(
 
     def add(rows: DataFrame, batch: str) -> None:
         needed = rows.select("arrivalid", "received_at", "wineid", "rating", "date")
-        fresh = first_deliveries(runner.store.table(f"{DAILY}_log"), needed, batch)
+        fresh = first_deliveries(runner.store.table(f"{DAILY}_log", ["arrivalid"]), needed, batch)
         days = daily_totals(fresh, catalogue.read(WINES), late_after)
         if daily.exists():
             days = add_stored_totals(days, daily.read(), key)
@@ -90,17 +91,24 @@ def tastings(ratings: DataFrame, gap: timedelta) -> DataFrame:
 
 def keep_tastings(runner: Runner, submissions: DataFrame, gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
     """Keep the table ``TASTINGS``. A late rating can unite old tastings, so those near a new one are redone."""
-    log, table = runner.store.table(f"{TASTINGS}_log"), runner.store.table(TASTINGS)
+    log = runner.store.table(f"{TASTINGS}_log", ["date", "arrivalid"])
+    table = runner.store.table(TASTINGS, ["first_date", "userid"])
     needed = ("arrivalid", "userid", "wineid", "rating", "date")
 
+    def on_same_days(ratings: DataFrame) -> Column:
+        return near_days(days_of(ratings, "date", "date"), "date", "date")
+
     def redo(rows: DataFrame, batch: str) -> None:
         if table.has(batch):
             return
-        ratings, reopened = first_deliveries(log, rows, batch), None
+        ratings, reopened = first_deliveries(log, rows, batch, on_same_days), None
         if table.exists():
-            stored = table.read().select("userid", "first_date", "last_date")
+            # A tasting only ever grows, so what replaces it touches the same days.
+            stored = table.read(only=near_days(days_of(ratings, "date", "date", gap), "first_date", "last_date"))
+            stored = stored.select("userid", "first_date", "last_date")
             reopened = materialize(sessions_near(stored, ratings.select("userid", "date"), gap))
-            ratings = materialize_if_large(ratings.unionByName(events_within(log.read(before=batch), "date", reopened)))
+            earlier = log.read(batch, only=near_days(days_of(reopened, "first_date", "last_date"), "date", "date"))
+            ratings = materialize_if_large(ratings.unionByName(events_within(earlier, "date", reopened)))
         table.merge(tastings(ratings, gap), ["userid", "first_date"], batch, clear=reopened)
 
     return runner.on_rows(TASTINGS, filled(submissions, *needed).select(*needed), redo)

@@ -6,12 +6,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -45,9 +47,55 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its full form."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)
+
+
+class OwnFolders:
+    """Names new folders and can remove them again. It removes no path that it has not named itself."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new(self, parent: str, label: str) -> str:
+        path = f"{parent}/{unique_name(label)}"
+        self._made.add(path)
+        return path
+
+    def remove(self, among: Iterable[str] | None = None) -> None:
+        """Remove the own folders ``among`` these paths, or all of them."""
+        for path in self._made.copy() if among is None else self._made.intersection(among):
+            files, location = locate(self._spark, path)
+            files.delete(location, True)
+            self._made.discard(path)
+
+
+_passing_folders: ContextVar[OwnFolders | None] = ContextVar("passing_folders", default=None)
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Remove the results that a ``with`` block materializes when it ends. None of them may be read later."""
+    folders = OwnFolders(spark)
+    token = _passing_folders.set(folders)
+    try:
+        yield
+    finally:
+        _passing_folders.reset(token)
+        folders.remove()
+
+
+def _folder_of_application(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/cellarmart-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path below the shared folder."""
-    return f"{shared_folder(spark)}/cellarmart-{spark.sparkContext.applicationId}/{unique_name(label)}"
+    return f"{_folder_of_application(spark)}/{unique_name(label)}"
 
 
 def input_sizes(rows: DataFrame) -> list[int]:
@@ -67,8 +115,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives executors. Unlike an RDD checkpoint, the files also
     let later plans prune columns and plan their joins from the true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    spark, passing = rows.sparkSession, _passing_folders.get()
+    folder = passing.new(_folder_of_application(spark), "step") if passing else scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -100,5 +148,5 @@ def concurrently(*steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side; wait for all, then raise the first failure."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 from collections import Counter
 from datetime import datetime
 
@@ -15,6 +16,7 @@ from cellarmart.queries import changes
 from cellarmart.schemas import BULK_LINES, ID, NUMBER, PICTURES, RATINGS, TEXT, TIME, WINES, TableSpec
 from cellarmart.sources.store import Store
 from cellarmart.sources.tables import ParquetTables, read_table
+from cellarmart.sources.text_files import read_lines
 from tests import samples
 from tests.support import Stopped, add_file, assert_as_stated, assert_rows, frame, load, write_tables
 
@@ -56,8 +58,7 @@ def test_a_bulk_load_equals_reading_the_files_line_by_line(spark, medium_dir, st
     expected = _load_line_by_line(medium_dir, spec)
     verdicts = query(spark, medium_dir, store.folder)
     assert_rows(verdicts, [tuple(map(line.get, verdicts.columns)) for line in expected])
-    again = append.bulk_load(store, spec, read_table(spark, medium_dir, BULK_LINES), "again", quoted=spec is WINES)
-    assert again.where("loaded").isEmpty()
+    assert_rows(query(spark, medium_dir, store.folder), verdicts.collect())
     stored = load(medium_dir, spec.name) + [line for line in expected if line["loaded"]]
     assert_rows(store.read(spec), [tuple(map(row.get, spec.columns)) for row in stored])
 
@@ -70,11 +71,45 @@ def test_a_line_of_a_rejected_file_still_claims_its_key(spark, sample_dir, store
         "good": ['7002,1,\\N,"2019",4,2024-02-29 00:00:00', "7003,,,,,"],
     }
     seed_store(store, ParquetTables(spark, sample_dir))
-    verdicts = append.bulk_load(store, RATINGS, frame(spark, BULK_LINES, samples.csv_lines("ratings", files)), "one")
+    verdicts = append.bulk_load(store, RATINGS, frame(spark, BULK_LINES, samples.csv_lines("ratings", files)))
     problems = ["unknown_wine", "bad_value", "field_count", "null_key", "too_long", "duplicate_key", "duplicate_key"]
     assert [line.problem for line in verdicts.orderBy("lineid").collect()] == [*problems, None, None]
     added = [(7002, 1, None, '"2019"', 4.0, datetime(2024, 2, 29)), (7003, None, None, None, None, None)]
-    assert_rows(store.table("ratings").read_batch("one"), added)
+    assert_rows(store.read(RATINGS).exceptAll(read_table(spark, sample_dir, RATINGS)), added)
+
+
+def test_a_corrected_file_loads_and_loaded_files_keep_their_verdicts(spark, sample_dir, store, tmp_path):
+    """The impossible date is made up for the test."""
+    folder = tmp_path / "files"
+    folder.mkdir()
+    seed_store(store, ParquetTables(spark, sample_dir))
+
+    def load_with(name: str, line: str) -> tuple[list[bool], int]:
+        (folder / name).write_text(f"header\n{line}\n")
+        os.utime(folder / name, (1, 1))
+        verdicts = append.bulk_load(store, RATINGS, read_lines(spark, str(folder), "ratings"))
+        quarantined = store.quarantine("ratings_lines").read().count()
+        return [line.loaded for line in verdicts.sort("lineid").collect()], quarantined
+
+    assert load_with("b.csv", "7001,1,1,,4,2024-02-30 00:00:00") == ([False], 1)
+    assert load_with("c.csv", "7002,1,1,,4.5E+000,") == ([False, True], 1)
+    assert load_with("b.csv", "7001,1,1,,4,2024-02-28 00:00:00") == ([True, True], 0)
+    assert load_with("a.csv", "7002,1,1,,1,") == ([False, True, True], 1)
+    added = store.read(RATINGS).exceptAll(read_table(spark, sample_dir, RATINGS))
+    assert_rows(added.select("ratingid", "rating"), [(7001, 4.0), (7002, 4.5)])
+
+
+def test_submissions_are_judged_once_when_a_file_is_added_after_a_stop(spark, sample_dir, store, tmp_path, stopping_at):
+    waiting = samples.TABLES["incoming_ratings"]
+    folder = write_tables(tmp_path / "data", **{**samples.TABLES, "incoming_ratings": waiting[:6]})
+    with stopping_at(f"{store.folder}/tables/ratings/_changes/0000000001"), pytest.raises(Stopped):
+        changes.ratings_append(spark, folder, store.folder)
+    add_file(tmp_path / "data", RATINGS.incoming, waiting[1:])
+    verdicts = changes.ratings_append(spark, folder, store.folder)
+    assert_as_stated(verdicts, "ratings_append", sample_dir)
+    quarantined = store.quarantine("ratings_submissions").read().select(*verdicts.columns)
+    assert_rows(quarantined, verdicts.where("outcome != 'appended'").collect())
+    assert store.read(RATINGS).count() == len(samples.RATINGS) + verdicts.where("outcome = 'appended'").count()
 
 
 def test_rating_files_may_rate_the_wines_loaded_before_them(spark, sample_dir):
@@ -85,7 +120,7 @@ def test_rating_files_may_rate_the_wines_loaded_before_them(spark, sample_dir):
 def test_pictures_are_appended_under_their_text_key(spark, sample_dir, store):
     offered = [samples.submitted(number, {"snacks": name}) for number, name in enumerate(["Oysters", "Brie", "b" * 17])]
     seed_store(store, ParquetTables(spark, sample_dir), [PICTURES])
-    verdicts = append.append_submissions(store, PICTURES, frame(spark, PICTURES.incoming, offered), "one")
+    verdicts = append.append_submissions(store, PICTURES, frame(spark, PICTURES.incoming, offered))
     assert_rows(verdicts.select("arrivalid", "outcome"), enumerate(["duplicate_key", "appended", "too_long"]))
 
 
@@ -115,11 +150,11 @@ def test_a_job_stopped_at_its_write_finishes_on_a_rerun(spark, sample_dir, tmp_p
 def test_appended_and_quarantined_rows_add_up_and_never_double(spark, small_dir, store):
     seed_store(store, ParquetTables(spark, small_dir))
     submissions = read_table(spark, small_dir, RATINGS.incoming)
-    outcomes = Counter(row.outcome for row in append.append_submissions(store, RATINGS, submissions, "one").collect())
-    append.append_submissions(store, RATINGS, submissions, "same-rows")
+    outcomes = Counter(row.outcome for row in append.append_submissions(store, RATINGS, submissions).collect())
+    append.append_submissions(store, RATINGS, submissions)
     ids = [row.ratingid for row in store.read(RATINGS).collect()]
     assert len(ids) == len(set(ids)) == len(load(small_dir, "ratings")) + outcomes.pop("appended")
-    assert Counter(row.outcome for row in store.quarantine("ratings/one").read().collect()) == outcomes
+    assert Counter(row.outcome for row in store.quarantine("ratings_submissions").read().collect()) == outcomes
 
 
 def test_stored_means_equal_a_recomputation_after_every_batch(spark, small_dir, store):

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 
+import pytest
+
+from cellarmart import cli
 from cellarmart.cli import main
 from cellarmart.queries.registry import QUERIES
 from cellarmart.workspace import unique_name
 from tests import samples
-from tests.support import assert_rows
+from tests.support import Stopped, assert_rows
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -31,6 +35,25 @@ def test_a_loaded_rating_brings_an_unrated_wine_to_the_top_of_the_mart(spark, sa
     capsys.readouterr()
     main(["top", "--mart", mart, "--pairing", "Roast Goose", "--count", "1"], spark)
     assert "Eco" in capsys.readouterr().out
+    main(["page", "--mart", mart, "--type", "White"], spark)
+    assert re.search(r"top\| +1\| +Bruma.*type_menu\| +2\| +White", capsys.readouterr().out, re.DOTALL)
+    card = ["--winename", "Duna", "--regionname", "Côte d'Est", "--acidity", "Fresh", "--type", "Red"]
+    main(["card", "--mart", mart, *card, "--country", "Montrevia"], spark)
+    assert re.search(r"2\| +13.0\| +3.99\| +Oysters", capsys.readouterr().out)
+
+
+def test_a_database_gets_its_properties_from_a_file_and_as_many_connections_as_asked(spark, tmp_path, monkeypatch):
+    """The database is replaced by a stop, and the password is made up for the test."""
+    properties = tmp_path / "database.json"
+    properties.write_text('{"password": "not-a-real-one"}')
+
+    def stop(*arguments):
+        raise Stopped(*arguments)
+
+    monkeypatch.setattr(cli, "JdbcTables", stop)
+    with pytest.raises(Stopped) as stopped:
+        main(["top", "--jdbc", "jdbc:example", "--jdbc-properties", str(properties), "--connections", "200"], spark)
+    assert stopped.value.args[1:] == ("jdbc:example", {"password": "not-a-real-one"}, 200)
 
 
 def test_downloaded_arrays_are_published_as_a_mart(spark, tmp_path):
@@ -42,8 +65,9 @@ def test_downloaded_arrays_are_published_as_a_mart(spark, tmp_path):
     }
     for endpoint, records in downloads.items():
         (tmp_path / f"{endpoint}.json").write_text(json.dumps(records))
-    mart = unique_name("mart")
-    main(["publish", str(tmp_path), "--work", str(tmp_path / "work"), "--mart", mart, "--strict"], spark)
+    mart, pictures = unique_name("mart"), (tmp_path / "harmonizer.json").rename(tmp_path / "harmonize.json")
+    places = [str(tmp_path), "--harmonizer", str(pictures), "--work", str(tmp_path / "work")]
+    main(["publish", *places, "--mart", mart, "--strict"], spark)
     wines = spark.sql(f"SELECT WineID, Vintages, Avg_Rating FROM {mart}.wines_table_clustered")
     assert_rows(wines, [(2, "2020, 2019", 4.98)])
     assert_rows(spark.table(f"{mart}.joined_table"), [(1, 10, 100, 1_000_001), (2, 10, 100, 1_000_001)])

@@ -11,16 +11,20 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from cellarmart.operators import cooccurrence, joins, ranking
+from cellarmart.operators import cooccurrence, joins, probing, ranking
 from cellarmart.operators.components import connected_groups
 from cellarmart.operators.constraints import conform
 from cellarmart.operators.jaccard import jaccard_neighbours
+from cellarmart.operators.spans import near_ids
 from cellarmart.schemas import WINERIES
 from tests.brute_force import grouped
 from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+LINKS = "owner long, item long"
+FEATURES = "item long, features array<string>"
+
 
 @pytest.fixture
 def chance() -> random.Random:
@@ -112,13 +116,7 @@ def test_long_chains_and_common_traits_make_one_group_each(spark, chance):
     assert_rows(connected_groups(traits, "member", ["trait"], "group"), expected)
 
 
-@pytest.mark.parametrize(("heavy_from", "mask_bits"), [(1_000, 64), (30, 64), (30, 2), (2, 64)])
-def test_cosine_neighbours_are_exact_whoever_counts_as_heavy(spark, chance, monkeypatch, heavy_from, mask_bits):
-    monkeypatch.setattr(cooccurrence, "HEAVY_FROM", heavy_from)
-    monkeypatch.setattr(cooccurrence, "MASK_BITS", mask_bits)
-    monkeypatch.setattr(cooccurrence, "TILE_SIDE", 16)
-    sizes = [110, 80, 60, 40, *(chance.randint(1, 8) for _ in range(90))]
-    links = [(owner, item) for owner, size in enumerate(sizes) for item in {0, *chance.sample(range(120), size)}]
+def _nearest_by_brute_force(links: list[tuple], k: int) -> list[tuple]:
     owners = {item: {link[0] for link in held} for item, held in grouped(links, lambda link: link[1]).items()}
     pairs = [
         (item, other, common, common / sqrt(len(owners[item]) * len(owners[other])))
@@ -126,8 +124,44 @@ def test_cosine_neighbours_are_exact_whoever_counts_as_heavy(spark, chance, monk
         if (common := len(owners[item] & owners[other])) >= 2
     ]
     ranked = grouped(sorted(pairs, key=lambda pair: (-round(pair[3], 9), pair[1])), lambda pair: pair[0]).values()
-    expected = [(*pair, position) for group in ranked for position, pair in enumerate(group[:3], start=1)]
-    assert_rows(cooccurrence.cosine_neighbours(frame(spark, "owner long, item long", links), 3), expected)
+    return [(*pair, position) for group in ranked for position, pair in enumerate(group[:k], start=1)]
+
+
+@pytest.fixture
+def considered(monkeypatch) -> list[int]:
+    """How many candidate pairs each pass of the cosine search has to consider."""
+    counts, consider = [], cooccurrence._Best.consider
+
+    def counting(best, candidates):
+        counts.append(candidates.count())
+        consider(best, candidates)
+
+    monkeypatch.setattr(cooccurrence._Best, "consider", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("tile_side", "signature_words"), [(1_000, 4), (30, 4), (2, 1)])
+def test_cosine_neighbours_are_exact_whoever_counts_as_busy(spark, chance, monkeypatch, tile_side, signature_words):
+    monkeypatch.setattr(probing, "TILE_SIDE", tile_side)
+    monkeypatch.setattr(cooccurrence, "SIGNATURE_WORDS", signature_words)
+    sizes = [110, 80, 60, 40, *(chance.randint(1, 8) for _ in range(90))]
+    links = [(owner, item) for owner, size in enumerate(sizes) for item in {0, *chance.sample(range(120), size)}]
+    assert_rows(cooccurrence.cosine_neighbours(frame(spark, LINKS, links), 3), _nearest_by_brute_force(links, 3))
+
+
+def test_two_hundred_overlapping_busy_owners_leave_few_candidates(spark, chance, considered):
+    # Items come in triplets with the same owners, so most neighbours tie.
+    triplets = [(owner, first) for owner in range(200) for first in chance.sample(range(0, 900, 3), 100)]
+    links = [(owner, first + copy) for owner, first in triplets for copy in range(3)]
+    assert_rows(cooccurrence.cosine_neighbours(frame(spark, LINKS, links), 5), _nearest_by_brute_force(links, 5))
+    assert sum(considered) < 200 * 300**2 / 50
+
+
+def test_two_owners_of_everything_cost_a_few_candidates_per_item(spark, considered):
+    links = [(owner, item) for owner in range(2) for item in range(20_000)]
+    expected = [(item, int(item == 0), 2, 1.0, 1) for item in range(20_000)]
+    assert_rows(cooccurrence.cosine_neighbours(frame(spark, LINKS, links), 1), expected)
+    assert len(considered) == 2 and sum(considered) < 20 * len(links)
 
 
 def test_jaccard_neighbours_cover_copies_short_sets_and_long_ones(spark, chance):
@@ -136,7 +170,7 @@ def test_jaccard_neighbours_cover_copies_short_sets_and_long_ones(spark, chance)
 
     sets = [set(), *[{1, 2}] * 40, *(set(chance.sample(range(9), chance.randint(1, 7))) for _ in range(80))]
     sets += [varied(range(100, 140), 2) for _ in range(30)] + [set(range(200, 212)), set(range(200, 214))]
-    items = frame(spark, "item long, features array<string>", [(i, list(map(str, own))) for i, own in enumerate(sets)])
+    items = frame(spark, FEATURES, [(i, list(map(str, own))) for i, own in enumerate(sets)])
     true = {
         (item, other): len(one & two) / len(one | two)
         for (item, one), (other, two) in permutations(enumerate(sets), 2)
@@ -148,6 +182,34 @@ def test_jaccard_neighbours_cover_copies_short_sets_and_long_ones(spark, chance)
     assert Counter(row.item for row in found) == possible
 
 
+def test_long_sets_right_at_the_threshold_all_find_each_other(spark):
+    sets = [[f"{item // 2 if place < 12 else item}/{place}" for place in range(16)] for item in range(600)]
+    found = jaccard_neighbours(frame(spark, FEATURES, enumerate(sets)), 5, Fraction(3, 5))
+    assert_rows(found, [(item, item ^ 1, 0.6) for item in range(600)])
+
+
+def test_twice_the_crowd_without_neighbours_meets_twice_the_entries(spark, monkeypatch):
+    counts, met_by = [], probing.Stretch.met_by
+
+    def counting(*arguments):
+        counts.append(met_by(*arguments).count())
+        return met_by(*arguments)
+
+    monkeypatch.setattr(probing.Stretch, "met_by", counting)
+    for size in 1_000, 2_000:
+        crowd = [(item, [*"abcd", f"x{item}", f"y{item}"]) for item in range(size)]
+        assert jaccard_neighbours(frame(spark, FEATURES, crowd), 5, Fraction(3, 5)).isEmpty()
+    assert len(counts) == 2 and counts[1] == 2 * counts[0]
+
+
+def test_a_filter_near_scattered_ids_passes_them_all_and_few_others(spark, chance):
+    ids = [-(2**63), 2**63 - 1, None, *chance.sample(range(10**6), 100)]
+    for wanted, at_most in ([], 0), ([7, *range(900_000, 901_000)], 1_001), (ids[3:], 500_000), (ids, 10**6):
+        batch = frame(spark, "id long", zip(wanted))
+        near = near_ids(batch, "id")
+        assert batch.where(near).count() == batch.dropna().count() and spark.range(10**6).where(near).count() <= at_most
+
+
 def test_conforming_orders_renames_and_casts(spark):
     rows = frame(spark, "WEBSITE string, extra int, WineryName string, wineryid int", [(None, 0, " A ", 7)])
     conformed = conform(rows, WINERIES)

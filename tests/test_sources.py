@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -15,6 +18,7 @@ from cellarmart.sources import store as store_module
 from cellarmart.sources import text_files
 from cellarmart.sources.database import Database
 from cellarmart.sources.jdbc import JdbcTables
+from cellarmart.sources.store import Store
 from cellarmart.sources.tables import ParquetTables
 from tests.support import Stopped, add_file, assert_rows, configured, frame
 
@@ -78,8 +82,8 @@ def test_a_batch_is_appended_once(spark, store):
     assert_rows(table.read_batch("two"), [(1, "b")])
 
 
-def test_merges_replace_and_clear_keys_across_rewrites(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGES_PER_REWRITE", 2)
+def test_merges_replace_and_clear_keys_across_folds(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 2)
     table = store.table("t")
     table.replace(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
     earlier = table.read()
@@ -92,6 +96,39 @@ def test_merges_replace_and_clear_keys_across_rewrites(spark, store, monkeypatch
     assert earlier.count() == 5
 
 
+def test_any_mix_of_changes_reads_the_same_from_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 3)
+    chance, table, expected = random.Random(1), store.table("t", ["key"]), []
+    for batch in map(str, range(29)):
+        row, cleared, earlier = (chance.randrange(12), batch), chance.randrange(12), expected
+        if chance.random() < 0.5:
+            table.append(pairs(spark, row), batch)
+            expected = [*expected, row]
+        else:
+            table.merge(pairs(spark, row), ["key"], batch, clear=pairs(spark, (cleared, None)))
+            expected = [*(old for old in expected if old[0] not in (row[0], cleared)), row]
+        assert_rows(table.read(), expected)
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 7
+    assert_rows(table.read(before="28"), earlier)
+    assert table.has("0") and table.read_batch("0").count() == 1 and table.last_batch() == "28"
+
+
+def test_expiry_removes_only_superseded_folders_that_the_same_store_wrote(spark, store):
+    store.table("t").replace(pairs(spark, (1, "by an earlier run")))
+    earlier, expiring = store.table("t").read(), Store(spark, store.folder, expire=True)
+    for value in "abc":
+        expiring.table("t").replace(pairs(spark, (1, value)))
+    assert len(list(Path(store.folder, "tables/t").glob("rows_*"))) == 2
+    assert_rows(earlier.union(store.table("t").read()), [(1, "by an earlier run"), (1, "c")])
+
+
+def test_passing_results_go_with_their_block_and_others_stay(spark):
+    lasting = workspace.materialize(spark.range(1))
+    with workspace.passing_results(spark):
+        (passing,) = workspace.concurrently(lambda: workspace.materialize(lasting))
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (lasting, passing)] == [True, False]
+
+
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, store, stopping_at):
     table = store.table("t").create(lambda: pairs(spark, (1, "old")))
     with stopping_at("tables/t/"), pytest.raises(Stopped):
@@ -126,7 +163,10 @@ def test_a_table_version_changes_with_its_files(spark, tmp_path):
     tables = ParquetTables(spark, str(tmp_path))
     add_file(tmp_path, PICTURES, [("Brie", None)])
     version = tables.version(PICTURES)
+    os.utime(tmp_path / f"{PICTURES.name}.parquet", (1, 1))
     assert tables.version(PICTURES) == version
+    os.utime(next(tmp_path.glob("*/*.parquet")), (1, 1))
+    assert version != (version := tables.version(PICTURES))
     add_file(tmp_path, PICTURES, [("Figs", None)])
     assert tables.version(PICTURES) != version
 

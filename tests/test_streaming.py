@@ -7,11 +7,14 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cellarmart.operators.spans import near_ids
 from cellarmart.queries import live
 from cellarmart.schemas import PICTURES, RATINGS, WINES, TableSpec
+from cellarmart.sources import store as store_module
+from cellarmart.sources.store import Store
 from cellarmart.sources.tables import ParquetTables
 from cellarmart.streaming import catalogue, scores, submissions
-from cellarmart.streaming.runner import Runner
+from cellarmart.streaming.runner import Runner, first_deliveries
 from tests import samples
 from tests.support import add_file, assert_as_stated, assert_rows, load
 
@@ -72,3 +75,32 @@ def test_a_running_stream_unites_two_tastings_when_a_late_rating_falls_between(s
         assert_rows(store.table(submissions.TASTINGS).read().select("rating_count", "wine_count"), [(3, 1)])
     finally:
         running.stop()
+
+
+def test_a_batch_reads_little_of_a_long_log_even_with_an_old_redelivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 3)
+    log, searched = Store(spark, str(tmp_path), expire=True).table("log", ["arrivalid"]), []
+
+    def noting(submissions):
+        searched.append(near := near_ids(submissions, "arrivalid"))
+        assert len(log.read(only=near).inputFiles()) <= 7
+        return near
+
+    for batch in range(28):
+        delivered = spark.range(1_000 * batch, 1_000 * batch + 1_000).union(spark.range(1)).toDF("arrivalid")
+        assert first_deliveries(log, delivered, str(batch), noting).count() == 1_000
+    assert log.read(only=searched[-1]).count() == 1_001 and log.read().count() == 28_000
+    assert len(list(tmp_path.glob("tables/log/rows_*"))) <= 7
+
+
+def test_a_leader_that_falls_lets_an_untouched_wine_move_up(spark, tmp_path):
+    def top_after(*marks: tuple[int, float]) -> list[int]:
+        add_file(tmp_path, RATINGS, [samples.rating(0, wineid, mark) for wineid, mark in marks])
+        top = live.stream_top5_wines(spark, str(tmp_path), f"{tmp_path}/work")
+        return [row.wineid for row in top.sort("position").collect()]
+
+    add_file(tmp_path, WINES, map(samples.wine, range(1, 8)))
+    add_file(tmp_path, PICTURES, samples.TABLES["pairing_pictures"])
+    assert top_after(*((wineid, 4.0) for wineid in range(1, 7))) == [1, 2, 3, 4, 5]
+    assert top_after((7, 5.0), (2, 5.0)) == [7, 2, 1, 3, 4]
+    assert top_after((7, 1.0), (1, 1.0)) == [2, 3, 4, 5, 6]
