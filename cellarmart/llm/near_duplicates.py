@@ -7,8 +7,8 @@
 4. Buckets that still span several components are settled exactly. A prefix filter on the rarest shingles
    shows which members can still gain a link, and only those are compared with the rest.
 
-A comparison screens by the sketches' likelihood and then counts the overlap of the full sets. It runs in a
-tile of bounded size, which returns a forest, so pairs are never written down.
+A comparison screens by the sketches' likelihood, and only then reads the texts to count the overlap of their full
+sets. It runs in a tile of bounded size, which returns a forest, so pairs are never written down.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cellarmart.llm import setsketch
 from cellarmart.llm.arrays import bounds_of, pack, unpack
-from cellarmart.llm.runtime import filter_by_ids, map_batches
+from cellarmart.llm.runtime import join_by_id, map_batches
 from cellarmart.llm.tiles import Forest, compare_in_tiles, deal_into_blocks
 from cellarmart.operators.components import connected_components
 from cellarmart.operators.joins import skew_join
@@ -71,12 +71,12 @@ def near_duplicate_groups(
     sketches = materialize(_sketched(texts, likeness))
     distinct, copies = _without_copies(sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0)))
     seats, counted = materialize_measured(_shared_buckets(distinct, likeness), seats=F.count("*"))
-    seated = filter_by_ids(texts, seats.select("doc_id").distinct(), counted["seats"])
-    sets = materialize(_sketched(seated, likeness, with_shingles=True))
+    seated = join_by_id(texts, seats.select("doc_id").distinct(), counted["seats"], "left_semi")
+    candidates = materialize(_sketched(seated, likeness, with_text=True).where(F.col("size") > 0))
 
-    first = connected_components(_links(_around_pivots(seats), sets, likeness), "doc_id", "component")
-    unsettled = _labelled(sets.join(_in_split_buckets(seats, first), "doc_id", "left_semi"), first)
-    rest = _links(_around_hosts(_prefixes(unsettled, likeness)), sets, likeness)
+    first = connected_components(_links(_around_pivots(seats), candidates, likeness), "doc_id", "component")
+    unsettled = _with_texts(_in_split_buckets(seats, first), candidates)
+    rest = _links(_around_hosts(_prefixes(unsettled, likeness)), candidates, likeness)
 
     groups = _labelled(sketches, connected_components(copies.union(first).union(rest), "doc_id", "component"))
     return groups.select(
@@ -99,33 +99,30 @@ def drop_near_duplicates(
     affected, counted = materialize_measured(
         verdicts.where(~F.col("kept") | (F.col("rows") > 1)), keys=F.count("*"), repeated=F.count_if("kept")
     )
-    kept = filter_by_ids(documents, affected.select(key), counted["keys"], "left_anti")
+    kept = join_by_id(documents, affected.select(key), counted["keys"], "left_anti")
     if counted["repeated"]:
-        repeated = filter_by_ids(documents, affected.where("kept").select(key), counted["repeated"])
+        repeated = join_by_id(documents, affected.where("kept").select(key), counted["repeated"], "left_semi")
         place = unique_name("place")
         kept = kept.union(top_k(repeated, 1, [key], [F.asc_nulls_last(text)], place).drop(place))
     return kept
 
 
-def _sketched(texts: DataFrame, likeness: Likeness, with_shingles: bool = False) -> DataFrame:
-    """The ``size``, 128-bit ``digest`` and ``registers`` of each text's set, and if wanted the set itself."""
+def _sketched(texts: DataFrame, likeness: Likeness, with_text: bool = False) -> DataFrame:
+    """The ``size`` and ``registers`` of each text's set, with either the text or a 128-bit ``digest`` of the set."""
 
     def sketch_batch(ids: pa.Array, batch: pa.Array) -> dict:
         sets = setsketch.shingle_sets(batch, likeness.shingle_words)
-        sizes = np.array([len(members) for members in sets], np.int64)
-        registers = setsketch.sketch(sets, likeness.registers)
-        columns = {
-            "doc_id": ids,
-            "size": sizes,
-            "digest": pa.array([xxhash.xxh3_128_digest(members) for members in sets], pa.binary()),
-            "registers": pack(registers, np.arange(len(sets) + 1) * likeness.registers),
-        }
-        if with_shingles:
-            columns["shingles"] = pa.ListArray.from_arrays(bounds_of(sizes), np.concatenate(sets).view(np.int64))
-        return columns
-
-    schema = "doc_id long, size long, digest binary, registers binary"
-    return map_batches(texts, sketch_batch, f"{schema}, shingles array<long>" if with_shingles else schema)
+        registers = pack(setsketch.sketch(sets, likeness.registers), np.arange(len(sets) + 1) * likeness.registers)
+        content = {"text": batch} if with_text else {"digest": list(map(xxhash.xxh3_128_digest, sets))}
+        return {"doc_id": ids, "size": list(map(len, sets)), "registers": registers, **content}
+
+    schema = f"doc_id long, size long, registers binary, {'text string' if with_text else 'digest binary'}"
+    return map_batches(texts, sketch_batch, schema)
+
+
+def _with_texts(facts: DataFrame, candidates: DataFrame) -> DataFrame:
+    facts, counted = materialize_measured(facts, size=F.count("*"))
+    return join_by_id(candidates, facts.select("doc_id", *facts.drop("doc_id").columns), counted["size"])
 
 
 def _without_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -163,27 +160,37 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _in_split_buckets(seats: DataFrame, components: DataFrame) -> DataFrame:
-    """The ids in buckets that span several components. The pivot has already settled a bucket of two."""
+    """The members of buckets that span several components. The pivot has already settled a bucket of two."""
     crowded = materialize(_labelled(seats.where(F.col("members") > 2), components))
     spans = crowded.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_split"))
     split = materialize(spans.where("is_split").select("bucket"))
-    return skew_join(crowded, split, "bucket", "left_semi").select("doc_id").distinct()
+    return skew_join(crowded, split, "bucket", "left_semi").select("doc_id", "component").distinct()
 
 
-def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _prefixes(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
     """The shingles of each set that could be the rarest one that it shares with a linked set.
 
     From there on the set must hold the whole overlap, which limits the size of its partner to ``reach``. These
     are the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection".
     """
-    members = sets.select("doc_id", "digest", "component", "size", F.explode("shingles").alias("shingle"))
+
+    def shingle_batch(ids: pa.Array, components: pa.Array, texts: pa.Array) -> dict:
+        found = setsketch.shingle_sets(texts, likeness.shingle_words)
+        shingles = pa.ListArray.from_arrays(bounds_of(list(map(len, found))), np.concatenate(found).view(np.int64))
+        return {"doc_id": ids, "component": components, "shingles": shingles}
+
+    schema = "doc_id long, component long, shingles array<long>"
+    sets = map_batches(unsettled.select("doc_id", "component", "text"), shingle_batch, schema)
+    sets = sets.withColumns({"set": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")})
+    sets = materialize(sets)
+    members = sets.select("set", "size", F.explode("shingles").alias("shingle"))
     shared = members.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    counted = skew_join(members, materialize(shared), "shingle", keys_from=members)
-    commonest_first = Window.partitionBy("doc_id", "digest").orderBy(F.desc("holders"), "shingle")
+    counted = skew_join(members, materialize(shared), "shingle")
+    commonest_first = Window.partitionBy("set").orderBy(F.desc("holders"), "shingle")
     overlap, size, percent = F.col("overlap"), F.col("size"), likeness.percent
     ranked = counted.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
     reach = F.floor(overlap * (100 + percent) / percent) - size
-    prefixes = ranked.where(100 * overlap >= percent * size)
+    prefixes = ranked.where(100 * overlap >= percent * size).join(sets.select("set", "doc_id", "component"), "set")
     return materialize(prefixes.select("shingle", "doc_id", "component", "size", reach.alias("reach")))
 
 
@@ -207,20 +214,18 @@ def _around_hosts(prefixes: DataFrame) -> DataFrame:
     return gathered.withColumn("is_probe", F.col("component") != F.col("group"))
 
 
-def _links(gathered: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _links(gathered: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that connect every probe's component with those of all like documents of its ``group``."""
     share = F.greatest(F.lit(1 / likeness.block_documents), F.col("size") / likeness.block_shingles)
     dealt = deal_into_blocks(materialize(gathered), ["group"], "doc_id", share, F.col("is_probe"))
-    loaded = dealt.drop("is_probe").join(sets.drop("digest"), ["doc_id", "size"])
+    loaded = _with_texts(dealt.drop("is_probe", "size"), candidates)
     return compare_in_tiles(loaded, ["group"], partial(_link_tile, likeness=likeness), "component long, lowest long")
 
 
 def _link_tile(tile: pa.Table, probes: int, likeness: Likeness) -> dict:
     sizes, percent = tile["size"].to_numpy(), likeness.percent
     registers = unpack(tile["registers"], setsketch.REGISTER)[0].reshape(len(tile), -1)
-    members = tile["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64)
-    sets = np.split(members, bounds_of(sizes)[1:-1])
-    forest = Forest(tile["component"].to_numpy())
+    forest, sets = Forest(tile["component"].to_numpy()), {}
     for row in range(probes):
         others = np.arange(probes if probes < len(tile) else row + 1, len(tile))
         alike_in_size = 100 * np.minimum(sizes[others], sizes[row]) >= percent * np.maximum(sizes[others], sizes[row])
@@ -228,6 +233,9 @@ def _link_tile(tile: pa.Table, probes: int, likeness: Likeness) -> dict:
         estimate = setsketch.JointEstimate(registers[row], sizes[row], registers[others], sizes[others])
         others = others[estimate.may_reach(percent / 100)]
         if len(others):
+            if unread := [member for member in (row, *others.tolist()) if member not in sets]:
+                texts = tile["text"].take(unread).combine_chunks()
+                sets.update(zip(unread, setsketch.shingle_sets(texts, likeness.shingle_words)))
             shared = setsketch.overlaps(sets[row], [sets[other] for other in others])
             forest.connect(row, others[100 * shared >= percent * (sizes[row] + sizes[others] - shared)])
     return dict(zip(("component", "lowest"), forest.links()))

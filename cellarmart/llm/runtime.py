@@ -20,8 +20,8 @@ from cellarmart.workspace import scratch_folder, unique_name
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A step works on arrays some thirty times as large as its batch of text, so batches are kept this small.
 BATCH_BYTES = 2 << 20
-# So many ids take under 100 MB as a hash table.
-MAX_BROADCAST_IDS = 2_000_000
+# So many rows of a few numbers take about 100 MB as a hash table.
+MAX_BROADCAST_ROWS = 1_000_000
 
 _PACKAGE = __name__.partition(".")[0]
 _equipped: set[str] = set()
@@ -77,8 +77,9 @@ def map_batches(rows: DataFrame, step: Callable[..., dict], schema: str) -> Data
     return rows.mapInArrow(lambda batches: (pa.record_batch(step(*batch.columns)) for batch in batches), schema)
 
 
-def filter_by_ids(rows: DataFrame, ids: DataFrame, at_most: int, how: str = "left_semi") -> DataFrame:
-    """A semi or anti join with one column of ``at_most`` so many ids. If they are few, ``rows`` is not shuffled."""
-    (key,), listed = ids.columns, unique_name("listed")
-    ids = ids.toDF(listed)
-    return rows.join(F.broadcast(ids) if at_most <= MAX_BROADCAST_IDS else ids, F.col(key) == F.col(listed), how)
+def join_by_id(rows: DataFrame, facts: DataFrame, at_most: int, how: str = "inner") -> DataFrame:
+    """Join wide ``rows`` with ``at_most`` so many rows of an id and a few numbers. If those are few, only they move."""
+    key, listed = facts.columns[0], unique_name("listed")
+    facts = facts.withColumnRenamed(key, listed)
+    facts = F.broadcast(facts) if at_most <= MAX_BROADCAST_ROWS else facts
+    return rows.join(facts, F.col(key) == F.col(listed), how).drop(listed)
