@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -32,14 +32,15 @@ SPREAD_BYTES = 1 << 20
 _REPEATABLE = (IntegralType, StringType)
 
 
-def _shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_width(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle into small tasks before a step that multiplies rows, which adaptive execution cannot foresee."""
     wanted = max(rows.sparkSession.sparkContext.defaultParallelism, sum(input_sizes(rows)) // SPREAD_BYTES)
-    return rows.repartition(min(wanted, _shuffle_width(rows)), *key)
+    return rows.repartition(min(wanted, shuffle_width(rows.sparkSession)), *key)
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class _Salting:
         counts = keys.sample(COUNTED_SHARE, seed=0).select(key.alias("key")).rollup("key").count()
         least = ROWS_PER_SLICE * COUNTED_SHARE
         frequent = dict(counts.where(F.col("count") > least).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        per_slice = max(least, frequent.pop(None, 0) / (4 * _shuffle_width(rows)))
+        per_slice = max(least, frequent.pop(None, 0) / (4 * shuffle_width(rows.sparkSession)))
         hot = {value: math.ceil(count / per_slice) for value, count in frequent.items() if count > per_slice}
         if not hot:
             return None

@@ -115,10 +115,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives executors. Unlike an RDD checkpoint, the files also
     let later plans prune columns and plan their joins from the true size.
     """
-    spark, passing = rows.sparkSession, _passing_folders.get()
-    folder = passing.new(_folder_of_application(spark), "step") if passing else scratch_folder(spark, "step")
+    return _written(rows, _step_folder(rows.sparkSession))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and remove all that it materialized on the way."""
+    folder = _step_folder(spark)
+    with passing_results(spark):
+        return _written(build(), folder)
+
+
+def _step_folder(spark: SparkSession) -> str:
+    passing = _passing_folders.get()
+    return passing.new(_folder_of_application(spark), "step") if passing else scratch_folder(spark, "step")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
