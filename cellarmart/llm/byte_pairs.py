@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from cellarmart.llm.arrays import bounds_of, pack, unpack
 from cellarmart.llm.fragments import SPLIT_PATTERN, FragmentEncoder
 from cellarmart.llm.perfect_hash import PerfectHash
-from cellarmart.llm.runtime import with_computed
+from cellarmart.llm.runtime import text_of, with_computed
 
 # A vocabulary is sent to every executor. Published ones have a few hundred thousand tokens at most.
 MAX_RANK = 1 << 21
@@ -117,7 +117,7 @@ def encode(rows: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     its own, repeated or not, and no rows give no rows. A column named ``ids`` is replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    return with_computed(rows, lambda texts: [shared.value.encode(texts)], f"`{ids}` array<int>", text)
+    return with_computed(rows, lambda texts: [shared.value.encode(texts)], f"`{ids}` array<int>", text_of(text))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.llm.arrays import GOLDEN, Words, bounds_of, mix, owners, ranges
-from cellarmart.llm.runtime import map_batches, with_computed
+from cellarmart.llm.runtime import map_batches, text_of, with_computed
 from cellarmart.llm.sampling import SampleSize, sampled_digests, text_facts
 from cellarmart.workspace import unique_name
 
@@ -93,7 +93,7 @@ def fit_language_model(
     The model has at most six entries per byte of the ``sample``, which bounds it at any size of corpus. Copies of
     a text count once. Without such documents the model knows no language.
     """
-    labelled = documents.select(F.col(language).cast("string").alias("label"), F.col(text).alias("text"))
+    labelled = documents.select(F.col(language).cast("string").alias("label"), text_of(text).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = sampled_digests(text_facts(labelled), sample)
     texts = labelled.withColumn("digest", F.xxhash64("text")).join(drawn, ["label", "digest"], "left_semi")
@@ -122,7 +122,7 @@ def identify_language(
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     fields = f"`{predicted}` string, `{score}` double"
-    return with_computed(rows, lambda texts: shared.value.predict(texts), fields, text)
+    return with_computed(rows, lambda texts: shared.value.predict(texts), fields, text_of(text))
 
 
 def keep_languages(
@@ -132,7 +132,12 @@ def keep_languages(
     least_score: float = 0.5,
     text: str = "text",
 ) -> DataFrame:
-    """The rows in a ``wanted`` language, by default any of the model's, with ``least_score`` or more."""
+    """The rows in a ``wanted`` language, by default any of the model's, with ``least_score`` or more.
+
+    A model that knows no language has no ground to reject a text with a letter, unless certain ones are ``wanted``.
+    """
+    if wanted is None and not model.languages:
+        return rows.where(F.col(text).rlike(r"\p{L}"))
     predicted, score = unique_name("language"), unique_name("score")
     is_wanted = F.col(predicted).isin(list(model.languages if wanted is None else wanted))
     identified = identify_language(rows, model, text, predicted, score)

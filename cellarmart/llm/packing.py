@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellarmart.llm.fragments import TOKEN, FragmentEncoder
-from cellarmart.llm.runtime import equip
+from cellarmart.llm.runtime import equip, text_of
 
 _PIECE_COLUMNS = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _SEQUENCE_BITS = 32
@@ -71,7 +71,7 @@ def pack_documents(
         while some := list(islice(sequences, _TOKENS_PER_BATCH // packing.capacity + 1)):
             yield _as_batch(some)
 
-    texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = documents.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
     pieces = texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, _PIECE_COLUMNS)
     first_of_task = F.shiftleft(F.spark_partition_id().cast("long"), _SEQUENCE_BITS)
     return pieces.withColumn("sequence_id", first_of_task + F.col("sequence_id")).withColumnRenamed("doc_id", key)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cellarmart.llm.disguises import SIGNS_OF_DISGUISE, Undisguised
-from cellarmart.llm.runtime import with_computed
+from cellarmart.llm.runtime import text_of, with_computed
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -52,7 +52,7 @@ def find_personal_data(rows: DataFrame, text: str = "text", spans: str = "spans"
     def find(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([_spans(suspect) if suspect else [] for suspect in _suspects(texts)], pa.list_(_SPAN_TYPE))]
 
-    return with_computed(rows, find, f"`{spans}` array<struct<{_SPAN_FIELDS}>>", text)
+    return with_computed(rows, find, f"`{spans}` array<struct<{_SPAN_FIELDS}>>", text_of(text))
 
 
 def redact_personal_data(rows: DataFrame, text: str = "text") -> DataFrame:
@@ -65,7 +65,7 @@ def redact_personal_data(rows: DataFrame, text: str = "text") -> DataFrame:
         redacted = [suspect and _redacted(suspect) for suspect in _suspects(texts)]
         return [pc.coalesce(pa.array(redacted, texts.type), texts)]
 
-    return with_computed(rows, redact, f"`{text}` string", text)
+    return with_computed(rows, redact, f"`{text}` string", text_of(text))
 
 
 def _suspects(texts: pa.Array) -> list[str | None]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.llm.arrays import GOLDEN, as_bytes, bounds_of, digests, mix, owners, pack, unpack
-from cellarmart.llm.runtime import map_batches, with_computed
+from cellarmart.llm.runtime import map_batches, text_of, with_computed
 from cellarmart.llm.sampling import SampleSize, sampled_digests, text_facts
 from cellarmart.llm.weak_labels import BAD, LEAST_WORDS, RULES, LabelModel, Prose, logistic, votes
 from cellarmart.workspace import materialize, unique_name
@@ -55,7 +55,7 @@ def fit_quality_model(documents: DataFrame, sample: SampleSize = SampleSize(), t
     Half of the sample is drawn from the texts that some rule objects to, so that rare faults are learned too.
     Copies count once. Without any text, the model takes every text with a word for good.
     """
-    texts = documents.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
+    texts = documents.select(text_of(text).alias("text")).where(F.col("text").isNotNull())
     facts = materialize(text_facts(with_computed(texts, _vote_batch, "votes binary, label boolean", "text")))
     # There are at most 3 ** len(RULES) patterns of votes.
     tally = facts.distinct().groupBy("votes").count().toArrow().sort_by("votes")
@@ -80,7 +80,7 @@ def score_quality(rows: DataFrame, model: QualityModel, text: str = "text", scor
     Each row is answered on its own, so equal texts tie, and no rows give no rows. A column named ``score`` is replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    return with_computed(rows, lambda texts: [shared.value.scores(texts)], f"`{score}` double", text)
+    return with_computed(rows, lambda texts: [shared.value.scores(texts)], f"`{score}` double", text_of(text))
 
 
 def keep_good(rows: DataFrame, model: QualityModel, least_score: float = GOOD_FROM, text: str = "text") -> DataFrame:

@@ -55,6 +55,11 @@ def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
+def text_of(column: str) -> Column:
+    """A column as text that Python can read. Bytes that are no UTF-8 become the replacement character."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def with_computed(rows: DataFrame, step: Callable[..., Sequence], fields: str, *inputs: Column | str) -> DataFrame:
     """Add the columns ``fields``, replacing any of the same names.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarmart.llm.digest_array import MISSING, DigestArray
-from cellarmart.llm.runtime import with_computed
+from cellarmart.llm.runtime import text_of, with_computed
 from cellarmart.workspace import materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -58,7 +58,7 @@ def judge_urls(rows: DataFrame, rules: DataFrame, url: str = "url", default: str
         deciding, values = _longest_rules(index, url_hosts, url_paths, path_lengths, longest_host)
         return [deciding, pa.array(_VERDICTS).take(values).fill_null(default)]
 
-    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, part) for part in (1, 2))
+    host, path = (F.regexp_extract(F.coalesce(text_of(url), F.lit("")), _URL, part) for part in (1, 2))
     split = rows.withColumns({"host": _lower_ascii(host), "path": path})
     return with_computed(split, judge, "rule string, verdict string", "host", "path")
 

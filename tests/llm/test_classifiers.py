@@ -71,7 +71,7 @@ def test_classifiers_fitted_to_nothing(spark):
     nothing, one = frame(spark, LABELLED, []), frame(spark, DOCUMENTS, [(1, "a text")])
     languages, quality = fit_language_model(nothing), fit_quality_model(nothing)
     assert identify_language(one, languages).collect() == [(1, "a text", "und", 0)]
-    assert keep_good(one, quality).collect() == [(1, "a text")]
+    assert keep_good(one, quality).collect() == keep_languages(one, languages).collect() == [(1, "a text")]
     assert identify_language(nothing, languages).collect() == score_quality(nothing, quality).collect() == []
 
 
