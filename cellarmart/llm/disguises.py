@@ -21,8 +21,8 @@ DIGIT_NAMES = (
 # The words for "@" and "." in the same languages.
 AT_NAMES = "at|arobase|arroba"
 DOT_NAMES = "dot|punkt|point|punto"
-# A bare "at" is everyday prose, so it only counts before a spelled-out domain that ends in one of these.
-COMMON_ENDINGS = "com|org|net|edu|gov|info|io|eu|uk|de|fr|es"
+# Without brackets such words are everyday prose, so they only count in a domain that ends in one of these.
+COMMON_ENDINGS = "com|org|net|edu|gov|info|biz|dev|example|test|au|ca|ch|co|de|es|eu|fr|io|nl|ru|uk|us"
 # Cyrillic and Greek letters and other marks, each beside the ASCII characters that they pass for.
 LOOKALIKES = (
     ("авеіјкмнорстухѕАВЕІЈКМНОРСТУХЅ", "abeijkmhopctyxsABEIJKMHOPCTYXS"),
@@ -30,7 +30,7 @@ LOOKALIKES = (
     ("‐‑‒–−。", "-----."),
 )
 
-_DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 _PASSES_FOR = {odd: plain for odds, plains in LOOKALIKES for odd, plain in zip(odds, plains, strict=True)}
 
 _DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
@@ -40,9 +40,13 @@ _OPEN, _CLOSE = r"[\[({<]", r"[\])}>]"
 _LABEL = "[A-Za-z0-9-]++"
 
 # What a text must hold for any transducer to reveal an identifier in it, in the syntax of RE2.
-SIGNS_OF_DISGUISE = (
-    rf"{_UNUSUAL}|(?i:{_OPEN} ?(?:{AT_NAMES}) ?{_CLOSE}|(?:{DOT_NAMES}|{_OPEN} ?\.)\W{{1,3}}(?:{COMMON_ENDINGS})\b"
-    rf"|{_DIGIT_NAME}\W+(?:(?:{DOT_NAMES})\W+)?{_DIGIT_NAME})"
+SIGNS_OF_DISGUISE = "|".join(
+    (
+        _UNUSUAL,
+        rf"(?i:{_OPEN} ?at ?{_CLOSE}|arobase|arroba)| AT ",
+        rf"(?i:(?:{DOT_NAMES}|{_OPEN} ?\.)\W{{1,3}}(?:{COMMON_ENDINGS})\b)",
+        rf"(?i:{_DIGIT_NAME}\W+(?:(?:{DOT_NAMES})\W+)?{_DIGIT_NAME})",
+    )
 )
 
 
@@ -105,8 +109,9 @@ def _bracketed(names: str) -> str:
 
 _BRACKETED_DOT = _bracketed(rf"{DOT_NAMES}|\.")
 _SPELLED_DOT = f"(?:{_BRACKETED_DOT}| (?:{DOT_NAMES}) )"
+_ANY_DOT = rf"(?:{_SPELLED_DOT}|\.)"
 # A domain has at most 127 labels, which also bounds how far a pattern looks ahead.
-_LABELS = rf"(?:{_LABEL}(?:{_SPELLED_DOT}|\.)){{0,125}}"
+_LABELS = f"(?:{_LABEL}{_ANY_DOT}){{0,125}}"
 _GAP = "(?:, |[ -])"
 # On its own, "one" is prose. It counts beside another spelled digit or a spelled dot, and in the midst of a number.
 _SPELLED_DIGIT = regex.compile(
@@ -122,8 +127,9 @@ TRANSDUCERS = (
     Transducer(_SPELLED_DIGIT, lambda match: _DIGITS.get(match[1].lower(), match[0])),
     _replacing(r"\bplus ?(?=[0-9])", "+"),
     _replacing(_bracketed(f"{AT_NAMES}|@"), "@"),
-    _replacing(rf" (?:{AT_NAMES}|@) (?={_LABELS}{_LABEL}{_SPELLED_DOT}(?:{COMMON_ENDINGS})\b)", "@"),
-    _replacing(rf" @ (?={_LABELS}{_LABEL}\.(?:{COMMON_ENDINGS})\b)", "@"),
+    # A small "at" needs a spelled dot too, and not "point": compare "look at example.com" and "at which point UK".
+    _replacing(rf" at (?={_LABELS}{_LABEL}(?:{_BRACKETED_DOT}| dot | punkt )(?:{COMMON_ENDINGS})\b)", "@"),
+    _replacing(rf" (?:@|(?-i:AT(?= [a-z]))|arobase|arroba) (?={_LABEL}{_ANY_DOT}{_LABELS}(?:{COMMON_ENDINGS})\b)", "@"),
     # A bare "dot" counts between digits, within a domain, and within the name before an "@".
     _replacing(
         rf"{_BRACKETED_DOT}|(?<=[0-9]) (?:{DOT_NAMES}) (?=[0-9])"

@@ -22,6 +22,7 @@ DISGUISED = [
     ("email", "ada(AT)mail.example.museum"),
     ("email", "ada dot king at mail dot example dot com"),
     ("email", "ada @ example.org"),
+    ("email", "ada AT example.org"),
     ("email", "ada@example[.]org"),
     ("email", "ada arroba example punto es"),
     ("email", "\N{CYRILLIC SMALL LETTER A}da\N{FULLWIDTH COMMERCIAL AT}ex\N{CYRILLIC SMALL LETTER A}mple.org"),
@@ -30,7 +31,7 @@ DISGUISED = [
     ("ip", "one nine two dot zero dot two dot Seven"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),
     ("card", "four one one one 1111 1111 one-one-one-one"),
-    ("phone", "plus one two zero two five five five zero one four three"),
+    ("phone", "plus one two oh two five five five zero one four three"),
     ("phone", "+\N{MATHEMATICAL BOLD DIGIT ONE} 202 fünf fünf fünf ٠١٤٣"),
 ]
 
@@ -92,7 +93,7 @@ def test_disguised_identifiers_are_traced_to_their_source_characters(spark):
 
 def test_prose_is_left_alone(spark):
     prose = [
-        "Look at example.com at noon, at this point in time.",
+        "Look at example.com at noon, at which point UK offices are shut.",
         "One or two of the three, plus four more, came at five on the dot.",
         "Version 2.0.1 of 2024-03-01 costs 1 234 567 and 999.1.1.1 is no address.",
         "Это обычный текст.",
