@@ -72,7 +72,7 @@ class StoredTable:
         The filter ``only`` reaches every file. It must pass whatever replaced or cleared a row that it passes.
         """
         number = self._number_of(before) if before else None
-        version = self._version((self._count() if number is None else number) - 1)
+        version = self._version(self._count() - 1) if number is None else self._version_before(number)
         return _visible(self._in_force(version, version.parts, F.lit(True) if only is None else only))
 
     def read_batch(self, batch: str) -> DataFrame:
@@ -172,6 +172,11 @@ class StoredTable:
         version = _Version(*json.loads(self._markers.read(f"{number:010d}")))
         return version._replace(parts=[_Part(*part) for part in version.parts])
 
+    def _version_before(self, number: int) -> _Version:
+        """What a change was put on top of. The folders that it folded for that may have expired."""
+        version = self._version(number)
+        return version._replace(parts=version.parts[:-1]) if len(version.parts) > 1 else self._version(number - 1)
+
     def _attempts(self, batch: str) -> Markers:
         """The numbers under which a batch has been about to count."""
         if not re.fullmatch(r"\w[\w.-]*", batch):
@@ -191,7 +196,8 @@ class Store:
     """A job's work folder: stored tables, a quarantine for rows that are turned away, and exports.
 
     By default nothing is deleted, so a DataFrame that was read earlier stays valid. With ``expire``, the folders that
-    this very object has written go once they are out of force, and only a table's last batch can be looked behind.
+    this very object has written go once they are out of force, so only a table's last append or merge can be
+    looked behind.
     """
 
     def __init__(self, spark: SparkSession, folder: str, expire: bool = False):

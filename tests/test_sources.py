@@ -93,12 +93,12 @@ def test_merges_replace_and_clear_keys_across_folds(spark, store, monkeypatch):
     table.merge(pairs(spark, (2, "i"), (2, "j")), ["key"], "three")
     table.merge(pairs(spark, (3, "again")), ["key"], "one")
     assert_rows(table.read(), [(1, "f"), (2, "i"), (2, "j"), (3, "d"), (None, "g")])
-    assert earlier.count() == 5
+    assert earlier.count() == table.read(before="one").count() == 5 and table.read_batch("one").count() == 2
 
 
 def test_any_mix_of_changes_reads_the_same_from_few_folders(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 3)
-    chance, table, expected = random.Random(1), store.table("t", ["key"]), []
+    chance, table, expected = random.Random(1), Store(spark, store.folder, expire=True).table("t", ["key"]), []
     for batch in map(str, range(29)):
         row, cleared, earlier = (chance.randrange(12), batch), chance.randrange(12), expected
         if chance.random() < 0.5:
@@ -109,8 +109,9 @@ def test_any_mix_of_changes_reads_the_same_from_few_folders(spark, store, monkey
             expected = [*(old for old in expected if old[0] not in (row[0], cleared)), row]
         assert_rows(table.read(), expected)
         assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 7
-    assert_rows(table.read(before="28"), earlier)
-    assert table.has("0") and table.read_batch("0").count() == 1 and table.last_batch() == "28"
+        if earlier:
+            assert_rows(table.read(before=batch), earlier)
+    assert table.has("0") and table.last_batch() == "28"
 
 
 def test_expiry_removes_only_superseded_folders_that_the_same_store_wrote(spark, store):

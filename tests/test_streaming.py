@@ -58,7 +58,10 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, small_dir, tmp_path,
     side_by_side(check, STREAMS)
 
 
-def test_a_running_stream_unites_two_tastings_when_a_late_rating_falls_between(spark, tmp_path, store):
+def test_a_running_stream_unites_two_tastings_when_a_late_rating_falls_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 2)
+    store = Store(spark, f"{tmp_path}/work", expire=True)
+
     def deliver(*minutes: int) -> None:
         times = {minute: samples.START.replace(hour=minute // 60, minute=minute % 60) for minute in minutes}
         rows = [samples.submitted(minute, samples.rating(minute, 1, 4.0, date=time)) for minute, time in times.items()]
@@ -73,6 +76,10 @@ def test_a_running_stream_unites_two_tastings_when_a_late_rating_falls_between(s
         deliver(30)
         running.processAllAvailable()
         assert_rows(store.table(submissions.TASTINGS).read().select("rating_count", "wine_count"), [(3, 1)])
+        for count, minute in enumerate((90, 120, 150), start=4):
+            deliver(0, minute)
+            running.processAllAvailable()
+            assert_rows(store.table(submissions.TASTINGS).read().select("rating_count"), [(count,)])
     finally:
         running.stop()
 
