@@ -26,7 +26,7 @@ _TOP_CODE = 127
 # Covers the rounding of the bound itself, which is computed in single precision.
 _MARGIN = 1e-5
 # So many rows of a tile are multiplied at once.
-_STRIP = 256
+_STRIP = 128
 
 
 def embedding_duplicate_groups(
@@ -35,13 +35,13 @@ def embedding_duplicate_groups(
     key: str = "vec_id",
     vector: str = "embedding",
     label: str = "label",
-    block_values: int = 1 << 18,
+    block_values: int = 1 << 21,
 ) -> DataFrame:
     """One row per vector: its integer ``key``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of one label and length are linked if their cosine is ``threshold`` or more. ``n_links`` counts the other
-    rows linked directly. ``component_id`` is the lowest key that links lead to, and that vector is kept. A block
-    holds about ``block_values`` components, so longer vectors make for fewer rows.
+    rows linked directly. ``component_id`` is the lowest key that links lead to, and that vector is kept. A full block
+    holds ``block_values`` components, so longer vectors make for fewer rows.
 
     A row with a null key or label is linked with nothing and kept, as is a vector that is null, empty or zero or has
     a null or non-finite component. Repeated rows each count as a vector, and rows that share a key share their

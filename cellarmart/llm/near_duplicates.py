@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from cellarmart.llm import setsketch
 from cellarmart.llm.arrays import bounds_of, pack, unpack
-from cellarmart.llm.runtime import join_by_id, map_batches
+from cellarmart.llm.runtime import join_by_id, map_batches, text_of
 from cellarmart.llm.tiles import Forest, compare_in_tiles, deal_into_blocks
 from cellarmart.operators.components import connected_components
 from cellarmart.operators.joins import skew_join
 from cellarmart.operators.ranking import top_k
-from cellarmart.workspace import materialize, materialize_measured, unique_name
+from cellarmart.workspace import materialize, materialize_measured, materialize_only, unique_name
 
 
 @dataclass(frozen=True)
@@ -38,15 +38,15 @@ class Likeness:
 
     Two sets are linked if their intersection is at least ``percent`` of their union. With the default bands,
     five in a million pairs right at the threshold share no bucket, and five in a hundred million at 80%.
-    A block holds about ``block_documents`` documents or ``block_shingles`` shingles, whichever is less.
+    A full block holds ``block_documents`` documents or ``block_shingles`` shingles, whichever is less.
     """
 
     percent: int = 75
     shingle_words: int = 5
     bands: int = 32
     band_registers: int = 4
-    block_documents: int = 1024
-    block_shingles: int = 1 << 20
+    block_documents: int = 4096
+    block_shingles: int = 1 << 21
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:
@@ -67,24 +67,10 @@ def near_duplicate_groups(
     share a key are one document, linked through any of their texts, and each gets a result row. A row
     with a null key is linked with nothing and kept. Other columns are ignored, and no rows give no rows.
     """
-    texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sketches = materialize(_sketched(texts, likeness))
-    distinct, copies = _without_copies(sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0)))
-    seats, counted = materialize_measured(_shared_buckets(distinct, likeness), seats=F.count("*"))
-    seated = join_by_id(texts, seats.select("doc_id").distinct(), counted["seats"], "left_semi")
-    candidates = materialize(_sketched(seated, likeness, with_text=True).where(F.col("size") > 0))
-
-    first = connected_components(_links(_around_pivots(seats), candidates, likeness), "doc_id", "component")
-    unsettled = _with_texts(_in_split_buckets(seats, first), candidates)
-    rest = _links(_around_hosts(_prefixes(unsettled, likeness)), candidates, likeness)
-
-    groups = _labelled(sketches, connected_components(copies.union(first).union(rest), "doc_id", "component"))
-    return groups.select(
-        F.col("doc_id").alias(key),
-        F.col("size").alias("n_shingles"),
-        F.col("component").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"),
-    )
+    texts = documents.select(F.col(key).cast("long"), text_of(text)).toDF("doc_id", "text")
+    groups = materialize_only(documents.sparkSession, partial(_components, texts, likeness))
+    kept = F.col("doc_id").eqNullSafe(F.col("component"))
+    return groups.withColumn("kept", kept).toDF(key, "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(
@@ -107,6 +93,24 @@ def drop_near_duplicates(
     return kept
 
 
+def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    sketches = materialize(_sketched(texts, likeness))
+    distinct, copies = _without_copies(sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0)))
+    seats, counted = materialize_measured(_shared_buckets(distinct, likeness), seats=F.count("*"))
+    seated = join_by_id(texts, seats.select("doc_id").distinct(), counted["seats"], "left_semi")
+    candidates = materialize(_sketched(seated, likeness, with_text=True).where(F.col("size") > 0))
+    if not candidates.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        # All repeats of a row would land in the same tiles.
+        candidates = materialize(candidates.distinct())
+
+    first = connected_components(_links(_around_pivots(seats), candidates, likeness), "doc_id", "component")
+    unsettled = _with_texts(_in_split_buckets(seats, first), candidates)
+    rest = _links(_around_hosts(_prefixes(unsettled, likeness)), candidates, likeness)
+
+    components = connected_components(copies.union(first).union(rest), "doc_id", "component")
+    return _labelled(sketches, components).select("doc_id", "size", "component")
+
+
 def _sketched(texts: DataFrame, likeness: Likeness, with_text: bool = False) -> DataFrame:
     """The ``size`` and ``registers`` of each text's set, with either the text or a 128-bit ``digest`` of the set."""
 

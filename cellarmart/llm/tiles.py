@@ -6,31 +6,46 @@ group; the other rows only with the probes. A tile reports its links as a forest
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarmart.llm.runtime import equip
-from cellarmart.operators.joins import skew_join
+from cellarmart.operators.joins import shuffle_width, skew_join
 from cellarmart.workspace import materialize
 
+# No group is cut finer than this share of a full block.
+SMALLEST_BLOCK = 1 / 32
 
-def deal_into_blocks(
-    rows: DataFrame, group: Sequence[str], member: str, share: Column, is_probe: Column
-) -> DataFrame:
-    """Give each row a ``block`` by the hash of ``member``. A row fills ``share`` of a block.
+
+def block_count(spark: SparkSession, load: Column) -> Column:
+    """Into how many blocks to cut rows that would fill ``load`` of them.
+
+    Each row is sent once per block, so blocks should be large. They start small, to give every task a tile, and from
+    there grow with their group until they are full.
+    """
+    tile_each = math.isqrt(2 * shuffle_width(spark))
+    return F.greatest(F.ceil(load), F.least(F.ceil(load / SMALLEST_BLOCK), F.lit(tile_each)))
+
+
+def deal_into_blocks(rows: DataFrame, group: Sequence[str], member: str, share: Column, is_probe: Column) -> DataFrame:
+    """Give each row a ``block`` by the hash of ``member``. A row takes ``share`` of a full block.
 
     Of a group's ``blocks``, the first ``probe_blocks`` hold its probes. Groups without a probe are left out.
     """
 
     def blocks_for(chosen: Column) -> Column:
-        return F.least(F.ceil(F.sum(F.when(chosen, share).otherwise(0))), F.count_if(chosen)).cast("int")
+        blocks = block_count(rows.sparkSession, F.sum(F.when(chosen, share).otherwise(0)))
+        return F.least(blocks, F.count_if(chosen)).cast("int")
 
     extents = rows.groupBy(*group).agg(
-        blocks_for(is_probe).alias("probe_blocks"), (blocks_for(is_probe) + blocks_for(~is_probe)).alias("blocks")
+        F.count_if(is_probe).alias("probes"),
+        blocks_for(is_probe).alias("probe_blocks"),
+        (blocks_for(is_probe) + blocks_for(~is_probe)).alias("blocks"),
     )
     probe_blocks, anywhere = F.col("probe_blocks"), F.xxhash64(member)
     block = F.when(is_probe, F.pmod(anywhere, probe_blocks)).otherwise(
@@ -49,6 +64,7 @@ def compare_in_tiles(
     equip(dealt.sparkSession)
     partners = F.when(F.col("block") < F.col("probe_blocks"), F.col("blocks")).otherwise(F.col("probe_blocks"))
     placed = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    placed = placed.where((F.col("probes") > 1) | (F.col("partner") != F.col("block")))
     corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
 
     def compare_tile(key, tile):
@@ -59,7 +75,7 @@ def compare_in_tiles(
         lonely = low != high and probes == len(tile)
         return pa.table(compare(tile.take(np.argsort(blocks, kind="stable")), 0 if lonely else probes))
 
-    tiles = placed.withColumns(corners).drop("partner", "probe_blocks", "blocks")
+    tiles = placed.withColumns(corners).drop("partner", "probes", "probe_blocks", "blocks")
     return tiles.groupBy(*group, *corners).applyInArrow(compare_tile, schema)
 
 

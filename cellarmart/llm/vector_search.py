@@ -8,9 +8,9 @@ that of de Vries et al., "Efficient k-NN Search on Vertically Decomposed Data" (
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cellarmart.llm.arrays import matrix
 from cellarmart.llm.runtime import equip
+from cellarmart.llm.tiles import block_count
 from cellarmart.llm.vectors import is_finite, weight
 from cellarmart.operators.ranking import top_k
 
@@ -30,20 +31,19 @@ _NO_SCORE = -(2**62)
 _DIMENSION_BLOCKS = 8
 # A matrix product over all pairs beats gathering the survivors until they are fewer than this share.
 _COMPACT_BELOW = 1 / 16
-_PAIRS_PER_STRIP = 1 << 18
+_QUERIES_PER_STRIP, _PAIRS_PER_STRIP = 256, 1 << 17
 
 
 @dataclass(frozen=True)
 class Search:
     """Find ``k`` candidates per query, after turning each component x into the whole number floor(``scale`` * x).
 
-    A block holds about so many components of queries and of candidates.
+    A full block of queries or of candidates holds ``block_values`` components.
     """
 
     k: int = 10
     scale: float = 1024
-    query_block_values: int = 1 << 18
-    candidate_block_values: int = 1 << 20
+    block_values: int = 1 << 21
 
     def __post_init__(self):
         if self.k < 1:
@@ -61,10 +61,12 @@ def highest_inner_products(
     a key share one ranking. Other columns are ignored, and an empty side gives no rows.
     """
     equip(candidates.sparkSession)
-    queries, candidates = _usable(queries, key, vector).distinct(), _usable(candidates, key, vector)
-    rows = _block_count(queries, search.query_block_values)
-    columns = _block_count(candidates, search.candidate_block_values)
-    queries = queries.withColumns({"row": _one_of(rows), "column": _each_of(columns)})
+    queries, candidates = _usable(queries, key, vector), _usable(candidates, key, vector)
+    rows, columns = _block_count(queries, search), _block_count(candidates, search)
+    # All repeats of a row land in one block, and no more than k of them can take a rank.
+    repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(search.k))))
+    candidates = candidates.groupBy("id", "vector").count().withColumn("count", repeats).drop("count")
+    queries = queries.distinct().withColumns({"row": _one_of(rows), "column": _each_of(columns)})
     candidates = candidates.withColumns({"row": _each_of(rows), "column": _one_of(columns)})
     tiles = queries.groupBy("row", "column").cogroup(candidates.groupBy("row", "column"))
     schema = "query_id long, id long, score long"
@@ -78,9 +80,9 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
 
 
-def _block_count(rows: DataFrame, block_values: int) -> int:
-    (values,) = rows.agg(F.sum(weight(F.size("vector")))).first()
-    return math.ceil((values or 1) / block_values)
+def _block_count(rows: DataFrame, search: Search) -> int:
+    load = F.zeroifnull(F.sum(weight(F.size("vector")))) / search.block_values
+    return max(rows.agg(block_count(rows.sparkSession, load)).first()[0], 1)
 
 
 def _one_of(blocks: int) -> Column:
@@ -109,49 +111,49 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, search: Search) -> pa.
     for query_ids, asking in _by_length(queries, search.scale):
         for ids, vectors in offered:
             shared = min(asking.shape[1], vectors.shape[1])
-            rows, columns, scores = _best_pairs(query_ids, asking[:, :shared], ids, vectors[:, :shared], search.k)
-            found.append(np.stack([query_ids[rows], ids[columns], scores]))
+            # Doubles multiply much faster than integers, and are exact while all sums stay below 2**53.
+            is_modest = max(np.square(side).sum(axis=1).max() for side in (asking, vectors)) < 2.0**51
+            in_columns = partial(_Columns, dtype=np.float64 if is_modest else np.int64)
+            columns = in_columns(ids, vectors[:, :shared])
+            for first in range(0, len(asking), _QUERIES_PER_STRIP):
+                some = slice(first, first + _QUERIES_PER_STRIP)
+                found.append(_best_pairs(in_columns(query_ids[some], asking[some, :shared]), columns, search.k))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
 
 
-class Columns:
+class _Columns:
     """Whole-number vectors in vertical layout: ``blocks[b]`` has one row per dimension of the block b.
 
     ``remaining[b]`` is a little more than each vector's norm over the dimensions after that block.
     """
 
-    def __init__(self, vectors: np.ndarray, dtype: type):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, dtype: type):
         parts = np.array_split(vectors.T, _DIMENSION_BLOCKS)
+        self.ids = ids
         self.blocks = [np.ascontiguousarray(part, dtype) for part in parts]
         masses = np.array([np.square(part).sum(axis=0) for part in parts[1:]] + [np.zeros(len(vectors))])
         self.remaining = np.sqrt(np.cumsum(masses[::-1], axis=0)[::-1]) * (1 + 1e-9)
 
 
-def _best_pairs(
-    query_ids: np.ndarray, asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, candidate and score of each query's best pairs.
+def _best_pairs(queries: _Columns, candidates: _Columns, k: int) -> np.ndarray:
+    """The two ids and the score of each query's best pairs.
 
     Candidates come in strips that double in width, so the scores to beat rise early. They also come in the order of
     their ids, so a later one has to score strictly higher.
     """
-    # Doubles multiply much faster than integers, and are exact while all sums stay below 2**53.
-    is_modest = max(np.square(side).sum(axis=1).max() for side in (asking, vectors)) < 2.0**51
-    queries, candidates = (Columns(side, np.float64 if is_modest else np.int64) for side in (asking, vectors))
-    best, to_beat = np.empty((3, 0), np.int64), np.full(len(asking), _NO_SCORE)
-    start = 0
-    while start < len(ids):
-        strip = slice(start, start + max(k, min(start, _PAIRS_PER_STRIP // len(asking))))
-        better = scores_above(queries, candidates, strip, to_beat)
-        best = np.concatenate([best, better[:, query_ids[better[0]] != ids[better[1]]]], axis=1)
+    best, to_beat, start = np.empty((3, 0), np.int64), np.full(len(queries.ids), _NO_SCORE), 0
+    while start < len(candidates.ids):
+        strip = slice(start, start + max(k, min(start, _PAIRS_PER_STRIP // len(queries.ids))))
+        better = _scores_above(queries, candidates, strip, to_beat)
+        best = np.concatenate([best, better[:, queries.ids[better[0]] != candidates.ids[better[1]]]], axis=1)
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         places = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         to_beat[best[0, places == k - 1]] = best[2, places == k - 1]
         best, start = best[:, places < k], strip.stop
-    return tuple(best)
+    return np.stack([queries.ids[best[0]], candidates.ids[best[1]], best[2]])
 
 
-def scores_above(queries: Columns, candidates: Columns, strip: slice, to_beat: np.ndarray) -> np.ndarray:
+def _scores_above(queries: _Columns, candidates: _Columns, strip: slice, to_beat: np.ndarray) -> np.ndarray:
     """The query, candidate and score of all pairs in a strip of candidates that score above the query's ``to_beat``."""
     scores, steps = 0, iter(range(_DIMENSION_BLOCKS))
     for block in steps:

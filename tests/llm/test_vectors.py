@@ -91,7 +91,7 @@ def test_the_search_query_returns_what_its_statement_does(spark, medium_dir):
 def test_searches_in_many_blocks_are_exact_with_ties_and_huge_scores(spark, spread):
     vectors = spread * np.random.default_rng(0).normal(size=(1500, 20)) * 0.9 ** np.arange(20)
     rows = list(enumerate([*vectors.tolist(), *[vectors[0].tolist()] * 500]))
-    search = Search(query_block_values=64 * 8, candidate_block_values=64 * 700)
+    search = Search(block_values=64 * 500)
     found = highest_inner_products(frame(spark, VECTORS, rows[::80]), frame(spark, VECTORS, rows), search)
     assert_rows(found, brute_force_search(rows[::80], rows, 10))
 
