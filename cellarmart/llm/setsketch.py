@@ -48,22 +48,21 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def sketch(sets: list[np.ndarray], registers: int) -> np.ndarray:
-    """One row of registers per set of hashes. Those of the empty set are zero."""
+    """One row of registers per set of hashes. Those of the empty set are zero.
+
+    Sketches merge by their maxima, so that of a large set is made from those of its pieces.
+    """
     multipliers = (mix(np.arange(1, registers + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1)[:, None]
-    minima = np.full((len(sets), registers), np.iinfo(np.uint32).max, np.uint32)
-    for least, members in zip(minima, sets):
-        low_bits = members.astype(np.uint32)
-        for start in range(0, len(members), _STRIDE):
-            np.minimum(least, (multipliers * low_bits[start : start + _STRIDE]).min(axis=1), out=least)
+    pieces = [(row, start) for row, members in enumerate(sets) for start in range(0, len(members), _STRIDE)]
+    minima = np.empty((len(pieces), registers), np.uint32)
+    for least, (row, start) in zip(minima, pieces):
+        (multipliers * sets[row][start : start + _STRIDE].astype(np.uint32)).min(axis=1, out=least)
     exponential = -np.log1p(-(minima + 0.5) / 2**32) / RATE
-    values = np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP_REGISTER).astype(REGISTER)
-    values[[len(members) == 0 for members in sets]] = 0
-    return values
-
-
-def merge(sketches: np.ndarray) -> np.ndarray:
-    """The sketch of the union of the sets."""
-    return sketches.max(axis=0)
+    of_pieces = np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP_REGISTER).astype(REGISTER)
+    merged = np.zeros((len(sets), registers), REGISTER)
+    for of_piece, (row, _) in zip(of_pieces, pieces):
+        np.maximum(merged[row], of_piece, out=merged[row])
+    return merged
 
 
 class JointEstimate:

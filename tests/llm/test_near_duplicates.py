@@ -122,7 +122,7 @@ def test_a_large_group_of_edited_copies_needs_few_probes(spark, monkeypatch):
 def test_sketches_merge_to_the_sketch_of_the_union():
     one, other = np.random.default_rng(0).integers(0, 2**64, (2, 3000), np.uint64)
     parts = setsketch.sketch([one, other, one[:0]], 128)
-    assert (setsketch.merge(parts) == setsketch.sketch([np.union1d(one, other)], 128)).all()
+    assert (parts.max(axis=0) == setsketch.sketch([np.union1d(one, other)], 128)).all()
 
 
 @pytest.mark.parametrize(("shared", "own", "other"), [(300, 50, 50), (300, 100, 0), (30, 3, 7), (100, 150, 150)])
