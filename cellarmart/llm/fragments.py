@@ -9,19 +9,21 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from cellarmart.llm.arrays import as_bytes, pack, unpack
+from cellarmart.llm.arrays import as_bytes, bounds_of, mix, pack, unpack
 
 # The pre-tokens of byte-level BPE: contractions, letters, digits, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN = np.dtype("<u4")
 
-# A worker remembers two generations of so many fragments, each of at most so many bytes.
-REMEMBERED_FRAGMENTS = 400_000
-REMEMBERED_LENGTH = 32
+# A worker remembers so many fragments. Each takes 64 bytes: the fragment and its ids, both followed by their length.
+REMEMBERED_FRAGMENTS = 1 << 20
+_KEY_BYTES, _VALUE_BYTES = 24, 40
 
 _LETTER, _MARK, _SPACE, _BREAK = 1, 2, 4, 8
 _CLASSES = np.zeros(256, np.uint8)
@@ -54,8 +56,7 @@ class FragmentEncoder:
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], may_cut: bool):
         self._encode, self._may_cut = encode, may_cut
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._memory = np.zeros((REMEMBERED_FRAGMENTS, _KEY_BYTES + _VALUE_BYTES), np.uint8)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds among them. A null text has no ids."""
@@ -66,17 +67,37 @@ class FragmentEncoder:
             _add_safe_cuts(cuts, content)
         bounds = np.flatnonzero(cuts)
         fragments = pack(content, bounds).dictionary_encode()
-        encoded = pa.array(self._ids_of(as_bytes(fragments.dictionary)), pa.large_binary())
-        ids, id_bounds = unpack(encoded.take(fragments.indices), TOKEN)
+        ids, id_bounds = unpack(self._ids_of(fragments.dictionary).take(fragments.indices), TOKEN)
         return ids, id_bounds[np.searchsorted(bounds, text_bounds)]
 
-    def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
-        if len(self._recent) > REMEMBERED_FRAGMENTS:
-            self._older, self._recent = self._recent, {}
-        ids = list(map(self._recent.get, fragments))
-        missed = {fragment: self._older.get(fragment) for fragment, known in zip(fragments, ids) if known is None}
-        unknown = [fragment for fragment, known in missed.items() if known is None]
-        missed.update(zip(unknown, self._encode(unknown), strict=True))
-        self._recent.update(entry for entry in missed.items() if len(entry[0]) <= REMEMBERED_LENGTH)
-        found = iter(missed.values())
-        return [next(found) if known is None else known for known in ids]
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """Look each fragment up in the one slot that it hashes to. Those that are not there take the slot over."""
+        keys, is_short = _padded(fragments, _KEY_BYTES)
+        slots = reduce(lambda hashes, word: mix(hashes ^ word), keys.view(np.uint64).T, 0) % len(self._memory)
+        found = self._memory[slots]
+        is_known = is_short & (found[:, :_KEY_BYTES] == keys).all(axis=1)
+        missed = np.flatnonzero(~is_known)
+        computed = pa.array(list(self._encode(as_bytes(fragments.take(missed)))), pa.binary())
+
+        values, has_few_ids = _padded(computed, _VALUE_BYTES)
+        fitting = np.flatnonzero(is_short[missed] & has_few_ids)
+        taken, first = np.unique(slots[missed[fitting]], return_index=True)
+        self._memory[taken] = np.hstack([keys[missed], values])[fitting[first]]
+
+        known = _unpadded(found[is_known, _KEY_BYTES:])
+        places = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return pa.concat_arrays([known, computed]).take(places)
+
+
+def _padded(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each string as a row of bytes whose last is its length, and whether it fits. The row is blank if not."""
+    fits = pc.binary_length(strings).to_numpy() < width
+    lengths = pc.binary_length(strings).to_numpy() * fits
+    rows = np.zeros((len(strings), width), np.uint8)
+    rows[np.arange(width) < lengths[:, None]] = unpack(strings.filter(fits))[0]
+    rows[:, -1] = lengths
+    return rows, fits
+
+
+def _unpadded(rows: np.ndarray) -> pa.Array:
+    return pack(rows[np.arange(rows.shape[1]) < rows[:, -1:]], bounds_of(rows[:, -1]))
