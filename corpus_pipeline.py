@@ -2,21 +2,25 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is
 written as Parquet to the shared folder and read again, so a lost executor never costs an earlier stage.
+Only the last result stays there.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarmart.llm.fragments import tokenizer_file
 from cellarmart.llm.language import fit_language_model, keep_languages
 from cellarmart.llm.near_duplicates import drop_near_duplicates
-from cellarmart.llm.packing import pack_documents
+from cellarmart.llm.packing import assemble_sequences, pack_documents
 from cellarmart.llm.personal_data import redact_personal_data
 from cellarmart.llm.quality import fit_quality_model, keep_good
 from cellarmart.llm.queries import PACKING_TOKENIZER, read_table
-from cellarmart.workspace import materialize
+from cellarmart.session import build_session
+from cellarmart.workspace import materialize, materialize_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +59,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+
+    def last_stage() -> DataFrame:
+        *earlier, last = (stage for _, stage in STAGES)
+        docs = read_table(spark, sf_dir, "documents")
+        for stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return materialize_only(spark, last_stage)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("data", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the padded sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -51,3 +52,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     frame(spark, COLUMNS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_unlabelled_text_with_bytes_that_are_no_utf8_goes_through(spark, tmp_path):
+    # The bytes are corrupted on purpose.
+    documents = frame(spark, COLUMNS, [{"doc_id": 1}]).withColumn("text", F.lit(b"caf\xe9").cast("string"))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    (piece,) = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    assert tokenizer.decode(np.frombuffer(piece.ids, "<u4")[:-1].tolist()) == "caf\N{REPLACEMENT CHARACTER}"
