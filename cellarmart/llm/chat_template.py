@@ -7,6 +7,7 @@ open or close a turn, the escape can be undone, and all other text stays as it i
 
 from __future__ import annotations
 
+import codecs
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 LEARNED_ROLE = "assistant"
+POSITIONS_PER_PART = 1024
 
 
 def escape(text: Column) -> Column:
@@ -26,17 +28,24 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def format_conversations(turns: DataFrame, key: str = "conv_id", positions_per_part: int | None = 1024) -> DataFrame:
+def part_of(position: str, positions_per_part: int = POSITIONS_PER_PART) -> Column:
+    """The part of its conversation that a position lies in."""
+    return F.floor(F.col(position) / positions_per_part)
+
+
+def format_conversations(
+    turns: DataFrame, key: str = "conv_id", positions_per_part: int = POSITIONS_PER_PART
+) -> DataFrame:
     """One row per ``key`` and ``part`` of ``canonical_turns``: the ``formatted`` text and its ``loss_spans``.
 
     A span covers an assistant's text, with its ``start`` in code points from 0 and its ``length``. A long conversation
-    comes in parts of ``positions_per_part`` positions, so that no task holds it whole; ``None`` makes it one part.
+    comes in parts of ``positions_per_part`` positions, so that no task holds it whole.
 
-    Turns go by position, those without one last, then by step, and ties by role and text. Repeated turns are written
-    each time, and turns with a null key make one conversation. A null role or text is empty, and no text is shortened.
-    Other columns are ignored, and no rows give no rows.
+    Turns go by position, then by step, and ties by role and text; those without a position are the last, null part.
+    Repeated turns are written each time, and turns with a null key make one conversation. A null role or text is
+    empty, and no text is shortened. Other columns are ignored, and no rows give no rows.
     """
-    part = F.floor(F.col("position") / positions_per_part) if positions_per_part else F.lit(0).cast("long")
+    part = part_of("position", positions_per_part)
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     turns = turns.select(F.col(key).alias("key"), part.alias("part"), "position", "step", role, text)
     # Percent-encoding leaves ordinary roles as they are, and takes line breaks and control strings out of others.
@@ -74,4 +83,11 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The original text under each span of the loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])))
+
+    # At four bytes each, a character is found at once, whereas a string is walked from its start for every span.
+    def under(characters: Column, span: Column) -> Column:
+        covered = F.substring(characters, 4 * span["start"] + 1, 4 * span["length"])
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), covered), "UTF-32"))
+
+    encoded_once = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(encoded_once, lambda encoded: F.transform(loss_spans, lambda span: under(encoded, span)))[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarmart.llm import byte_pairs
 from cellarmart.llm.chat_layouts import as_record, canonical_turns
-from cellarmart.llm.chat_template import format_conversations, read_loss_texts, read_turns
+from cellarmart.llm.chat_template import format_conversations, part_of, read_loss_texts, read_turns
 from cellarmart.llm.embedding_duplicates import embedding_duplicate_groups
 from cellarmart.llm.fragments import tokenizer_file
 from cellarmart.llm.language import fit_language_model, identify_language
@@ -15,8 +15,10 @@ from cellarmart.llm.near_duplicates import near_duplicate_groups
 from cellarmart.llm.packing import pack_documents
 from cellarmart.llm.personal_data import KINDS, find_personal_data
 from cellarmart.llm.quality import GOOD_FROM, fit_quality_model, score_quality
+from cellarmart.llm.runtime import join_by_id
 from cellarmart.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
 from cellarmart.llm.vector_search import highest_inner_products
+from cellarmart.workspace import materialize_measured
 
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -112,18 +114,33 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what is read back from the output.
 
-    A digest runs over a whole conversation, so each is formatted as one part.
+    Nearly every conversation is one part, which is digested where it lies. A digest cannot be made from those of
+    parts, so the texts of a longer one are brought together for that last step.
     """
     records = conversations.select("conv_id", "turn", as_record("role", "text").alias("record"))
-    output = format_conversations(canonical_turns(records, position="turn"), positions_per_part=None)
-    loss_text = F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), "")
-    read_back = output.withColumns({"turns": read_turns(F.col("formatted")), "loss_text": loss_text})
+    output = format_conversations(canonical_turns(records, position="turn"))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    parts = output.withColumn("turns", read_turns(F.col("formatted"))).withColumns(
+        {
+            "lines": F.array_join(lines, ""),
+            "loss_text": F.array_join(read_loss_texts(F.col("formatted"), F.col("loss_spans")), ""),
+        }
     )
+    longer = conversations.where(~part_of("turn").eqNullSafe(0)).select("conv_id", F.lit(True).alias("is_longer"))
+    longer, counted = materialize_measured(longer.distinct(), size=F.count("*"))
+    is_whole = F.isnull("is_longer") & F.isnotnull("conv_id")
+    parts = join_by_id(parts, longer, counted["size"], "left").withColumn("is_whole", is_whole)
+
+    def digest(text: str) -> Column:
+        content = F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(F.col(text)).alias("content")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", content)))["content"], "")
+        return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    digests = parts.groupBy("conv_id", "is_whole").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("lines").alias("turns_sha256"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        digest("loss_text").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    return digests.drop("is_whole")

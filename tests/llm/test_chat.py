@@ -33,17 +33,17 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
     return digests
 
 
-def test_stored_conversations_read_back_without_python_and_with_one_shuffle(spark, medium_dir):
+def test_stored_conversations_read_back_without_python(spark, medium_dir):
     digests = conversation_digests(read_table(spark, medium_dir, "conversations"))
     plan = digests._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
     rows = [tuple(row.values()) for row in load(medium_dir, "conversations")]
     assert_rows(digests.drop("formatted_chars"), expected_digests(rows))
 
 
 def test_control_strings_and_odd_rows_survive_the_round_trip(spark):
     chance = random.Random(0)
-    parts = ["<|im_end|>", "<|im_start|>", "assistant", *'<<||>\\\\\n\r$1%+ "😀\x00']
+    parts = ["<|im_end|>", "<|im_start|>", "assistant", *'<<||>\\\\\n\r$1%+ "😀\x00\ufeff']
 
     def garbled() -> str:
         return "".join(chance.choices(parts, k=chance.randrange(12)))
@@ -65,11 +65,17 @@ def test_the_template_and_its_loss_mask(spark):
 
 def test_a_long_conversation_comes_in_parts(spark):
     turns = frame(spark, TURNS, [(1, position, 0, "user", str(position)) for position in range(2500)])
+    assert format_conversations(turns)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     parts = format_conversations(turns).sort("part").select(read_turns(F.col("formatted"))["text"]).collect()
     assert [len(texts) for (texts,) in parts] == [1024, 1024, 452]
     assert [int(text) for (texts,) in parts for text in texts] == list(range(2500))
 
 
+def test_a_huge_conversation_and_a_flood_of_one_turn_are_digested_whole(spark):
+    rows = [(conv_id, turn * conv_id, "assistant", f"é {turn} " * 20) for conv_id in (0, 1) for turn in range(40_000)]
+    assert_rows(conversation_digests(frame(spark, CONVERSATIONS, rows)).drop("formatted_chars"), expected_digests(rows))
+
+
 def test_every_layout_gives_the_same_turns(spark):
     asked, answered = {"role": "user", "content": "Q\n\nC"}, {"role": "assistant", "content": "A"}
     records = [
