@@ -201,21 +201,24 @@ def _prefixes(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
 def _around_hosts(prefixes: DataFrame) -> DataFrame:
     """Gather the holders of each prefix shingle around its *host*, the component that most of them are in.
 
-    The host's own documents need no comparison with each other, so the other holders are the probes.
+    The host's own documents need no comparison with each other, so the other holders, its *guests*, are the probes.
+    Shingles with the same host and first guest make one group, in which a document is sent once for all of them.
     """
     parties = prefixes.groupBy("shingle", "component").agg(
         F.count("*").alias("holders"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
     hosts = parties.groupBy("shingle").agg(
-        F.max(F.struct("holders", "component"))["component"].alias("group"),
+        F.max(F.struct("holders", "component"))["component"].alias("host"),
         F.count("*").alias("parties"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("best_reach"),
     )
     contested = skew_join(prefixes, materialize(hosts.where(F.col("parties") > 1)), "shingle")
-    hopeful = contested.where((F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("best_reach")))
-    gathered = hopeful.select("group", "doc_id", "size", "component").distinct()
-    return gathered.withColumn("is_probe", F.col("component") != F.col("group"))
+    within_reach = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("best_reach"))
+    hopeful = materialize(contested.where(within_reach).withColumn("is_probe", F.col("component") != F.col("host")))
+    guests = hopeful.where("is_probe").groupBy("shingle", "host")
+    groups = materialize(guests.agg(F.xxhash64("host", F.min("component")).alias("group")).drop("host"))
+    return skew_join(hopeful, groups, "shingle").select("group", "doc_id", "size", "component", "is_probe").distinct()
 
 
 def _links(gathered: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:

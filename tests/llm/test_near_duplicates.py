@@ -32,12 +32,12 @@ def numbered(name: str, start: int, end: int) -> str:
     return " ".join(f"{name}{number}" for number in range(start, end))
 
 
-def edited_copies(name: str, copies: int, edits: range, chance: random.Random) -> list[str]:
+def edited_copies(name: str, copies: int, edits: range, chance: random.Random, choices: int = 10**6) -> list[str]:
     texts = []
     for _ in range(copies):
         words = numbered(name, 0, 120).split()
         for place in chance.sample(range(120), chance.choice(edits)):
-            words[place] = f"edit{chance.randrange(10**6)}"
+            words[place] = f"edit{chance.randrange(choices)}"
         texts.append(" ".join(words))
     return texts
 
@@ -54,6 +54,7 @@ def test_crowded_buckets_lose_no_link_when_cut_into_small_tiles(spark, as_if_lar
         # The originals are missing, so most links of these copies do not lead to a pivot.
         *edited_copies("a", 200, range(2, 7), chance),
         *edited_copies("b", 60, range(1, 5), chance),
+        *edited_copies("c", 100, range(3, 6), chance, choices=1),
         *(numbered("chain", start, start + 40) for start in range(0, 200, 4)),
         *(f"{numbered('footer', 0, 40)} {numbered(f'own{copy}_', 0, 2 + copy % 12)}" for copy in range(60)),
         *["one text over and over again"] * 150,
@@ -105,18 +106,19 @@ def test_no_rows(spark):
     assert drop_near_duplicates(frame(spark, DOCUMENTS, [])).collect() == []
 
 
-def test_a_large_group_of_edited_copies_needs_few_probes(spark, monkeypatch):
+@pytest.mark.parametrize("choices", [10**6, 20])
+def test_a_large_group_of_edited_copies_needs_few_probes(spark, monkeypatch, choices):
     probes, links = [], near_duplicates._links
 
     def counting(gathered, *rest):
-        probes.append(gathered.where("is_probe").count())
+        probes.extend(row["count"] for row in gathered.where("is_probe").groupBy("group").count().collect())
         return links(gathered, *rest)
 
     monkeypatch.setattr(near_duplicates, "_links", counting)
-    texts = [*edited_copies("a", 1500, range(1, 12), random.Random(2)), numbered("a", 0, 120)]
+    texts = [*edited_copies("a", 1500, range(1, 12), random.Random(2), choices), numbered("a", 0, 120)]
     groups = near_duplicate_groups(frame(spark, DOCUMENTS, enumerate(texts)))
     assert groups.where("kept").count() > 900
-    assert probes[-1] < 15
+    assert max(probes) < 15
 
 
 def test_sketches_merge_to_the_sketch_of_the_union():
