@@ -104,7 +104,7 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
         candidates = materialize(candidates.distinct())
 
     first = connected_components(_links(_around_pivots(seats), candidates, likeness), "doc_id", "component")
-    unsettled = _with_texts(_in_split_buckets(seats, first), candidates)
+    unsettled = join_by_id(candidates, _in_split_buckets(seats, first), counted["seats"])
     rest = _links(_around_hosts(_prefixes(unsettled, likeness)), candidates, likeness)
 
     components = connected_components(copies.union(first).union(rest), "doc_id", "component")
@@ -124,11 +124,6 @@ def _sketched(texts: DataFrame, likeness: Likeness, with_text: bool = False) ->
     return map_batches(texts, sketch_batch, schema)
 
 
-def _with_texts(facts: DataFrame, candidates: DataFrame) -> DataFrame:
-    facts, counted = materialize_measured(facts, size=F.count("*"))
-    return join_by_id(candidates, facts.select("doc_id", *facts.drop("doc_id").columns), counted["size"])
-
-
 def _without_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each distinct set under its lowest id, and a link to that id from every document with the same set."""
     same_set = sketches.groupBy("digest", "size", "registers")
@@ -224,8 +219,10 @@ def _around_hosts(prefixes: DataFrame) -> DataFrame:
 def _links(gathered: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that connect every probe's component with those of all like documents of its ``group``."""
     share = F.greatest(F.lit(1 / likeness.block_documents), F.col("size") / likeness.block_shingles)
-    dealt = deal_into_blocks(materialize(gathered), ["group"], "doc_id", share, F.col("is_probe"))
-    loaded = _with_texts(dealt.drop("is_probe", "size"), candidates)
+    gathered, counted = materialize_measured(gathered, size=F.count("*"))
+    dealt = deal_into_blocks(gathered, ["group"], "doc_id", share, F.col("is_probe"))
+    places = dealt.select("doc_id", *dealt.drop("doc_id", "is_probe", "size").columns)
+    loaded = join_by_id(candidates, places, counted["size"])
     return compare_in_tiles(loaded, ["group"], partial(_link_tile, likeness=likeness), "component long, lowest long")
 
 
