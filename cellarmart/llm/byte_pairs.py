@@ -127,3 +127,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded: s
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     return with_computed(rows, lambda lists: [shared.value.decode(lists)], f"`{decoded}` binary", ids)
+
+
+def round_trip(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as ``encode`` and then ``decode`` would, with one Python worker in place of two."""
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)]
+
+    return with_computed(rows, there_and_back, "ids array<int>, decoded binary", text_of(text))

@@ -69,8 +69,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and the digests of their ids and of the bytes that these decode to."""
     vocabulary = byte_pairs.Vocabulary.read(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
-    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_pairs.decode(encoded, vocabulary).select(
+    return byte_pairs.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
