@@ -19,7 +19,7 @@ from cellarmart.workspace import scratch_folder, unique_name
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A step works on arrays some thirty times as large as its batch of text, so batches are kept this small.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 # So many rows of a few numbers take about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
