@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers
 
 from cellarmart.llm.arrays import bounds_of, pack, unpack
 from cellarmart.llm.fragments import SPLIT_PATTERN, FragmentEncoder
@@ -28,6 +29,10 @@ from cellarmart.llm.runtime import text_of, with_computed
 # A vocabulary is sent to every executor. Published ones have a few hundred thousand tokens at most.
 MAX_RANK = 1 << 21
 
+# The tokenizer libraries have older Unicode tables than ``regex``, and take newer letters for mere marks.
+# Such characters are split as this one is, which will never be assigned.
+_HIDE_NEW_CHARACTERS = normalizers.Replace(Regex(r"\p{Cn}"), "\uffff")
+
 
 class Vocabulary:
     """Tokens with their ranks, which are also their ids, and the pattern whose matches are encoded one by one."""
@@ -66,8 +71,8 @@ class Vocabulary:
         return FragmentEncoder(self._encode_fragments, may_cut=self._pattern == SPLIT_PATTERN)
 
     def _encode_fragments(self, fragments: list[bytes]) -> Iterator[bytes]:
-        split = regex.compile(self._pattern).finditer
-        pre_tokens = [[match[0].encode() for match in split(fragment.decode())] for fragment in fragments]
+        pattern = regex.compile(self._pattern)
+        pre_tokens = [_pre_tokens(fragment.decode(), pattern) for fragment in fragments]
         distinct = list(dict.fromkeys(chain.from_iterable(pre_tokens)))
         ids = {
             pre_token: array("I", [rank] if rank >= 0 else self._merged(pre_token)).tobytes()
@@ -104,6 +109,11 @@ class Vocabulary:
         return ids
 
 
+def _pre_tokens(text: str, pattern: regex.Pattern) -> list[bytes]:
+    shown = text if text.isascii() else _HIDE_NEW_CHARACTERS.normalize_str(text)
+    return [text[match.start() : match.end()].encode() for match in pattern.finditer(shown)]
+
+
 @lru_cache(maxsize=4)
 def _parsed(rank_file: bytes, pattern: str) -> Vocabulary:
     lines = (line.split() for line in rank_file.splitlines() if line.strip())

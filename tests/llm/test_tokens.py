@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import random
+import sys
 import zlib
 from collections import defaultdict
 from hashlib import sha256
@@ -13,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
@@ -70,6 +72,15 @@ def test_forgetting_fragments_and_other_patterns_change_no_ids(pattern, monkeypa
     assert found == encoding.encode_ordinary_batch(texts.to_pylist())
 
 
+def test_every_assigned_character_splits_as_in_the_library(vocabulary):
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe joins a mark before it, whereas after a letter or a digit it begins a contraction.
+    texts = ["'s ".join(assigned[start : start + 500]) + "'s" for start in range(0, len(assigned), 500)]
+    expected = library_encoding().encode_ordinary_batch(texts)
+    found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [text[0] for text, own, ids in zip(texts, found, expected) if own != ids] == []
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     rows = frame(spark, "ids array<int>", zip([[0, 10**6], [-1], [0, None], None, [], [0]]))
     assert [row.decoded for row in byte_pairs.decode(rows, vocabulary).collect()] == [None] * 4 + [b"", b"!"]
