@@ -53,6 +53,28 @@ FROM split LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND start
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
 """
 
+EMBEDDING_DUPLICATES = """
+WITH RECURSIVE
+usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
+),
+links AS MATERIALIZED (
+    SELECT one.vec_id, other.vec_id AS other_id
+    FROM usable one JOIN usable other ON one.label = other.label AND one.vec_id <> other.vec_id
+    WHERE if(len(one.vector) = len(other.vector), list_cosine_similarity(one.vector, other.vector) >= 0.93, false)
+),
+reached AS (
+    SELECT vec_id, vec_id AS other_id FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other_id FROM reached JOIN links ON links.vec_id = reached.other_id
+)
+SELECT vec_id, coalesce(n_links, 0) AS n_links, component_id, vec_id = component_id AS kept
+FROM (SELECT vec_id, min(other_id) AS component_id FROM reached GROUP BY vec_id)
+LEFT JOIN (SELECT vec_id, count(*) AS n_links FROM links GROUP BY vec_id) USING (vec_id)
+"""
+
 NEAREST_VECTORS = """
 WITH whole AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
