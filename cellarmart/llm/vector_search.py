@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from cellarmart.llm.tiles import block_count
 from cellarmart.llm.vectors import is_finite, weight
 from cellarmart.operators.ranking import top_k
 
-# Vectors whose squared norm stays below this have scores, and differences of scores, that fit 64 bits.
-MAX_SQUARED_NORM = 2.0**61
+# Doubles multiply fastest, and are exact below the first of these squared norms. Below the second, scores and their
+# differences fit 64 bits. Beyond it only Python's integers will do.
+_SQUARED_NORMS = (2.0**51, 2.0**61)
+_DOUBLES, _LONGS, _UNLIMITED = range(3)
 
 _NO_SCORE = -(2**62)
 _DIMENSION_BLOCKS = 8
@@ -56,9 +59,9 @@ def highest_inner_products(
     """Each query's best candidates, or all if they are few: ``query_id``, ``rank`` from 1, ``key`` and ``score``.
 
     Ties go to the lower key, and a query never finds its own key. Rows take no part if their key is null, or if their
-    vector is null, has a null or non-finite component or reaches ``MAX_SQUARED_NORM``. A shorter vector counts as
-    filled up with zeros. Repeated candidates each take a rank; repeated queries count once, and queries that share
-    a key share one ranking. Other columns are ignored, and an empty side gives no rows.
+    vector is null or has a null or non-finite component. A shorter vector counts as filled up with zeros, and a score
+    beyond 64 bits as the nearest that fits. Repeated candidates each take a rank; repeated queries count once, and
+    queries that share a key share one ranking. Other columns are ignored, and an empty side gives no rows.
     """
     equip(candidates.sparkSession)
     queries, candidates = _usable(queries, key, vector), _usable(candidates, key, vector)
@@ -93,34 +96,50 @@ def _each_of(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _by_length(block: pa.Table, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ascending ids and whole-number vectors of a block, once for each length that its vectors have."""
+def _by_kind(block: pa.Table, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The ascending ids and whole-number vectors of a block, once for each length and arithmetic that they need."""
     block = block.sort_by("id")
     lengths = pc.list_value_length(block["vector"]).to_numpy()
     for length in np.unique(lengths):
         alike = block.filter(lengths == length)
         with np.errstate(over="ignore"):
-            vectors = np.floor(scale * matrix(alike["vector"]).astype(np.float64))
-            fits = np.square(vectors).sum(axis=1) < MAX_SQUARED_NORM
-        if fits.any():
-            yield alike["id"].to_numpy()[fits], vectors[fits]
+            vectors = np.nan_to_num(np.floor(scale * matrix(alike["vector"]).astype(np.float64)))
+            needs = np.digitize(np.square(vectors).sum(axis=1), _SQUARED_NORMS)
+        for arithmetic in np.unique(needs):
+            yield alike["id"].to_numpy()[needs == arithmetic], vectors[needs == arithmetic], arithmetic
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, search: Search) -> pa.Table:
-    found, offered = [np.empty((3, 0), np.int64)], list(_by_length(candidates, search.scale))
-    for query_ids, asking in _by_length(queries, search.scale):
-        for ids, vectors in offered:
-            shared = min(asking.shape[1], vectors.shape[1])
-            # Doubles multiply much faster than integers, and are exact while all sums stay below 2**53.
-            is_modest = max(np.square(side).sum(axis=1).max() for side in (asking, vectors)) < 2.0**51
-            in_columns = partial(_Columns, dtype=np.float64 if is_modest else np.int64)
-            columns = in_columns(ids, vectors[:, :shared])
-            for first in range(0, len(asking), _QUERIES_PER_STRIP):
-                some = slice(first, first + _QUERIES_PER_STRIP)
-                found.append(_best_pairs(in_columns(query_ids[some], asking[some, :shared]), columns, search.k))
+    found = [np.empty((3, 0), np.int64)]
+    kinds = product(_by_kind(queries, search.scale), _by_kind(candidates, search.scale))
+    for (query_ids, asking, query_needs), (ids, vectors, needs) in kinds:
+        shared, arithmetic = min(asking.shape[1], vectors.shape[1]), max(query_needs, needs)
+        asking, vectors = asking[:, :shared], vectors[:, :shared]
+        if arithmetic == _UNLIMITED:
+            found.extend(_best_huge_pairs(query_ids, asking, ids, vectors, search.k))
+            continue
+        in_columns = partial(_Columns, dtype=np.float64 if arithmetic == _DOUBLES else np.int64)
+        columns = in_columns(ids, vectors)
+        for first in range(0, len(asking), _QUERIES_PER_STRIP):
+            some = slice(first, first + _QUERIES_PER_STRIP)
+            found.append(_best_pairs(in_columns(query_ids[some], asking[some]), columns, search.k))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
 
 
+def _best_huge_pairs(
+    query_ids: np.ndarray, asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[np.ndarray]:
+    """Each query's best pairs from full products, where sums and bounds could overflow."""
+    as_integers, limits = np.frompyfunc(int, 1, 1), np.iinfo(np.int64)
+    vectors = as_integers(vectors)
+    for query_id, query in zip(query_ids, asking):
+        scores = np.clip(vectors @ as_integers(query), limits.min, limits.max).astype(np.int64)
+        # Unlike the negative, the complement reverses the order without overflowing.
+        ranked = np.argsort(~scores, kind="stable")
+        best = ranked[ids[ranked] != query_id][:k]
+        yield np.stack([np.full(len(best), query_id), ids[best], scores[best]])
+
+
 class _Columns:
     """Whole-number vectors in vertical layout: ``blocks[b]`` has one row per dimension of the block b.
 

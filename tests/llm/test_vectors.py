@@ -26,20 +26,21 @@ def brute_force_groups(rows: list[tuple]) -> list[tuple]:
 
 
 def brute_force_search(asking: list[tuple], offered: list[tuple], k: int) -> list[tuple]:
+    def score(query: list[float], vector: list[float]) -> int:
+        exact = sum(math.floor(1024 * x) * math.floor(1024 * y) for x, y in zip(query, vector))
+        return min(max(exact, -(2**63)), 2**63 - 1)
+
     found = []
     for query_id, query in asking:
-        losses = [
-            (-sum(math.floor(1024 * x) * math.floor(1024 * y) for x, y in zip(query, vector)), vec_id)
-            for vec_id, vector in offered
-            if vec_id != query_id
-        ]
+        losses = [(-score(query, vector), vec_id) for vec_id, vector in offered if vec_id != query_id]
         found += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(sorted(losses)[:k], 1)]
     return found
 
 
-def test_the_duplicates_query_equals_brute_force(spark, medium_dir):
-    rows = [tuple(row.values()) for row in load(medium_dir, "embeddings")]
-    assert_rows(queries.embedding_duplicates(spark, medium_dir), brute_force_groups(rows))
+def test_the_duplicates_query_equals_brute_force_and_its_statement(spark, medium_dir):
+    groups = queries.embedding_duplicates(spark, medium_dir)
+    assert_rows(groups, brute_force_groups([tuple(row.values()) for row in load(medium_dir, "embeddings")]))
+    assert_rows(groups, sql_rows(statements.EMBEDDING_DUPLICATES, medium_dir, "embeddings"))
 
 
 @pytest.mark.parametrize("block_rows", [40, 4000])
@@ -96,9 +97,23 @@ def test_searches_in_many_blocks_are_exact_with_ties_and_huge_scores(spark, spre
     assert_rows(found, brute_force_search(rows[::80], rows, 10))
 
 
+def test_vectors_of_every_magnitude_take_part_in_one_search(spark):
+    chance = np.random.default_rng(0)
+    magnitudes = chance.choice([1, 1e5, 1e9, 1e30], (600, 1), p=[0.95, 0.02, 0.02, 0.01])
+    rows = list(enumerate((magnitudes * chance.normal(size=(600, 12))).tolist()))
+    vectors = frame(spark, VECTORS, rows)
+    found = highest_inner_products(vectors, vectors, Search(k=20, block_values=64 * 200))
+    assert_rows(found, brute_force_search(rows, rows, 20))
+
+
+def test_huge_terms_that_cancel_leave_the_exact_rest(spark):
+    vectors = frame(spark, VECTORS, [(1, [1e30, 1.0, 1e30]), (2, [1e30, 3.0, -1e30])])
+    assert_rows(highest_inner_products(vectors, vectors), [(1, 1, 2, 3 << 20), (2, 1, 1, 3 << 20)])
+
+
 def test_odd_vectors_in_a_search(spark):
-    usable = [(1, [1.0, -0.0001]), (2, [0.0, 0.0]), (3, [-1.0]), (4, []), (5, [0.5] * 50_000)]
-    odd = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [math.inf]), (10, [1e300]), (None, [1.0, 1.0])]
+    usable = [(1, [1.0, -0.0001]), (2, [0.0, 0.0]), (3, [-1.0]), (4, []), (5, [0.5] * 50_000), (10, [1e300])]
+    odd = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [math.inf]), (None, [1.0, 1.0])]
     rows = frame(spark, VECTORS, [*usable, usable[0], *odd]).selectExpr("*", "1 AS score", "2 AS row", "3 AS id")
     assert_rows(highest_inner_products(rows, rows), brute_force_search(usable, [*usable, usable[0]], 10))
     assert highest_inner_products(rows.limit(0), rows).collect() == []
