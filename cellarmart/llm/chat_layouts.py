@@ -1,4 +1,4 @@
-"""Turn JSON records of many prompt, instruction and message layouts into canonical turns.
+"""Turn JSON or typed records of many prompt, instruction and message layouts into canonical turns.
 
 A layout is a declaration of where a record keeps its turns. A record's *fingerprint* is the hash of its nested field
 paths, and a table from fingerprints to layouts picks the mapping. Only built-in functions are used.
@@ -14,6 +14,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 # Other names that datasets give to the two speakers.
 ROLE_ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -130,8 +131,15 @@ LAYOUTS = (
 
 
 def as_record(*columns: Column | str, keep_nulls: bool = True) -> Column:
-    """Typed columns as a JSON record. Drop the nulls where one table holds the columns of several layouts."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": str(not keep_nulls).lower()})
+    """Typed columns as a variant record. Drop the nulls where one table holds the columns of several layouts.
+
+    Spark refuses a variant of over 128 MB, so such a record stops the job and is never lost.
+    """
+    record = F.to_variant_object(F.struct(*columns))
+    if keep_nulls:
+        return record
+    fields = record.cast("map<string, variant>")
+    return F.to_variant_object(F.map_filter(fields, lambda _, value: ~F.is_variant_null(value)))
 
 
 def canonical_turns(
@@ -143,9 +151,11 @@ def canonical_turns(
 ) -> DataFrame:
     """One row per turn: its ``key``, its record's ``position``, its ``step`` in the record, ``role`` and ``text``.
 
-    A null role or text is empty, and texts are never shortened. Fields that no layout reads are ignored, as are other
-    columns. A record that is null, is no JSON or fits no layout has no turns; ``layout_census`` counts those.
-    Repeated records give repeated turns, and no rows give no rows.
+    A record is a variant or JSON text. A null role or text is empty, and texts are never shortened. Fields that no
+    layout reads are ignored, as are other columns. Repeated records give repeated turns, and no rows give no rows.
+
+    A record has no turns if it is null or fits no layout, or if Spark cannot parse it: broken JSON, a repeated
+    key, or a string of over 20 million characters. ``layout_census`` counts those.
     """
 
     def turns_by(layout: Layout) -> Column:
@@ -174,7 +184,8 @@ def _with_layout(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     read = F.lit(sorted({path for layout in layouts for path in layout.paths()}))
     fingerprint = F.sha2(F.array_join(F.array_intersect("paths", read), "\n"), 256)
     table = F.from_json(F.lit(json.dumps(by_fingerprint)), "map<string, string>")
-    parsed = records.withColumn("value", F.try_parse_json("record"))
+    is_parsed = isinstance(records.schema["record"].dataType, VariantType)
+    parsed = records.withColumn("value", F.col("record") if is_parsed else F.try_parse_json("record"))
     described = parsed.withColumn("paths", F.sort_array(F.array_distinct(_paths(F.col("value"), F.lit(""), _DEPTH))))
     return described.withColumn("layout", F.try_element_at(table, fingerprint))
 

@@ -57,6 +57,12 @@ def test_control_strings_and_odd_rows_survive_the_round_trip(spark):
     assert conversation_digests(conversations.limit(0)).collect() == []
 
 
+def test_a_turn_longer_than_any_json_string_that_spark_parses_is_kept(spark):
+    turn = spark.range(1).selectExpr("id AS conv_id", "id AS turn", "'assistant' AS role")
+    digests = conversation_digests(turn.withColumn("text", F.expr("repeat('word ', int(4200000 + turn))")))
+    assert_rows(digests.drop("formatted_chars"), expected_digests([(0, 0, "assistant", "word " * 4_200_000)]))
+
+
 def test_the_template_and_its_loss_mask(spark):
     turns = frame(spark, TURNS, [(1, 1, 0, "assistant", "é<|im_end|>"), (1, 0, 0, "user", r"a\b")])
     formatted = "<|im_start|>user\na\\b<|im_end|>\n<|im_start|>assistant\né<\\|im_end|><|im_end|>\n"
