@@ -33,6 +33,10 @@ MISSING = -1
 _ENTRY_BYTES = 13
 
 
+class TooManyKeys(ValueError):
+    """The keys take more than ``MAX_TOTAL_BYTES``."""
+
+
 @dataclass(frozen=True)
 class DigestArray:
     """The names of the files. ``bits`` of each digest are used; fewer than 64 only serve to provoke collisions."""
@@ -49,7 +53,7 @@ class DigestArray:
         digested, measured = materialize_measured(digested, size=F.sum(F.octet_length("key") + _ENTRY_BYTES))
         size = measured["size"] or 1
         if size > MAX_TOTAL_BYTES:
-            raise ValueError(f"{size} bytes of keys are too many to copy to every machine")
+            raise TooManyKeys(f"{size} bytes of keys are too many to copy to every machine")
         shards = [None] * math.ceil(size / SHARD_BYTES)
         sharded = digested.withColumn("shard", F.pmod("digest", F.lit(len(shards))))
         files = sharded.groupBy("shard").applyInArrow(_file_of_shard, "shard long, content binary")

@@ -1,7 +1,8 @@
 """Allow or block pages by rules on host and path, without shuffling the pages.
 
 The rules lie in a sorted digest array. A URL probes it once per parent domain, and only under
-domains that have rules once more per length that a rule's path has.
+domains that have rules once more per length that a rule's path has. Rules that are too many to copy
+to every machine are joined instead, with the same verdicts.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarmart.llm.digest_array import MISSING, DigestArray
+from cellarmart.llm.digest_array import MISSING, DigestArray, TooManyKeys
 from cellarmart.llm.runtime import text_of, with_computed
-from cellarmart.workspace import materialize_measured
+from cellarmart.operators.joins import skew_join
+from cellarmart.operators.ranking import first_per
+from cellarmart.workspace import materialize, materialize_measured, unique_name
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -49,20 +52,48 @@ def judge_urls(rows: DataFrame, rules: DataFrame, url: str = "url", default: str
     rules, shape = materialize_measured(
         _checked(rules), path_lengths=F.collect_set(F.length("path")), longest_host=F.max(F.length("host"))
     )
+    path_lengths, longest_host = sorted(shape["path_lengths"]), shape["longest_host"] or 0
+    host, path = (F.regexp_extract(F.coalesce(text_of(url), F.lit("")), _URL, part) for part in (1, 2))
+    split = rows.withColumns({"host": _lower_ascii(host), "path": path})
+    try:
+        judged = _probed(split, rules, path_lengths, longest_host)
+    except TooManyKeys:
+        judged = _joined(split, rules, path_lengths, longest_host)
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def _probed(split: DataFrame, rules: DataFrame, path_lengths: Sequence[int], longest_host: int) -> DataFrame:
+    """Add the deciding ``rule`` and its ``verdict``, or nulls, from a digest array."""
     hosts = rules.select(F.col("host").alias("key"), F.lit(0).alias("value"))
     entries = hosts.union(rules.select(F.concat("host", "path"), "value"))
     index = DigestArray.build(entries.groupBy("key").agg(F.max("value").alias("value")))
-    path_lengths, longest_host = sorted(shape["path_lengths"]), shape["longest_host"] or 0
 
     def judge(url_hosts: pa.Array, url_paths: pa.Array) -> list[pa.Array]:
         deciding, values = _longest_rules(index, url_hosts, url_paths, path_lengths, longest_host)
-        return [deciding, pa.array(_VERDICTS).take(values).fill_null(default)]
+        return [deciding, pa.array(_VERDICTS).take(values)]
 
-    host, path = (F.regexp_extract(F.coalesce(text_of(url), F.lit("")), _URL, part) for part in (1, 2))
-    split = rows.withColumns({"host": _lower_ascii(host), "path": path})
     return with_computed(split, judge, "rule string, verdict string", "host", "path")
 
 
+def _joined(split: DataFrame, rules: DataFrame, path_lengths: Sequence[int], longest_host: int) -> DataFrame:
+    """As ``_probed``, by joins. URLs are first reduced to the distinct stretches of them that a rule can reach."""
+    host, path, outcome = map(unique_name, ("host", "path", "outcome"))
+    split = split.withColumns(
+        {host: F.right("host", F.lit(longest_host + 1)), path: F.left("path", F.lit(max(path_lengths)))}
+    )
+    labels = F.split(host, r"\.")
+    domains = F.transform(labels, lambda _, skipped: F.array_join(F.slice(labels, skipped + 1, F.size(labels)), "."))
+    beginnings = F.array_distinct(F.transform(F.lit(list(path_lengths)), lambda length: F.left(path, length)))
+    tried = materialize(split.select(host, path).distinct())
+    tried = tried.withColumn("host", F.explode(domains)).withColumn("path", F.explode(beginnings))
+    fitting = skew_join(tried, rules.groupBy("host", "path").agg(F.max("value").alias("value")), ["host", "path"])
+    rule, verdict = F.concat("host", "path"), F.get(F.lit(list(_VERDICTS)), F.col("value").cast("int"))
+    best = first_per(fitting, [host, path], [F.length(rule).desc(), F.length("host").desc()])
+    outcomes = best.select(host, path, F.struct(rule.alias("rule"), verdict.alias("verdict")).alias(outcome))
+    judged = skew_join(split, materialize(outcomes), [host, path], "left")
+    return judged.withColumns({name: F.col(outcome)[name] for name in ("rule", "verdict")}).drop(host, path, outcome)
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -27,11 +27,19 @@ def brute_force(url: str, rules: list[tuple]) -> tuple:
     return url, host, path, *max(fitting, default=(0, 0, None, "allow"))[2:]
 
 
+@pytest.fixture(params=["probed", "joined"])
+def either_way(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test twice, the second time as if the rules were too many to copy."""
+    if request.param == "joined":
+        monkeypatch.setattr(digest_array, "MAX_TOTAL_BYTES", 1)
+        request.getfixturevalue("as_if_large")
+
+
 def test_the_query_returns_what_its_statement_does(spark, medium_dir):
     assert_rows(queries.url_verdicts(spark, medium_dir), sql_rows(statements.URL_VERDICTS, medium_dir, "pages"))
 
 
-def test_odd_urls(spark):
+def test_odd_urls(spark, either_way):
     long_host, long_path = "a." * 100_000 + "example.com", "/de/" + "x" * 10**6
     expected = [
         ("HTTP://WWW.Example.NET/en/1?x#y", "www.example.net", "/en/1", "example.net/en/", "allow"),
@@ -52,7 +60,7 @@ def test_odd_urls(spark):
     assert_rows(judge_urls(pages, url_rules(spark, queries.URL_RULES)), expected)
 
 
-def test_many_overlapping_rules_in_several_files(spark, monkeypatch):
+def test_many_overlapping_rules_in_several_files(spark, monkeypatch, either_way):
     monkeypatch.setattr(digest_array, "SHARD_BYTES", 1000)
     chance = random.Random(0)
 
