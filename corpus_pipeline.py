@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is
 written as Parquet to the shared folder and read again, so a lost executor never costs an earlier stage.
 Only the last result stays there.
+
+Every stage reads whole texts of any length, and no rows give no rows. All but the last hand on the columns that
+they do not use as they are, whatever their names and whether null or not.
 """
 
 from __future__ import annotations
@@ -24,27 +27,44 @@ from cellarmart.workspace import materialize, materialize_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to these documents without labels, takes for junk."""
+    """Drop what a classifier, fitted to these documents without labels, takes for junk.
+
+    A text that is null or has no words goes. Equal texts and repeated rows all stay or all go.
+    """
     return keep_good(docs, fit_quality_model(docs))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are not clearly in one of the languages that the documents are labelled with."""
+    """Drop texts that are not clearly in one of the languages that the documents are labelled with.
+
+    A text that is null or has no letter goes. A row with a null ``lang`` teaches nothing but is judged like any other,
+    and without any label every text with a letter stays. Equal texts and repeated rows all stay or all go.
+    """
     return keep_languages(docs, fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    A text that is null or has no words is nobody's copy. Of rows that share an id at most one stays, and rows with
+    a null id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count the characters anew."""
+    """Replace personal data by marks, and count the characters anew.
+
+    Every row stays, repeated or not. A null or empty text stays as it is, with null or 0 as ``n_chars``.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces, with ids and checksum, in sequences of 1,024 tokens."""
+    """Tokenise the documents and place their pieces, with ids and checksum, in sequences of 1,024 tokens.
+
+    A null or empty text is the end id alone. Repeated rows and rows with a null id are packed like any other.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -11,7 +11,7 @@ from cellarmart.llm.fragments import tokenizer_file
 from cellarmart.llm.queries import PACKING_TOKENIZER, read_table
 from cellarmart.workspace import materialize
 from tests.llm.support import Writer
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -49,6 +49,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir):
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == texts
 
 
+def test_each_stage_has_its_own_answer_to_odd_rows(spark, side_by_side):
+    rows = [(1, None), (2, ""), (3, "Twice."), (3, "Twice."), (4, "Twice."), (None, "Twice.")]
+    docs = frame(spark, COLUMNS, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+    left = {
+        "quality": [3, 3, 4, None],
+        "language": [3, 3, 4, None],
+        "near_duplicates": [1, 2, 3, None],
+        "personal_data": [1, 2, 3, 3, 4, None],
+        "packing": [1, 2, 3, 3, 4, None],
+    }
+    stages = dict(corpus_pipeline.STAGES)
+
+    def check(name: str) -> None:
+        assert_rows(stages[name](spark, docs, "").select("doc_id"), list(zip(left[name])))
+
+    side_by_side(check, stages)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     frame(spark, COLUMNS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
