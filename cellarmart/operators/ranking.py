@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarmart.functions.constants import constant_array
 from cellarmart.operators.joins import ROWS_PER_SLICE, skew_join
-from cellarmart.workspace import materialize, materialize_if_large
+from cellarmart.workspace import materialize_if_large, materialize_measured
 
 Order = Sequence[Column | str]
 
+# Spark counts a partition's rows in the lower 33 bits of its increasing ids.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def top_k(rows: DataFrame, k: int, per: Sequence[str], order: Order, name: str = "position") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
@@ -33,16 +37,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     """Number all rows consecutively from ``start``. ``order`` must leave no ties.
 
     The rows are sorted into ranges, counted within each range and written down, which fixes the
-    ranges. Only the size of each range is collected, to tell where its numbers begin.
+    ranges. Only the size of each range but the last is collected, to tell where the next one's numbers begin.
     """
-    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    ranged = materialize(rows.orderBy(*order).withColumns(places))
-    extents = sorted(ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
-    shifts = [0] * (extents[-1]["_range"] + 1 if extents else 0)
-    for index, first_place, size in extents:
-        shifts[index] = start - first_place
-        start += size
-    return ranged.withColumn(name, F.col("_place") + F.get(constant_array(shifts, "long"), "_range")).drop(*places)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
+    ranged, measured = materialize_measured(rows.orderBy(*order).withColumns(places), last=F.max("_range"))
+    last = measured["last"] or 0
+    sizes = dict(ranged.where(F.col("_range") < last).groupBy("_range").count().collect()) if last else {}
+    starts = list(accumulate((sizes.get(index, 0) for index in range(last)), initial=start))
+    return ranged.withColumn(name, F.col("_place") + F.get(constant_array(starts, "long"), "_range")).drop(*places)
 
 
 def _with_group_start(numbered: DataFrame, per: Sequence[str], name: str) -> DataFrame:
