@@ -17,7 +17,7 @@ from cellarmart.operators.ranking import number_rows
 from cellarmart.plans.scores import mean_ratings
 from cellarmart.schemas import CLUSTERED_WINES, FIRST_KEY, MART, PICTURES, RATINGS, WINERIES, WINES
 from cellarmart.sources.tables import TableSource
-from cellarmart.workspace import materialize_if_large
+from cellarmart.workspace import is_small, materialize_if_large
 
 # The column by which the bridge refers to each other table.
 BRIDGE_KEYS = {"wines": "WineID", "wineries": "WineryID", "regions": "RegionID", "harmonize": "HarmonizeID"}
@@ -62,6 +62,8 @@ def pictured(keys: DataFrame, pictures: DataFrame) -> DataFrame:
 def bridge(wines: DataFrame, foods: DataFrame) -> DataFrame:
     """One row per wine, rated or not, and list item that the ``pairing_dimension`` holds."""
     keys = foods.select("Harmonize", "HarmonizeID")
+    # Spark underrates unnested lists and overrates a join, so left to itself it would broadcast the items.
+    keys = F.broadcast(keys) if is_small(keys) else keys
     return conform(skew_join(food_items(wines), keys, "Harmonize"), MART["joined"])
 
 

@@ -52,3 +52,8 @@ def test_nothing_is_crossed_funnelled_or_handed_to_python(spark, small_dir, name
 def test_first_appearances_are_found_without_sorting_and_from_one_parse(spark, small_dir):
     plan = plan_of(QUERIES["first_seen_distinct"](spark, small_dir))
     assert "Sort" not in plan and plan.count("RLIKE") == plan.count("regexp_extract_all") == 1
+
+
+def test_the_bridge_broadcasts_the_foods_and_not_the_unnested_wines(spark, small_dir):
+    plan = plan_of(mart.bridge_table(spark, small_dir))
+    assert re.search("Build(Left|Right)", plan)[0] == "BuildRight" and "hashpartitioning" not in plan
