@@ -12,9 +12,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarmart.operators.joins import skew_join
+from cellarmart.operators.joins import bounded_join
 from cellarmart.operators.probing import stretches
-from cellarmart.operators.ranking import number_within, top_k
+from cellarmart.operators.ranking import number_rows, number_within, top_k
 from cellarmart.workspace import materialize, materialize_if_large
 
 _SET = ("set", "size", "signature", "features")
@@ -30,21 +30,29 @@ def jaccard_neighbours(items: DataFrame, k: int, threshold: Fraction) -> DataFra
     # A shortlist serves all items with one set, so it has room for the item itself.
     offers = sets.select("set", F.explode("members").alias("other"), F.lit(1.0).alias("similarity"))
     lists = materialize(number_within(_prefixes(sets, threshold), ["feature"], [F.desc("reach"), "set"], "place"))
-    entries = lists.select("feature", "place", F.struct(*_SET, "reach", "members").alias("entry"))
+    entry = {name: f"entry_{name}" for name in (*_SET, "reach", "members")}
+    entries = lists.select("feature", "place", *entry).withColumnsRenamed(entry)
     probes = lists.where(F.size("members") <= k).select("feature", *_SET, "reach")
     for stretch in stretches(32, 16):
-        offers = offers.union(_similar(stretch.met_by(probes, entries, "feature"), threshold)).distinct()
-        ranked = materialize(top_k(offers, k + 1, ["set"], [F.desc("similarity"), "other"]))
-        onward = stretch.followed_by(probes, entries, "feature").where(F.col("entry.reach") >= F.col("size"))
+        offers = offers.union(_similar(stretch.met_by(probes, entries, "feature"), threshold))
+        ranked = materialize(_best_offers(offers, k + 1))
+        onward = stretch.followed_by(probes, entries, "feature").where(F.col("entry_reach") >= F.col("size"))
         served = ranked.where(F.col("position") == k + 1)
-        probes, offers = materialize(onward.drop("entry").join(served, "set", "left_anti")), ranked.drop("position")
+        probes = materialize(onward.drop(*entry.values()).join(served, "set", "left_anti"))
+        offers = ranked.drop("position")
         if probes.isEmpty():
             break
 
     shortlist = F.sort_array(F.collect_list(F.struct("position", "other", "similarity"))).alias("shortlist")
-    shortlists = ranked.groupBy("set").agg(shortlist).join(sets.select("set", "features"), "set")
+    shortlists = ranked.groupBy("set").agg(shortlist).join(sets.select("set", "features").hint("merge"), "set")
     others = F.slice(F.filter("shortlist", lambda offer: offer["other"] != F.col("item")), 1, k)
-    return skew_join(items, shortlists, "features").select("item", F.inline(others)).drop("position")
+    return bounded_join(items, shortlists, "features").select("item", F.inline(others)).drop("position")
+
+
+def _best_offers(offers: DataFrame, count: int) -> DataFrame:
+    """Each set's best different offers. Repeats share a rank, so Spark can cut the rest before the shuffle."""
+    position = F.dense_rank().over(Window.partitionBy("set").orderBy(F.desc("similarity"), "other"))
+    return offers.withColumn("position", position).where(F.col("position") <= count).distinct()
 
 
 def _signature() -> Column:
@@ -53,24 +61,30 @@ def _signature() -> Column:
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set under the features that can be the rarest it shares, with the largest size then within ``reach``."""
-    held = sets.select("set", F.explode("features").alias("feature"))
-    holders = materialize(held.groupBy("feature").count().where(F.col("count") > 1))
+    """Each set under the features that can be the rarest it shares, with the largest size then within ``reach``.
+
+    From here on a feature is a number, and those that only one set has are left to its ``size``.
+    """
+    held = sets.select("set", F.explode("features").alias("name"))
+    holders = number_rows(materialize(held.groupBy("name").count().where(F.col("count") > 1)), ["name"], "feature")
     commonest_first = Window.partitionBy("set").orderBy(F.desc("count"), "feature")
-    ranked = skew_join(held, holders, "feature").withColumn("overlap", F.row_number().over(commonest_first))
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = bounded_join(held, holders, "name").withColumns(
+        {"overlap": F.row_number().over(commonest_first), "features": F.collect_list("feature").over(whole_set)}
+    )
     overlap, (part, whole) = F.col("overlap").cast("long"), threshold.as_integer_ratio()
-    prefixes = ranked.join(sets, "set").where(overlap * whole >= F.col("size") * part)
+    prefixes = ranked.join(sets.drop("features").hint("merge"), "set").where(overlap * whole >= F.col("size") * part)
     reach = F.floor(overlap * (part + whole) / part) - F.col("size")
     return prefixes.select("feature", *_SET, "members", reach.alias("reach"))
 
 
 def _similar(met: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members of those entries that reach the threshold, with the exact similarity."""
+    """The members of those other sets that reach the threshold, with the exact similarity."""
     part, whole = threshold.as_integer_ratio()
-    sizes = F.col("size") + F.col("entry.size")
-    in_reach = (F.col("entry.size") <= F.col("reach")) & (F.col("size") <= F.col("entry.reach"))
-    differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("entry.signature")))
+    sizes = F.col("size") + F.col("entry_size")
+    in_reach = (F.col("entry_size") <= F.col("reach")) & (F.col("size") <= F.col("entry_reach"))
+    differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("entry_signature")))
     hopeful = met.where(in_reach & (differing * (whole + part) <= sizes * (whole - part)))
-    shared = F.size(F.array_intersect("features", "entry.features"))
-    similar = hopeful.where(shared * (whole + part) >= sizes * part)
-    return similar.select("set", F.explode("entry.members"), shared / (sizes - shared))
+    shared = F.size(F.array_intersect("features", "entry_features"))
+    similar = hopeful.where((F.col("set") != F.col("entry_set")) & (shared * (whole + part) >= sizes * part))
+    return similar.select("set", F.explode("entry_members"), shared / (sizes - shared))

@@ -7,16 +7,19 @@ pass, until its search can show that the rest has nothing to offer. So the passe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarmart.operators.joins import skew_join, spread
-from cellarmart.workspace import materialize_if_large
+from cellarmart.operators.joins import bounded_join, portioned_join, spread
+from cellarmart.workspace import is_small_unpacked, materialize_if_large
 
-# A probe meets so many entries under one join key.
+# A probe meets so many entries under one join key. Tiles of a longer stretch grow with the root of its length.
 TILE_SIDE = 256
+# Meeting tiles is so much more work for each row than a plain join.
+_TILE_WORK = 8
 
 
 class Stretch(NamedTuple):
@@ -26,17 +29,23 @@ class Stretch(NamedTuple):
     last: int
 
     def met_by(self, probes: DataFrame, entries: DataFrame, key: str) -> DataFrame:
-        """Each probe beside each of these entries of its list. A filter on the result acts within the join."""
-        tiles = F.sequence(F.lit(0).cast("long"), F.lit((self.last - self.first) // TILE_SIDE))
-        tiled = entries.where(F.col("place").between(self.first, self.last))
-        tiled = tiled.withColumn("tile", F.floor((F.col("place") - self.first) / TILE_SIDE)).drop("place")
-        asking = spread(probes).withColumn("tile", F.explode(tiles))
-        return skew_join(asking, materialize_if_large(tiled), [key, "tile"]).drop("tile")
+        """Each probe beside each of these entries of its list. A filter on the result acts within the join.
+
+        Probes are never broadcast: Spark would judge them by their files, and overlook the copy for each tile.
+        """
+        inside = materialize_if_large(entries.where(F.col("place").between(self.first, self.last)))
+        if is_small_unpacked(inside):
+            return spread(probes).join(F.broadcast(inside.drop("place")), key)
+        side = max(TILE_SIDE, isqrt(TILE_SIDE * (self.last - self.first + 1)))
+        tiled = inside.withColumn("tile", F.floor((F.col("place") - self.first) / side)).drop("place")
+        last_tile = tiled.select(F.max("tile")).first()[0] or 0
+        asking = probes.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_tile))))
+        return portioned_join(asking, tiled, [key, "tile"], keys_from=asking, growth=_TILE_WORK).drop("tile")
 
     def followed_by(self, probes: DataFrame, entries: DataFrame, key: str) -> DataFrame:
         """Each probe beside the entry after this stretch. Probes whose list has ended are left out."""
         following = entries.where(F.col("place") == self.last + 1).drop("place")
-        return skew_join(probes, materialize_if_large(following), key)
+        return bounded_join(probes, materialize_if_large(following), key)
 
 
 def stretches(first_length: int, growth: int) -> Iterator[Stretch]:

@@ -182,6 +182,12 @@ def test_jaccard_neighbours_cover_copies_short_sets_and_long_ones(spark, chance)
     assert Counter(row.item for row in found) == possible
 
 
+def test_copies_with_a_feature_of_their_own_find_each_other_once(spark):
+    sets = [[*"abcdef", "own"], [*"abcdef", "own"], [*"abcdef"]]
+    found = jaccard_neighbours(frame(spark, FEATURES, enumerate(sets)), 5, Fraction(3, 5))
+    assert_rows(found, [(*pair, 6 / 7 if 2 in pair else 1.0) for pair in permutations(range(3), 2)])
+
+
 def test_long_sets_right_at_the_threshold_all_find_each_other(spark):
     sets = [[f"{item // 2 if place < 12 else item}/{place}" for place in range(16)] for item in range(600)]
     found = jaccard_neighbours(frame(spark, FEATURES, enumerate(sets)), 5, Fraction(3, 5))
