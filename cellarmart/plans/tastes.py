@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.operators.constraints import filled
-from cellarmart.operators.joins import skew_join
+from cellarmart.operators.joins import bounded_join, has_hot_key, in_portions, skew_join
 from cellarmart.operators.ranking import first_free_places, first_per, number_within
 from cellarmart.plans.dashboard import Shelf
 from cellarmart.plans.pairings import with_pairings
@@ -16,15 +16,30 @@ from cellarmart.workspace import materialize
 
 
 def taste_profiles(wines: DataFrame, ratings: DataFrame, pictures: DataFrame) -> DataFrame:
-    """Each user's activity, and the country, type and food that most of the wines they like share."""
+    """Each user's activity, and the country, type and food that most of the wines they like share.
+
+    A user's votes are cast and counted in one task of bounded size. Only the few users with too many ratings
+    for that are tallied wherever their wines are, and added up afterwards.
+    """
     traits = with_pairings(wines, pictures).select("wineid", "country", "type", "pairings")
     rated = filled(ratings, "userid", "wineid", "rating")
-    tasted = skew_join(user_wines(rated), traits, "wineid", keys_from=rated)
+    hot = has_hot_key(rated, "userid")
+    usual = _profiles(in_portions(_ballots(rated if hot is None else rated.where(~hot), traits), "userid", growth=2))
+    return usual if hot is None else usual.union(_profiles(_ballots(rated.where(hot), traits)))
+
+
+def _ballots(rated: DataFrame, traits: DataFrame) -> DataFrame:
+    """One row per user and wine, with the values that it votes for as ``ballot``."""
+    tasted = bounded_join(user_wines(in_portions(rated, "userid", "wineid")), traits, "wineid", keys_from=rated)
     # Slot 0 counts every tasted wine. A liked wine also votes in the slots of the three facets.
     presence = F.array(F.lit(""))
     ballot = F.when(F.col("liked"), F.concat(presence, F.array("country", "type"), "pairings")).otherwise(presence)
+    return tasted.select("userid", "n", "total", ballot.alias("ballot"))
+
+
+def _profiles(ballots: DataFrame) -> DataFrame:
     tallies = (
-        filled(tasted.select("userid", "n", "total", F.posexplode(ballot).alias("slot", "value")), "value")
+        filled(ballots.select("userid", "n", "total", F.posexplode("ballot").alias("slot", "value")), "value")
         .groupBy("userid", F.least("slot", F.lit(len(FACETS))).alias("slot"), "value")
         .agg(F.count("*").alias("wines"), F.sum("n").alias("n"), F.sum("total").alias("total"))
     )

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from cellarmart.operators import joins
 from cellarmart.operators.probing import Stretch
+from cellarmart.queries.registry import QUERIES
 from cellarmart.workspace import is_small, materialize
+from tests.support import assert_as_stated
 from tests.test_plans import plan_of
 
 
@@ -27,3 +31,22 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory(spark):
     rows, entries = spark.range(10).toDF("place"), _wide_entries(spark)
     assert "Broadcast" not in plan_of(joins.bounded_join(rows, entries, "place"))
     assert "BuildRight" in plan_of(joins.bounded_join(rows, entries.where("place < 100"), "place"))
+
+
+def _assert_grouped_in_portions(spark, monkeypatch, name: str, folder: str) -> None:
+    """With ratings that fill ten portions, no grouping is left to the session's eight tasks."""
+    size = sum(file.stat().st_size for file in Path(folder, "ratings.parquet").glob("*.parquet"))
+    monkeypatch.setattr(joins, "PORTION_BYTES", size // 10, raising=False)
+    result = QUERIES[name](spark, folder)
+    assert "ENSURE_REQUIREMENTS" not in plan_of(result) and result.rdd.getNumPartitions() >= 10
+    assert_as_stated(result, name, folder)
+
+
+def test_more_ratings_are_profiled_in_more_tasks(spark, sample_dir, monkeypatch):
+    _assert_grouped_in_portions(spark, monkeypatch, "user_taste_profile", sample_dir)
+
+
+def test_users_too_active_for_one_task_get_the_same_profile(spark, sample_dir, as_if_large):
+    profiles = QUERIES["user_taste_profile"](spark, sample_dir)
+    assert "Union" in plan_of(profiles)
+    assert_as_stated(profiles, "user_taste_profile", sample_dir)
