@@ -10,23 +10,29 @@ So the highest affinities are found exactly, and no step pairs all users with al
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.models.styles import with_style
 from cellarmart.models.traits import traits_of
 from cellarmart.operators.constraints import filled
-from cellarmart.operators.joins import skew_join
-from cellarmart.operators.probing import stretches
+from cellarmart.operators.joins import bounded_join, in_portions, portions
+from cellarmart.operators.probing import Stretch, stretches
 from cellarmart.operators.ranking import number_within, top_k
 from cellarmart.plans.scores import user_wines
-from cellarmart.workspace import concurrently, materialize
+from cellarmart.workspace import concurrently, is_small_unpacked, materialize
 
 STYLES = 12
 # Wines that the catalogue lacks share this style.
 UNKNOWN_STYLE = 0
+# Down to this place, the rankings hold so few wines that those a user has tried fit in one row.
+SHORTLIST_DEPTH = 100
 
 _ALL_STYLES = range(UNKNOWN_STYLE, STYLES + 1)
+# About how many offers a user gets from the top of the rankings. It only sizes the tasks.
+_OFFERS_PER_USER = 32
 
 
 def _by_style(value: Column) -> Column:
@@ -36,7 +42,7 @@ def _by_style(value: Column) -> Column:
 
 def _tastes(tried: DataFrame, styles: DataFrame) -> DataFrame:
     """Each user's ``weights``: the share of every style in their history. A like counts double."""
-    styled = skew_join(tried, styles, "wineid", "left").fillna({"styleid": UNKNOWN_STYLE})
+    styled = bounded_join(tried, styles, "wineid", "left").fillna({"styleid": UNKNOWN_STYLE})
     vote = 1 + F.col("liked").cast("int")
     tallies = styled.groupBy("userid").agg(_by_style(vote).alias("votes"), F.sum(vote).alias("total"))
     return tallies.select("userid", F.transform("votes", lambda votes: votes / F.col("total")).alias("weights"))
@@ -48,36 +54,67 @@ def _appeals(tried: DataFrame, tastes: DataFrame) -> DataFrame:
     devotions = [F.rint(F.pow(F.col("weights")[style], 2) * 1e6) for style in _ALL_STYLES]
     holders = tastes.agg(*map(F.sum, devotions)).first()
     fans = (F.sum(devotion * F.col("liked").cast("int")) / (total or 1) for devotion, total in zip(devotions, holders))
-    return skew_join(tried, tastes, "userid").groupBy("wineid").agg(F.array(*fans).alias("appeals"))
+    return bounded_join(tried, tastes, "userid").groupBy("wineid").agg(F.array(*fans).alias("appeals"))
+
+
+def _probes(users: DataFrame) -> DataFrame:
+    return users.select("*", F.posexplode("weights").alias("styleid", "weight")).where(F.col("weight") > 0)
+
+
+def _offers(stretch: Stretch, searching: DataFrame, entries: DataFrame, tried: DataFrame) -> DataFrame:
+    """The untried wines among the ``entries`` of a stretch whose affinity is above a user's floor.
+
+    Every user meets the top of the rankings, so those offers are sifted in the task that makes them.
+    """
+    affinity = sum(F.col("weights")[style] * F.col("appeals")[style] for style in _ALL_STYLES).alias("affinity")
+    if stretch.last > SHORTLIST_DEPTH:
+        met = stretch.met_by(_probes(searching), entries, "styleid").where(affinity > F.col("floor"))
+        return met.select("userid", "wineid", affinity).join(tried, ["userid", "wineid"], "left_anti")
+    tasks = portions(searching, growth=_OFFERS_PER_USER)
+    known = tried.join(F.broadcast(entries.select("wineid")), "wineid", "left_semi").repartition(tasks, "userid")
+    known = known.groupBy("userid").agg(F.collect_set("wineid").alias("known"))
+    users = searching.repartition(tasks, "userid").join(known.hint("merge"), "userid", "left")
+    untried = F.isnull("known") | ~F.array_contains("known", F.col("wineid"))
+    met = stretch.met_by(_probes(users), entries, "styleid", laid_out=True)
+    return met.where((affinity > F.col("floor")) & untried).select("userid", "wineid", affinity)
 
 
 def highest_affinities(tastes: DataFrame, appeals: DataFrame, tried: DataFrame, count: int) -> DataFrame:
     """For each user's ``weights``, the untried wines whose ``appeals`` give the highest weighted sum."""
-    listed = appeals.select("*", F.posexplode("appeals").alias("styleid", "appeal"))
+
+    def best_of(offers: DataFrame) -> DataFrame:
+        return top_k(offers.drop("position").distinct(), count, ["userid"], [F.desc("affinity"), "wineid"])
+
+    listed = appeals.select("wineid", F.posexplode("appeals").alias("styleid", "appeal"))
     rankings = materialize(number_within(listed, ["styleid"], [F.desc("appeal"), "wineid"], "place"))
-    affinity = sum(F.col("weights")[style] * F.col("appeals")[style] for style in _ALL_STYLES).alias("affinity")
-    searching, best = tastes.withColumn("floor", F.lit(-1.0)), None
+    searching, histories, best, settled = tastes.withColumn("floor", F.lit(-1.0)), tried, None, []
     for stretch in stretches(2 * count, 8):
-        probes = searching.select("*", F.posexplode("weights").alias("styleid", "weight")).where(F.col("weight") > 0)
-        met = stretch.met_by(probes, rankings, "styleid").where(affinity > F.col("floor"))
-        offers = met.select("userid", "wineid", affinity).join(tried, ["userid", "wineid"], "left_anti")
-        offers = offers if best is None else offers.union(best.drop("position"))
-        best = materialize(top_k(offers.distinct(), count, ["userid"], [F.desc("affinity"), "wineid"]))
+        placed = materialize(rankings.where(F.col("place").between(stretch.first, stretch.last)))
+        found = best_of(_offers(stretch, searching, materialize(bounded_join(appeals, placed, "wineid")), histories))
+        if best is not None:
+            found = best_of(found.union(best).repartition(portions(best), "userid"))
+        best = materialize(found)
 
-        onward = stretch.followed_by(probes, rankings, "styleid").groupBy("userid", "weights")
+        onward = stretch.followed_by(_probes(searching), rankings, "styleid").groupBy("userid", "weights")
         ceilings = onward.agg(F.sum(F.col("weight") * F.col("appeal")).alias("ceiling"))
         floors = best.where(F.col("position") == count).select("userid", F.col("affinity").alias("floor"))
         bounded = ceilings.join(floors, "userid", "left").fillna({"floor": -1.0})
         searching = materialize(bounded.where(F.col("ceiling") > F.col("floor")).drop("ceiling"))
         if searching.isEmpty():
-            return best.select("userid", "position", "wineid", "affinity")
+            return reduce(DataFrame.unionByName, settled, best).select("userid", "position", "wineid", "affinity")
+        # Once few users are left, the rows of all others stay out of the further passes.
+        if is_small_unpacked(searching.select("userid")):
+            remaining = F.broadcast(searching.select("userid"))
+            settled.append(best.join(remaining, "userid", "left_anti"))
+            best, histories = (rows.join(remaining, "userid", "left_semi") for rows in (best, tried))
 
 
 def recommend(ratings: DataFrame, wines: DataFrame, count: int = 5) -> DataFrame:
     """For each user in ``ratings``, the wines with the highest ``affinity`` that only others have rated."""
     entries = wines.select("wineid", traits_of("grapes", "harmonize"))
+    rated = in_portions(filled(ratings, "userid", "wineid", "rating"), "userid", "wineid")
     tried, styles = concurrently(
-        lambda: materialize(user_wines(filled(ratings, "rating")).select("userid", "wineid", "liked")),
+        lambda: materialize(user_wines(rated).select("userid", "wineid", "liked")),
         lambda: materialize(with_style(entries, STYLES).drop("traits")),
     )
     tastes = materialize(_tastes(tried, styles))

@@ -28,14 +28,15 @@ class Stretch(NamedTuple):
     first: int
     last: int
 
-    def met_by(self, probes: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    def met_by(self, probes: DataFrame, entries: DataFrame, key: str, laid_out: bool = False) -> DataFrame:
         """Each probe beside each of these entries of its list. A filter on the result acts within the join.
 
         Probes are never broadcast: Spark would judge them by their files, and overlook the copy for each tile.
+        If they are ``laid_out`` in small tasks already, a few entries come to them there.
         """
         inside = materialize_if_large(entries.where(F.col("place").between(self.first, self.last)))
         if is_small_unpacked(inside):
-            return spread(probes).join(F.broadcast(inside.drop("place")), key)
+            return (probes if laid_out else spread(probes)).join(F.broadcast(inside.drop("place")), key)
         side = max(TILE_SIDE, isqrt(TILE_SIDE * (self.last - self.first + 1)))
         tiled = inside.withColumn("tile", F.floor((F.col("place") - self.first) / side)).drop("place")
         last_tile = tiled.select(F.max("tile")).first()[0] or 0

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from cellarmart.models import recommender
 from cellarmart.operators import joins
 from cellarmart.operators.probing import Stretch
 from cellarmart.queries.registry import QUERIES
 from cellarmart.workspace import is_small, materialize
-from tests.support import assert_as_stated
+from tests.support import assert_as_stated, assert_rows, frame
 from tests.test_plans import plan_of
 
 
@@ -50,3 +52,29 @@ def test_users_too_active_for_one_task_get_the_same_profile(spark, sample_dir, a
     profiles = QUERIES["user_taste_profile"](spark, sample_dir)
     assert "Union" in plan_of(profiles)
     assert_as_stated(profiles, "user_taste_profile", sample_dir)
+
+
+def _rows_shuffled(spark) -> int:
+    """How many rows the tasks of this local session have shuffled so far."""
+    source = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return source.metricRegistry().counter("shuffleRecordsWritten").getCount()
+
+
+def test_offers_from_the_top_of_the_rankings_are_sifted_before_any_shuffle(spark):
+    chance, users, wines = np.random.default_rng(3), 1_000, 200
+    weights, tried = chance.random((users, 13)), chance.random((users, wines)) < 0.05
+    appeals = chance.random((wines, 13)) / np.arange(1, wines + 1)[:, None]
+    affinities = np.where(tried, -1, weights @ appeals.T)
+    expected = [
+        (user, position, int(wine), float(affinities[user, wine]))
+        for user in range(users)
+        for position, wine in enumerate(np.argsort(-affinities[user])[:5], start=1)
+    ]
+    tables = (
+        frame(spark, "userid long, weights array<double>", enumerate(weights.tolist())),
+        frame(spark, "wineid long, appeals array<double>", enumerate(appeals.tolist())),
+        frame(spark, "userid long, wineid long", np.argwhere(tried).tolist()),
+    )
+    before = _rows_shuffled(spark)
+    assert_rows(recommender.highest_affinities(*map(materialize, tables), 5), expected)
+    assert 0 < _rows_shuffled(spark) - before < 50 * users
