@@ -8,19 +8,24 @@ row per wine, and only three numbers per pass leave the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarmart.operators.constraints import filled
-from cellarmart.operators.joins import repeated_join, skew_join
+from cellarmart.operators.gram import block_count, gram_product, in_blocks
+from cellarmart.operators.joins import has_hot_key, in_portions, repeated_join, skew_join
 from cellarmart.plans.scores import user_wines
 from cellarmart.workspace import materialize, materialize_measured
 
 MAX_PASSES = 500
 
+_AUDIENCE_CELLS = ("wineid", "n", "total", "user_n", "user_total")
+
 
 @dataclass(frozen=True)
 class Offsets:
@@ -36,24 +41,73 @@ class Offsets:
         return cells.withColumn("rest", F.col("total") - F.col("n") * (F.col("wine_offset") + self.mean))
 
 
+@dataclass(frozen=True)
+class _Audience:
+    """Some users' ``cells``, each with its user's ``user_n`` and ``user_total``.
+
+    ``coupling`` tells what a ``value`` per wine passes on, as ``coupled``, to the wines that share these users.
+    """
+
+    cells: DataFrame
+    coupling: Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def _usual_users(cells: DataFrame, blocks: int, penalty: float) -> Iterator[_Audience]:
+    """Users whose cells fit one task, where they stay for all passes."""
+    matrix = cells.select(F.col("userid").alias("owner"), F.col("wineid").cast("long").alias("item"), "n", "total")
+    with in_blocks(matrix.withColumnRenamed("n", "weight"), blocks) as laid_out:
+        user, wineid = Window.partitionBy("block", "owner"), F.col("item").cast(cells.schema["wineid"].dataType)
+        summed = laid_out.select(wineid, "weight", "total", F.sum("weight").over(user), F.sum("total").over(user))
+        with gram_product(laid_out, blocks, penalty) as product:
+
+            def coupling(values: DataFrame) -> DataFrame:
+                coupled = product(values.select(F.col("wineid").cast("long").alias("item"), "value"))
+                return coupled.select(wineid, "product").toDF("wineid", "coupled")
+
+            yield _Audience(summed.toDF(*_AUDIENCE_CELLS), coupling)
+
+
+@contextmanager
+def _hot_users(cells: DataFrame, penalty: float) -> Iterator[_Audience]:
+    """The few users with too many cells for one task. Those stay with their wines, and the users' sums come there."""
+    n, sums = F.col("n"), [F.sum("n").alias("user_n"), F.sum("total").alias("user_total")]
+    summed = cells.join(F.broadcast(cells.groupBy("userid").agg(*sums)), "userid")
+    with repeated_join(cells, "wineid") as from_wines:
+
+        def coupling(values: DataFrame) -> DataFrame:
+            sent = from_wines(values)
+            users = sent.groupBy("userid").agg((F.sum(n * F.col("value")) / (F.sum(n) + penalty)).alias("shift"))
+            returned = sent.join(F.broadcast(users), "userid")
+            return returned.groupBy("wineid").agg(F.sum(n * F.col("shift")).alias("coupled"))
+
+        yield _Audience(summed.select(*_AUDIENCE_CELLS), coupling)
+
+
 def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets:
     """Fit until every wine's ``wine_offset`` is certain to be within ``tolerance`` of the optimum."""
-    cells = user_wines(filled(ratings, "rating")).drop("liked")
-    cells, overall = materialize_measured(cells, mean=F.sum("total") / F.sum("n"))
-    n = F.col("n")
-    stiffness = F.sum(n) + float(penalty)
+    cells = user_wines(in_portions(filled(ratings, "userid", "wineid", "rating"), "userid", "wineid")).drop("liked")
+    cells, overall = materialize_measured(cells, mean=F.sum("total") / F.sum("n"), size=F.count("*"))
+    n, penalty = F.col("n"), float(penalty)
+    stiffness = F.sum(n) + penalty
     excess = F.sum(F.col("total") - n * overall["mean"])
+    hot, blocks = has_hot_key(cells, "userid"), block_count(cells, overall["size"])
 
-    with repeated_join(cells, "wineid") as from_wines, repeated_join(cells, "userid") as from_users:
+    with ExitStack() as layouts:
+        audiences = [layouts.enter_context(_usual_users(cells if hot is None else cells.where(~hot), blocks, penalty))]
+        if hot is not None:
+            audiences.append(layouts.enter_context(_hot_users(cells.where(hot), penalty)))
 
         def coupling(wines: DataFrame, value: Column) -> DataFrame:
             """What a ``value`` per wine passes on to the wines that share its users."""
-            sent = from_wines(wines.select("wineid", value.alias("value")))
-            users = sent.groupBy("userid").agg((F.sum(n * F.col("value")) / stiffness).alias("value"))
-            return from_users(users).groupBy("wineid").agg(F.sum(n * F.col("value")).alias("coupled"))
-
-        alone = cells.groupBy("userid").agg((excess / stiffness).alias("offset"), (1 / stiffness).alias("give"))
-        system = from_users(alone).groupBy("wineid").agg(
+            values = wines.select("wineid", value.alias("value"))
+            parts = reduce(DataFrame.union, (audience.coupling(values) for audience in audiences))
+            return parts.groupBy("wineid").agg(F.sum("coupled").alias("coupled"))
+
+        user_n = F.col("user_n")
+        offset = (F.col("user_total") - user_n * overall["mean"]) / (user_n + penalty)
+        alone = reduce(DataFrame.union, (audience.cells for audience in audiences))
+        system = alone.withColumns({"offset": offset, "give": 1 / (user_n + penalty)}).groupBy("wineid").agg(
             F.sum(n).alias("rating_count"),
             (F.sum("total") / F.sum(n)).alias("mean_rating"),
             stiffness.alias("stiffness"),

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import functions as F
 
-from cellarmart.models import recommender
+from cellarmart.models import offsets, recommender
 from cellarmart.operators import joins
 from cellarmart.operators.probing import Stretch
 from cellarmart.queries.registry import QUERIES
@@ -78,3 +78,16 @@ def test_offers_from_the_top_of_the_rankings_are_sifted_before_any_shuffle(spark
     before = _rows_shuffled(spark)
     assert_rows(recommender.highest_affinities(*map(materialize, tables), 5), expected)
     assert 0 < _rows_shuffled(spark) - before < 50 * users
+
+
+def test_the_passes_of_a_fit_shuffle_no_rows_per_user(spark):
+    users, wines = 2_000, 20
+    marks = np.random.default_rng(4).integers(1, 6, (users, wines)).astype(float)
+    cells = [(*cell, float(mark)) for cell, mark in np.ndenumerate(marks)]
+    ratings = materialize(frame(spark, "userid long, wineid long, rating double", cells))
+    # Where everyone rates everything, the users' offsets cancel out.
+    adjusted = marks.mean() + (marks - marks.mean()).sum(axis=0) / (users + 10)
+    expected = zip(range(wines), [users] * wines, marks.mean(axis=0).tolist(), adjusted.tolist())
+    before = _rows_shuffled(spark)
+    assert_rows(offsets.fair_ratings(ratings), expected, tolerance=1e-6)
+    assert 0 < _rows_shuffled(spark) - before < 2 * len(cells) + users
