@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from cellarmart.functions.lists import parse_list
 from cellarmart.functions.measures import mean_of, score, score_of
 from cellarmart.operators.constraints import filled
-from cellarmart.operators.joins import skew_join
+from cellarmart.operators.joins import in_portions, skew_join
 from cellarmart.operators.ranking import rank_descending, top_k
 from cellarmart.plans.scores import totals, wine_scores, with_score
 from cellarmart.workspace import materialize_if_large
 
+# The raters of one wine and day are dealt into so many lanes, so that a flood is counted in many tasks.
+RATER_LANES = 64
+
 
 def preview(ratings: DataFrame, count: int) -> DataFrame:
     """The ``count`` ratings with the lowest ids."""
@@ -92,15 +95,14 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
 
 def bursts(ratings: DataFrame, at_least: int = 10, factor: int = 5, prior_days: int = 30) -> DataFrame:
     """The days on which a wine got ``at_least`` ratings and ``factor`` times its recent daily mean."""
-    days = (
-        filled(ratings, "wineid", "rating", "date")
-        .groupBy("wineid", F.to_date("date").alias("rating_day"))
-        .agg(
-            F.count("*").alias("rating_count"),
-            F.sum("rating").alias("rating_sum"),
-            F.count_distinct("userid").alias("rater_count"),
-        )
-    )
+    day = ["wineid", "rating_day"]
+    lane = F.pmod(F.xxhash64("userid"), F.lit(RATER_LANES))
+    dated = filled(ratings, "wineid", "rating", "date").withColumns({"rating_day": F.to_date("date"), "lane": lane})
+    # A user keeps to one lane, so the lanes' distinct raters add up.
+    measures = {"rating_count": F.count("*"), "rating_sum": F.sum("rating"), "rater_count": F.count_distinct("userid")}
+    lanes = in_portions(dated, *day, "lane", growth=2).groupBy(*day, "lane")
+    lanes = lanes.agg(*(measure.alias(name) for name, measure in measures.items()))
+    days = in_portions(lanes, "wineid", growth=2).groupBy(*day).agg(*(F.sum(name).alias(name) for name in measures))
     prior = Window.partitionBy("wineid").orderBy("day_number").rangeBetween(-prior_days, -1)
     compared = days.withColumn("day_number", F.unix_date("rating_day")).select(
         "wineid",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cellarmart.models import offsets, recommender
 from cellarmart.operators import joins
 from cellarmart.operators.probing import Stretch
+from cellarmart.plans.ratings import bursts
 from cellarmart.queries.registry import QUERIES
 from cellarmart.workspace import is_small, materialize
 from tests.support import assert_as_stated, assert_rows, frame
@@ -91,3 +93,14 @@ def test_the_passes_of_a_fit_shuffle_no_rows_per_user(spark):
     before = _rows_shuffled(spark)
     assert_rows(offsets.fair_ratings(ratings), expected, tolerance=1e-6)
     assert 0 < _rows_shuffled(spark) - before < 2 * len(cells) + users
+
+
+def test_more_ratings_are_searched_for_bursts_in_more_tasks(spark, sample_dir, monkeypatch):
+    _assert_grouped_in_portions(spark, monkeypatch, "rating_bursts", sample_dir)
+
+
+def test_a_flood_counts_each_rater_once_across_its_lanes(spark):
+    flood = [(1, user, 5.0, datetime(2024, 3, 2, hour)) for user in (None, *range(500)) for hour in (1, 23)]
+    rows = [*flood, (1, 7, 2.0, datetime(2024, 3, 1))]
+    ratings = frame(spark, "wineid long, userid long, rating double, date timestamp_ntz", rows)
+    assert_rows(bursts(ratings), [(1, date(2024, 3, 2), 1_002, 1, 500, 5.0, 2.0)])
