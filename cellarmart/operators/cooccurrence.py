@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarmart.operators import probing
-from cellarmart.operators.joins import skew_join, spread
+from cellarmart.operators.joins import in_portions, skew_join, spread
 from cellarmart.operators.ranking import number_rows, number_within, top_k
 from cellarmart.workspace import materialize
 
 # An item's busy owners are folded into so many 64-bit words. Those who share a bit only loosen a bound.
 SIGNATURE_WORDS = 4
 
+# About how many times as much room the counted pairs take as their links. It only sizes the tasks.
+_PAIR_GROWTH = 4
+
 
 def cosine_neighbours(links: DataFrame, k: int, min_common: int = 2) -> DataFrame:
     """For distinct (``owner``, ``item``) links, each item's ``k`` most similar ``other`` items.
@@ -54,23 +57,45 @@ def _described(links: DataFrame, min_common: int) -> DataFrame:
 
 
 def _counted_pairs(links: DataFrame) -> DataFrame:
-    """Every ``one`` and ``other`` that share some of these owners, with how many were ``counted``."""
-    strips = spread(links, "owner").groupBy("owner").agg(F.collect_list("one").alias("others"))
-    terms = strips.select(F.explode("others").alias("one"), "others").select("one", F.explode("others").alias("other"))
-    terms = terms.where(F.col("one.item") < F.col("other.item")).select(*_pair(_shared_busy_at_most()))
+    """Every ``one`` and ``other`` that share some of these owners, with how many were ``counted``.
+
+    A pair is counted in the task of its rarer item, so a popular item draws no crowd. Each link takes its commoner
+    partners there as arrays, and pairs become rows only after that shuffle.
+    """
+    rarest_first = F.sort_array(F.collect_list(F.struct("one.owners", "one.item", "one.busy", "one.signature")))
+    strips = spread(links, "owner").groupBy("owner").agg(rarest_first.alias("strip"))
+    tails = strips.select(F.posexplode("strip").alias("at", "one"), "strip").where(F.col("at") + 1 < F.size("strip"))
+    tails = tails.select("one", F.slice("strip", F.col("at") + 2, F.size("strip")).alias("tail"))
+    one = F.col("one")
+    partners = {
+        "other": F.col("tail.item"),
+        "other_owners": F.col("tail.owners"),
+        "is_smaller": F.transform("tail.busy", lambda busy: one["busy"] <= busy),
+        "uncounted": F.transform("tail", lambda other: _shared_busy_at_most(one, other)),
+    }
+    parcels = tails.select("one.item", "one.owners", *(values.alias(name) for name, values in partners.items()))
+    terms = in_portions(parcels, "item", growth=_PAIR_GROWTH)
+    terms = terms.select("item", "owners", F.inline(F.arrays_zip(*partners)))
     pairs = terms.groupBy(*terms.columns).agg(F.count("*").alias("counted"))
     backwards = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("item", "other"), backwards)), *pairs.columns[2:])
+    return pairs.select(
+        F.inline(F.array(F.struct("item", "other"), backwards)),
+        F.sqrt(F.col("owners").cast("double") * F.col("other_owners")).alias("norm"),
+        F.when(F.col("is_smaller"), F.col("item")).otherwise(F.col("other")).alias("smaller"),
+        "uncounted",
+        "counted",
+    )
 
 
-def _shared_busy_at_most() -> Column:
-    """The bits that two items share, and the owners that both lost by folding."""
+def _shared_busy_at_most(one: Column, other: Column) -> Column:
+    """The bits that two items share, and the owners that both lost by folding. Without a shared bit, none."""
 
-    def bits(one: str, other: str) -> Column:
-        words = ([F.col(f"{side}.signature")[index] for side in (one, other)] for index in range(SIGNATURE_WORDS))
+    def bits(*sides: Column) -> Column:
+        words = ([side["signature"][index] for side in sides] for index in range(SIGNATURE_WORDS))
         return sum(F.bit_count(own.bitwiseAND(theirs)) for own, theirs in words)
 
-    return bits("one", "other") + F.least(*(F.col(f"{side}.busy") - bits(side, side) for side in ("one", "other")))
+    shared, lost = bits(one, other), F.least(*(side["busy"] - bits(side, side) for side in (one, other)))
+    return F.when(shared > 0, shared + lost).otherwise(0)
 
 
 def _pair(uncounted: Column) -> list[Column]:
@@ -136,7 +161,8 @@ def _probe(lists: DataFrame, best: _Best) -> None:
     probes = materialize(best.with_floor(lists.drop("place")))
     for stretch in probing.stretches(32, 16):
         met = stretch.met_by(probes, entries, "owner").where(F.col("item") != F.col("other.item"))
-        met = met.select(*_pair(_shared_busy_at_most()), F.least("left", "other_left").alias("left"), "floor")
+        pair = _pair(_shared_busy_at_most(F.col("one"), F.col("other")))
+        met = met.select(*pair, F.least("left", "other_left").alias("left"), "floor")
         at_most = F.least("uncounted", "left")
         hopeful = met.where((at_most >= best.min_common) & _beats_floor(_standing(at_most)))
         best.consider(hopeful.drop("left", "floor").distinct().withColumn("counted", F.lit(0).cast("long")))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cellarmart.models import offsets, recommender
-from cellarmart.operators import joins
+from cellarmart.operators import cooccurrence, joins
 from cellarmart.operators.probing import Stretch
 from cellarmart.plans.ratings import bursts
 from cellarmart.queries.registry import QUERIES
@@ -104,3 +104,13 @@ def test_a_flood_counts_each_rater_once_across_its_lanes(spark):
     rows = [*flood, (1, 7, 2.0, datetime(2024, 3, 1))]
     ratings = frame(spark, "wineid long, userid long, rating double, date timestamp_ntz", rows)
     assert_rows(bursts(ratings), [(1, date(2024, 3, 2), 1_002, 1, 500, 5.0, 2.0)])
+
+
+def test_pairs_with_one_common_owner_are_not_shuffled_as_rows(spark):
+    # Each row and each column of a grid is an owner, so only item 0 and its twin share two.
+    side = 60
+    links = [(owner, item) for item in range(side * side) for owner in (item // side, side + item % side)]
+    links = frame(spark, "owner long, item long", [*links, (0, -1), (side, -1)])
+    before = _rows_shuffled(spark)
+    assert_rows(cooccurrence.cosine_neighbours(links, 5), [(0, -1, 2, 1.0, 1), (-1, 0, 2, 1.0, 1)])
+    assert 0 < _rows_shuffled(spark) - before < side * side * (side - 1) / 4
