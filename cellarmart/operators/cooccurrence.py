@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellarmart.operators import probing
 from cellarmart.operators.joins import in_portions, skew_join, spread
 from cellarmart.operators.ranking import number_rows, number_within, top_k
-from cellarmart.workspace import materialize
+from cellarmart.workspace import is_small, materialize, materialize_if_large
 
 # An item's busy owners are folded into so many 64-bit words. Those who share a bit only loosen a bound.
 SIGNATURE_WORDS = 4
@@ -46,14 +46,16 @@ def cosine_neighbours(links: DataFrame, k: int, min_common: int = 2) -> DataFram
 
 def _described(links: DataFrame, min_common: int) -> DataFrame:
     """Add a busy owner's rank by ``activity``, and as ``one`` struct all that bounds need to know of the item."""
-    sizes = links.groupBy("owner").count().where(F.col("count") > probing.TILE_SIDE)
+    sizes = materialize_if_large(links.groupBy("owner").count().where(F.col("count") > probing.TILE_SIDE))
     busy = number_rows(sizes, ["count", "owner"], "activity").drop("count")
-    links = skew_join(links, busy, "owner", "left")
+    ranked = skew_join(links, busy, "owner", "left")
+    # A broadcast join is cheaper to repeat than to write down. One that shuffles the links is done only once.
+    ranked = ranked if is_small(busy) else materialize(ranked)
     bit, word = F.expr("shiftleft(1L, int(activity % 64))"), F.floor(F.col("activity") / 64) % SIGNATURE_WORDS
     signature = (F.bit_or(F.when(word == index, bit).otherwise(0)) for index in range(SIGNATURE_WORDS))
     facts = F.count("*").alias("owners"), F.count("activity").alias("busy"), F.array(*signature).alias("signature")
-    items = links.groupBy("item").agg(F.struct("item", *facts).alias("one"))
-    return materialize(skew_join(links, materialize(items.where(F.col("one.owners") >= min_common)), "item"))
+    items = ranked.groupBy("item").agg(F.struct("item", *facts).alias("one"))
+    return skew_join(ranked, materialize(items.where(F.col("one.owners") >= min_common)), "item", keys_from=links)
 
 
 def _counted_pairs(links: DataFrame) -> DataFrame:
@@ -121,26 +123,33 @@ class _Best:
     def __init__(self, busy_links: DataFrame, k: int, min_common: int):
         self._busy_links, self._k, self.min_common = busy_links, k, min_common
         self.pairs: DataFrame | None = None
+        self._floors: DataFrame | None = None
 
     def with_floor(self, rows: DataFrame) -> DataFrame:
         """Add the standing of the item's k-th best as ``floor``, which is null while it has fewer."""
-        last = self.pairs.where(F.col("position") == self._k)
-        floors = last.select("item", _standing(F.col("common")).alias("floor"))
-        return skew_join(rows, materialize(floors), "item", "left")
+        return skew_join(rows, self._floors, "item", "left")
 
     def consider(self, candidates: DataFrame) -> None:
         """Take in pairs with ``counted`` and at most ``uncounted`` more common owners.
 
-        The most promising go first, since they raise the floors that the others then have to beat.
+        The most promising go first, since they raise the floors that the others then have to beat. If the best
+        of an item's others falls short, so do the rest, and they are not looked at again.
         """
         at_most = F.col("counted") + F.col("uncounted")
         candidates = materialize(candidates.where(at_most >= self.min_common))
-        self._count_and_rank(top_k(candidates, self._k, ["item"], [_standing(at_most)]))
-        hopeful = self.with_floor(candidates).where(_beats_floor(_standing(at_most)))
-        self._count_and_rank(hopeful.join(self.pairs, ["item", "other"], "left_anti"))
+        leading = materialize(top_k(candidates, self._k + 1, ["item"], [_standing(at_most)]))
+        self._count_and_rank(leading.where(F.col("position") <= self._k))
+
+        may_enter = _beats_floor(_standing(at_most))
+        runners_up = leading.where(F.col("position") > self._k).join(self._floors, "item", "left")
+        unsettled = materialize(runners_up.where(may_enter).select("item", "floor"))
+        if not unsettled.isEmpty():
+            hopeful = skew_join(candidates, unsettled, "item").where(may_enter)
+            self._count_and_rank(materialize(hopeful.join(self.pairs, ["item", "other"], "left_anti")))
 
     def _count_and_rank(self, candidates: DataFrame) -> None:
-        pair, candidates = ["item", "other", "norm"], materialize(candidates)
+        """Count materialized ``candidates`` exactly, and bring the best pairs and their floors up to date."""
+        pair = ["item", "other", "norm"]
         if self.pairs is not None and candidates.isEmpty():
             return
         larger = F.when(F.col("smaller") == F.col("item"), F.col("other")).otherwise(F.col("item")).alias("larger")
@@ -152,7 +161,10 @@ class _Best:
         if self.pairs is not None:
             # A pair that was probed knows nothing of the owners that were counted for it before.
             exact = exact.union(self.pairs.drop("position")).groupBy(*pair).agg(F.max("common").alias("common"))
-        self.pairs = materialize(top_k(exact, self._k, ["item"], [_standing(F.col("common"))]))
+        standing = _standing(F.col("common"))
+        self.pairs = materialize(top_k(exact, self._k, ["item"], [standing]))
+        last = self.pairs.where(F.col("position") == self._k)
+        self._floors = materialize(last.select("item", standing.alias("floor")))
 
 
 def _probe(lists: DataFrame, best: _Best) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cellarmart.models import offsets, recommender
 from cellarmart.operators import cooccurrence, joins
 from cellarmart.operators.probing import Stretch
+from cellarmart.plans.discovery import liked_together
 from cellarmart.plans.ratings import bursts
 from cellarmart.queries.registry import QUERIES
 from cellarmart.workspace import is_small, materialize
@@ -56,10 +57,19 @@ def test_users_too_active_for_one_task_get_the_same_profile(spark, sample_dir, a
     assert_as_stated(profiles, "user_taste_profile", sample_dir)
 
 
+def _task_total(spark, counter: str) -> int:
+    source = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return source.metricRegistry().counter(counter).getCount()
+
+
 def _rows_shuffled(spark) -> int:
     """How many rows the tasks of this local session have shuffled so far."""
-    source = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    return source.metricRegistry().counter("shuffleRecordsWritten").getCount()
+    return _task_total(spark, "shuffleRecordsWritten")
+
+
+def _rows_read(spark) -> int:
+    """How many rows the tasks of this local session have read from files so far."""
+    return _task_total(spark, "recordsRead")
 
 
 def test_offers_from_the_top_of_the_rankings_are_sifted_before_any_shuffle(spark):
@@ -114,3 +124,19 @@ def test_pairs_with_one_common_owner_are_not_shuffled_as_rows(spark):
     before = _rows_shuffled(spark)
     assert_rows(cooccurrence.cosine_neighbours(links, 5), [(0, -1, 2, 1.0, 1), (-1, 0, 2, 1.0, 1)])
     assert 0 < _rows_shuffled(spark) - before < side * side * (side - 1) / 4
+
+
+def test_candidates_are_read_once_if_the_leading_ones_settle_every_item(spark):
+    items = 250
+    links = frame(spark, "owner long, item long", [(owner, item) for owner in range(2) for item in range(items)])
+    before = _rows_read(spark)
+    assert_rows(cooccurrence.cosine_neighbours(links, 1), [(item, int(item == 0), 2, 1.0, 1) for item in range(items)])
+    assert 0 < _rows_read(spark) - before < 1.5 * items * (items - 1)
+
+
+def test_similar_wines_count_a_repeated_like_once_and_an_incomplete_one_never(spark):
+    schema = "userid long, wineid long, rating double"
+    liked = [(user, wine, 4.0) for user in (1, 2, None) for wine in (10, 20, None)]
+    ratings = frame(spark, schema, [*liked, *liked, (3, 10, None), (3, 20, 3.5)])
+    assert_rows(liked_together(ratings), [(10, 1, 20, 2, 1.0), (20, 1, 10, 2, 1.0)])
+    assert_rows(liked_together(frame(spark, schema, [])), [])

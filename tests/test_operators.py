@@ -149,6 +149,15 @@ def test_cosine_neighbours_are_exact_whoever_counts_as_busy(spark, chance, monke
     assert_rows(cooccurrence.cosine_neighbours(frame(spark, LINKS, links), 3), _nearest_by_brute_force(links, 3))
 
 
+def test_a_neighbour_is_found_behind_candidates_that_only_looked_better(spark, monkeypatch):
+    monkeypatch.setattr(probing, "TILE_SIDE", 2)
+    monkeypatch.setattr(cooccurrence, "SIGNATURE_WORDS", 1)
+    # Items 0, 1 and 2 share no busy owner, but their signatures are equal. Only item 3 has two owners of item 0.
+    links = [(owner, item) for owner in range(192) for item in (owner // 64, 1_000 + owner, 2_000 + owner)]
+    links += [(owner, item) for owner, other in enumerate((1, 2, 3, 3), start=500) for item in (0, other)]
+    assert_rows(cooccurrence.cosine_neighbours(frame(spark, LINKS, links), 1), _nearest_by_brute_force(links, 1))
+
+
 def test_two_hundred_overlapping_busy_owners_leave_few_candidates(spark, chance, considered):
     # Items come in triplets with the same owners, so most neighbours tie.
     triplets = [(owner, first) for owner in range(200) for first in chance.sample(range(0, 900, 3), 100)]
