personal_top5: shuffle only the ratings that can change a list

Symptom: Personal lists shuffled 409 MB for 0.09 GB of input.
Evidence: Nearly every rating crossed four shuffles, two of them with country and type as text, and each user's candidate places crossed three more, though under 1% of those places were taken.
Fix: Choose favourites from likes alone, with a number for country and type, and search only the head of each ranking; users who have rated nearly all of it still get the whole ranking.
Effect: at 1 GB of input CPU 939 -> 405 s, shuffle 4.65 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.14 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 470 -> 537 MB; at 6 GB of input CPU 4437 -> 1608 s, shuffle 30.11 -> 6.30 GB, spill 5.29 -> 0.05 GB, read 7.74 -> 6.76 GB, longest task 65 -> 15 s, peak JVM execution memory of a task 1803 -> 923 MB; with hot keys, at 1 GB of input CPU 815 -> 470 s, shuffle 3.75 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.06 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 470 MB.

@@ -68,11 +68,14 @@ def first_free_places(owners: DataFrame, taken: DataFrame, owner: Sequence[str],
     """Each owner's ``k`` lowest ``place`` numbers from 1 that are not in ``taken``, by ``position``.
 
     ``owners`` says in ``taken_count`` how many places an owner has taken, so the answer lies within
-    the first ``taken_count + k``. Only those are tried, a long run of them in several tasks.
+    the first ``taken_count + k``. Only those are tried, a long run of them in several tasks. An owner who has
+    taken none gets the first ``k`` without a shuffle.
     """
-    depth = F.col("taken_count") + k
-    runs = owners.withColumn("_from", F.explode(F.sequence(F.lit(1), depth, F.lit(ROWS_PER_SLICE))))
+    depth, took_any = F.col("taken_count") + k, F.col("taken_count") > 0
+    firsts = owners.where(~took_any).withColumn("place", F.explode(constant_array(list(range(1, k + 1)), "long")))
+    runs = owners.where(took_any).withColumn("_from", F.explode(F.sequence(F.lit(1), depth, F.lit(ROWS_PER_SLICE))))
     run = F.sequence("_from", F.least(depth, F.col("_from") + ROWS_PER_SLICE - 1))
     tried = runs.repartition(*owner, "_from").withColumn("place", F.explode(run))
     free = tried.join(taken, [*owner, "place"], "left_anti").drop("_from", "taken_count")
-    return top_k(free, k, owner, ["place"])
+    firsts = firsts.drop("taken_count").withColumn("position", F.col("place"))
+    return top_k(free, k, owner, ["place"]).unionByName(firsts)

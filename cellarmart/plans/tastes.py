@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from cellarmart.operators.constraints import filled
 from cellarmart.operators.joins import bounded_join, has_hot_key, in_portions, skew_join
-from cellarmart.operators.ranking import first_free_places, first_per, number_within
+from cellarmart.operators.ranking import first_free_places, first_per, number_rows, number_within
 from cellarmart.plans.dashboard import Shelf
 from cellarmart.plans.pairings import with_pairings
-from cellarmart.plans.scores import best_first, user_wines
+from cellarmart.plans.scores import best_first, likes, user_wines
 from cellarmart.schemas import FACETS
-from cellarmart.workspace import materialize
+from cellarmart.workspace import materialize, materialize_if_large
+
+# The head of a ranking is so many places longer than a personal list. Its length changes no result.
+SPARE_PLACES = 32
 
 
 def taste_profiles(wines: DataFrame, ratings: DataFrame, pictures: DataFrame) -> DataFrame:
@@ -61,17 +64,43 @@ def _profiles(ballots: DataFrame) -> DataFrame:
 def personal_top(shelf: Shelf, ratings: DataFrame, count: int = 5) -> DataFrame:
     """For each user the best unrated wines of the country and type in which they like the most wines.
 
-    Each country and type is ranked once. A user is matched with no more of that ranking than the
-    wines they have rated in it plus ``count``, which is always deep enough.
+    Each country and type is ranked once. Only likes decide on a favourite, and for most users only their ratings of
+    the head of its ranking decide on the list, so other ratings are not shuffled. Those who have rated nearly all
+    of the head are matched with the whole ranking instead.
     """
-    kind = ["country", "type"]
-    wines = shelf.wines.select(*kind, "wineid", "avg_rating")
-    ranking = materialize(number_within(wines, kind, best_first(), "place"))
-    tried = skew_join(user_wines(ratings).select("userid", "wineid", "liked"), ranking, "wineid", keys_from=ratings)
-    tried = materialize(tried.select("userid", *kind, "place", "liked"))
-    tallies = tried.groupBy("userid", *kind).agg(
-        F.count_if("liked").alias("liked_count"), F.count("*").alias("taken_count")
-    )
-    favourites = first_per(tallies.where(F.col("liked_count") > 0), ["userid"], [F.desc("liked_count"), *kind])
-    places = first_free_places(favourites, tried, ["userid", *kind], count)
-    return skew_join(places, ranking, [*kind, "place"]).select("userid", "position", *kind, "wineid", "avg_rating")
+    ranking = _ranking(shelf)
+    liked = skew_join(likes(ratings), ranking, "wineid", keys_from=ratings)
+    favourites = first_per(liked.groupBy("userid", "kind").count(), ["userid"], [F.desc("count"), "kind"])
+
+    head = materialize(ranking.where(F.col("place") <= count + SPARE_PLACES))
+    users, tried = _tried(favourites, skew_join(ratings, head, "wineid", "left_semi"), head)
+    head_suffices = F.col("taken_count") <= SPARE_PLACES
+    top = _best_untried(users.where(head_suffices), tried, head, count)
+
+    keen = materialize(users.where(~head_suffices))
+    if keen.isEmpty():
+        return top
+    users, tried = _tried(keen, skew_join(ratings, keen, "userid", "left_semi"), ranking)
+    return top.union(_best_untried(users, tried, ranking, count))
+
+
+def _ranking(shelf: Shelf) -> DataFrame:
+    """Each wine's ``place`` within its ``kind``, which numbers the countries and types in their order."""
+    names = ["country", "type"]
+    wines = materialize_if_large(shelf.wines.select(*names, "wineid", "avg_rating"))
+    kinds = number_rows(wines.select(*names).distinct(), names, "kind")
+    return materialize(number_within(skew_join(wines, kinds, names), ["kind"], best_first(), "place"))
+
+
+def _tried(users: DataFrame, ratings: DataFrame, ranking: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``users`` with the ``taken_count`` of places that they have rated in their kind, and all rated places."""
+    owner = ["userid", "kind"]
+    tried = materialize(skew_join(user_wines(ratings), ranking, "wineid").select(*owner, "place"))
+    counts = tried.groupBy(*owner).agg(F.count("*").alias("taken_count"))
+    return materialize(users.select(*owner).join(counts, owner, "left").fillna({"taken_count": 0})), tried
+
+
+def _best_untried(users: DataFrame, tried: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
+    places = first_free_places(users, tried, ["userid", "kind"], count)
+    wines = skew_join(places, ranking, ["kind", "place"])
+    return wines.select("userid", "position", "country", "type", "wineid", "avg_rating")

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cellarmart.models import offsets, recommender
@@ -15,7 +16,8 @@ from cellarmart.plans.discovery import liked_together
 from cellarmart.plans.ratings import bursts
 from cellarmart.queries.registry import QUERIES
 from cellarmart.workspace import is_small, materialize
-from tests.support import assert_as_stated, assert_rows, frame
+from tests import samples
+from tests.support import assert_as_stated, assert_rows, frame, write_tables
 from tests.test_plans import plan_of
 
 
@@ -140,3 +142,37 @@ def test_similar_wines_count_a_repeated_like_once_and_an_incomplete_one_never(sp
     ratings = frame(spark, schema, [*liked, *liked, (3, 10, None), (3, 20, 3.5)])
     assert_rows(liked_together(ratings), [(10, 1, 20, 2, 1.0), (20, 1, 10, 2, 1.0)])
     assert_rows(liked_together(frame(spark, schema, [])), [])
+
+
+def _cellar(folder: Path, wines: list[dict], marks: list[tuple], **others: list) -> str:
+    """A data folder with these wines, and a rating for each (user, wine, mark)."""
+    ratings = [dict(zip(("ratingid", "userid", "wineid", "rating"), (key, *row))) for key, row in enumerate(marks)]
+    pictures = samples.TABLES["pairing_pictures"]
+    return write_tables(folder, wines=wines, ratings=ratings, pairing_pictures=pictures, **others)
+
+
+def test_ratings_that_cannot_change_a_personal_list_are_not_shuffled(spark, tmp_path):
+    marks = [(user, wine, 2.0) for user in range(200) for wine in range(100, 200)]
+    marks += [(user, user % 100, 5.0) for user in range(200)]
+    folder = _cellar(tmp_path, [samples.wine(wine) for wine in range(200)], marks)
+    before = _rows_shuffled(spark)
+    assert_as_stated(QUERIES["personal_top5"](spark, folder), "personal_top5", folder)
+    assert 0 < _rows_shuffled(spark) - before < len(marks) / 4
+
+
+@pytest.mark.parametrize("paths", ["spark", "as_if_large"])
+def test_a_personal_list_starts_behind_any_number_of_rated_wines(spark, tmp_path, request, paths):
+    request.getfixturevalue(paths)
+    # User n has rated the n best reds, and every user also the best white.
+    wines = [samples.wine(wine, type="Red" if wine < 60 else "White") for wine in range(70)]
+    marks = [(user, wine, 4.0) for user in range(61) for wine in (*range(user), 60)]
+    folder = _cellar(tmp_path, wines, marks)
+    assert_as_stated(QUERIES["personal_top5"](spark, folder), "personal_top5", folder)
+
+
+def test_a_personal_list_skips_unmarked_tastings_and_counts_repeated_likes_once(spark, tmp_path):
+    wines = [samples.wine(wine, type="Red" if wine < 3 else "White") for wine in (1, 2, 3, 4, 5, 6, 6)]
+    marks = [*[(1, 1, 5.0)] * 3, (1, 3, 4.0), (1, 4, 4.0), (1, 5, None), (1, None, 5.0), (2, 1, 1.0)]
+    marks += [(None, wine, 4.5) for wine in range(1, 7)]
+    top = QUERIES["personal_top5"](spark, _cellar(tmp_path, wines, marks))
+    assert_rows(top.drop("country"), [(1, 1, "White", 6, 4.5), (1, 2, "White", 6, 4.5)])
