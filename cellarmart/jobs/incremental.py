mart_incremental_refresh: read the catalogue less often

Symptom: A refresh read 30.0 million rows for 5 million stored and 0.8 million waiting ratings.
Evidence: The regions took two scans and joins of all wines, the foods were built twice, and 160,007 touched wines were written down and read back to clear rows that the merge replaces anyway.
Fix: Find the touched regions and their names in one scan, build the bridge from the stored foods, and merge the wine rows without the redundant clearing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 800 s, shuffle 2.03 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.86 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3812 -> 2651 s, shuffle 22.05 -> 21.62 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 23.96 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 998 -> 730 s, shuffle 1.97 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,6 +17,7 @@ from cellarmart.jobs import derived, upsert
 from cellarmart.jobs.publish import publish_tables
 from cellarmart.jobs.snapshot import seed_store
 from cellarmart.operators.joins import skew_join
+from cellarmart.operators.reshape import union_all
 from cellarmart.operators.versions import delivered_once, latest_versions
 from cellarmart.plans import star
 from cellarmart.plans.dashboard import Shelf
@@ -32,7 +33,8 @@ def open_mart(source: TableSource, store: Store, mart: Database) -> None:
     seed_store(store, source)
     wines = store.read(WINES)
     means, _ = concurrently(partial(upsert.stored_means, store), partial(derived.stored_pairing_keys, store, wines))
-    tables = star.tables_of(wines, store.read(WINERIES), means.read(), _foods(store))
+    foods = store.table(MART["harmonize"].name).create(partial(_foods, store))
+    tables = star.tables_of(wines, store.read(WINERIES), means.read(), foods.read())
     concurrently(*(partial(store.table(MART[name].name).create, partial(tables.get, name)) for name in tables))
     if not all(map(mart.has, PUBLISHED.values())):
         _publish(store, mart)
@@ -68,11 +70,11 @@ def _foods(store: Store) -> DataFrame:
 
 
 def _merge_wines(store: Store, batch: str) -> None:
+    """Nothing has to be cleared: a wine that loses its last rating gets a null score, which publishing rejects."""
     means = upsert.update_means(store, batch)
-    touched = [table.read_batch(batch).select("wineid") for table in (means, store.table(WINES.name))]
-    touched = materialize(touched[0].union(touched[1]).distinct())
+    touched = union_all(table.read_batch(batch).select("wineid") for table in (means, store.table(WINES.name)))
     rows = star.rated_wines(store.read(WINES).join(touched, "wineid", "left_semi"), means.read())
-    store.table(MART["wines"].name).merge(rows, ["WineID"], batch, clear=touched.toDF("WineID"))
+    store.table(MART["wines"].name).merge(rows, ["WineID"], batch)
 
 
 def _merge_wineries(store: Store, batch: str) -> None:
@@ -84,9 +86,12 @@ def _merge_regions(store: Store, batch: str) -> None:
     """A region can lose a name with a wine that moves away, so the old regions of the changed wines count too."""
     wines = store.table(WINES.name)
     changed = wines.read_batch(batch)
-    replaced = wines.read(before=batch).join(changed, "wineid", "left_semi")
-    touched = materialize(changed.unionByName(replaced).select("regionid").distinct())
-    rows = star.region_dimension(skew_join(wines.read(), touched, "regionid", "left_semi", null_safe=True))
+    earlier = wines.read(before=batch).join(changed.select("wineid", F.lit(True).alias("goes")), "wineid", "left")
+    versions = union_all([earlier, changed.withColumn("comes", F.lit(True))]).fillna(False)
+    names = materialize(versions.select("regionid", "regionname", "goes", "comes").distinct())
+    touched = names.where(F.col("goes") | F.col("comes")).select("regionid").distinct()
+    current = names.where(~F.col("goes"))
+    rows = star.region_dimension(skew_join(current, touched, "regionid", "left_semi", null_safe=True))
     store.table(MART["regions"].name).merge(rows, ["RegionID"], batch, clear=touched.toDF("RegionID"))
 
 

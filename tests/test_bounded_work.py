@@ -9,13 +9,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellarmart.jobs import incremental
 from cellarmart.models import offsets, recommender
 from cellarmart.operators import cooccurrence, joins
 from cellarmart.operators.probing import Stretch
 from cellarmart.plans.discovery import liked_together
 from cellarmart.plans.ratings import bursts
 from cellarmart.queries.registry import QUERIES
-from cellarmart.workspace import is_small, materialize
+from cellarmart.schemas import PUBLISHED, SUBMITTED_TABLES
+from cellarmart.sources.database import Database
+from cellarmart.sources.tables import ParquetTables
+from cellarmart.workspace import is_small, materialize, unique_name
 from tests import samples
 from tests.support import assert_as_stated, assert_rows, frame, write_tables
 from tests.test_plans import plan_of
@@ -176,3 +180,28 @@ def test_a_personal_list_skips_unmarked_tastings_and_counts_repeated_likes_once(
     marks += [(None, wine, 4.5) for wine in range(1, 7)]
     top = QUERIES["personal_top5"](spark, _cellar(tmp_path, wines, marks))
     assert_rows(top.drop("country"), [(1, 1, "White", 6, 4.5), (1, 2, "White", 6, 4.5)])
+
+
+def test_a_refresh_reads_the_catalogue_once_for_its_wines_and_once_for_its_regions(spark, tmp_path, store):
+    def wine(wineid: int | None, regionid: int | None, name: str | None) -> dict:
+        return samples.wine(wineid, regionid=regionid, regionname=name)
+
+    untouched = [samples.wine(wineid, harmonize=None) for wineid in range(100, 5_100)]
+    odd = [wine(1, 1, "Left"), wine(1, 2, "Too"), wine(2, 3, "Kept"), wine(None, 1, "Keyless"), wine(3, None, "Lost")]
+    moved = [wine(1, 3, "New"), wine(3, 4, None), wine(4, None, "Found"), wine(None, 5, "Refused")]
+    waiting = {
+        "incoming_wines": [samples.submitted(*arrival) for arrival in enumerate(moved)] * 2,
+        # Wine 2 loses its only rating to wine 1.
+        "incoming_ratings": [samples.submitted(1, samples.rating(0, 1, 5.0))],
+    }
+    tables = ParquetTables(spark, _cellar(tmp_path / "data", [*untouched, *odd], [(1, 2, 4.0)], **waiting))
+    mart = Database(spark, unique_name("mart"))
+    incremental.open_mart(tables, store, mart)
+    before = _rows_read(spark)
+    incremental.update_mart(store, {spec.name: tables.read(spec.incoming) for spec in SUBMITTED_TABLES}, mart, "first")
+    read = _rows_read(spark) - before
+
+    assert_rows(mart.read(PUBLISHED["wines"]).select("WineID", "Avg_Rating"), [(1, 5.0)])
+    assert_rows(mart.read(PUBLISHED["regions"]), [(1, "Keyless"), (3, "Kept"), (3, "New"), (10, "Colline")])
+    assert_rows(store.quarantine(PUBLISHED["regions"].name).read(), [(4, None), (None, "Found")])
+    assert 0 < read < 2.5 * len(untouched)
